@@ -8,8 +8,13 @@ Where plain SQL can state a result, a DuckDB file of the query's name lies besid
 documents the meaning without regard to speed, and the tests hold the query to it.
 """
 
+import inspect
+import pkgutil
+from collections.abc import Callable
 from datetime import date, datetime
-from importlib import resources
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame
 
 # The default reporting period. Every query that depends on it takes these as arguments.
 FIRST_DAY = date(2024, 10, 1)
@@ -17,6 +22,17 @@ LAST_DAY = date(2025, 3, 31)
 AS_OF = datetime(2025, 4, 1)
 
 
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of all topics in this package, by name."""
+    topics = [import_module(f"{__name__}.{topic.name}") for topic in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for topic in topics
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }
+
+
 def plain_sql() -> dict[str, str]:
     """The SQL statements, by the name of the query they describe."""
     topics = (entry for entry in resources.files(__name__).iterdir() if entry.is_dir())
