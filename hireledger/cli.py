@@ -161,8 +161,9 @@ def _seal(call: Call) -> DataFrame:
 @_command("verify", "store", "--due-only", "--as-of")
 def _verify(call: Call) -> DataFrame:
     """Check signed offers against their seals and log the outcomes."""
-    job = verification.incremental_verification if call.args.due_only else verification.verification_run
-    return verification_tally(job(call.store, call.as_of))
+    if call.args.due_only:
+        return verification_tally(verification.incremental_verification(call.store, call.as_of))
+    return verification_tally(verification.verification_run(call.store, call.as_of))
 
 
 @_command("reconcile", "store")
@@ -186,7 +187,8 @@ def _quality(call: Call) -> DataFrame:
 @_command("metrics", "store", "out_dir", "--dictionary", "--as-of")
 def _metrics(call: Call) -> DataFrame:
     """Snapshot the KPIs, and export the dictionary and the time-to-hire detail."""
-    return metrics.metrics_job(call.store, call.dictionary, call.args.out_dir, call.as_of)["snapshot"]
+    written = metrics.metrics_job(call.store, call.dictionary, call.args.out_dir, call.as_of)
+    return written["snapshot"]
 
 
 @_command("backfill", "store", "first_day", "last_day")
@@ -218,8 +220,8 @@ def _dashboard(call: Call) -> DataFrame:
 @_command("run", "store", "data_dir", "out_dir", "run_id", "--dictionary", "--as-of")
 def _run(call: Call) -> DataFrame:
     """Reload, snapshot, check and report in one go; resumes after a stop."""
-    args = call.args
-    full_run.run_all(call.store, *call.intake, call.dictionary, args.out_dir, call.as_of, args.run_id)
+    args, inputs = call.args, (*call.intake, call.dictionary)
+    full_run.run_all(call.store, *inputs, args.out_dir, call.as_of, args.run_id)
     return full_run.run_summary(call.store, args.out_dir)
 
 

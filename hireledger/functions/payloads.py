@@ -20,8 +20,7 @@ from hireledger.functions import irregular_payloads
 from hireledger.functions.irregular_payloads import MEMBERS, SALARY
 from hireledger.functions.times import iso_text
 
-# Characters that canonical JSON writes as they are, and its short escapes.
-_PLAIN = r"[ !#-\[\]-~]"
+# The short escapes of canonical JSON.
 _SHORT_ESCAPES = {
     '"': r"\"",
     "\\": r"\\",
@@ -32,6 +31,9 @@ _SHORT_ESCAPES = {
     "\f": r"\f",
 }
 
+# The printable ASCII that it writes as it is. Java matches a list faster than three ranges.
+_PLAIN = "[" + "".join(rf"\x{c:02x}" for c in range(32, 127) if chr(c) not in _SHORT_ESCAPES) + "]"
+
 # Values that are already spelled canonically. The integer always fits 64 bits.
 _ESCAPE = r'\\["\\nrtbf]|\\u(?!00(?:0[89acd]|[2-6][0-9a-f]|7[0-9a-e]))[0-9a-f]{4}'
 _STRING = rf'("{_PLAIN}*+(?:(?:{_ESCAPE}){_PLAIN}*+)*+")'

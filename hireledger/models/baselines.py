@@ -2,6 +2,7 @@
 
 import math
 import sys
+from fractions import Fraction
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -21,7 +22,10 @@ from hireledger.sources.scratch import materialize
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CLIP_SIGMAS = 3
+CLIP_SIGMAS = Fraction(3)
+_CORE_SIGMAS = Fraction(3, 2)
+
+Range = tuple[int, int]
 
 _BASELINE = (
     "department STRING, hires BIGINT, kept BIGINT, rounds INT,"
@@ -89,9 +93,9 @@ class _Moments(NamedTuple):
         """The variance times n squared."""
         return self.n * self.squares - self.total**2
 
-    def limits(self) -> tuple[int, int]:
-        """The least and the greatest value that a clipping pass keeps."""
-        reach = math.isqrt(CLIP_SIGMAS**2 * self.spread())
+    def limits(self, sigmas: Fraction = CLIP_SIGMAS) -> Range:
+        """The least and the greatest value within so many deviations of the mean."""
+        reach = math.isqrt(math.floor(sigmas**2 * self.spread()))
         return -((reach - self.total) // self.n), (self.total + reach) // self.n
 
     def baseline(self, department: str, hired: int, passes: int) -> tuple:
@@ -113,30 +117,37 @@ def _clip_in_task(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _clip_across_tasks(values: DataFrame) -> DataFrame:
-    """Clip the few huge departments together, with one aggregation per pass."""
-    spark = values.sparkSession
+    """Clip the few huge departments together, with one aggregation per pass.
+
+    The passes read only the tails of the distributions. These are set aside anew if a limit
+    moves into the core that they leave out.
+    """
     kept = _moments_by_department(values)
     hired = {department: moments.n for department, moments in kept.items()}
     bounds = dict.fromkeys(kept, (-(2**63), 2**63 - 1))
-    finished, passes = [], 0
+    cores, finished, passes = bounds, [], 0
     while kept:
-        steps = []
-        for department, moments in kept.items():
-            (low, high), (new_low, new_high) = bounds[department], moments.limits()
-            bounds[department] = max(low, new_low), min(high, new_high)
-            steps.append((department, low, high, new_low, new_high))
-        limits = small_table(
-            spark, steps, "department STRING, low LONG, high LONG, new_low LONG, new_high LONG"
-        )
-        removed = _moments_by_department(
-            values.join(F.broadcast(limits), "department").where(
-                "tth BETWEEN low AND high AND tth NOT BETWEEN new_low AND new_high"
-            )
-        )
+        limits = {d: _overlap(bounds[d], moments.limits()) for d, moments in kept.items()}
+        if any(_overlap(cores[d], limits[d]) != cores[d] for d in kept):
+            cores = {d: _overlap(limits[d], kept[d].limits(_CORE_SIGMAS)) for d in kept}
+            tails = materialize(_select(values, "NOT BETWEEN", cores))
+        outside = _select(_select(tails, "BETWEEN", bounds), "NOT BETWEEN", limits)
+        removed = _moments_by_department(outside)
         finished += [kept[d].baseline(d, hired[d], passes) for d in kept if d not in removed]
         kept = {department: kept[department].without(gone) for department, gone in removed.items()}
-        passes += 1
-    return small_table(spark, finished, _BASELINE)
+        bounds, passes = limits, passes + 1
+    return small_table(values.sparkSession, finished, _BASELINE)
+
+
+def _overlap(one: Range, other: Range) -> Range:
+    return max(one[0], other[0]), min(one[1], other[1])
+
+
+def _select(values: DataFrame, relation: str, ranges: dict[str, Range]) -> DataFrame:
+    rows = [(department, *ends) for department, ends in ranges.items()]
+    per_hot_group = small_table(values.sparkSession, rows, "department STRING, low LONG, high LONG")
+    joined = values.join(F.broadcast(per_hot_group), "department")
+    return joined.where(f"tth {relation} low AND high").select("department", "tth")
 
 
 def _moments_by_department(values: DataFrame) -> dict[str, _Moments]:

@@ -2,7 +2,7 @@
 
 All three are regularised linear models. Each measure enters relative to the norm of the job
 title, because a salary or a wait is high only for a given kind of job. A missing measure counts
-as normal, and departments and titles are hashed, so any row can be scored.
+as normal and an unseen title takes the overall norms, so any row can be scored.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,10 +11,9 @@ from datetime import datetime
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.domain import SLA_HOURS, STAGES
@@ -25,7 +24,9 @@ from hireledger.operators.applications import IS_FLAGGED, IS_SIGNED, with_candid
 from hireledger.sources.scratch import materialize
 
 _CATEGORIES = ["department", "job_title"]
-_HASHED_FEATURES = 2**12
+
+# A department's or title's usual label is pulled toward its parent's, as this many rows would.
+_PRIOR_ROWS = 100
 
 
 def _hours(start: str, end: str) -> str:
@@ -58,6 +59,14 @@ class Question:
     def is_binary(self) -> bool:
         return len(self.neutral_labels) == 2
 
+    def features(self) -> list[str]:
+        # Deviations are clamped, because a salary that is off by a factor is a slip, not a signal.
+        deviations = [
+            f"least(greatest(nvl({name} - nvl(norm.{name}, overall.{name}), 0), -1.5), 1.5)"
+            for name in self.measures
+        ]
+        return [*deviations, *(f"DOUBLE({name} IS TRUE)" for name in self.flags), "nvl(lift, 0)"]
+
 
 OFFER_SIGNING = Question(
     label=IS_SIGNED,
@@ -87,7 +96,7 @@ TAMPERING = Question(
 
 
 class Predictor:
-    """A fitted model together with the norms of its measures."""
+    """A fitted model together with the norms of each department and title."""
 
     def __init__(self, question: Question, norms: DataFrame, model: Model):
         self.question, self.norms, self.model = question, norms, model
@@ -98,45 +107,44 @@ class Predictor:
     ) -> "Predictor":
         """Fit on all of `events` and save under `location`, which must be new."""
         spark = events.sparkSession
-        examples = materialize(
-            _inputs(question, events, candidates, f"DOUBLE({question.label}) AS label").where(
-                "label IS NOT NULL"
-            )
-        )
-        # The row without a title holds the norms for titles that training has not seen.
-        norms = examples.rollup("job_title").agg(
-            *[F.expr(f"avg({name}) AS norm_{name}") for name in question.measures]
-        )
+        labelled = _inputs(question, events, candidates, f"DOUBLE({question.label}) AS label")
+        examples = materialize(labelled.where("label IS NOT NULL"))
+        norms = _norms(question, examples)
         norms.write.parquet(f"{location}/norms")
         norms = spark.read.schema(norms.schema).parquet(f"{location}/norms")
 
         labels = ", ".join(f"DOUBLE({label})" for label in question.neutral_labels)
-        neutral = spark.sql(f"SELECT explode(array({labels})) AS label")
-        examples = examples.unionByName(neutral, allowMissingColumns=True)
+        zeros = f"array_repeat(0D, {len(question.features())})"
+        points = (
+            _with_features(question, examples, norms)
+            .select("label", "features")
+            .union(spark.sql(f"SELECT explode(array({labels})), {zeros}"))
+            .withColumn("features", array_to_vector(F.col("features")))
+        )
         estimator = (
-            LogisticRegression(regParam=0.02, tol=1e-4)
+            LogisticRegression(regParam=0.005, tol=1e-4)
             if question.is_binary
-            else LinearRegression(regParam=0.002, tol=1e-4, solver="l-bfgs")
+            else LinearRegression(regParam=0.001)
         )
-        model = estimator.fit(_with_features(question, examples, norms))
+        model = estimator.fit(points)
         model.save(f"{location}/model")
         return cls(question, norms, model)
 
     @classmethod
     def load(cls, spark: SparkSession, question: Question, location: str) -> "Predictor":
         kind = LogisticRegressionModel if question.is_binary else LinearRegressionModel
-        return cls(question, spark.read.parquet(f"{location}/norms"), kind.load(f"{location}/model"))
+        model = kind.load(f"{location}/model")
+        return cls(question, spark.read.parquet(f"{location}/norms"), model)
 
     def score(self, events: DataFrame, candidates: DataFrame, *carried: str) -> DataFrame:
         """Each event_id with its `score`, a probability or a predicted label, and `carried`."""
+        weighted = (f"DOUBLE('{w}') * features[{i}]" for i, w in enumerate(self.model.coefficients))
+        linear = f"(DOUBLE('{self.model.intercept}') + {' + '.join(weighted)})"
+        score = f"1 / (1 + exp(-{linear}))" if self.question.is_binary else linear
         rows = _inputs(self.question, events, candidates, "event_id", *carried)
-        scored = self.model.transform(_with_features(self.question, rows, self.norms))
-        return scored.select("event_id", self._score().alias("score"), *carried)
-
-    def _score(self) -> Column:
-        if self.question.is_binary:
-            return vector_to_array(F.col("probability"))[1]
-        return F.col("prediction")
+        return _with_features(self.question, rows, self.norms).selectExpr(
+            "event_id", f"{score} AS score", *carried
+        )
 
 
 def _inputs(question: Question, events: DataFrame, candidates: DataFrame, *more: str) -> DataFrame:
@@ -145,21 +153,36 @@ def _inputs(question: Question, events: DataFrame, candidates: DataFrame, *more:
     return with_candidate(narrow, candidates, *_CATEGORIES).drop("candidate_id")
 
 
-def _with_features(question: Question, rows: DataFrame, norms: DataFrame) -> DataFrame:
-    overall = norms.where("job_title IS NULL").selectExpr("struct(*)").scalar()
-    # Deviations are clamped, because a salary that is off by a factor is a slip and no signal.
-    numbers = {
-        name: f"least(greatest(nvl({name} - nvl(norm_{name}, overall.norm_{name}), 0), -1.5), 1.5)"
-        for name in question.measures
-    } | {name: f"DOUBLE(nvl({name}, false))" for name in question.flags}
-    relative = (
-        rows.join(norms, "job_title", "left")
+def _norms(question: Question, examples: DataFrame) -> DataFrame:
+    """Per title: the mean of each measure, and its `lift`, how far its labels lie above all others.
+
+    The row without a department holds the overall means.
+    """
+    levels = materialize(
+        examples.rollup(*_CATEGORIES).agg(
+            F.expr("count(*) AS n"),
+            F.expr("avg(label) AS usual"),
+            F.struct(*[F.avg(name).alias(name) for name in question.measures]).alias("norm"),
+        )
+    )
+    overall = levels.where("department IS NULL").select("usual").scalar()
+    trust = f"n / (n + {_PRIOR_ROWS})"
+    departments = (
+        levels.where("job_title IS NULL")
         .withColumn("overall", overall)
-        .withColumns({name: F.expr(sql) for name, sql in numbers.items()})
+        .selectExpr("department", "overall", f"overall + (usual - overall) * {trust} AS parent")
+    )
+    return levels.join(departments, "department", "left").selectExpr(
+        *_CATEGORIES, "norm", f"parent + (usual - parent) * {trust} - overall AS lift"
+    )
+
+
+def _with_features(question: Question, rows: DataFrame, norms: DataFrame) -> DataFrame:
+    return (
+        rows.join(norms, _CATEGORIES, "left")
+        .withColumn("overall", norms.where("department IS NULL").select("norm").scalar())
+        .withColumn("features", F.expr(f"array({', '.join(question.features())})"))
     )
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=_CATEGORIES, outputCol="kind")
-    assembler = VectorAssembler(inputCols=[*numbers, "kind"], outputCol="features")
-    return assembler.transform(hasher.transform(relative))
 
 
 def predict_offer_signing(
@@ -171,7 +194,9 @@ def predict_offer_signing(
     return score_offer_signing(predictor, events.where(f"NOT {earlier}"), candidates)
 
 
-def score_offer_signing(predictor: Predictor, events: DataFrame, candidates: DataFrame) -> DataFrame:
+def score_offer_signing(
+    predictor: Predictor, events: DataFrame, candidates: DataFrame
+) -> DataFrame:
     return predictor.score(events, candidates, "offer_signed_time").selectExpr(
         "event_id", "score AS sign_probability", f"{IS_SIGNED} AS signed"
     )

@@ -30,8 +30,15 @@ def stage_profile_clusters(events: DataFrame, clusters: int = 4, seed: int = 1)
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(profiles)
-    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, predictionCol="cluster_id")
-    return model.fit(points).transform(points).drop("features")
+    # The default solver fails when there are fewer different profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, solver="row").fit(points)
+    distances = ", ".join(
+        " + ".join(f"pow({share} - DOUBLE('{value}'), 2)" for share, value in zip(SHARES, centre))
+        for centre in model.clusterCenters()
+    )
+    return profiles.selectExpr("*", f"array({distances}) AS distances").selectExpr(
+        *profiles.columns, "INT(array_position(distances, array_min(distances))) - 1 AS cluster_id"
+    )
 
 
 def cluster_summary(clustered: DataFrame) -> DataFrame:

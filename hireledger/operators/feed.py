@@ -7,9 +7,9 @@ from hireledger.domain import APPLICATION_KEY, LATE_HOURS, MILESTONE_NAMES, MILE
 from hireledger.functions.arithmetic import exact_sum, percent
 from hireledger.functions.durations import MICROS_PER_HOUR, elapsed_micros, in_hours, mean_hours
 from hireledger.functions.text import sql_words
-from hireledger.operators.intake import with_known_candidate
 from hireledger.scaling.groups import Earlier, Groups
 from hireledger.scaling.quantiles import exact_quantiles
+from hireledger.sources.schemas import SCHEMAS
 from hireledger.sources.scratch import materialize
 
 _IS_PLACED = "candidate_id IS NOT NULL AND job_id IS NOT NULL AND event_time IS NOT NULL"
@@ -17,13 +17,13 @@ NAMES_MILESTONE = f"milestone IN ({sql_words(MILESTONE_NAMES)})"
 IS_USABLE = f"{_IS_PLACED} AND {NAMES_MILESTONE}"
 
 
-def with_outcome(messages: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Add `outcome`: accepted, or the first reason why a message cannot be used."""
-    return with_known_candidate(messages, candidates).selectExpr(
-        *messages.columns,
+def with_outcome(messages: DataFrame) -> DataFrame:
+    """Replace the flag `known` by `outcome`: accepted, or the first reason why not."""
+    return messages.selectExpr(
+        *SCHEMAS["milestone_feed"].names,
         f"CASE WHEN milestone IS NULL OR NOT ({_IS_PLACED}) THEN 'incomplete'"
         f" WHEN NOT {NAMES_MILESTONE} THEN 'unknown_milestone'"
-        " WHEN known IS NULL THEN 'unknown_candidate' ELSE 'accepted' END AS outcome",
+        " WHEN known THEN 'accepted' ELSE 'unknown_candidate' END AS outcome",
     )
 
 
@@ -60,12 +60,12 @@ def feed_lateness(feed: DataFrame) -> DataFrame:
         F.expr(f"count_if(delay > {LATE_HOURS * MICROS_PER_HOUR}) AS late"),
         F.expr("max(delay) AS longest"),
     )
-    placed = messages.where(_IS_PLACED)
     # Among messages that arrived together the earlier event sorts first, so they pass.
     arrival = ["received_at", "event_time", "message_id"]
+    placed = messages.where(_IS_PLACED).select(*APPLICATION_KEY, *arrival)
     overtaken = (
         Groups(placed, APPLICATION_KEY)
-        .running(placed.select(*APPLICATION_KEY, *arrival), arrival, seen=Earlier("max", "event_time"))
+        .running(placed, arrival, seen=Earlier("max", "event_time"))
         .where("seen > event_time")
         .groupBy(F.expr("DATE(received_at) AS received_date"))
         .agg(F.expr("count(*) AS overtaken"))
@@ -94,12 +94,11 @@ def milestone_paths(feed: DataFrame) -> DataFrame:
         f"array_position(array({sql_words(MILESTONE_NAMES)}), milestone) AS step",
     )
     journeys = Groups(steps, APPLICATION_KEY).route(steps, _journeys, _long_journeys)
-    routes = (
+    routes = materialize(
         journeys.withColumn("micros", elapsed_micros("began", "ended"))
         .groupBy("digits")
         .agg(F.expr("count(*) AS applications"), exact_sum("micros").alias("micros"))
     )
-    routes = materialize(routes)
     names = f"transform(split(digits, ''), digit -> elt(INT(digit), {sql_words(MILESTONE_NAMES)}))"
     return routes.withColumn("total", routes.selectExpr("sum(applications)").scalar()).select(
         F.expr(f"array_join({names}, '>') AS route"),

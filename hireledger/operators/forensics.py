@@ -81,12 +81,16 @@ def recover_sealed_salary(events: DataFrame, raises: range = USUAL_RAISES) -> Da
     def matches_hash(salary: str) -> str:
         return f"sha2(concat(template.head, STRING({salary}), template.tail), 256) = offer_hash"
 
-    amounts = f"sequence({raises[0]}L, {raises[-1]}L, {raises.step}L)"
-    restoring = f"filter({amounts}, amount -> {matches_hash('template.salary - amount')})"
+    # Once an amount is found, coalesce skips the hashing of the remaining ones.
+    search = (
+        f"aggregate(sequence({raises[0]}L, {raises[-1]}L, {raises.step}L), BIGINT(NULL),"
+        " (found, amount) ->"
+        f" coalesce(found, if({matches_hash('template.salary - amount')}, amount, NULL)))"
+    )
     return (
         with_salary_template(events.where(IS_VERIFIABLE))
         .where(f"template.salary >= 0 AND NOT {matches_hash('template.salary')}")
-        .withColumn("raised_by", F.expr(f"get({restoring}, 0)"))
+        .withColumn("raised_by", F.expr(search))
         .selectExpr(
             "event_id",
             "candidate_id",
@@ -101,7 +105,9 @@ def salary_outliers(events: DataFrame, candidates: DataFrame) -> DataFrame:
     """Offers whose salary is over 1.5 interquartile ranges outside the job title's quartiles."""
     offers = with_salary(events.where("offer_payload IS NOT NULL")).where("salary_inr IS NOT NULL")
     salaries = materialize(
-        with_candidate(offers, candidates, "job_title").select("event_id", "job_title", "salary_inr")
+        with_candidate(offers, candidates, "job_title").select(
+            "event_id", "job_title", "salary_inr"
+        )
     )
     quartiles = exact_quantiles(salaries, ["job_title"], "salary_inr", q1=0.25, q3=0.75)
     side = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hireledger.domain import APPLICATION_KEY, MILESTONES
 from hireledger.functions.text import ascii_folded
 from hireledger.scaling.components import connected_components
-from hireledger.scaling.groups import Groups
+from hireledger.scaling.groups import Groups, join_summary
 from hireledger.sources.scratch import materialize
 
 
@@ -21,32 +21,56 @@ def with_kept_copy(events: DataFrame) -> DataFrame:
 def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     """Every pair of rows whose distinct texts are one insertion, deletion or replacement apart.
 
-    Returns the rows as structs `a` and `b`, with the lesser text in `a`. `texts` is read several
-    times.
+    Returns the rows as structs `a` and `b`, with the lesser text in `a`. `texts` is read twice.
 
     Two such texts become equal when the differing character is cut out, so they meet in an
-    equi-join on the hashes of their one-character deletions. The texts that share one deletion
-    are limited by its length and the alphabet, not by the number of rows.
+    equi-join on their one-character deletions. How many texts can share a deletion is limited by
+    its length and the alphabet, not by the number of rows.
     """
     # Position 0 stands for the whole text.
-    remainder = f"concat(left({column}, cut - 1), substr({column}, cut + 1))"
-    deletions = texts.selectExpr(
-        column, f"xxhash64({column}) AS id", f"explode(sequence(0, length({column}))) AS cut"
-    ).selectExpr(f"xxhash64({remainder}) AS remainder", "cut", "id")
-    suspects = (
-        deletions.hint("merge")
-        .join(deletions.toDF("remainder", "other_cut", "other_id"), "remainder")
-        .where("id < other_id AND (cut = other_cut OR cut = 0 OR other_cut = 0)")
-        .select("id", "other_id")
-        .distinct()
+    rest = "xxhash64(concat(left(text, cut - 1), substr(text, cut + 1)))"
+    owner = f"xxhash64(one.{column})"
+    shared = f"min({owner}) OVER (PARTITION BY rest) != max({owner}) OVER (PARTITION BY rest)"
+    deletions = materialize(
+        _places_of_possible_edits(texts.selectExpr(f"{column} AS text", "struct(*) AS one"))
+        .selectExpr("*", "explode(array_append(sequence(first_cut, last_cut), 0)) AS cut")
+        .selectExpr(f"{rest} AS rest", "cut", "one")
+        .withColumn("shared", F.expr(shared))
+        .where("shared")
+        .drop("shared")
     )
-    rows = texts.selectExpr(f"xxhash64({column})", "struct(*)")
-    ascending = f"one.{column} < other.{column}"
     return (
-        suspects.join(rows.toDF("id", "one"), "id")
-        .join(rows.toDF("other_id", "other"), "other_id")
-        .where(f"levenshtein(one.{column}, other.{column}, 1) = 1")
-        .selectExpr(f"if({ascending}, one, other) AS a", f"if({ascending}, other, one) AS b")
+        deletions.join(deletions.toDF("rest", "other_cut", "other"), "rest")
+        .where(
+            f"(cut = other_cut OR 0 IN (cut, other_cut)) AND one.{column} < other.{column}"
+            f" AND levenshtein(one.{column}, other.{column}, 1) = 1"
+        )
+        .selectExpr("one AS a", "other AS b")
+        .distinct()
+    )
+
+
+def _places_of_possible_edits(texts: DataFrame) -> DataFrame:
+    """The stretches of each text, `first_cut` to `last_cut`, outside which another text equals it.
+
+    One edit lies in one quarter of the longer text and leaves the rest alike. Testing that takes
+    five hashes per text, and spares most texts their deletions without losing any pair. A text is
+    quartered both for its own length and for that of a partner one character longer.
+    """
+    widths = "array_distinct(array(length(text) DIV 4, (length(text) + 1) DIV 4))"
+    quarters = (
+        texts.selectExpr("*", f"explode(CAST({widths} AS ARRAY<INT>)) AS width")
+        .selectExpr("*", "explode(sequence(0, 3)) AS part")
+        .selectExpr(
+            "*",
+            "xxhash64(part, left(text, part * width), right(text, (3 - part) * width)) AS outside",
+        )
+    )
+    shared = quarters.groupBy("outside").count().where("count > 1").select("outside")
+    return join_summary(quarters, shared, ["outside"], "left_semi").selectExpr(
+        *texts.columns,
+        "part * width + 1 AS first_cut",
+        "if(part = 3, length(text), (part + 1) * width) AS last_cut",
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, TimestampNTZType
 from hireledger.domain import CHECK_RESULTS, MILESTONES, STATUSES
 from hireledger.functions.text import sql_words
 from hireledger.functions.times import parse_time_text
+from hireledger.scaling.groups import join_summary
 from hireledger.sources.schemas import CANDIDATE_FIELDS, OFFER_EXPORT
 
 # A CSV field is wholly quoted with inner quotes doubled, or free of commas and quotes.
@@ -109,8 +110,11 @@ def constraint_violations(
     arriving = complete_candidates(candidate_intake).selectExpr(
         "candidate_id", "'foreign_key' AS rule"
     )
-    waiting_faults = application_faults(event_intake, candidates).join(
-        arriving.distinct(), ["candidate_id", "rule"], "left_anti"
+    waiting_faults = join_summary(
+        application_faults(event_intake, candidates),
+        arriving.distinct(),
+        ["candidate_id", "rule"],
+        "left_anti",
     )
     found = [
         ("candidate_intake", "row_no", _breaches(candidate_intake, _CANDIDATE_RULES)),

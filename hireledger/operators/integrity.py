@@ -16,7 +16,7 @@ from hireledger.scaling.groups import join_summary
 _DISPLAYED_HASH_LENGTH = 16
 
 
-def reviewed_drafts(drafts: DataFrame, candidates: DataFrame) -> DataFrame:
+def screened_drafts(drafts: DataFrame, candidates: DataFrame) -> DataFrame:
     """Drafts with their candidate's job title, and the `obstacle` to sealing them, if any."""
     required = ("candidate_id", "job_id", "salary_inr", "offer_generated_time")
     missing = " ".join(f"WHEN {name} IS NULL THEN 'missing_{name}'" for name in required)

@@ -65,7 +65,7 @@ def overlapping_applications(events: DataFrame) -> DataFrame:
 
 
 def _sweep(periods: DataFrame, running: Callable[..., DataFrame]) -> DataFrame:
-    """Give each period its `number` and `run`, and those of the last one opened before it closes."""
+    """Give each period its `number` and `run`, and those of the last to open before it closes."""
     order = ["moment", "is_closing", "job_id", "event_id"]
     marks = periods.selectExpr("*", "stack(2, opens, false, closes, true) AS (moment, is_closing)")
     marks = running(
@@ -85,6 +85,6 @@ def _sweep(periods: DataFrame, running: Callable[..., DataFrame]) -> DataFrame:
 
 def _expand(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Repeat each row for every integer from `first` through `last`."""
-    return rows.selectExpr("*", f"explode(sequence({first}, {last}, {_PIECE})) AS piece").selectExpr(
-        "* EXCEPT (piece)", f"explode(sequence(piece, least(piece + {_PIECE - 1}, {last}))) AS {name}"
-    )
+    pieces = rows.selectExpr("*", f"explode(sequence({first}, {last}, {_PIECE})) AS piece")
+    numbers = f"sequence(piece, least(piece + {_PIECE - 1}, {last}))"
+    return pieces.selectExpr("* EXCEPT (piece)", f"explode({numbers}) AS {name}")

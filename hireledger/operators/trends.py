@@ -6,6 +6,7 @@ per calendar period, however many hires a department or job has.
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from hireledger.functions.times import time_literal, week_start
 from hireledger.operators.applications import IS_HIRE, hires, with_candidate, with_tth_micros
 from hireledger.operators.kpis import hour_figures
 from hireledger.scaling.quantiles import with_counts_below
+from hireledger.sources.literals import small_table
 from hireledger.sources.scratch import materialize
 
 
@@ -206,19 +208,34 @@ def hires_against_snapshot(events: DataFrame, snapshots: DataFrame) -> DataFrame
     This as-of join lists each snapshot under the days it was current on, and joins on the day.
     Hires are not sorted, and are not shuffled at all while the snapshot history is small.
     """
-    usable = snapshots.where("snapshot_time IS NOT NULL AND abs(avg_tth_hours) < DOUBLE('inf')")
-    last_day = usable.selectExpr("STRING(nvl(DATE(max(snapshot_time)), current_date()))").first()[0]
-    # One row per metrics run, so this window does not grow with the applications.
-    periods = usable.selectExpr(
-        "snapshot_id",
-        "avg_tth_hours",
-        "snapshot_time",
-        "lead(snapshot_time) OVER (ORDER BY snapshot_time, snapshot_id) AS replaced_at",
-    ).where("NOT replaced_at <=> snapshot_time")
+    usable = snapshots.where(
+        "snapshot_time IS NOT NULL AND abs(avg_tth_hours) < DOUBLE('inf')"
+    ).withColumn("taken_on", F.expr("unix_date(DATE(snapshot_time))"))
+    # One row per calendar day with a snapshot.
+    opening = F.expr("STRING(min(snapshot_time))")
+    openings = sorted(usable.groupBy("taken_on").agg(opening).collect())
+    last_day = openings[-1][0] if openings else 0
+    next_openings = small_table(
+        events.sparkSession,
+        [(today[0], following[1]) for today, following in pairwise(openings)],
+        "taken_on INT, next_opening STRING",
+    )
+    in_order = "(PARTITION BY taken_on ORDER BY snapshot_time, snapshot_id)"
+    same_day = f"lead(snapshot_time) OVER {in_order}"
+    periods = (
+        usable.join(next_openings, "taken_on", "left")
+        .selectExpr(
+            "snapshot_id",
+            "avg_tth_hours",
+            "snapshot_time",
+            f"nvl({same_day}, CAST(next_opening AS TIMESTAMP_NTZ)) AS replaced_at",
+        )
+        .where("NOT replaced_at <=> snapshot_time")
+    )
     days_current = "sequence(DATE(snapshot_time), DATE(nvl(replaced_at, snapshot_time)))"
     by_day = materialize(periods.selectExpr("*", f"explode({days_current}) AS day"))
     was_current = F.expr(
-        f"day = least(DATE(offer_signed_time), DATE'{last_day}')"
+        f"day = least(DATE(offer_signed_time), date_from_unix_date({last_day}))"
         " AND snapshot_time <= offer_signed_time AND nvl(offer_signed_time < replaced_at, true)"
     )
     return (

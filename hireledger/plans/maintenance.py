@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from hireledger.domain import APPLICATION_KEY, MILESTONES
 from hireledger.functions.times import time_literal
 from hireledger.operators import feed, identity
+from hireledger.operators.intake import with_known_candidate
 from hireledger.plans.parallel import together
+from hireledger.scaling.groups import join_summary
 from hireledger.scaling.numbering import highest_id, with_new_ids
 from hireledger.sources.scratch import cached, materialize
 from hireledger.sources.store import Store
@@ -22,9 +24,8 @@ def merge_milestones(store: Store, messages: DataFrame, as_of: datetime) -> Data
     `action`. Messages that cannot be used go to the table `unused_messages`.
     """
     events = store.events.read()
-    judged = feed.with_outcome(messages, store.candidates.read())
     reported = (
-        judged.where("outcome = 'accepted'")
+        messages.where(feed.IS_USABLE)
         .groupBy(*APPLICATION_KEY)
         .agg(
             F.struct(*feed.earliest_milestones()).alias("reported"),
@@ -32,24 +33,24 @@ def merge_milestones(store: Store, messages: DataFrame, as_of: datetime) -> Data
         )
     )
     newest = events.groupBy(*APPLICATION_KEY).agg(F.expr("max(event_id) AS event_id"))
-    unused = judged.where("outcome != 'accepted'").distinct()
-    prepared = together(
-        store.spark,
-        {
-            "targets": lambda: materialize(reported.join(newest, APPLICATION_KEY, "left")),
-            "last_id": lambda: highest_id(events, "event_id"),
-            "unused": lambda: store.table("unused_messages").replace(unused),
-        },
-    )
-    targets, last_id = prepared["targets"], prepared["last_id"]
+    matched = reported.join(newest, APPLICATION_KEY, "left")
+    targets = materialize(with_known_candidate(matched, store.candidates.read()))
+    writes = {
+        "changes": lambda: _apply(store, events, targets.where("known"), as_of),
+        "unused": lambda: store.table("unused_messages").replace(_unused(messages, targets)),
+    }
+    return together(store.spark, writes)["changes"]
+
 
+def _apply(store: Store, events: DataFrame, targets: DataFrame, as_of: datetime) -> DataFrame:
     updates = (
         events.join(targets.select("event_id", "reported"), "event_id")
         .where(" OR ".join(f"({m} IS NULL AND reported.{m} IS NOT NULL)" for m in MILESTONES))
         .withColumns({m: F.expr(f"nvl({m}, reported.{m})") for m in MILESTONES})
     )
-    unknown = targets.where("event_id IS NULL").drop("event_id")
-    inserts = with_new_ids(unknown, "first_message", "event_id", last_id).selectExpr(
+    last_id = highest_id(events, "event_id")
+    not_stored = targets.where("event_id IS NULL").drop("event_id")
+    inserts = with_new_ids(not_stored, "first_message", "event_id", last_id).selectExpr(
         "event_id",
         *APPLICATION_KEY,
         "reported.*",
@@ -63,6 +64,14 @@ def merge_milestones(store: Store, messages: DataFrame, as_of: datetime) -> Data
     )
 
 
+def _unused(messages: DataFrame, targets: DataFrame) -> DataFrame:
+    # Unknown candidates are far fewer than known ones, so this seldom shuffles the messages.
+    strangers = targets.where("known IS NULL").selectExpr("candidate_id", "false AS known")
+    flagged = join_summary(messages, strangers.distinct(), ["candidate_id"], "left")
+    judged = feed.with_outcome(flagged.fillna({"known": True}))
+    return judged.where("outcome != 'accepted'").distinct()
+
+
 def dedupe_applications(store: Store) -> DataFrame:
     """Keep one copy of every application; return the others, each with its `kept_event_id`.
 

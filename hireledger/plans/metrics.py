@@ -77,7 +77,7 @@ def refresh_job_trend(store: Store, load: DataFrame, load_number: int) -> DataFr
 
 
 def cluster_stage_profiles(store: Store) -> DataFrame:
-    """Cluster the hires, write each cluster's size and mean to `stage_patterns`, return the hires."""
+    """Return the clustered hires, and write each cluster's size and mean to `stage_patterns`."""
     clustered = profiles.stage_profile_clusters(store.events.read())
     store.table("stage_patterns").replace(profiles.cluster_summary(clustered))
     return clustered

@@ -10,7 +10,7 @@ from hireledger.functions.times import time_literal
 from hireledger.operators import audit_log, integrity
 from hireledger.plans.parallel import replacements, together
 from hireledger.scaling.numbering import highest_id, with_new_ids
-from hireledger.sources.scratch import cached, materialize
+from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
 from hireledger.sources.table import Receipt
 
@@ -22,14 +22,14 @@ FAIL_NOTE = "TAMPER DETECTED — payload mutated post-sign"
 def seal_drafts(
     store: Store, drafts: DataFrame, issuer: str = DEFAULT_ISSUER
 ) -> dict[str, DataFrame]:
-    """Write drafts as offers to `sealed_offers`, and those that lack terms to `unsealable_drafts`."""
-    with cached(integrity.reviewed_drafts(drafts, store.candidates.read())) as reviewed:
-        ready = reviewed.where("obstacle IS NULL").drop("obstacle")
-        outputs = {
-            "sealed_offers": integrity.seal_offers(ready, issuer),
-            "unsealable_drafts": reviewed.where("obstacle IS NOT NULL"),
-        }
-        return together(store.spark, replacements(store.location, outputs))
+    """Write drafts as offers to `sealed_offers`, and incomplete ones to `unsealable_drafts`."""
+    screened = materialize(integrity.screened_drafts(drafts, store.candidates.read()))
+    ready = screened.where("obstacle IS NULL").drop("obstacle")
+    outputs = {
+        "sealed_offers": integrity.seal_offers(ready, issuer),
+        "unsealable_drafts": screened.where("obstacle IS NOT NULL"),
+    }
+    return together(store.spark, replacements(store.location, outputs))
 
 
 def log_checks(

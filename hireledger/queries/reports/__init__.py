@@ -71,7 +71,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     """The size of each freshly written dashboard table."""
     store = Store.copy_of(spark, data_dir, ["candidates", "hiring_events", "verification_log"])
     dictionary = read_table(spark, data_dir, "metric_dictionary")
-    written = reports.dashboard_refresh(store, dictionary, scratch_folder(spark, "dashboard"), as_of)
+    folder = scratch_folder(spark, "dashboard")
+    written = reports.dashboard_refresh(store, dictionary, folder, as_of)
     sizes = (
         rows.selectExpr(f"'{name}' AS dataset", "count(*) AS row_count")
         for name, rows in written.items()

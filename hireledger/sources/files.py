@@ -9,7 +9,6 @@ class Location:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -47,6 +46,10 @@ class Location:
         if self.holds(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.qualified()}/{name} was written by someone else")
 
+    def remove_at_exit(self) -> None:
+        """Only for scratch folders that this run has just created under a random name."""
+        self._fs.deleteOnExit(self._path)
+
     def _child(self, name: str):
         return self._new_path(self._path, name)
 

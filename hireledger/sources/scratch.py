@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hireledger.session import is_local
+from hireledger.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -20,7 +23,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hireledger-"))
     return context.getCheckpointDir()
@@ -30,15 +33,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into Parquet on shared storage.
 
     The result has no lineage, survives lost executors, and tells the planner its true size.
+    The new folder is removed when the application ends.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
+    Location(rows.sparkSession, folder).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several writes read them. Lost blocks are recomputed."""
+    """Keep rows on the executors while several writes read them. Lost blocks are recomputed.
+
+    Not for a plan that ends in a join: caching keeps adaptive execution from splitting hot keys.
+    """
     rows.persist()
     try:
         yield rows

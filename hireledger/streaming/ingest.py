@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hireledger.domain import LATE_HOURS
 from hireledger.operators.feed import NAMES_MILESTONE, with_outcome
-from hireledger.sources.scratch import cached
+from hireledger.operators.intake import with_known_candidate
+from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
 from hireledger.sources.table import Receipt
-from hireledger.streaming.runner import first_deliveries, start_stream
+from hireledger.streaming.runner import first_deliveries, start_stream, time_range
 
 LANDED = "landed_messages"
 QUARANTINED = "quarantined_messages"
@@ -23,24 +24,20 @@ def start_feed_ingest(store: Store, feed: DataFrame, every: str | None = None) -
     A redelivery has the `received_at` of its original, and so only files that overlap a batch's
     arrival times have their ids read. Candidates are read afresh for each batch.
     """
-    schema = with_outcome(feed, store.candidates.read()).schema
+
+    def judge(messages: DataFrame) -> DataFrame:
+        return with_outcome(with_known_candidate(messages, store.candidates.read()))
+
+    schema = judge(feed).schema
     landed, quarantined = (store.table(name).declare(schema) for name in (LANDED, QUARANTINED))
 
     def commit(batch: DataFrame, receipt: Receipt) -> None:
-        earliest, latest = batch.selectExpr(
-            "STRING(min(received_at))", "STRING(max(received_at))"
-        ).first()
-        if earliest is None:
+        if not (arrivals := time_range(batch, "received_at")):
             return
-        seen = (
-            landed.read()
-            .union(quarantined.read())
-            .where(f"received_at BETWEEN TIMESTAMP_NTZ'{earliest}' AND TIMESTAMP_NTZ'{latest}'")
-        )
-        new = batch.distinct().join(seen, "message_id", "left_anti")
-        with cached(with_outcome(new, store.candidates.read())) as judged:
-            landed.append(judged.where("outcome = 'accepted'"), receipt)
-            quarantined.append(judged.where("outcome != 'accepted'"), receipt)
+        seen = ingested_messages(store).where("received_at BETWEEN {} AND {}".format(*arrivals))
+        judged = materialize(judge(batch.distinct().join(seen, "message_id", "left_anti")))
+        landed.append(judged.where("outcome = 'accepted'"), receipt)
+        quarantined.append(judged.where("outcome != 'accepted'"), receipt)
 
     return start_stream(feed, store, LANDED, commit, every)
 
@@ -68,6 +65,5 @@ def start_milestone_windows(
         .selectExpr("window.start AS window_start", "milestone", "messages")
     )
     windows = store.table(WINDOWS).declare(counts.schema)
-    return start_stream(
-        counts, store, WINDOWS, lambda changed, _: windows.upsert(changed, counts.columns[:2]), every
-    )
+    key = ["window_start", "milestone"]
+    return start_stream(counts, store, WINDOWS, lambda rows, _: windows.upsert(rows, key), every)

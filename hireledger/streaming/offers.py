@@ -18,7 +18,7 @@ from hireledger.operators.feed import IS_USABLE
 from hireledger.scaling.groups import Earlier, Groups
 from hireledger.sources.store import Store
 from hireledger.sources.table import Receipt
-from hireledger.streaming.runner import start_stream
+from hireledger.streaming.runner import start_stream, time_range
 
 OFFER_MESSAGES = "offer_messages"
 OFFER_OUTCOMES = "offer_outcomes"
@@ -46,12 +46,13 @@ def start_offer_signings(
     def commit(batch: DataFrame, receipt: Receipt) -> None:
         now = as_of or utc_now()
         lapse_open_offers(store, now)
-        first, last = batch.selectExpr("STRING(min(event_time))", "STRING(max(event_time))").first()
-        if first is None:
+        if not (event_times := time_range(batch, "event_time")):
             return
-        first, last = f"TIMESTAMP_NTZ'{first}'", f"TIMESTAMP_NTZ'{last}'"
+        first, last = event_times
         history.append(batch, receipt)
-        nearby = history.read().where(f"event_time BETWEEN {first} - {_PERIOD} AND {last} + {_PERIOD}")
+        nearby = history.read().where(
+            f"event_time BETWEEN {first} - {_PERIOD} AND {last} + {_PERIOD}"
+        )
         applications = Groups(nearby, APPLICATION_KEY)
         touched = applications.join(nearby, batch.select(*APPLICATION_KEY).distinct(), "left_semi")
         # Going back in time, with a signature ahead of an offer made at the same instant.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hireledger.session import is_local
 from hireledger.sources.files import Location
 from hireledger.sources.store import Store
 from hireledger.sources.table import Receipt
@@ -54,6 +55,9 @@ def start_stream(
     settings = dict(_STATE_SETTINGS)
     if Location(spark, checkpoint).qualified().startswith("file:"):
         settings |= _MOUNTED_FOLDER_SETTINGS
+    if is_local(spark):
+        # Adaptive execution cannot merge state partitions, and 200 are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING, _defaults(spark, settings):
         return writer.start()
 
@@ -71,6 +75,12 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def time_range(rows: DataFrame, start: str, end: str | None = None) -> tuple[str, str] | None:
+    """SQL literals for the times that a batch spans, by which scans skip older files."""
+    ends = rows.selectExpr(f"STRING(min({start}))", f"STRING(max({end or start}))").first()
+    return None if ends[0] is None else tuple(f"TIMESTAMP_NTZ'{time}'" for time in ends)
+
+
 def first_deliveries(messages: DataFrame, horizon: str | None = None) -> DataFrame:
     """Drop redeliveries from a stream of milestone messages.
 

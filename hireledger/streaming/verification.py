@@ -10,7 +10,7 @@ from hireledger.operators.integrity import with_check
 from hireledger.sources.scratch import cached, materialize
 from hireledger.sources.store import Store
 from hireledger.sources.table import Receipt
-from hireledger.streaming.runner import start_stream
+from hireledger.streaming.runner import start_stream, time_range
 
 OFFER_CHECKS = "offer_checks"
 TAMPER_ALERTS = "tamper_alerts"
@@ -18,6 +18,7 @@ LATEST_VERIFICATIONS = "latest_verifications"
 VERIFICATION_RUNS = "verification_runs"
 
 RUN_GAP_MINUTES = 30
+_GAP = f"INTERVAL {RUN_GAP_MINUTES} MINUTES"
 
 
 def start_offer_checks(store: Store, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -31,7 +32,8 @@ def start_offer_checks(store: Store, events: DataFrame, every: str | None = None
         "result",
         "result = 'FAIL' AND tamper_detected IS DISTINCT FROM 1 AS newly_found",
     )
-    log, alerts = (store.table(name).declare(checks.schema) for name in (OFFER_CHECKS, TAMPER_ALERTS))
+    log = store.table(OFFER_CHECKS).declare(checks.schema)
+    alerts = store.table(TAMPER_ALERTS).declare(checks.schema)
 
     def commit(batch: DataFrame, receipt: Receipt) -> None:
         with cached(batch):
@@ -86,7 +88,13 @@ def start_verification_runs(
 
     def commit(batch: DataFrame, receipt: Receipt) -> None:
         pieces = materialize(_pieces(batch))
-        stored = runs.read().join(pieces.select("job_id").distinct(), "job_id", "left_semi")
+        if not (span := time_range(pieces, "started_at", "ended_at")):
+            return
+        first, last = span
+        nearby = runs.read().where(
+            f"ended_at >= {first} - {_GAP} AND started_at <= {last} + {_GAP}"
+        )
+        stored = nearby.join(pieces.select("job_id").distinct(), "job_id", "left_semi")
         both = pieces.withColumn("is_new", F.lit(True)).union(stored.selectExpr("*", "false"))
         runs.upsert(_changed_runs(both), ["job_id", "started_at"], "absorbed", receipt)
 
@@ -115,7 +123,7 @@ def _changed_runs(pieces: DataFrame) -> DataFrame:
     """
     order = "PARTITION BY job_id ORDER BY started_at, is_new"
     reached = f"max(ended_at) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    continues = f"started_at <= {reached} + INTERVAL {RUN_GAP_MINUTES} MINUTES"
+    continues = f"started_at <= {reached} + {_GAP}"
     return (
         pieces.selectExpr("*", f"if({continues}, 0, 1) AS opens_run")
         .selectExpr("*", f"sum(opens_run) OVER ({order}) AS run")

@@ -335,7 +335,8 @@ class _Maker(random.Random):
             writer.writerow(row[name] for name in OFFER_EXPORT.names)
             text = line.getvalue()
             cut = text[: self.randrange(len(text))]
-            damaged = [cut, f"{text},", f'{text}"', f'{text},"x', f'"{text}', f'a"b{text}', f"{text}\n"]
+            damaged = [cut, *(text + end for end in (",", '"', ',"x'))]
+            damaged += [f'"{text}', f'a"b{text}', f"{text}\n"]
             texts.append(self.mostly(text, damaged))
         return self.numbered(
             "line_no", [{"file_name": self.choice("ab") + ".csv", "line_text": t} for t in texts]

@@ -27,7 +27,9 @@ def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     return str(folder)
 
 
-def application(event_id: int, candidate_id: str, applied: str, *hours: float | None, **more) -> dict:
+def application(
+    event_id: int, candidate_id: str, applied: str, *hours: float | None, **more
+) -> dict:
     """An application whose later milestones lie the given hours after it."""
     start = datetime.fromisoformat(applied)
     times = [None if wait is None else start + timedelta(hours=wait) for wait in (0, *hours)]

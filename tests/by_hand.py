@@ -96,5 +96,9 @@ def loaded_events(intake: list[dict], known: set[str]) -> list[dict]:
     ]
 
 
+def after_csv(rows: list[dict]) -> list[dict]:
+    return [{name: None if value == "" else value for name, value in row.items()} for row in rows]
+
+
 def columns(rows, *names: str) -> list[dict]:
     return [{name: row[name] for name in names} for row in rows]

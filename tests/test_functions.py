@@ -23,7 +23,9 @@ in_batches = settings(max_examples=6, deadline=None, derandomize=True, database=
 
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats() | st.text(max_size=5),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),
+    lambda inner: (
+        st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3)
+    ),
     max_leaves=6,
 )
 OFFERS = st.fixed_dictionaries(
@@ -48,7 +50,7 @@ KNOWN_SEALS = {
 
 
 def evaluate(spark, rows, schema, column):
-    return [row["it"] for row in records(small_table(spark, rows, schema).select(column.alias("it")))]
+    return small_table(spark, rows, schema).select(column).toArrow().column(0).to_pylist()
 
 
 def offers(spark, texts):

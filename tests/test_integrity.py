@@ -68,7 +68,8 @@ def test_verification_run(spark, data_dir):
     logged = records(integrity.verification_run(spark, data_dir))
     compared = (*CHECK[1:], "verified_at", "notes")
     assert_same_rows(columns(logged, *compared), columns(expected, *compared))
-    highest = max((row["log_id"] for row in stored_records(data_dir, "verification_log")), default=0)
+    earlier = stored_records(data_dir, "verification_log")
+    highest = max((row["log_id"] for row in earlier), default=0)
     assert len({row["log_id"] for row in logged if row["log_id"] > highest}) == len(logged)
 
 
@@ -166,7 +167,7 @@ def test_payload_row_mismatches(spark, data_dir):
         }
         for name, value in truth.items():
             stated = member(row["offer_payload"], name, str)
-            if value is not None and value != (read_time(stated) if name == "offer_date" else stated):
+            if value not in (None, read_time(stated) if name == "offer_date" else stated):
                 expected.append(
                     {"event_id": row["event_id"], "member_name": name, "payload_value": stated}
                 )

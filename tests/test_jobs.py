@@ -7,6 +7,7 @@ from unittest import mock
 
 import pytest
 
+from hireledger.domain import MILESTONES
 from hireledger.operators import applications, integrity, trends
 from hireledger.plans import full_run, maintenance, metrics, quality, reports, verification
 from hireledger.queries import AS_OF, all_queries, plain_sql
@@ -58,7 +59,8 @@ def test_every_draft_is_sealed_or_reported_and_every_seal_passes(spark, store, a
     written = verification.seal_drafts(store, drafts)
     ids = [row.draft_id for rows in written.values() for row in rows.collect()]
     assert sorted(ids) == sorted(row.draft_id for row in drafts.collect())
-    assert {row.result for row in integrity.with_check(written["sealed_offers"]).collect()} == {"PASS"}
+    checked = integrity.with_check(written["sealed_offers"])
+    assert {row.result for row in checked.collect()} == {"PASS"}
     assert written["unsealable_drafts"].select("obstacle").distinct().count() == 5
 
 
@@ -68,7 +70,8 @@ def test_a_merge_survives_a_stop_and_a_second_one_changes_nothing(spark, store,
         maintenance.merge_milestones(store, feed, AS_OF)
     assert_same_rows(store.events.read(), before)
 
-    inserted = records(maintenance.merge_milestones(store, feed, AS_OF).where("action = 'inserted'"))
+    changes = maintenance.merge_milestones(store, feed, AS_OF)
+    inserted = records(changes.where("action = 'inserted'"))
     assert min(row["event_id"] for row in inserted) > max(row["event_id"] for row in before)
     assert {(r["tamper_detected"], r["offer_hash"], r["created_at"]) for r in inserted} == {
         (0, None, AS_OF)
@@ -85,7 +88,8 @@ def test_removed_copies_are_kept_aside_exactly_once(store, awkward):
         maintenance.dedupe_applications(store)
     assert maintenance.dedupe_applications(store).count() > 0
     assert maintenance.dedupe_applications(store).count() == 0
-    kept, removed = records(store.events.read()), records(store.table("removed_applications").read())
+    kept = records(store.events.read())
+    removed = records(store.table("removed_applications").read())
     assert {row.pop("kept_event_id") for row in removed} <= {row["event_id"] for row in kept}
     assert_same_rows(kept + removed, stored_records(awkward, "hiring_events"))
 
@@ -121,21 +125,23 @@ def test_each_metrics_run_adds_a_snapshot_and_replaces_the_exports(spark, store,
         with part.open(encoding="utf-8", newline="") as lines:
             times += [row["application_time"] for row in csv.DictReader(lines)]
     assert times == sorted(times)
-    assert len(times) == applications.time_to_hire(store.events.read(), store.candidates.read()).count()
+    detail = applications.time_to_hire(store.events.read(), store.candidates.read())
+    assert len(times) == detail.count()
 
 
 @pytest.mark.parametrize(
-    ("export", "source"), [("export_time_to_hire", "time_to_hire"), ("export_kpi_summary", "kpi_summary")]
+    ("export", "source"),
+    [("export_time_to_hire", "time_to_hire"), ("export_kpi_summary", "kpi_summary")],
 )
 def test_an_export_reads_back_as_its_source(spark, awkward, export, source):
-    expected = [{k: None if v == "" else v for k, v in row.items()} for row in stated(awkward, source)]
+    expected = by_hand.after_csv(stated(awkward, source))
     assert_same_rows(QUERIES[export](spark, awkward), expected)
 
 
 def test_quality_report(spark, data_dir, tmp_path):
     events = stored_records(data_dir, "hiring_events")
     checked = by_hand.checks(events)
-    nullable = [name for name in spark.read.parquet(f"{data_dir}/hiring_events.parquet").columns[3:9]]
+    nullable = (*MILESTONES, "offer_hash")
     stale = stated(data_dir, "data_freshness")[0]["status"] == "STALE"
     findings = {
         "nulls": sum(row[name] is None for row in events for name in nullable),
@@ -151,7 +157,8 @@ def test_quality_report(spark, data_dir, tmp_path):
     logged = store.log.read().count()
     assert set(map(tuple, quality.quality_report(store, AS_OF).collect())) == expected
     assert store.log.read().count() == logged + len(checked)
-    assert_same_rows(store.table("quality/duplicates").read(), stated(data_dir, "duplicate_candidates"))
+    duplicates = store.table("quality/duplicates").read()
+    assert_same_rows(duplicates, stated(data_dir, "duplicate_candidates"))
 
 
 def test_report_bundle(spark, data_dir):
@@ -189,7 +196,7 @@ DASHBOARD = {
 }
 
 
-def test_a_dashboard_refresh_replaces_its_tables_and_leaves_the_store(spark, store, awkward, tmp_path):
+def test_a_refresh_replaces_the_dashboard_and_leaves_the_store(spark, store, awkward, tmp_path):
     versions = [store.table(name).current() for name in STORE_TABLES]
     for _ in range(2):
         written = reports.dashboard_refresh(store, default_dictionary(spark), str(tmp_path), AS_OF)
@@ -200,7 +207,8 @@ def test_a_dashboard_refresh_replaces_its_tables_and_leaves_the_store(spark, sto
 
 
 def test_empty_dashboard_tables_are_still_written(spark, empty):
-    expected = dict.fromkeys([*DASHBOARD, "dictionary"], 0) | {"kpis": 1, "freshness": 1, "funnel": 6}
+    expected = dict.fromkeys([*DASHBOARD, "dictionary"], 0)
+    expected |= {"kpis": 1, "freshness": 1, "funnel": 6}
     assert dict(QUERIES["dashboard_refresh"](spark, empty).collect()) == expected
 
 

@@ -73,7 +73,7 @@ def test_append_event_batches(spark, data_dir):
 
 
 def test_an_append_is_all_or_nothing_and_reports_what_it_rejects(store, intake, awkward):
-    before, waiting = stored_records(awkward, "hiring_events"), stored_records(awkward, "event_intake")
+    before = stored_records(awkward, "hiring_events")
     with stop_before_commit_to("hiring_events"):
         loading.append_event_batches(store, *intake, AS_OF, Receipt("monday"))
     assert_same_rows(store.events.read(), before)
@@ -85,7 +85,8 @@ def test_an_append_is_all_or_nothing_and_reports_what_it_rejects(store, intake,
 
     known = known_ids(awkward)
     assert sorted(row["candidate_id"] for row in records(store.candidates.read())) == sorted(known)
-    faulty = by_hand.columns((r for r in waiting if by_hand.is_faulty(r, known)), "batch_id", "row_no")
+    faulty = [r for r in stored_records(awkward, "event_intake") if by_hand.is_faulty(r, known)]
+    faulty = by_hand.columns(faulty, "batch_id", "row_no")
     assert_same_rows(store.table("rejected_rows").read().select(*faulty[0]).distinct(), faulty)
     rejected = {row.batch_id for row in store.table("rejected_batches").read().collect()}
     assert rejected == {row["batch_id"] for row in faulty}
@@ -94,7 +95,8 @@ def test_an_append_is_all_or_nothing_and_reports_what_it_rejects(store, intake,
 def reloaded_offers(data_dir):
     people = registrations(data_dir)
     events = by_hand.loaded_events(stored_records(data_dir, "event_intake"), set(people))
-    return by_hand.columns((people[row["candidate_id"]] | row for row in events), *OFFER_EXPORT.names)
+    offers = (people[row["candidate_id"]] | row for row in events)
+    return by_hand.columns(offers, *OFFER_EXPORT.names)
 
 
 def test_full_reload(spark, data_dir):
@@ -119,7 +121,7 @@ def test_a_reload_validates_first_and_a_rerun_finishes_it(store, intake, awkward
         "verification_log": 0,
         "metric_snapshots": 0,
     }
-    assert_same_rows(exported, [{k: None if v == "" else v for k, v in r.items()} for r in expected])
+    assert_same_rows(exported, by_hand.after_csv(expected))
 
 
 def test_import_offer_csv(spark, data_dir):
@@ -158,7 +160,8 @@ def test_invented_applications_keep_their_ranges_and_rates(spark, tmp_path):
     events = records(store.events.read())
     assert exported.count() == len({row["candidate_id"] for row in events}) == 4000
     for stage in STAGES:
-        waits = [(r[stage.end] - r[stage.start]) / timedelta(hours=1) for r in events if r[stage.end]]
+        reached = [row for row in events if row[stage.end]]
+        waits = [(row[stage.end] - row[stage.start]) / timedelta(hours=1) for row in reached]
         low, high = synthetic.STAGE_HOUR_RANGES[stage.name]
         assert low <= min(waits) < low + 1 and high - 1 < max(waits) <= high
 
@@ -173,4 +176,5 @@ def test_invented_applications_do_not_depend_on_partitioning(spark, awkward):
     (candidates,) = read_tables(spark, awkward, "candidates")
     invented = queries.generate_events(spark, awkward)
     assert_same_rows(synthetic.generate_events(candidates.repartition(5), AS_OF), records(invented))
-    assert integrity.with_check(invented).where("(result = 'FAIL') != (tamper_detected = 1)").isEmpty()
+    checked = integrity.with_check(invented)
+    assert checked.where("(result = 'FAIL') != (tamper_detected = 1)").isEmpty()

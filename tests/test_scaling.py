@@ -1,12 +1,15 @@
 """The plans for hot groups: they are exact, and they do spread the group."""
 
+import os
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hireledger.operators.identity import one_edit_pairs
 from hireledger.operators.overlaps import overlapping_applications
 from hireledger.scaling.components import connected_components
 from hireledger.scaling.groups import Earlier, Groups
@@ -94,6 +97,25 @@ def test_a_candidates_copies_are_not_compared_with_each_other(spark):
     copies = [application(number, "busy", "2025-01-01", 48) for number in range(60_000)]
     other = application(-1, "busy", "2024-12-31", 30, job_id="JOB-2")
     pairs = overlapping_applications(frame(spark, "hiring_events", [*copies, other]))
-    assert [tuple(row) for row in pairs.groupBy("event_id_a", "overlap_hours").count().collect()] == [
-        (-1, 6.0, 60_000)
+    counts = pairs.groupBy("event_id_a", "overlap_hours").count()
+    assert [tuple(row) for row in counts.collect()] == [(-1, 6.0, 60_000)]
+
+
+def test_one_edit_pairs_equal_a_comparison_of_all_pairs(spark):
+    draw, letters, texts = random.Random(4), "ab\U0001f600", {""}
+    for length in [*range(1, 22)] * 3:
+        text = "".join(draw.choices(letters, k=length))
+        for _ in range(8):
+            texts.add(text)
+            at = draw.randint(0, len(text))
+            text = text[:at] + draw.choice(["", *letters]) + text[at + draw.randint(0, 1) :]
+
+    def one_apart(a, b):
+        start = len(os.path.commonprefix([a, b]))
+        a, b = a[start:], b[start:]
+        return a[1:] in (b, b[1:]) or a == b[1:]
+
+    found = one_edit_pairs(small_table(spark, [(text,) for text in texts], "word STRING"), "word")
+    assert sorted((row.a.word, row.b.word) for row in found.collect()) == [
+        pair for pair in combinations(sorted(texts), 2) if one_apart(*pair)
     ]

@@ -112,7 +112,8 @@ def test_every_offer_is_logged_and_every_failure_alerted_once(landing, store, aw
     arrivals.deliver_roughly(events, verification.TAMPER_ALERTS)
     expected = by_hand.columns(by_hand.checks(events), "event_id", "result")
     failures = [row for row in expected if row["result"] == "FAIL"]
-    for name, rows in ((verification.OFFER_CHECKS, expected), (verification.TAMPER_ALERTS, failures)):
+    tables = {verification.OFFER_CHECKS: expected, verification.TAMPER_ALERTS: failures}
+    for name, rows in tables.items():
         assert_same_rows(store.table(name).read().select("event_id", "result"), rows)
 
 
@@ -144,7 +145,8 @@ def test_an_open_offer_lapses_and_a_late_signature_still_counts(landing, store):
 
 def test_a_late_check_unites_two_runs(landing, store):
     def check(minutes):
-        return {"log_id": minutes, "job_id": "JOB-1", "verified_at": MONDAY + timedelta(minutes=minutes)}
+        time = MONDAY + timedelta(minutes=minutes)
+        return {"log_id": minutes, "job_id": "JOB-1", "verified_at": time}
 
     def runs():
         return [row.checks for row in store.table(verification.VERIFICATION_RUNS).read().collect()]

@@ -126,7 +126,8 @@ def session(master, setting):
 
 
 def test_scratch_space_lies_in_the_configured_folder():
-    assert scratch_folder(session("yarn", "hdfs://shared/"), "rows").startswith("hdfs://shared/rows-")
+    folder = scratch_folder(session("yarn", "hdfs://shared/"), "rows")
+    assert folder.startswith("hdfs://shared/rows-")
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

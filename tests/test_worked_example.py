@@ -63,7 +63,8 @@ def test_departments_run_from_no_hires_to_the_slowest(events, candidates):
 
 def test_quality_checks(events, candidates):
     assert values(quality.status_share(events))[:2] == [("verified", 4, 50.0), (None, 1, 12.5)]
-    assert [row.null_count for row in quality.null_profile(events).collect()] == [0, 2, 1, 1, 2, 8, 1]
+    nulls = [row.null_count for row in quality.null_profile(events).collect()]
+    assert nulls == [0, 2, 1, 1, 2, 8, 1]
     assert values(quality.duplicate_candidates(events)) == [("c01", 2)]
     assert values(quality.stage_order_violations(events), "event_id") == [(6,)]
     detail = applications.time_to_hire(events, candidates)
