@@ -13,6 +13,7 @@ from hireledger.operators.integrity import verification_tally
 from hireledger.plans import full_run, loading, maintenance, metrics, quality, reports, verification
 from hireledger.queries import all_queries
 from hireledger.session import build_session
+from hireledger.sources.csv import read_lines
 from hireledger.sources.dictionary import default_dictionary
 from hireledger.sources.inputs import read_table, read_tables, stream_table
 from hireledger.sources.store import STORE_TABLES, Store
@@ -48,6 +49,7 @@ _ARGUMENTS = {
     "--dictionary": {"help": "folder with metric_dictionary.parquet (default: built in)"},
     "--tables": {"nargs": "+", "choices": STORE_TABLES, "default": STORE_TABLES},
     "--load-id": {"help": "names the intake, so that it is appended only once"},
+    "--files": {"action": "store_true", "help": "data_dir holds the CSV files themselves"},
     "--count": {"type": int, "default": 120},
     "--issuer": {"default": DEFAULT_ISSUER},
     "--due-only": {"action": "store_true", "help": "skip offers that the log already covers"},
@@ -131,11 +133,14 @@ def _append(call: Call) -> DataFrame:
     return call.store.describe()
 
 
-@_command("import-csv", "store", "data_dir")
+@_command("import-csv", "store", "data_dir", "--files")
 def _import_csv(call: Call) -> DataFrame:
     """Read other offices' offer exports, setting bad lines aside."""
-    written = loading.import_offer_csv(call.store, call.input("offer_csv_lines"))
-    return written["quarantined_lines"].groupBy("reason").count()
+    args = call.args
+    lines = read_lines(call.spark, args.data_dir) if args.files else call.input("offer_csv_lines")
+    written = loading.import_offer_csv(call.store, lines)
+    good = written["imported_offers"].selectExpr("'ok' AS outcome", "count(*) AS lines")
+    return good.union(written["quarantined_lines"].groupBy("reason").count())
 
 
 @_command("merge", "store", "data_dir", "--as-of")

@@ -10,6 +10,8 @@ from hireledger.operators.applications import with_candidate
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_BITS = 14
 
+_SKETCHES_PER_MERGE = 1000
+
 
 def approx_stage_percentiles(
     events: DataFrame, candidates: DataFrame, rank_error: float = 0.001
@@ -79,11 +81,23 @@ def approx_busy_jobs(events: DataFrame, share: float = 0.003) -> DataFrame:
     counts are off by less than a third of `share` of all applications.
     """
     reported, tracked = int(2 / share), int(9 / share)
+    # Merging in two steps keeps one task from reading the sketches of all input files.
     return (
-        events.selectExpr(
-            f"approx_top_k(job_id, {reported}, {tracked}) AS busiest",
-            "count(*) AS total_applications",
+        events.selectExpr("job_id", f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS merger")
+        .groupBy("merger")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(job_id, {tracked}) AS sketch"),
+            F.expr("count(*) AS n"),
+        )
+        # Without a key, an empty table would ask Spark to combine no sketches, which fails.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.expr("sum(n) AS total_applications"),
+        )
+        .selectExpr(
+            f"inline(approx_top_k_estimate(sketch, {reported})) AS (job_id, applications)",
+            "total_applications",
         )
-        .selectExpr("inline(busiest) AS (job_id, applications)", "total_applications")
         .where(f"applications >= {share} * total_applications")
     )

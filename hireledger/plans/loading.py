@@ -39,9 +39,9 @@ def append_event_batches(
     Applications are not de-duplicated, so pass a `receipt` if the same intake may come again.
     """
     load_candidates(store, waiting_candidates, as_of)
-    sound = _sound_batches(store, waiting_events, store.candidates.read())
     after = highest_id(store.events.read(), "event_id")
-    return store.events.append(_as_events(sound, after, as_of), receipt)
+    events = _validated_events(store, waiting_events, store.candidates.read(), after, as_of)
+    return store.events.append(events, receipt)
 
 
 def full_reload(
@@ -58,8 +58,8 @@ def full_reload(
     """
     registrations = _stamped(intake.first_registrations(waiting_candidates), "candidates", as_of)
     candidates = store.candidates.stage(registrations)
-    sound = _sound_batches(store, waiting_events, store.candidates.read(candidates))
-    _start_over(store, candidates, _as_events(sound, 0, as_of))
+    events = _validated_events(store, waiting_events, store.candidates.read(candidates), 0, as_of)
+    _start_over(store, candidates, events)
     return export_offer_events(store.events.read(), store.candidates.read(), export_dir)
 
 
@@ -89,19 +89,20 @@ def import_offer_csv(store: Store, lines: DataFrame) -> dict[str, DataFrame]:
         return together(store.spark, replacements(store.location, outputs))
 
 
-def _sound_batches(store: Store, waiting: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The rows of batches without a fault. The others go to `rejected_batches` and their faulty
-    rows to `rejected_rows`."""
+def _validated_events(
+    store: Store, waiting: DataFrame, candidates: DataFrame, after: int, as_of: datetime
+) -> DataFrame:
+    """The rows of the batches without a fault, ready to be stored with ids above `after`.
+
+    The other batches are reported in `rejected_batches`, and their faults in `rejected_rows`.
+    """
     faults = store.table("rejected_rows").replace(intake.application_faults(waiting, candidates))
     rejected = store.table("rejected_batches").replace(
         faults.groupBy("batch_id").agg(F.expr("count(*) AS faults"))
     )
-    return waiting.join(rejected, "batch_id", "left_anti")
-
-
-def _as_events(sound: DataFrame, after: int, as_of: datetime) -> DataFrame:
-    numbered = with_new_ids(sound, "row_no", "event_id", after)
-    return _stamped(intake.typed_applications(numbered), "hiring_events", as_of)
+    numbered = with_new_ids(waiting, "row_no", "event_id", after)
+    sound = numbered.join(rejected, "batch_id", "left_anti")
+    return _stamped(intake.typed_applications(sound), "hiring_events", as_of)
 
 
 def _stamped(rows: DataFrame, table: str, as_of: datetime) -> DataFrame:

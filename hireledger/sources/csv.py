@@ -29,3 +29,12 @@ def read_csv(
     """Read CSV with a declared schema, failing on a record that does not fit it."""
     reader = spark.read.schema(schema).options(**_DIALECT, lineSep=line_end)
     return reader.csv(paths, multiLine=True, mode="FAILFAST")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files of unknown quality as `offer_csv_lines` rows; line numbers have gaps."""
+    return spark.read.text(path).selectExpr(
+        "monotonically_increasing_id() AS line_no",
+        "_metadata.file_name AS file_name",
+        "value AS line_text",
+    )

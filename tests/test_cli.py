@@ -30,6 +30,8 @@ def test_from_an_empty_folder_to_a_report(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "detail")).count() == 200
     export = Path(run("paths", out / "time_to_hire_export").strip())
     assert next(export.glob("*.csv")).read_text().startswith("event_id,candidate_id,name,")
+    offers = run("paths", out / "offer_events").strip()
+    assert "|ok|200|" in run("import-csv", store, offers, "--files").replace(" ", "")
 
 
 def test_working_on_existing_tables(spark, run, awkward, tmp_path):

@@ -1,7 +1,10 @@
 """Every query that has plain SQL returns what that SQL returns in DuckDB."""
 
+from functools import partial
+
 import pytest
 
+from hireledger.plans.parallel import together
 from hireledger.queries import all_queries, plain_sql
 from tests.comparing import assert_same_rows, sql_records
 
@@ -30,16 +33,16 @@ WITH_HOT_PLAN = [
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), sql_records(data_dir, SQL[name]))
+def test_query_matches_its_sql(spark, sample, awkward, empty, name):
+    def compare(data_dir):
+        expected = sql_records(data_dir, SQL[name])
+        assert expected or data_dir == empty, f"{data_dir} gives the query nothing to find"
+        assert_same_rows(QUERIES[name](spark, data_dir), expected)
+
+    together(spark, {folder: partial(compare, folder) for folder in (awkward, sample, empty)})
 
 
 @pytest.mark.usefixtures("tiny_tasks")
 @pytest.mark.parametrize("name", WITH_HOT_PLAN)
 def test_hot_groups_give_the_same_rows(spark, awkward, name):
     assert_same_rows(QUERIES[name](spark, awkward), sql_records(awkward, SQL[name]))
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_awkward_tables_give_the_query_something_to_find(awkward, name):
-    assert sql_records(awkward, SQL[name])

@@ -165,4 +165,5 @@ def test_a_horizon_expires_remembered_message_ids(landing, store):
     query = feed.deliver([much_later], horizon="7 days")
     expired = sum(state.numRowsRemoved for p in query.recentProgress for state in p.stateOperators)
     assert expired == 1
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     assert store.table(applications.LIVE_APPLICATIONS).read().first().messages == 2
