@@ -9,13 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.domain import DEFAULT_ISSUER
 from hireledger.functions.times import utc_now
+from hireledger.models import predictors, questions
 from hireledger.operators.integrity import verification_tally
 from hireledger.plans import full_run, loading, maintenance, metrics, quality, reports, verification
 from hireledger.queries import all_queries
 from hireledger.session import build_session
 from hireledger.sources.csv import read_lines
 from hireledger.sources.dictionary import default_dictionary
-from hireledger.sources.inputs import read_table, read_tables, stream_table
+from hireledger.sources.inputs import (
+    read_events_and_candidates,
+    read_table,
+    read_tables,
+    stream_table,
+)
 from hireledger.sources.store import STORE_TABLES, Store
 from hireledger.sources.table import Receipt, Table
 from hireledger.streaming import applications, ingest, offers
@@ -34,6 +40,12 @@ STREAMS = {
     "verification-runs": ("verification_log", checks.start_verification_runs),
 }
 
+QUESTIONS = {
+    "offer-signing": questions.OFFER_SIGNING,
+    "time-to-hire": questions.HIRE_DURATION,
+    "tamper-risk": questions.TAMPERING,
+}
+
 _ARGUMENTS = {
     "store": {"help": "location of the store"},
     "data_dir": {"help": "folder with the input tables, each named <table>.parquet"},
@@ -41,6 +53,9 @@ _ARGUMENTS = {
     "table": {"help": "location of one table or export"},
     "query": {"choices": all_queries(), "metavar": "query", "help": "see the command 'queries'"},
     "stream": {"choices": STREAMS},
+    "question": {"choices": QUESTIONS},
+    "model_dir": {"help": "folder of the saved model"},
+    "since": {"type": datetime.fromisoformat, "help": "score the rows from this time on"},
     "run_id": {"help": "names the run; give it again to resume"},
     "load_number": {"type": int, "help": "names the load; a known number is skipped"},
     "first_day": {"type": date.fromisoformat},
@@ -238,6 +253,22 @@ def _stream(call: Call) -> None:
     start(call.store, rows, every=call.args.every).awaitTermination()
 
 
+@_command("train", "question", "data_dir", "model_dir", "--as-of")
+def _train(call: Call) -> None:
+    """Fit a predictor on the applications so far and save it."""
+    tables = read_events_and_candidates(call.spark, call.args.data_dir)
+    predictors.train(QUESTIONS[call.args.question], *tables, call.as_of, call.args.model_dir)
+
+
+@_command("score", "question", "data_dir", "model_dir", "since", "table")
+def _score(call: Call) -> DataFrame:
+    """Score applications with a saved predictor, and write the scores as a table."""
+    args = call.args
+    predictor = predictors.load(call.spark, QUESTIONS[args.question], args.model_dir)
+    scores = predictor.score(*read_events_and_candidates(call.spark, args.data_dir), args.since)
+    return Table(call.spark, args.table).replace(scores)
+
+
 @_command("compact", "table")
 def _compact(call: Call) -> None:
     """Rewrite a table into one folder."""

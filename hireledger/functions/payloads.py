@@ -54,24 +54,15 @@ STANDARD_SHAPE = [("$", "object")] + [
 ]
 
 
-def json_string(text: Column) -> Column:
+def json_string(text: str) -> Column:
     """The text as a canonical JSON string, quotes included."""
-    short_escapes = F.create_map(*[F.lit(part) for pair in _SHORT_ESCAPES.items() for part in pair])
-    all_plain = rf"\A{_PLAIN}*+\z"
-
-    def escaped(piece: Column) -> Column:
-        code_units = F.regexp_replace(F.lower(F.hex(F.encode(piece, "UTF-16BE"))), "....", r"\\u$0")
-        return F.coalesce(
-            F.when(piece.rlike(all_plain), piece),
-            F.try_element_at(short_escapes, piece),
-            code_units,
-        )
-
-    pieces = F.regexp_extract_all(text, F.lit(f"(?s){_PLAIN}++|."), 0)
-    body = F.when(text.rlike(all_plain), text).otherwise(
-        F.array_join(F.transform(pieces, escaped), "")
-    )
-    return F.concat(F.lit('"'), body, F.lit('"'))
+    all_plain = rf"r'\A{_PLAIN}*+\z'"
+    short = " ".join(f"WHEN {ord(c)} THEN r'{escape}'" for c, escape in _SHORT_ESCAPES.items())
+    long = r"regexp_replace(lower(hex(encode(piece, 'UTF-16BE'))), '....', r'\\u$0')"
+    escaped = f"if(piece RLIKE {all_plain}, piece, CASE ascii(piece) {short} ELSE {long} END)"
+    pieces = f"regexp_extract_all({text}, r'(?s){_PLAIN}++|.', 0)"
+    rewritten = f"array_join(transform({pieces}, piece -> {escaped}), '')"
+    return F.expr(f"""concat('"', if({text} RLIKE {all_plain}, {text}, {rewritten}), '"')""")
 
 
 def with_payload(terms: DataFrame, issuer: str) -> DataFrame:
@@ -80,9 +71,9 @@ def with_payload(terms: DataFrame, issuer: str) -> DataFrame:
     `terms` has candidate_id, job_id, job_title, salary_inr and offer_generated_time.
     """
     values = {
-        "_candidate_id": json_string(F.col("candidate_id")),
-        "_job_id": json_string(F.col("job_id")),
-        "_job_title": json_string(F.col("job_title")),
+        "_candidate_id": json_string("candidate_id"),
+        "_job_id": json_string("job_id"),
+        "_job_title": json_string("job_title"),
         "_salary_inr": F.col(SALARY).cast("string"),
         "_offer_date": F.concat(F.lit('"'), iso_text("offer_generated_time"), F.lit('"')),
         "_issuer": F.lit(irregular_payloads.canonical(issuer)),

@@ -1,11 +1,10 @@
-"""Models that score applications: will it be signed, how long will it take, was it altered.
+"""Training, saving and applying the models that score applications.
 
-All three are regularised linear models. Each measure enters relative to the norm of the job
-title, because a salary or a wait is high only for a given kind of job. A missing measure counts
-as normal and an unseen title takes the overall norms, so any row can be scored.
+All are regularised linear models. Each measure enters relative to the norm of the job title,
+because a salary or a wait is high only for a given kind of job. A missing measure counts as
+normal and an unseen title takes the overall norms, so any row can be scored.
 """
 
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,11 +15,10 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireledger.domain import SLA_HOURS, STAGES
-from hireledger.functions.durations import elapsed_hours
 from hireledger.functions.payloads import with_salary
 from hireledger.functions.times import time_literal
-from hireledger.operators.applications import IS_FLAGGED, IS_SIGNED, with_candidate
+from hireledger.models.questions import Question
+from hireledger.operators.applications import with_candidate
 from hireledger.sources.scratch import materialize
 
 _CATEGORIES = ["department", "job_title"]
@@ -28,128 +26,71 @@ _CATEGORIES = ["department", "job_title"]
 # A department's or title's usual label is pulled toward its parent's, as this many rows would.
 _PRIOR_ROWS = 100
 
-
-def _hours(start: str, end: str) -> str:
-    return f"CAST({end} - {start} AS BIGINT) / 3600"
-
-
-def _log_hours(start: str, end: str) -> str:
-    """A wait on a log scale. Times that are equal or out of order say nothing about it."""
-    return f"if({end} > {start}, log1p({_hours(start, end)}), NULL)"
-
-
-_WAITS = {f"{stage.name}_wait": _log_hours(stage.start, stage.end) for stage in STAGES}
+# A measure that is off by more than this, on its log scale, is a slip and not a stronger signal.
+_MAX_DEVIATION = 1.5
 
 
 @dataclass(frozen=True)
-class Question:
-    """What a model learns, as SQL over an application, and all that it may look at.
-
-    `measures` are on a log scale and `flags` are boolean. `neutral_labels` are added to the
-    training rows, so that a model exists even when those are empty or all alike.
-    """
-
-    label: str
-    measures: Mapping[str, str]
-    flags: Mapping[str, str]
-    neutral_labels: tuple[str, ...]
-    prepare: Callable[[DataFrame], DataFrame] = lambda events: events
-
-    @property
-    def is_binary(self) -> bool:
-        return len(self.neutral_labels) == 2
-
-    def features(self) -> list[str]:
-        # Deviations are clamped, because a salary that is off by a factor is a slip, not a signal.
-        deviations = [
-            f"least(greatest(nvl({name} - nvl(norm.{name}, overall.{name}), 0), -1.5), 1.5)"
-            for name in self.measures
-        ]
-        return [*deviations, *(f"DOUBLE({name} IS TRUE)" for name in self.flags), "nvl(lift, 0)"]
-
-
-OFFER_SIGNING = Question(
-    label=IS_SIGNED,
-    measures={name: sql for name, sql in _WAITS.items() if name != "sign_wait"}
-    | {"salary": "ln(salary_inr)"},
-    flags={},
-    neutral_labels=("0", "1"),
-    prepare=with_salary,
-)
-REMAINING_HOURS = Question(
-    label=_log_hours("shortlist_time", "offer_signed_time"),
-    measures={"shortlist_wait": _WAITS["shortlist_wait"]},
-    flags={},
-    neutral_labels=(f"log1p({SLA_HOURS})",),
-)
-TAMPERING = Question(
-    label=f"nvl({IS_FLAGGED}, false)",
-    measures=_WAITS | {"salary": "ln(salary_inr)"},
-    flags={
-        "signed_at_night": "hour(offer_signed_time) < 6",
-        "no_salary": "salary_inr IS NULL",
-        "even_salary": "salary_inr % 1000 = 0",
-    },
-    neutral_labels=("0", "1"),
-    prepare=with_salary,
-)
-
-
 class Predictor:
     """A fitted model together with the norms of each department and title."""
 
-    def __init__(self, question: Question, norms: DataFrame, model: Model):
-        self.question, self.norms, self.model = question, norms, model
-
-    @classmethod
-    def train(
-        cls, question: Question, events: DataFrame, candidates: DataFrame, location: str
-    ) -> "Predictor":
-        """Fit on all of `events` and save under `location`, which must be new."""
-        spark = events.sparkSession
-        labelled = _inputs(question, events, candidates, f"DOUBLE({question.label}) AS label")
-        examples = materialize(labelled.where("label IS NOT NULL"))
-        norms = _norms(question, examples)
-        norms.write.parquet(f"{location}/norms")
-        norms = spark.read.schema(norms.schema).parquet(f"{location}/norms")
-
-        labels = ", ".join(f"DOUBLE({label})" for label in question.neutral_labels)
-        zeros = f"array_repeat(0D, {len(question.features())})"
-        points = (
-            _with_features(question, examples, norms)
-            .select("label", "features")
-            .union(spark.sql(f"SELECT explode(array({labels})), {zeros}"))
-            .withColumn("features", array_to_vector(F.col("features")))
-        )
-        estimator = (
-            LogisticRegression(regParam=0.005, tol=1e-4)
-            if question.is_binary
-            else LinearRegression(regParam=0.001)
-        )
-        model = estimator.fit(points)
-        model.save(f"{location}/model")
-        return cls(question, norms, model)
-
-    @classmethod
-    def load(cls, spark: SparkSession, question: Question, location: str) -> "Predictor":
-        kind = LogisticRegressionModel if question.is_binary else LinearRegressionModel
-        model = kind.load(f"{location}/model")
-        return cls(question, spark.read.parquet(f"{location}/norms"), model)
-
-    def score(self, events: DataFrame, candidates: DataFrame, *carried: str) -> DataFrame:
-        """Each event_id with its `score`, a probability or a predicted label, and `carried`."""
-        weighted = (f"DOUBLE('{w}') * features[{i}]" for i, w in enumerate(self.model.coefficients))
-        linear = f"(DOUBLE('{self.model.intercept}') + {' + '.join(weighted)})"
-        score = f"1 / (1 + exp(-{linear}))" if self.question.is_binary else linear
-        rows = _inputs(self.question, events, candidates, "event_id", *carried)
-        return _with_features(self.question, rows, self.norms).selectExpr(
-            "event_id", f"{score} AS score", *carried
-        )
+    question: Question
+    norms: DataFrame
+    model: Model
+
+    def score(self, events: DataFrame, candidates: DataFrame, since: datetime) -> DataFrame:
+        """The question's answer for each application from `since` on."""
+        question, weights = self.question, self.model.coefficients
+        terms = " + ".join(f"DOUBLE('{w}') * features[{i}]" for i, w in enumerate(weights))
+        linear = f"(DOUBLE('{self.model.intercept}') + {terms})"
+        score = linear if question.usual_label else f"1 / (1 + exp(-{linear}))"
+        wanted = events.where(question.future.format(cutoff=time_literal(since)))
+        rows = _inputs(question, wanted, candidates, "event_id", *question.shown)
+        scored = _with_features(question, rows, self.norms).withColumn("score", F.expr(score))
+        return scored.select("event_id", *question.answer())
+
+
+def train(
+    question: Question, events: DataFrame, candidates: DataFrame, cutoff: datetime, location: str
+) -> Predictor:
+    """Fit a model on the applications before `cutoff` and save it at the new `location`."""
+    spark = events.sparkSession
+    past = events.where(question.past.format(cutoff=time_literal(cutoff)))
+    labelled = _inputs(question, past, candidates, f"DOUBLE({question.label}) AS label")
+    examples = materialize(labelled.where("label IS NOT NULL"))
+    norms = _norms(question, examples)
+    norms.write.parquet(f"{location}/norms")
+    norms = spark.read.schema(norms.schema).parquet(f"{location}/norms")
+
+    # Neutral examples let a model exist even when the real ones are missing or all alike.
+    neutral = spark.sql(
+        f"SELECT explode(array({question.usual_label or '0D, 1D'})),"
+        f" array_repeat(0D, {len(_features(question))})"
+    )
+    points = _with_features(question, examples, norms).select("label", "features").union(neutral)
+    estimator = (
+        LinearRegression(regParam=0.001)
+        if question.usual_label
+        else LogisticRegression(regParam=0.005, tol=1e-4)
+    )
+    model = estimator.fit(points.withColumn("features", array_to_vector(F.col("features"))))
+    model.save(f"{location}/model")
+    return Predictor(question, norms, model)
+
+
+def load(spark: SparkSession, question: Question, location: str) -> Predictor:
+    """A model that `train` has saved for the same question."""
+    kind = LinearRegressionModel if question.usual_label else LogisticRegressionModel
+    model = kind.load(f"{location}/model")
+    if model.numFeatures != len(_features(question)):
+        raise ValueError(f"the model at {location} was trained for another question")
+    return Predictor(question, spark.read.parquet(f"{location}/norms"), model)
 
 
 def _inputs(question: Question, events: DataFrame, candidates: DataFrame, *more: str) -> DataFrame:
+    # Payloads are read only if a measure or flag uses the salary.
     derived = [f"{sql} AS {name}" for name, sql in (question.measures | question.flags).items()]
-    narrow = question.prepare(events).selectExpr("candidate_id", *derived, *more)
+    narrow = with_salary(events).selectExpr("candidate_id", *derived, *more)
     return with_candidate(narrow, candidates, *_CATEGORIES).drop("candidate_id")
 
 
@@ -177,68 +118,18 @@ def _norms(question: Question, examples: DataFrame) -> DataFrame:
     )
 
 
+def _features(question: Question) -> list[str]:
+    deviations = (f"nvl({m} - nvl(norm.{m}, overall.{m}), 0)" for m in question.measures)
+    return [
+        *(f"least(greatest({value}, -{_MAX_DEVIATION}), {_MAX_DEVIATION})" for value in deviations),
+        *(f"DOUBLE({flag} IS TRUE)" for flag in question.flags),
+        "nvl(lift, 0)",
+    ]
+
+
 def _with_features(question: Question, rows: DataFrame, norms: DataFrame) -> DataFrame:
     return (
         rows.join(norms, _CATEGORIES, "left")
         .withColumn("overall", norms.where("department IS NULL").select("norm").scalar())
-        .withColumn("features", F.expr(f"array({', '.join(question.features())})"))
-    )
-
-
-def predict_offer_signing(
-    events: DataFrame, candidates: DataFrame, cutoff: datetime, location: str
-) -> DataFrame:
-    """Learn from the offers made before `cutoff`, and give later ones a chance of being signed."""
-    earlier = f"offer_generated_time < {time_literal(cutoff)}"
-    predictor = Predictor.train(OFFER_SIGNING, events.where(earlier), candidates, location)
-    return score_offer_signing(predictor, events.where(f"NOT {earlier}"), candidates)
-
-
-def score_offer_signing(
-    predictor: Predictor, events: DataFrame, candidates: DataFrame
-) -> DataFrame:
-    return predictor.score(events, candidates, "offer_signed_time").selectExpr(
-        "event_id", "score AS sign_probability", f"{IS_SIGNED} AS signed"
-    )
-
-
-def predict_time_to_hire(
-    events: DataFrame, candidates: DataFrame, cutoff: datetime, location: str
-) -> DataFrame:
-    """Learn from the hires completed before `cutoff`, and predict later ones at shortlisting."""
-    moment = time_literal(cutoff)
-    shortlisted = events.where("shortlist_time IS NOT NULL")
-    completed = shortlisted.where(f"application_time < {moment} AND offer_signed_time < {moment}")
-    predictor = Predictor.train(REMAINING_HOURS, completed, candidates, location)
-    later = shortlisted.where(f"application_time >= {moment}")
-    return score_time_to_hire(predictor, later, candidates)
-
-
-def score_time_to_hire(predictor: Predictor, events: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The hours already spent plus the typical remaining ones, beside the actual hours."""
-    times = ("application_time", "shortlist_time", "offer_signed_time")
-    spent = _hours("application_time", "shortlist_time")
-    return predictor.score(events, candidates, *times).select(
-        "event_id",
-        F.expr(f"greatest({spent} + expm1(score), 0) AS predicted_hours"),
-        elapsed_hours("application_time", "offer_signed_time").alias("actual_hours"),
-    )
-
-
-def tamper_risk_scores(
-    events: DataFrame, candidates: DataFrame, cutoff: datetime, location: str
-) -> DataFrame:
-    """Learn from hashed offers signed before `cutoff`, and rank later ones, hashed or not."""
-    earlier = f"offer_signed_time < {time_literal(cutoff)}"
-    checked = events.where(f"{earlier} AND offer_hash IS NOT NULL")
-    predictor = Predictor.train(TAMPERING, checked, candidates, location)
-    return score_tamper_risk(predictor, events.where(f"NOT {earlier}"), candidates)
-
-
-def score_tamper_risk(predictor: Predictor, events: DataFrame, candidates: DataFrame) -> DataFrame:
-    return predictor.score(events, candidates, "offer_hash", "tamper_detected").selectExpr(
-        "event_id",
-        "score AS risk",
-        "offer_hash IS NOT NULL AS hashed",
-        f"{TAMPERING.label} AS flagged",
+        .withColumn("features", F.expr(f"array({', '.join(_features(question))})"))
     )

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.domain import APPLICATION_KEY, CHECK_RESULTS
@@ -17,10 +17,14 @@ _STATE = ("expected_hash", "actual_hash", "result")
 
 
 def recent_verifications(log: DataFrame, count: int = 50) -> DataFrame:
-    """The newest log entries, numbered from 1. The window sees only those `count` rows."""
-    newest_first = [F.desc_nulls_last("verified_at"), F.desc("log_id")]
-    position = F.row_number().over(Window.orderBy(*newest_first)).alias("list_position")
-    return log.orderBy(*newest_first).limit(count).select(position, "*")
+    """The newest `count` log entries, numbered from 1. Undated entries come last."""
+    newest = log.orderBy(F.desc_nulls_last("verified_at"), F.desc("log_id")).limit(count)
+    in_order = "sort_array(collect_list(struct(verified_at, log_id, struct(*) AS entry)), false)"
+    return (
+        newest.selectExpr(f"{in_order} AS newest")
+        .selectExpr("posexplode(newest.entry) AS (position, entry)")
+        .selectExpr("position + 1 AS list_position", "entry.*")
+    )
 
 
 def offers_due(events: DataFrame, log: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from hireledger.functions.payloads import (
 )
 from hireledger.functions.times import parse_time_text
 from hireledger.operators.applications import IS_SIGNED, IS_VERIFIABLE, with_candidate
-from hireledger.scaling.groups import join_summary
+from hireledger.scaling.groups import join_summary, over_all_cores
 from hireledger.scaling.quantiles import exact_quantiles
 from hireledger.sources.scratch import materialize
 
@@ -87,9 +87,11 @@ def recover_sealed_salary(events: DataFrame, raises: range = USUAL_RAISES) -> Da
         " (found, amount) ->"
         f" coalesce(found, if({matches_hash('template.salary - amount')}, amount, NULL)))"
     )
+    failing = with_salary_template(events.where(IS_VERIFIABLE)).where(
+        f"template.salary >= 0 AND NOT {matches_hash('template.salary')}"
+    )
     return (
-        with_salary_template(events.where(IS_VERIFIABLE))
-        .where(f"template.salary >= 0 AND NOT {matches_hash('template.salary')}")
+        over_all_cores(failing, "event_id")
         .withColumn("raised_by", F.expr(search))
         .selectExpr(
             "event_id",

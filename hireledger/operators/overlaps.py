@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from hireledger.domain import MILESTONES
 from hireledger.functions.durations import elapsed_hours
-from hireledger.scaling.groups import Earlier, Groups
+from hireledger.scaling.groups import Earlier, Groups, over_all_cores
 from hireledger.sources.scratch import materialize
 
-# A long range of numbers is expanded in pieces of this size, so that no single array is huge.
+# A long range of numbers is expanded in pieces of this size, which different tasks can take.
 _PIECE = 10_000
 
 
@@ -46,7 +46,6 @@ def overlapping_applications(events: DataFrame) -> DataFrame:
         _expand(swept.where("last_run > run"), "run + 1", "last_run", "other_run")
         .join(runs, ["candidate_id", "other_run"])
         .where("job_id != other_job")
-        .repartition("event_id", "other_run")
     )
     others = swept.selectExpr(
         "candidate_id", "number AS other_number", "struct(event_id, opens, closes, signed) AS other"
@@ -87,4 +86,5 @@ def _expand(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Repeat each row for every integer from `first` through `last`."""
     pieces = rows.selectExpr("*", f"explode(sequence({first}, {last}, {_PIECE})) AS piece")
     numbers = f"sequence(piece, least(piece + {_PIECE - 1}, {last}))"
-    return pieces.selectExpr("* EXCEPT (piece)", f"explode({numbers}) AS {name}")
+    spread = over_all_cores(pieces, "event_id", "piece")
+    return spread.selectExpr("* EXCEPT (piece)", f"explode({numbers}) AS {name}")

@@ -11,7 +11,7 @@ from hireledger.functions.times import time_literal
 from hireledger.operators import intake, synthetic
 from hireledger.plans.parallel import replacements, together
 from hireledger.plans.reports import export_offer_events
-from hireledger.scaling.numbering import highest_id, with_new_ids, with_position
+from hireledger.scaling.numbering import with_new_ids, with_position
 from hireledger.sources.literals import empty_table
 from hireledger.sources.schemas import OFFER_EXPORT, SCHEMAS
 from hireledger.sources.scratch import cached
@@ -39,7 +39,7 @@ def append_event_batches(
     Applications are not de-duplicated, so pass a `receipt` if the same intake may come again.
     """
     load_candidates(store, waiting_candidates, as_of)
-    after = highest_id(store.events.read(), "event_id")
+    after = store.last_event_id()
     events = _validated_events(store, waiting_events, store.candidates.read(), after, as_of)
     return store.events.append(events, receipt)
 
@@ -115,6 +115,9 @@ def _start_over(store: Store, candidates: Version, events: DataFrame) -> None:
         "metric_snapshots": empty_table(store.spark, SCHEMAS["metric_snapshots"]),
         "hiring_events": events,
     }
+    if store.removed_events.exists():
+        # Event ids start from 1 again, so the removed copies would point at the wrong rows.
+        contents["removed_applications"] = store.removed_events.read().where("false")
     writes = {name: partial(store.table(name).stage, rows) for name, rows in contents.items()}
     staged = together(store.spark, writes) | {"candidates": candidates}
     for name, version in staged.items():

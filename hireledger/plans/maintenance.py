@@ -11,7 +11,7 @@ from hireledger.operators import feed, identity
 from hireledger.operators.intake import with_known_candidate
 from hireledger.plans.parallel import together
 from hireledger.scaling.groups import join_summary
-from hireledger.scaling.numbering import highest_id, with_new_ids
+from hireledger.scaling.numbering import with_new_ids
 from hireledger.sources.scratch import cached, materialize
 from hireledger.sources.store import Store
 
@@ -48,7 +48,7 @@ def _apply(store: Store, events: DataFrame, targets: DataFrame, as_of: datetime)
         .where(" OR ".join(f"({m} IS NULL AND reported.{m} IS NOT NULL)" for m in MILESTONES))
         .withColumns({m: F.expr(f"nvl({m}, reported.{m})") for m in MILESTONES})
     )
-    last_id = highest_id(events, "event_id")
+    last_id = store.last_event_id()
     not_stored = targets.where("event_id IS NULL").drop("event_id")
     inserts = with_new_ids(not_stored, "first_message", "event_id", last_id).selectExpr(
         "event_id",
@@ -79,8 +79,7 @@ def dedupe_applications(store: Store) -> DataFrame:
     in between loses nothing.
     """
     with cached(identity.with_kept_copy(store.events.read())) as marked:
-        removed = store.table("removed_applications").upsert(
-            marked.where("event_id != kept_event_id"), ["event_id"]
-        )
+        copies = marked.where("event_id != kept_event_id")
+        removed = store.removed_events.upsert(copies, ["event_id"])
         store.events.replace(marked.where("event_id = kept_event_id").drop("kept_event_id"))
     return removed

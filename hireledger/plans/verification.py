@@ -9,7 +9,7 @@ from hireledger.domain import DEFAULT_ISSUER
 from hireledger.functions.times import time_literal
 from hireledger.operators import audit_log, integrity
 from hireledger.plans.parallel import replacements, together
-from hireledger.scaling.numbering import highest_id, with_new_ids
+from hireledger.scaling.numbering import with_new_ids
 from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
 from hireledger.sources.table import Receipt
@@ -36,7 +36,7 @@ def log_checks(
     store: Store, checks: DataFrame, as_of: datetime, receipt: Receipt | None = None
 ) -> DataFrame:
     """Append checks to the audit log in one commit; return the new log rows."""
-    entries = with_new_ids(checks, "event_id", "log_id", highest_id(store.log.read(), "log_id"))
+    entries = with_new_ids(checks, "event_id", "log_id", store.last_log_id())
     note = F.when(F.expr("result = 'PASS'"), PASS_NOTE).otherwise(FAIL_NOTE)
     entries = entries.withColumns({"verified_at": F.expr(time_literal(as_of)), "notes": note})
     return store.log.append(entries, receipt)

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireledger.models import anomalies, baselines, effects, forecast, predictors
+from hireledger.models import anomalies, baselines, effects, forecast, predictors, questions
 from hireledger.plans import metrics
 from hireledger.sources.inputs import read_events, read_events_and_candidates
 from hireledger.sources.scratch import scratch_folder
@@ -51,21 +51,26 @@ def predict_offer_signing(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """The chance that each offer made since the cutoff gets signed."""
-    tables = read_events_and_candidates(spark, data_dir)
-    return predictors.predict_offer_signing(*tables, cutoff, scratch_folder(spark, "model"))
+    return _train_and_score(spark, data_dir, questions.OFFER_SIGNING, cutoff)
 
 
 def predict_time_to_hire(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """How long each application since the cutoff will take, as seen at its shortlisting."""
-    tables = read_events_and_candidates(spark, data_dir)
-    return predictors.predict_time_to_hire(*tables, cutoff, scratch_folder(spark, "model"))
+    return _train_and_score(spark, data_dir, questions.HIRE_DURATION, cutoff)
 
 
 def tamper_risk_scores(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """The risk of tampering for each offer signed since the cutoff, hashed or not."""
+    return _train_and_score(spark, data_dir, questions.TAMPERING, cutoff)
+
+
+def _train_and_score(
+    spark: SparkSession, data_dir: str, question: questions.Question, cutoff: datetime
+) -> DataFrame:
     tables = read_events_and_candidates(spark, data_dir)
-    return predictors.tamper_risk_scores(*tables, cutoff, scratch_folder(spark, "model"))
+    predictor = predictors.train(question, *tables, cutoff, scratch_folder(spark, "model"))
+    return predictor.score(*tables, since=cutoff)

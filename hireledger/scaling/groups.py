@@ -162,3 +162,8 @@ def join_summary(
     Above it, the join is a plain shuffle join, whose hot keys adaptive execution can split.
     """
     return rows.join(materialize(summary), list(keys), how)
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are few but costly, which adaptive execution would merge by their size."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -45,11 +45,6 @@ def with_new_ids(rows: DataFrame, arrival: str, name: str, after: int) -> DataFr
     return with_position(rows, [arrival], name).withColumn(name, F.expr(f"{name} + ({after}L)"))
 
 
-def highest_id(rows: DataFrame, name: str) -> int:
-    """The highest id in use, or 0 in an empty table."""
-    return rows.selectExpr(f"nvl(max({name}), 0)").first()[0]
-
-
 def with_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add `rank` by `value` within each group, ties sharing one, and `group_size`."""
 

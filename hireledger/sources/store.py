@@ -24,6 +24,7 @@ class Store:
         self.events = self.table("hiring_events")
         self.log = self.table("verification_log")
         self.snapshots = self.table("metric_snapshots")
+        self.removed_events = self.table("removed_applications")
 
     @classmethod
     def copy_of(
@@ -59,6 +60,16 @@ class Store:
                 table.replace(empty_table(self.spark, SCHEMAS[name]))
         return self
 
+    def last_event_id(self) -> int:
+        """The highest id given out, even if its row has since been removed; 0 if there is none."""
+        ids = self.events.read().select("event_id")
+        if self.removed_events.exists():
+            ids = ids.union(self.removed_events.read().select("event_id"))
+        return ids.selectExpr("nvl(max(event_id), 0)").first()[0]
+
+    def last_log_id(self) -> int:
+        return self.log.read().selectExpr("nvl(max(log_id), 0)").first()[0]
+
     def describe(self) -> DataFrame:
         """The columns, types and row count of each table of record."""
 

@@ -57,10 +57,10 @@ ODD_TEXTS = [
     "Café",
     "Café",
     "\U0001f600 grin",
-    "～ wide",
+    "\uff5e wide",
     "#hash",
     "$1 \t\b\f\x01\x7f/",
-    "﻿mark ",
+    "\ufeffmark ",
 ]
 EMAILS = [
     "ann@mail.example",
@@ -108,7 +108,7 @@ TIME_TEXTS = [
     "2025-01-02T03:04:05+05:60",
     "2025-01-02T03:04:05+0530",
     "2025-03-09T02:30:00",
-    "٢025-01-02T03:04:05",
+    "\u0662025-01-02T03:04:05",
 ]
 WHOLE_PAYLOADS = [
     None,

@@ -44,6 +44,12 @@ def test_working_on_existing_tables(spark, run, awkward, tmp_path):
     assert "Design" in run("show", tmp_path / "department_kpis")
 
 
+def test_a_saved_model_scores_other_tables(run, sample, awkward, tmp_path):
+    model, scores = tmp_path / "model", tmp_path / "scores"
+    run("train", "time-to-hire", sample, model)
+    assert "predicted_hours" in run("score", "time-to-hire", awkward, model, "2025-01-01", scores)
+
+
 def test_every_query_is_listed_with_its_purpose(run):
     lines = run("queries").splitlines()
     assert [line.split()[0] for line in lines] == sorted(all_queries())

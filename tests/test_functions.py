@@ -9,7 +9,6 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from hireledger.functions import arithmetic, durations, payloads, text, times
 from hireledger.functions.irregular_payloads import MEMBERS
@@ -118,7 +117,7 @@ def test_folding_touches_only_ascii_letters_and_spaces(spark):
 @given(st.lists(st.text(max_size=12), min_size=30, max_size=30))
 def test_strings_are_escaped_as_in_canonical_json(spark, values):
     values = [*values, *ODD_TEXTS, "".join(map(chr, range(300)))]
-    written = evaluate(spark, [(v,) for v in values], "t STRING", payloads.json_string(F.col("t")))
+    written = evaluate(spark, [(v,) for v in values], "t STRING", payloads.json_string("t"))
     assert written == [json.dumps(value) for value in values]
 
 

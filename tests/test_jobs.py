@@ -17,6 +17,7 @@ from hireledger.sources.inputs import read_table, read_tables
 from hireledger.sources.store import STORE_TABLES, Store
 from hireledger.sources.table import Table
 from tests import by_hand
+from tests.building import application, frame
 from tests.comparing import assert_same_rows, records, sql_records, stored_records
 from tests.stopping import stop_before_commit_to
 
@@ -94,6 +95,13 @@ def test_removed_copies_are_kept_aside_exactly_once(store, awkward):
     assert_same_rows(kept + removed, stored_records(awkward, "hiring_events"))
 
 
+def test_the_id_of_a_removed_copy_is_not_given_out_again(spark, store):
+    copies = [application(1, "ann", "2025-01-01", 5), application(2, "ann", "2025-01-01")]
+    store.events.replace(frame(spark, "hiring_events", copies))
+    maintenance.dedupe_applications(store)
+    assert (store.events.read().first().event_id, store.last_event_id()) == (1, 2)
+
+
 def test_loads_in_any_order_and_repeated_add_up_to_one_computation(store):
     events = store.events.read()
     loads = {number: events.where(f"pmod(hash(event_id), 3) = {number}") for number in range(3)}

@@ -44,6 +44,10 @@ def test_finding_the_id_range_of_checks_reads_no_payload(plan_of):
     assert columns_read(plan) == [{"event_id", "offer_signed_time", "offer_hash"}]
 
 
+def test_a_model_without_the_salary_reads_no_payload(plan_of):
+    assert "offer_payload" not in plan_of("predict_time_to_hire")
+
+
 def test_a_breakdown_reads_only_its_columns_and_forces_no_broadcast(plan_of):
     plan = plan_of("department_breakdown")
     assert "Broadcast" not in plan
