@@ -10,11 +10,19 @@ from hireledger.scaling.groups import Groups, join_summary
 from hireledger.sources.scratch import materialize
 
 
-def with_kept_copy(events: DataFrame) -> DataFrame:
-    """Add `kept_event_id`: the most advanced, then newest, copy of each row's application."""
+def surplus_copies(events: DataFrame) -> DataFrame:
+    """The event_id of each row that copies a better one, and that one's `kept_event_id`.
+
+    The copy with the most milestones is the best, and among those the newest.
+    """
+    key = [*APPLICATION_KEY, "application_time"]
     progress = " + ".join(f"INT({milestone} IS NOT NULL)" for milestone in MILESTONES)
-    return Groups(events, [*APPLICATION_KEY, "application_time"]).with_totals(
-        events, kept_event_id=f"max_by(event_id, struct({progress}, event_id))"
+    rows = events.selectExpr("event_id", *key, f"{progress} AS progress")
+    return (
+        Groups(rows, key)
+        .with_totals(rows, kept_event_id="max_by(event_id, struct(progress, event_id))")
+        .where("event_id != kept_event_id")
+        .select("event_id", "kept_event_id")
     )
 
 

@@ -131,7 +131,7 @@ def constraint_violations(
 
 
 def parse_offer_lines(lines: DataFrame) -> DataFrame:
-    """Add to each CSV record line its `outcome` and, if that is ok, its typed fields.
+    """Each CSV record line's `outcome`, with its typed fields if that is ok and else its text.
 
     Headers and empty lines are left out. Each line is judged alone and strictly, because a
     lenient reader would let a stray quote swallow the next records or shift fields unnoticed.
@@ -160,7 +160,8 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
         f"if(outcome = 'ok', values[{index}], NULL) AS {name}"
         for index, name in enumerate(OFFER_EXPORT.names)
     ]
-    return judged.selectExpr(*lines.columns, "outcome", *texts).withColumns(
+    bad_text = "if(outcome = 'ok', NULL, line_text) AS line_text"
+    return judged.selectExpr("line_no", "file_name", bad_text, "outcome", *texts).withColumns(
         {field.name: _typed(field) for field in OFFER_EXPORT}
     )
 

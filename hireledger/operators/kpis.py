@@ -26,6 +26,7 @@ from hireledger.functions.times import week_label
 from hireledger.operators.applications import (
     IS_FLAGGED,
     IS_VERIFIED,
+    hires,
     with_candidate,
     with_tth_micros,
 )
@@ -290,7 +291,7 @@ def job_scorecard(events: DataFrame) -> DataFrame:
         F.expr("min(application_time) AS opened_at"),
         F.expr("min(offer_signed_time) AS filled_at"),
     )
-    medians = exact_quantiles(with_tth_micros(events), ["job_id"], "tth", median=0.5)
+    medians = exact_quantiles(hires(events), ["job_id"], "tth", many_groups=True, median=0.5)
     return totals.join(medians, "job_id", "left").select(
         "job_id",
         "applications",

@@ -13,8 +13,8 @@ from hireledger.plans.parallel import replacements, together
 from hireledger.plans.reports import export_offer_events
 from hireledger.scaling.numbering import with_new_ids, with_position
 from hireledger.sources.literals import empty_table
-from hireledger.sources.schemas import OFFER_EXPORT, SCHEMAS
-from hireledger.sources.scratch import cached
+from hireledger.sources.schemas import SCHEMAS
+from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
 from hireledger.sources.table import Receipt, Version
 
@@ -77,16 +77,14 @@ def seed_store(
 
 def import_offer_csv(store: Store, lines: DataFrame) -> dict[str, DataFrame]:
     """Write good records to `imported_offers` and bad lines, verbatim, to `quarantined_lines`."""
-    with cached(intake.parse_offer_lines(lines)) as parsed:
-        outputs = {
-            "imported_offers": parsed.where("outcome = 'ok'").select(
-                "line_no", "file_name", *OFFER_EXPORT.names
-            ),
-            "quarantined_lines": parsed.where("outcome != 'ok'").selectExpr(
-                "line_no", "file_name", "line_text", "outcome AS reason"
-            ),
-        }
-        return together(store.spark, replacements(store.location, outputs))
+    parsed = materialize(intake.parse_offer_lines(lines))
+    outputs = {
+        "imported_offers": parsed.where("outcome = 'ok'").drop("line_text", "outcome"),
+        "quarantined_lines": parsed.where("outcome != 'ok'").selectExpr(
+            "line_no", "file_name", "line_text", "outcome AS reason"
+        ),
+    }
+    return together(store.spark, replacements(store.location, outputs))
 
 
 def _validated_events(

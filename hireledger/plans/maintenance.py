@@ -12,7 +12,7 @@ from hireledger.operators.intake import with_known_candidate
 from hireledger.plans.parallel import together
 from hireledger.scaling.groups import join_summary
 from hireledger.scaling.numbering import with_new_ids
-from hireledger.sources.scratch import cached, materialize
+from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
 
 
@@ -78,8 +78,8 @@ def dedupe_applications(store: Store) -> DataFrame:
     Those are saved in `removed_applications` before the cleaned table is committed, so a stop
     in between loses nothing.
     """
-    with cached(identity.with_kept_copy(store.events.read())) as marked:
-        copies = marked.where("event_id != kept_event_id")
-        removed = store.removed_events.upsert(copies, ["event_id"])
-        store.events.replace(marked.where("event_id = kept_event_id").drop("kept_event_id"))
+    events = store.events.read()
+    surplus = materialize(identity.surplus_copies(events))
+    removed = store.removed_events.upsert(events.join(surplus, "event_id"), ["event_id"])
+    store.events.replace(events.join(surplus, "event_id", "left_anti"))
     return removed

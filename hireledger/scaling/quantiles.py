@@ -1,38 +1,46 @@
 """Exact quantiles of groups of any size.
 
-Spark's `percentile` holds all distinct values of a group in the memory of one task. Here an
-ordinary group is sorted, which can spill. A hot group is first counted into narrow bands of
-values, and only the bands that hold a wanted rank are sorted, across many tasks.
+Spark's `percentile` holds all distinct values of a group in the memory of one task. Here the
+values are first counted into narrow bands, which shuffles only the counts. A second scan keeps
+just the bands that hold a wanted rank, and only those are sorted. Where there are too many groups
+for that, the ordinary ones are sorted whole and only the hot ones go through bands.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.functions.joins import join_null_safe
-from hireledger.scaling.groups import Earlier, Groups, running_by_slices
+from hireledger.scaling.groups import (
+    MAX_HOT_GROUPS,
+    Earlier,
+    Groups,
+    group_limit,
+    running_by_slices,
+    running_by_window,
+)
 
 # Bands are 1/128 wide on a logarithmic scale, so all 64-bit integers make up 11,200 of them.
-_BANDS_PER_LOG_UNIT = 128
+_BAND = "INT(signum(_value) * log1p(abs(DOUBLE(_value))) * 128) AS _band"
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, **probabilities: float | str
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    many_groups: bool = False,
+    **probabilities: float | str,
 ) -> DataFrame:
     """One row per group with `n`, its count of non-null values, and a column per probability.
 
     A quantile is interpolated linearly at the zero-based position p(n - 1). A probability is a
-    number or a SQL expression in `n`. `rows` is read up to four times, so materialize an
-    expensive plan first.
+    number or a SQL expression in `n`. `rows` is read more than once, so materialize an expensive
+    plan first. If the groups grow in number with the data, `many_groups` saves finding that out.
     """
     values = rows.selectExpr(*keys, f"{value} AS _value").where("_value IS NOT NULL")
     positions = {name: f"(DOUBLE({p}) * (n - 1))" for name, p in probabilities.items()}
-    ranked = Groups(values, keys).route(
-        values,
-        lambda part: _rank_all(part, keys, positions.values()),
-        lambda part: _rank_wanted_bands(part, keys, positions.values()),
-    )
 
     def at_rank(rank: str) -> str:
         return f"DOUBLE(max(if(_below <= {rank}, _value, NULL)))"
@@ -41,6 +49,7 @@ def exact_quantiles(
     for name, position in positions.items():
         low, high = at_rank(f"floor({position})"), at_rank(f"ceil({position})")
         quantiles.append(F.expr(f"{low} + ({high} - {low}) * ({position} % 1) AS {name}"))
+    ranked = _ranked(values, keys, positions.values(), many_groups)
     return ranked.groupBy(*keys, "n").agg(*quantiles)
 
 
@@ -53,29 +62,43 @@ def with_counts_below(cells: DataFrame, keys: Sequence[str], order: str, size: s
     return cells.withColumns({"_below": total.over(so_far) - F.expr(size), "n": total.over(whole)})
 
 
-def _holds_any(positions: Iterable[str], size: str) -> str:
-    return " OR ".join(f"({p} > _below - 1 AND {p} < _below + {size})" for p in positions)
-
-
-def _rank_all(values: DataFrame, keys: Sequence[str], positions: Iterable[str]) -> DataFrame:
-    return with_counts_below(values, keys, "_value", "1").where(_holds_any(positions, "1"))
-
-
-def _rank_wanted_bands(
-    values: DataFrame, keys: Sequence[str], positions: Iterable[str]
+def _ranked(
+    values: DataFrame, keys: Sequence[str], positions: Collection[str], many_groups: bool
 ) -> DataFrame:
-    banded = values.withColumn(
-        "_band", F.expr(f"INT(signum(_value) * log1p(abs(DOUBLE(_value))) * {_BANDS_PER_LOG_UNIT})")
+    """Values with their `_below` and `n`, among them those on either side of every position."""
+
+    def around_positions(cells: DataFrame, order: str, size: str) -> DataFrame:
+        holds_one = " OR ".join(f"({p} > _below - 1 AND {p} < _below + {size})" for p in positions)
+        return with_counts_below(cells, keys, order, size).where(holds_one)
+
+    def wanted_bands(part: DataFrame) -> DataFrame:
+        bands = part.groupBy(*keys, F.expr(_BAND)).agg(F.expr("count(*) AS _size"))
+        return around_positions(bands, "_band", "_size")
+
+    # A group wants at most two bands per position, so the hot groups stay within this bound too.
+    most_bands = 2 * len(positions) * MAX_HOT_GROUPS
+    if not many_groups:
+        bands = wanted_bands(values).limit(most_bands + 1).toArrow()
+        if len(bands) <= most_bands:
+            return _ranked_in_bands(values, keys, bands)
+    return Groups(values, keys).route(
+        values,
+        lambda part: around_positions(part, "_value", "1"),
+        lambda part: _ranked_in_bands(part, keys, wanted_bands(part).toArrow()),
     )
-    band_keys = [*keys, "_band"]
-    bands = banded.groupBy(*band_keys).agg(F.expr("count(*) AS _size"))
-    # At most two bands per hot group and probability.
-    wanted = with_counts_below(bands, keys, "_band", "_size").where(_holds_any(positions, "_size"))
+
+
+def _ranked_in_bands(values: DataFrame, keys: Sequence[str], bands: pa.Table) -> DataFrame:
+    spark, band_keys = values.sparkSession, [*keys, "_band"]
     distinct_values = (
-        join_null_safe(banded, F.broadcast(wanted), band_keys)
+        join_null_safe(
+            values.selectExpr("*", _BAND), F.broadcast(spark.createDataFrame(bands)), band_keys
+        )
         .groupBy(*band_keys, "_below", "n", "_value")
         .agg(F.expr("count(*) AS _tied"))
     )
-    return running_by_slices(
+    fit_one_task = max(bands["_size"].to_pylist(), default=0) <= group_limit(spark)
+    running = running_by_window if fit_one_task else running_by_slices
+    return running(
         band_keys, distinct_values, ["_value"], _in_band=Earlier("sum", "_tied")
     ).selectExpr(*keys, "_value", "_below + nvl(_in_band, 0) AS _below", "n")

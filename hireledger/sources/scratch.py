@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,16 +37,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     Location(rows.sparkSession, folder).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several writes read them. Lost blocks are recomputed.
-
-    Not for a plan that ends in a join: caching keeps adaptive execution from splitting hot keys.
-    """
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hireledger.domain import APPLICATION_KEY
 from hireledger.functions.times import time_slot
 from hireledger.operators.integrity import with_check
-from hireledger.sources.scratch import cached, materialize
+from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
 from hireledger.sources.table import Receipt
 from hireledger.streaming.runner import start_stream, time_range
@@ -36,9 +36,9 @@ def start_offer_checks(store: Store, events: DataFrame, every: str | None = None
     alerts = store.table(TAMPER_ALERTS).declare(checks.schema)
 
     def commit(batch: DataFrame, receipt: Receipt) -> None:
-        with cached(batch):
-            log.append(batch, receipt)
-            alerts.append(batch.where("result = 'FAIL'"), receipt)
+        # Reading the failures back from the log saves hashing the batch a second time.
+        checked = batch if log.current().has(receipt) else log.append(batch, receipt)
+        alerts.append(checked.where("result = 'FAIL'"), receipt)
 
     return start_stream(checks, store, OFFER_CHECKS, commit, every)
 

@@ -52,7 +52,9 @@ def test_totals_leave_the_rows_of_a_hot_group_where_they_are(skewed):
 
 
 @pytest.mark.usefixtures("tiny_tasks")
-def test_quantiles_equal_numpy_whatever_the_distribution(spark):
+@pytest.mark.parametrize("most_groups", [1, 100], ids=["too_many_for_bands", "by_bands"])
+def test_quantiles_equal_numpy_whatever_the_distribution(spark, monkeypatch, most_groups):
+    monkeypatch.setattr("hireledger.scaling.quantiles.MAX_HOT_GROUPS", most_groups)
     draw = random.Random(1)
     groups = {
         "one": [5],
