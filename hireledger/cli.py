@@ -61,6 +61,9 @@ _ARGUMENTS = {
     "first_day": {"type": date.fromisoformat},
     "last_day": {"type": date.fromisoformat},
     "--as-of": {"type": datetime.fromisoformat, "help": "run time in UTC (default: now)"},
+    "--first-day": {"type": date.fromisoformat, "help": "start of a daily series or forecast"},
+    "--last-day": {"type": date.fromisoformat, "help": "end of a daily series"},
+    "--cutoff": {"type": datetime.fromisoformat, "help": "end of a predictor's training rows"},
     "--dictionary": {"help": "folder with metric_dictionary.parquet (default: built in)"},
     "--tables": {"nargs": "+", "choices": STORE_TABLES, "default": STORE_TABLES},
     "--load-id": {"help": "names the intake, so that it is appended only once"},
@@ -288,12 +291,15 @@ def _show(call: Call) -> DataFrame:
     return Table(call.spark, call.args.table).read()
 
 
-@_command("query", "query", "data_dir", "--save", "--as-of")
+@_command(
+    "query", "query", "data_dir", "--save", "--as-of", "--first-day", "--last-day", "--cutoff"
+)
 def _query(call: Call) -> DataFrame | None:
     """Run a ready-made query on a data folder or a store, which stays unchanged."""
     query = all_queries()[call.args.query]
-    clock = {"as_of": call.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    result = query(call.spark, call.args.data_dir, **clock)
+    given = vars(call.args) | {"spark": call.spark, "as_of": call.as_of}
+    accepted = inspect.signature(query).parameters
+    result = query(**{name: given[name] for name in accepted if given.get(name) is not None})
     if not call.args.save:
         return result
     result.write.parquet(call.args.save)

@@ -1,6 +1,6 @@
 """Calendar and text forms of zoneless timestamps. None depends on the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,13 @@ def time_literal(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ'{moment.isoformat()}'"
 
 
+def period_literals(first_day: date, last_day: date) -> tuple[str, str]:
+    """SQL for the first and the last day of a period."""
+    if last_day < first_day:
+        raise ValueError(f"the period ends on {last_day}, before it starts on {first_day}")
+    return f"DATE'{first_day}'", f"DATE'{last_day}'"
+
+
 def parse_time_text(text: str) -> Column:
     """Read strict ISO time text, converting an offset to UTC; anything else gives null."""
     direction = f"CASE substr({text}, -6, 1) WHEN '+' THEN 1 WHEN '-' THEN -1 END"

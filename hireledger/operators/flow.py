@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hireledger.domain import MILESTONES, STAGES
 from hireledger.functions.arithmetic import percent
-from hireledger.functions.times import time_literal
+from hireledger.functions.times import period_literals, time_literal
 from hireledger.operators.applications import with_candidate
 
 # Where an application stands after each of the first four milestones.
@@ -45,11 +45,11 @@ def daily_stage_backlog(
     A stay at a stage becomes a few signed steps on a calendar, which a running sum turns into
     daily levels. No application is repeated for the days it waits.
     """
-    first, after_last = f"DATE'{first_day}'", f"(DATE'{last_day}' + 1)"
+    first, last = period_literals(first_day, last_day)
 
     def stay(index: int) -> str:
         later = ", ".join(f"DATE({milestone})" for milestone in MILESTONES[index + 1 :])
-        return f"'{WAITING_STAGES[index]}', DATE({MILESTONES[index]}), least({later}, {after_last})"
+        return f"'{WAITING_STAGES[index]}', DATE({MILESTONES[index]}), least({later}, {last} + 1)"
 
     stays = (
         with_candidate(events, candidates, "department")

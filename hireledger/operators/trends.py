@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hireledger.domain import SLA_HOURS
 from hireledger.functions.arithmetic import exact_sum, percent, tenths_half_even
 from hireledger.functions.durations import MICROS_PER_HOUR, centi_hours, in_hours, mean_hours
-from hireledger.functions.times import time_literal, week_start
+from hireledger.functions.times import period_literals, time_literal, week_start
 from hireledger.operators.applications import IS_HIRE, hires, with_candidate, with_tth_micros
 from hireledger.operators.kpis import hour_figures
 from hireledger.scaling.quantiles import with_counts_below
@@ -117,7 +117,7 @@ def cohort_signing_rates(
 
 def daily_kpi_history(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The headline figures as they stood at the end of each day of a period."""
-    first, last = f"DATE'{first_day}'", f"DATE'{last_day}'"
+    first, last = period_literals(first_day, last_day)
     applied = events.where(f"application_time < CAST({last} + 1 AS TIMESTAMP_NTZ)")
     nobody = events.sparkSession.sql(f"SELECT {first} AS day, 0L AS applications")
     volume = (

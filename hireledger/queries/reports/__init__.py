@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hireledger.operators import kpis
 from hireledger.plans import metrics, reports
 from hireledger.queries import AS_OF
-from hireledger.sources.inputs import read_events, read_events_and_candidates, read_table
+from hireledger.sources.inputs import read_dictionary, read_events, read_events_and_candidates
 from hireledger.sources.scratch import scratch_folder
 from hireledger.sources.store import Store
 
@@ -33,7 +33,7 @@ def export_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported metric dictionary with each metric's current value."""
-    dictionary = read_table(spark, data_dir, "metric_dictionary")
+    dictionary = read_dictionary(spark, data_dir)
     published = reports.export_metric_dictionary(dictionary, scratch_folder(spark, "export"))
     return kpis.metric_catalog(published, read_events(spark, data_dir))
 
@@ -41,7 +41,7 @@ def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The snapshot history after one more metrics run."""
     store = Store.copy_of(spark, data_dir, ["candidates", "hiring_events", "metric_snapshots"])
-    dictionary = read_table(spark, data_dir, "metric_dictionary")
+    dictionary = read_dictionary(spark, data_dir)
     metrics.metrics_job(store, dictionary, scratch_folder(spark, "export"), as_of)
     return store.snapshots.read()
 
@@ -49,7 +49,7 @@ def metrics_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main figures of a freshly written report, by section and label."""
     store = Store.copy_of(spark, data_dir, ["candidates", "hiring_events"])
-    dictionary = read_table(spark, data_dir, "metric_dictionary")
+    dictionary = read_dictionary(spark, data_dir)
     written = reports.report_bundle(store, dictionary, scratch_folder(spark, "report"))
     files = ("metrics_summary", "metric_dictionary", "time_to_hire_export")
     figures = [(name, "files", f"'{name}'", "count(*)") for name in files] + [
@@ -70,7 +70,7 @@ def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The size of each freshly written dashboard table."""
     store = Store.copy_of(spark, data_dir, ["candidates", "hiring_events", "verification_log"])
-    dictionary = read_table(spark, data_dir, "metric_dictionary")
+    dictionary = read_dictionary(spark, data_dir)
     folder = scratch_folder(spark, "dashboard")
     written = reports.dashboard_refresh(store, dictionary, folder, as_of)
     sizes = (

@@ -17,6 +17,9 @@ class Location:
         """The absolute path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hireledger.sources.dictionary import default_dictionary
+from hireledger.sources.files import Location
 from hireledger.sources.schemas import SCHEMAS
 from hireledger.sources.table import Table
 
@@ -26,6 +28,14 @@ def read_events_and_candidates(spark: SparkSession, data_dir: str) -> list[DataF
     return read_tables(spark, data_dir, "hiring_events", "candidates")
 
 
+def read_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's own metric dictionary if it has one, else the built-in one."""
+    folder, name = Location(spark, data_dir), "metric_dictionary"
+    if folder.holds(name) or folder.holds(f"{name}.parquet"):
+        return read_table(spark, data_dir, name)
+    return default_dictionary(spark)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireledger.sources.files import Location
 from hireledger.sources.literals import empty_table
 from hireledger.sources.schemas import SCHEMAS
 from hireledger.sources.scratch import scratch_folder
@@ -53,10 +54,17 @@ class Store:
         return Table(self.spark, f"{self.location}/{name}")
 
     def initialise(self) -> "Store":
-        """Create the tables of record that are missing. Existing ones are not touched."""
+        """Create the tables of record that are missing. Existing ones are not touched.
+
+        A plain `<table>.parquet` at the store's location counts as existing.
+        """
         for name in STORE_TABLES:
             table = self.table(name)
-            if not table.exists():
+            if table.exists():
+                continue
+            if Location(self.spark, f"{table.location}.parquet").exists():
+                table.adopt(f"{table.location}.parquet", SCHEMAS[name])
+            else:
                 table.replace(empty_table(self.spark, SCHEMAS[name]))
         return self
 

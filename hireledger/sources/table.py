@@ -4,6 +4,9 @@ Spark writes each change to a new folder. A small numbered commit file then list
 that make up the table. A job that stops before that file appears has changed nothing, readers
 never see half a write, and no file is ever overwritten or deleted. One writer per table at a
 time is assumed.
+
+Spark's own append and overwrite modes cannot promise that. On a cluster with a transactional
+table format, this is the one class to swap.
 """
 
 import dataclasses
@@ -170,8 +173,10 @@ class Table:
 
     def adopt(self, path: str, schema: StructType) -> None:
         """Start from Parquet files that lie elsewhere, without copying or ever changing them."""
-        folders = [Location(self.spark, path).qualified()]
-        self.commit(Version(number=1, schema=schema.jsonValue(), folders=folders))
+        files = Location(self.spark, path)
+        if not files.exists():
+            raise FileNotFoundError(f"no table at {path}")
+        self.commit(Version(number=1, schema=schema.jsonValue(), folders=[files.qualified()]))
 
     def branch_from(self, other: "Table") -> None:
         """Start from another table's current files. Changes to either do not reach the other."""

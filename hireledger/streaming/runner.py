@@ -41,19 +41,21 @@ def start_stream(
 ) -> StreamingQuery:
     """Pass the new or changed rows of each micro-batch to `commit`, with a receipt for its writes.
 
-    With `every`, such as "1 minute", the stream keeps running. Otherwise it works off the input
-    that has arrived and ends.
+    `name` is the stream's main table in the store. With `every`, such as "1 minute", the stream
+    keeps running. Otherwise it works off the input that has arrived and ends.
     """
-    checkpoint = f"{store.location}/_checkpoints/{name}"
+    spark = rows.sparkSession
+    checkpoint = Location(spark, f"{store.location}/_checkpoints/{name}")
+    if not checkpoint.exists() and store.table(name).current().folders:
+        raise FileNotFoundError(f"{name} has rows, but no checkpoint tells which input they cover")
     writer = (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", checkpoint.qualified())
         .foreachBatch(lambda batch, number: commit(batch, Receipt(name, number)))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    spark = rows.sparkSession
     settings = dict(_STATE_SETTINGS)
-    if Location(spark, checkpoint).qualified().startswith("file:"):
+    if checkpoint.qualified().startswith("file:"):
         settings |= _MOUNTED_FOLDER_SETTINGS
     if is_local(spark):
         # Adaptive execution cannot merge state partitions, and 200 are too many for one machine.

@@ -1,5 +1,6 @@
 """The command line, from a new store to its exports."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -26,6 +27,11 @@ def test_from_an_empty_folder_to_a_report(spark, run, tmp_path):
     assert "FRESH" in run("quality", store, *clock)
     assert "STALE" in run("query", "data_freshness", store, "--as-of", "2025-05-01")
 
+    assert "The quickest hire" in run("query", "metric_catalog", store)
+    one_day = ("--first-day", "2025-03-10", "--last-day", "2025-03-10")
+    backlog = run("query", "daily_stage_backlog", store, *one_day)
+    assert set(re.findall(r"\d{4}-\d\d-\d\d", backlog)) == {"2025-03-10"}
+
     run("query", "time_to_hire", store, "--save", tmp_path / "detail")
     assert spark.read.parquet(str(tmp_path / "detail")).count() == 200
     export = Path(run("paths", out / "time_to_hire_export").strip())

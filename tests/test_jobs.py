@@ -117,6 +117,8 @@ def test_loads_in_any_order_and_repeated_add_up_to_one_computation(store):
 def test_a_backfill_replaces_its_dates_and_keeps_the_others(store, awkward):
     metrics.backfill_kpi_snapshots(store, date(2024, 10, 1), date(2025, 1, 31))
     metrics.backfill_kpi_snapshots(store, date(2025, 1, 1), date(2025, 3, 31))
+    with pytest.raises(ValueError, match="before it starts"):
+        metrics.backfill_kpi_snapshots(store, date(2025, 3, 31), date(2025, 1, 1))
     assert_same_rows(store.table("daily_kpis").read(), stated(awkward, "backfill_kpi_snapshots"))
 
 

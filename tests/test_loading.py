@@ -1,5 +1,6 @@
 """Setting up the store and loading it, also across stops and reruns."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -46,6 +47,12 @@ def test_initialising_creates_only_what_is_missing(spark, awkward, tmp_path):
         assert on_disk.dtypes == spark.read.parquet(f"{awkward}/{name}.parquet").dtypes
 
 
+def test_initialising_does_not_hide_a_plain_table(spark, awkward, tmp_path):
+    shutil.copy(f"{awkward}/candidates.parquet", tmp_path)
+    store = Store(spark, str(tmp_path)).initialise()
+    assert_same_rows(store.candidates.read(), stored_records(awkward, "candidates"))
+
+
 def test_init_store(spark, sample):
     expected = []
     for name in STORE_TABLES:

@@ -9,6 +9,7 @@ import pytest
 
 from hireledger.queries import AS_OF, plain_sql
 from hireledger.sources.inputs import stream_table
+from hireledger.sources.store import Store
 from hireledger.streaming import applications, ingest, offers, verification
 from tests import by_hand
 from tests.building import arrow_table
@@ -167,3 +168,12 @@ def test_a_horizon_expires_remembered_message_ids(landing, store):
     assert expired == 1
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     assert store.table(applications.LIVE_APPLICATIONS).read().first().messages == 2
+
+
+def test_a_table_without_its_checkpoint_is_not_continued(spark, landing, store, tmp_path):
+    log = landing("verification_log", verification.start_verification_runs)
+    log.deliver([{"log_id": 1, "job_id": "JOB-1", "verified_at": MONDAY}])
+    tables = [verification.VERIFICATION_RUNS]
+    log.store = Store.copy_of(spark, store.location, tables, str(tmp_path / "copy"))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        log.deliver()

@@ -88,7 +88,9 @@ def test_mistyped_rows_are_refused(table, rows):
         table.append(rows(b=2).selectExpr("key", "STRING(value) AS value"))
 
 
-def test_a_missing_table_is_an_error(table):
+def test_a_missing_table_is_an_error(table, rows, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        table.adopt(str(tmp_path / "nowhere.parquet"), rows().schema)
     with pytest.raises(FileNotFoundError):
         table.read()
 
