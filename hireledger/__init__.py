@@ -1,3 +1 @@
 """Hiring analytics and tamper evidence for signed offers, on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -49,12 +49,22 @@ class Location:
         if self.holds(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.qualified()}/{name} was written by someone else")
 
-    def remove_at_exit(self) -> None:
-        """Only for scratch folders that this run has just created under a random name."""
-        self._fs.deleteOnExit(self._path)
-
     def _child(self, name: str):
         return self._new_path(self._path, name)
 
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._child(pattern)) or []
+
+
+class OwnFolder(Location):
+    """A new folder with a random name inside `parent`. It is the only kind that gets removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/rows-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)

@@ -2,25 +2,30 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.session import is_local
-from hireledger.sources.files import Location
+from hireledger.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path in the shared checkpoint folder."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hireledger-"))
@@ -30,10 +35,22 @@ def _shared_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into Parquet on shared storage.
 
-    The result has no lineage, survives lost executors, and tells the planner its true size.
-    The new folder is removed when the application ends.
+    The result has no lineage, survives lost executors, and tells the planner its true size. It
+    lasts until the application ends, or until an enclosing `short_lived_scratch` does.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    Location(rows.sparkSession, folder).remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, _shared_folder(spark))
+    rows.write.parquet(folder.path)
+    if (scope := _scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.callback(folder.remove)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove on leaving what was materialized inside, so that a stream does not pile it up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hireledger.session import is_local
 from hireledger.sources.files import Location
+from hireledger.sources.scratch import short_lived_scratch
 from hireledger.sources.store import Store
 from hireledger.sources.table import Receipt
 
@@ -48,10 +49,15 @@ def start_stream(
     checkpoint = Location(spark, f"{store.location}/_checkpoints/{name}")
     if not checkpoint.exists() and store.table(name).current().folders:
         raise FileNotFoundError(f"{name} has rows, but no checkpoint tells which input they cover")
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch():
+            commit(batch, Receipt(name, number))
+
     writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint.qualified())
-        .foreachBatch(lambda batch, number: commit(batch, Receipt(name, number)))
+        .foreachBatch(on_batch)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     settings = dict(_STATE_SETTINGS)

@@ -9,6 +9,7 @@ from hireledger.session import build_session
 from hireledger.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.building import write_tables
+from tests.settings import with_settings
 
 
 @pytest.fixture(scope="session")
@@ -59,8 +60,5 @@ def store(spark, awkward, tmp_path) -> Store:
 def tiny_tasks(spark) -> Iterator[None]:
     """Make small groups count as hot, and keep their slices in separate tasks."""
     settings = {GROUP_LIMIT_SETTING: "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with with_settings(spark, settings):
+        yield

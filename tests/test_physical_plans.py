@@ -5,26 +5,19 @@ import re
 import pytest
 
 from hireledger.queries import all_queries
+from tests.settings import NO_BROADCAST, with_settings
 
 QUERIES = all_queries()
 
 
 @pytest.fixture
 def plan_of(spark, sample, capsys):
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.maxMetadataStringLength": "2000",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-
     def explain(name, *columns):
         QUERIES[name](spark, sample).selectExpr(*columns or "*").explain()
         return capsys.readouterr().out
 
-    yield explain
-    for key in settings:
-        spark.conf.unset(key)
+    with with_settings(spark, NO_BROADCAST | {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield explain
 
 
 def columns_read(plan):

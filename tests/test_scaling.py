@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hireledger.operators.identity import one_edit_pairs
+from hireledger.operators.kpis import department_breakdown
 from hireledger.operators.overlaps import overlapping_applications
 from hireledger.scaling.components import connected_components
 from hireledger.scaling.groups import Earlier, Groups
@@ -17,6 +18,7 @@ from hireledger.scaling.numbering import with_new_ids
 from hireledger.scaling.quantiles import exact_quantiles
 from hireledger.sources.literals import small_table
 from tests.building import application, frame
+from tests.settings import NO_BROADCAST, with_settings
 
 
 @pytest.fixture
@@ -51,6 +53,26 @@ def test_totals_leave_the_rows_of_a_hot_group_where_they_are(skewed):
     assert largest_task(result) == 125
 
 
+def test_the_join_with_candidates_splits_a_hot_candidate(spark, capsys):
+    events = spark.range(0, 90_000, 1, 8).selectExpr(
+        "STRING(if(id % 3 = 0, 0, id)) AS candidate_id",
+        "TIMESTAMP_NTZ'2025-01-01' + hash(id) * INTERVAL '0.001' SECOND AS application_time",
+        "application_time + INTERVAL 5 HOURS AS offer_signed_time",
+    )
+    people = spark.range(90_000).selectExpr("STRING(id) AS candidate_id", "id % 2 AS department")
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        # With only eight partitions, a third of the rows is just five times the usual share.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with with_settings(spark, NO_BROADCAST | small_partitions):
+        breakdown = department_breakdown(events, people)
+        assert sum(row.total for row in breakdown.collect()) == 90_000
+    breakdown.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("tiny_tasks")
 @pytest.mark.parametrize("most_groups", [1, 100], ids=["too_many_for_bands", "by_bands"])
 def test_quantiles_equal_numpy_whatever_the_distribution(spark, monkeypatch, most_groups):

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from hireledger.sources import table as table_module
 from hireledger.sources.inputs import read_table
 from hireledger.sources.literals import small_table
-from hireledger.sources.scratch import scratch_folder
+from hireledger.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from hireledger.sources.store import Store
 from hireledger.sources.table import Receipt, Table
 from tests.awkward import ODD_TEXTS
@@ -119,6 +119,15 @@ def test_csv_reads_back_whole_in_spark_and_elsewhere(spark, drawn):
     assert sorted(elsewhere) == sorted((first, last) for first, _, last in cells)
 
 
+def test_short_lived_scratch_removes_only_what_was_made_inside(rows):
+    before = materialize(rows(a=1))
+    with short_lived_scratch():
+        inside = materialize(rows(b=2)).inputFiles()
+    after = materialize(rows(c=3))
+    assert inside and not any(Path(name.removeprefix("file://")).exists() for name in inside)
+    assert before.union(after).count() == 2
+
+
 def session(master, setting):
     spark = mock.Mock()
     spark.conf.get.return_value = setting
