@@ -25,60 +25,35 @@ def job_and_week_effects(events: DataFrame, penalty: float = 10.0) -> DataFrame:
 
     `penalty` pulls every effect toward none, as that many average hires would.
     """
-    jobs = materialize(
-        events.where("offer_signed_time > application_time")
-        .groupBy("job_id", F.unix_date(week_start("application_time")).alias("week"))
-        .agg(
-            F.expr("count(*) AS n"),
-            F.sum(F.log(elapsed_hours("application_time", "offer_signed_time"))).alias("y"),
-        )
-        .groupBy("job_id")
-        .agg(
-            F.expr("sum(n) AS job_n"),
-            F.expr("sum(y) AS job_y"),
-            F.expr(f"sum(n) + {penalty}D AS weight"),
-            F.expr("collect_list(struct(week, n, y)) AS cells"),
-        )
+    if penalty <= 0:
+        raise ValueError("without a positive penalty, jobs and weeks cannot be told apart")
+    jobs = materialize(_jobs(events, penalty))
+    weeks, counts, totals, free_y, free_n, diagonal = _week_sums(
+        jobs,
+        "n",
+        "y",
+        # What is left of y, of a constant and of the week's own column once jobs take their part.
+        "y - n * (job_y / weight)",
+        "n - n * (job_n / weight)",
+        "n - n * (n / weight)",
     )
-    per_week = sorted(
-        jobs.selectExpr("*", "inline(cells)")
-        .groupBy("week")
-        .agg(
-            F.expr("sum(n)"),
-            F.expr("sum(y)"),
-            F.expr("sum(y - n * job_y / weight)"),
-            F.expr("sum(n - n * job_n / weight)"),
-            F.expr("sum(n - n * (n / weight))"),
-        )
-        .collect()
-    )
-    weeks, counts, totals, free_y, free_n, diagonal = np.array(per_week).reshape(-1, 6).T
     weeks = weeks.astype(int).tolist()
     mean = totals.sum() / max(counts.sum(), 1)
 
-    def with_week_load(effects: np.ndarray) -> DataFrame:
+    def with_load(effects: np.ndarray) -> DataFrame:
         """Jobs with `load`, the sum of the week effects over their hires."""
-        first = min(weeks, default=0)
-        dense = np.zeros((max(weeks, default=0) - first) // 7 + 1)
-        dense[[(week - first) // 7 for week in weeks]] = effects
-        lookup = f"CAST(split('{' '.join(map(repr, dense.tolist()))}', ' ') AS ARRAY<DOUBLE>)"
-        term = f"cell.n * {lookup}[(cell.week - ({first})) DIV 7]"
+        pairs = ", ".join(f"{week}, DOUBLE('{effect}')" for week, effect in zip(weeks, effects))
+        term = f"cell.n * CAST(map({pairs}) AS MAP<INT, DOUBLE>)[cell.week]"
         return jobs.selectExpr("*", f"aggregate(cells, 0D, (sum, cell) -> sum + {term}) AS load")
 
     def reduced_system(effects: np.ndarray) -> np.ndarray:
-        absorbed = (
-            with_week_load(effects)
-            .selectExpr("load / weight AS share", "inline(cells)")
-            .groupBy("week")
-            .agg(F.expr("sum(n * share)"))
-            .collect()
-        )
-        return (counts + penalty) * effects - [value for _, value in sorted(absorbed)]
+        _, taken_by_jobs = _week_sums(with_load(effects), "n * (load / weight)")
+        return (counts + penalty) * effects - taken_by_jobs
 
     effects = _conjugate_gradients(
         reduced_system, free_y - mean * free_n, diagonal + penalty, free_n + penalty
     )
-    job_factors = with_week_load(effects).selectExpr(
+    job_factors = with_load(effects).selectExpr(
         "'job' AS kind",
         "job_id AS label",
         "job_n AS hires",
@@ -92,6 +67,32 @@ def job_and_week_effects(events: DataFrame, penalty: float = 10.0) -> DataFrame:
     return job_factors.union(week_factors)
 
 
+def _jobs(events: DataFrame, penalty: float) -> DataFrame:
+    """One row per job, with its hires `n` and their summed log hours `y` in a cell per week."""
+    return (
+        events.where("offer_signed_time > application_time")
+        .groupBy("job_id", F.unix_date(week_start("application_time")).alias("week"))
+        .agg(
+            F.expr("count(*) AS n"),
+            F.sum(F.log(elapsed_hours("application_time", "offer_signed_time"))).alias("y"),
+        )
+        .groupBy("job_id")
+        .agg(
+            F.expr("sum(n) AS job_n"),
+            F.expr("sum(y) AS job_y"),
+            F.expr(f"sum(n) + {penalty}D AS weight"),
+            F.expr("collect_list(struct(week, n, y)) AS cells"),
+        )
+    )
+
+
+def _week_sums(jobs: DataFrame, *terms: str) -> np.ndarray:
+    """The weeks in order, and for each term its sum over the cells of each week."""
+    cells = jobs.selectExpr("*", "inline(cells)")
+    sums = cells.groupBy("week").agg(*[F.expr(f"sum({term})") for term in terms]).collect()
+    return np.array(sorted(sums)).reshape(-1, len(terms) + 1).T
+
+
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray],
     target: np.ndarray,
