@@ -6,12 +6,10 @@ length takes a logarithmic number of passes over ever fewer links (Łącki, Mirr
 Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.scaling.groups import group_limit
+from hireledger.scaling.lookups import as_lookup
 from hireledger.sources.scratch import materialize
 
 
@@ -20,19 +18,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Returns `node` and `component`, a label shared by exactly the nodes that are connected.
     """
-    limit = group_limit(links.sparkSession)
     links = materialize(links)
     passes = []
-    while links.count() > limit:
-        representatives = materialize(_representatives(links, seed=len(passes)))
-        links = materialize(_redrawn(links, representatives))
-        passes.append(representatives)
+    while not links.isEmpty():
+        passes.append(materialize(_representatives(links, seed=len(passes))))
+        links = materialize(_redrawn(links, as_lookup(passes[-1])))
 
-    labels = _finish(links)
+    labels = passes.pop() if passes else links.selectExpr("a AS node", "b AS component")
     for representatives in reversed(passes):
-        later = materialize(labels).toDF("component", "merged_into")
-        labels = representatives.join(later, "component", "left").selectExpr(
-            "node", "nvl(merged_into, component) AS component"
+        later = as_lookup(labels).toDF("component", "merged_into")
+        labels = materialize(
+            representatives.join(later, "component", "left").selectExpr(
+                "node", "nvl(merged_into, component) AS component"
+            )
         )
     return labels
 
@@ -58,20 +56,3 @@ def _redrawn(links: DataFrame, representatives: DataFrame) -> DataFrame:
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
-
-
-def _finish(links: DataFrame) -> DataFrame:
-    """Label a remainder that has been counted and fits one task, saving the last small passes."""
-
-    def label(remainder: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([remainder.a, remainder.b]))
-        a, b = np.split(ends, 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    node_type = dict(links.dtypes)["a"]
-    return links.groupBy().applyInPandas(label, f"node {node_type}, component {node_type}")

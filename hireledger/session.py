@@ -1,6 +1,7 @@
 """A Spark session with the settings the jobs are tuned for."""
 
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -30,3 +31,11 @@ def build_session(
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this package. A cluster uses `--py-files`."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    if is_local(spark) and package.is_dir():
+        if package.name not in {Path(added).name for added in context.listFiles}:
+            context.addFile(str(package), recursive=True)
