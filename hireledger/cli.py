@@ -68,7 +68,6 @@ _ARGUMENTS = {
     "--tables": {"nargs": "+", "choices": STORE_TABLES, "default": STORE_TABLES},
     "--load-id": {"help": "names the intake, so that it is appended only once"},
     "--files": {"action": "store_true", "help": "data_dir holds the CSV files themselves"},
-    "--count": {"type": int, "default": 120},
     "--issuer": {"default": DEFAULT_ISSUER},
     "--due-only": {"action": "store_true", "help": "skip offers that the log already covers"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
@@ -129,13 +128,6 @@ def _adopt(call: Call) -> DataFrame:
     return store.initialise().describe()
 
 
-@_command("seed", "store", "out_dir", "--count", "--as-of")
-def _seed(call: Call) -> DataFrame:
-    """Replace the store's content with invented applications."""
-    loading.seed_store(call.store, call.args.out_dir, call.as_of, call.args.count)
-    return call.store.describe()
-
-
 @_command("reload", "store", "data_dir", "out_dir", "--as-of")
 def _reload(call: Call) -> DataFrame:
     """Replace the store's content with the waiting candidates and applications."""

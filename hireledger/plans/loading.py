@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.times import time_literal
-from hireledger.operators import intake, synthetic
+from hireledger.operators import intake
 from hireledger.plans.parallel import replacements, together
 from hireledger.plans.reports import export_offer_events
-from hireledger.scaling.numbering import with_new_ids, with_position
+from hireledger.scaling.numbering import with_new_ids
 from hireledger.sources.literals import empty_table
 from hireledger.sources.schemas import SCHEMAS
 from hireledger.sources.scratch import materialize
@@ -63,18 +63,6 @@ def full_reload(
     return export_offer_events(store.events.read(), store.candidates.read(), export_dir)
 
 
-def seed_store(
-    store: Store, export_dir: str, as_of: datetime, count: int = 120, seed: int = 42
-) -> DataFrame:
-    """Replace the whole store with `count` invented applications, and export them as CSV."""
-    invented = synthetic.generate_candidates(store.spark, count, max(100, count // 50), seed)
-    candidates = store.candidates.stage(_stamped(invented, "candidates", as_of))
-    events = synthetic.generate_events(store.candidates.read(candidates), as_of, seed)
-    numbered = with_position(events, ["application_time", "candidate_id"], "event_id")
-    _start_over(store, candidates, _stamped(numbered, "hiring_events", as_of))
-    return export_offer_events(store.events.read(), store.candidates.read(), export_dir)
-
-
 def import_offer_csv(store: Store, lines: DataFrame) -> dict[str, DataFrame]:
     """Write good records to `imported_offers` and bad lines, verbatim, to `quarantined_lines`."""
     parsed = materialize(intake.parse_offer_lines(lines))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.domain import APPLICATION_KEY, MILESTONES
-from hireledger.operators import intake, synthetic
+from hireledger.operators import intake
 from hireledger.operators.applications import with_candidate
 from hireledger.plans import full_run, loading, maintenance
 from hireledger.queries import AS_OF
@@ -85,8 +85,3 @@ def end_to_end_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     full_run.run_all(Store(spark, location), *run, stop_after="quality")
     full_run.run_all(Store(spark, location), *run)
     return full_run.run_summary(Store(spark, location), report_dir)
-
-
-def generate_events(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """An invented, sealed application for each stored candidate, for load tests and drills."""
-    return synthetic.generate_events(read_table(spark, data_dir, "candidates"), as_of)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from hireledger.cli import main
-from hireledger.queries import all_queries
+from hireledger.queries import all_queries, applications
 from hireledger.sources.store import Store
 
 
@@ -19,10 +19,11 @@ def run(spark, capsys):
     return output_of
 
 
-def test_from_an_empty_folder_to_a_report(spark, run, tmp_path):
+def test_from_an_empty_folder_to_a_report(spark, run, sample, tmp_path):
     store, out, clock = tmp_path / "store", tmp_path / "out", ("--as-of", "2025-04-01")
     assert "verification_log" in run("init", store)
-    run("seed", store, out, "--count", 200, *clock)
+    run("reload", store, sample, out, *clock)
+    loaded = Store(spark, str(store)).events.read().count()
     assert "avg_tth_hours" in run("metrics", store, out, *clock)
     assert "FRESH" in run("quality", store, *clock)
     assert "STALE" in run("query", "data_freshness", store, "--as-of", "2025-05-01")
@@ -33,11 +34,13 @@ def test_from_an_empty_folder_to_a_report(spark, run, tmp_path):
     assert set(re.findall(r"\d{4}-\d\d-\d\d", backlog)) == {"2025-03-10"}
 
     run("query", "time_to_hire", store, "--save", tmp_path / "detail")
-    assert spark.read.parquet(str(tmp_path / "detail")).count() == 200
+    assert spark.read.parquet(str(tmp_path / "detail")).count() == loaded > 0
     export = Path(run("paths", out / "time_to_hire_export").strip())
     assert next(export.glob("*.csv")).read_text().startswith("event_id,candidate_id,name,")
     offers = run("paths", out / "offer_events").strip()
-    assert "|ok|200|" in run("import-csv", store, offers, "--files").replace(" ", "")
+    exported = applications.offer_events_enriched(spark, str(store))
+    on_one_line = exported.where(r"concat_ws('', *) NOT RLIKE '[\r\n]'").count()
+    assert f"|ok|{on_one_line}|" in run("import-csv", store, offers, "--files").replace(" ", "")
 
 
 def test_working_on_existing_tables(spark, run, awkward, tmp_path):
