@@ -44,7 +44,10 @@ def batched(function: Callable, result_type: pa.DataType) -> Callable:
 
 
 def canonical(value: object) -> str:
-    return json.dumps(value, sort_keys=True)
+    try:
+        return json.dumps(value, sort_keys=True)
+    except RecursionError:
+        return _canonical_when_deep(value)
 
 
 def canonical_text(text: str) -> str | None:
@@ -89,11 +92,49 @@ def shape(text: str) -> list[tuple[str, str]]:
 
 def _parse(text: str) -> object:
     try:
-        return json.loads(text)
-    except (ValueError, RecursionError):
+        try:
+            return json.loads(text)
+        except RecursionError:
+            return _parse_when_deep(text)
+    except ValueError:
         return _INVALID
 
 
+def _parse_when_deep(text: str) -> object:
+    """The `json` module's C scanner has a fixed depth, but its Python scanner can be given any."""
+    # That scanner would also take the digits of other scripts, which encoding them refuses.
+    decoder = json.JSONDecoder(
+        parse_int=lambda digits: int(digits.encode("ascii")),
+        parse_float=lambda digits: float(digits.encode("ascii")),
+    )
+    decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + 2 * (text.count("[") + text.count("{")))
+    try:
+        return decoder.decode(text)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
+def _canonical_when_deep(value: object) -> str:
+    """Walk the containers with a stack, and leave keys and scalars to the `json` module."""
+    parts, pending = [], [("", value)]
+    while pending:
+        before, value = pending.pop()
+        parts.append(before)
+        if isinstance(value, dict):
+            brackets, items = "{}", [(f"{json.dumps(key)}: ", value[key]) for key in sorted(value)]
+        elif isinstance(value, list):
+            brackets, items = "[]", [("", item) for item in value]
+        else:
+            parts.append("" if value is _INVALID else json.dumps(value))
+            continue
+        parts.append(brackets[0])
+        separated = items[:1] + [(f", {label}", item) for label, item in items[1:]]
+        pending += [(brackets[1], _INVALID), *reversed(separated)]
+    return "".join(parts)
+
+
 def _salary_of(offer: object) -> int | None:
     amount = offer.get(SALARY) if isinstance(offer, dict) else None
     return amount if type(amount) is int and -(2**63) <= amount < 2**63 else None

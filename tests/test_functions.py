@@ -160,6 +160,18 @@ def test_extreme_payloads_are_read_whole_and_never_fail_a_job(spark):
     ]
 
 
+def test_nesting_of_any_depth_is_not_taken_for_tampering(spark):
+    def nested(core, opening="[", closing="]"):
+        return opening * 19_000 + core + closing * 19_000
+
+    core = '{"b":[1.0,NaN,{}],"a":"é"}'
+    canonical = json.dumps(json.loads(core), sort_keys=True)
+    texts = [nested(core), nested("[]", '{"z":0,"k":', "}"), nested("1,"), nested("1١")]
+    expected = [nested(canonical), nested("[]", '{"k": ', ', "z": 0}')]
+    seals = [row["seal"] for row in records(payloads.with_seal(offers(spark, texts)))]
+    assert seals == [*(hashlib.sha256(text.encode()).hexdigest() for text in expected), None, None]
+
+
 def test_more_than_two_decimals_are_refused():
     with pytest.raises(ValueError):
         durations.rounded_hours("a", "b", decimals=3)
