@@ -2,35 +2,27 @@
 
 import math
 import sys
-from fractions import Fraction
+from functools import reduce
 from statistics import NormalDist
-from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.durations import MICROS_PER_HOUR, in_hours
 from hireledger.operators.applications import hires, with_candidate
-from hireledger.scaling.groups import Groups
 from hireledger.scaling.quantiles import exact_quantiles
-from hireledger.sources.literals import small_table
 from hireledger.sources.scratch import materialize
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CLIP_SIGMAS = Fraction(3)
-_CORE_SIGMAS = Fraction(3, 2)
+CLIP_SIGMAS = 3
 
-Range = tuple[int, int]
-
-_BASELINE = (
-    "department STRING, hires BIGINT, kept BIGINT, rounds INT,"
-    " mean_hours DOUBLE, stddev_hours DOUBLE"
-)
+# Squares are summed in pieces of this base, because a whole one can be too wide for a decimal sum.
+_BASE = 10**9
+_PIECES = ("1", "a", "b", "a * a", "a * b", "b * b")
 
 
 def bootstrap_tth_interval(
@@ -60,12 +52,21 @@ def bootstrap_tth_interval(
 
 
 def clipped_tth_baseline(events: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each department's mean and deviation once repeated three-sigma clipping removes no more."""
+    """Each department's mean and deviation once repeated three-sigma clipping removes no more.
+
+    A pass is one aggregate over the hires within their department's bounds, and writes a row per
+    department with the next bounds. Departments that have settled take no further part.
+    """
     values = _department_hires(events, candidates)
-    return Groups(values, ["department"]).route(
-        values,
-        lambda part: part.groupBy("department").applyInPandas(_clip_in_task, _BASELINE),
-        _clip_across_tasks,
+    first = latest = materialize(_summaries(values, rounds=0))
+    passes = [first]
+    while not (bounds := latest.where("NOT settled").select("department", "low", "high")).isEmpty():
+        remaining = values.join(bounds, "department").where("tth BETWEEN low AND high")
+        latest = materialize(_summaries(remaining, rounds=len(passes)))
+        passes.append(latest)
+    hired = first.selectExpr("department", "kept AS hires")
+    return hired.join(reduce(DataFrame.union, passes).where("settled"), "department").select(
+        "department", "hires", "kept", "rounds", "mean_hours", "stddev_hours"
     )
 
 
@@ -74,95 +75,38 @@ def _department_hires(events: DataFrame, candidates: DataFrame) -> DataFrame:
     return materialize(hired.select("department", "tth"))
 
 
-class _Moments(NamedTuple):
-    """Exact sums over microseconds, so that a hire right on the limit is never misjudged."""
-
-    n: int
-    total: int
-    squares: int
-
-    @classmethod
-    def of(cls, values: np.ndarray) -> "_Moments":
-        exact = values.tolist()
-        return cls(len(exact), sum(exact), sum(value * value for value in exact))
-
-    def without(self, other: "_Moments") -> "_Moments":
-        return _Moments(*(mine - theirs for mine, theirs in zip(self, other)))
-
-    def spread(self) -> int:
-        """The variance times n squared."""
-        return self.n * self.squares - self.total**2
-
-    def limits(self, sigmas: Fraction = CLIP_SIGMAS) -> Range:
-        """The least and the greatest value within so many deviations of the mean."""
-        reach = math.isqrt(math.floor(sigmas**2 * self.spread()))
-        return -((reach - self.total) // self.n), (self.total + reach) // self.n
-
-    def baseline(self, department: str, hired: int, passes: int) -> tuple:
-        scale = self.n * MICROS_PER_HOUR
-        deviation = math.sqrt(self.spread()) / scale
-        return department, hired, self.n, passes, self.total / scale, deviation
-
+def _summaries(values: DataFrame, rounds: int) -> DataFrame:
+    """Per department: its figures, the bounds of what stays, and whether everything does."""
+    sums = ", ".join(f"sum(CAST({piece} AS DECIMAL(28, 0)))" for piece in _PIECES)
+    spread = F.arrow_udf(_spreads, "low LONG, high LONG, mean_hours DOUBLE, stddev_hours DOUBLE")
+    return (
+        values.selectExpr("department", "tth", f"tth DIV {_BASE} AS a", f"tth % {_BASE} AS b")
+        .groupBy("department")
+        .agg(*map(F.expr, [f"array({sums}) sums", "min(tth) fastest", "max(tth) slowest"]))
+        .withColumn("spread", spread("sums"))
+        .selectExpr(
+            "department",
+            "BIGINT(sums[0]) AS kept",
+            f"{rounds} AS rounds",
+            "spread.mean_hours",
+            "spread.stddev_hours",
+            "greatest(spread.low, fastest) AS low",
+            "least(spread.high, slowest) AS high",
+            "spread.low <= fastest AND slowest <= spread.high AS settled",
+        )
+    )
 
-def _clip_in_task(group: pd.DataFrame) -> pd.DataFrame:
-    values = group["tth"].to_numpy()
-    kept, passes = _Moments.of(values), 0
-    while True:
-        low, high = kept.limits()
-        outside = (values < low) | (values > high)
-        if not outside.any():
-            return pd.DataFrame([kept.baseline(group["department"].iat[0], len(group), passes)])
-        kept, values = kept.without(_Moments.of(values[outside])), values[~outside]
-        passes += 1
 
+def _spreads(sums: pa.Array) -> pa.Array:
+    """Limits in whole microseconds, so that a hire right on one is never misjudged."""
 
-def _clip_across_tasks(values: DataFrame) -> DataFrame:
-    """Clip the few huge departments together, with one aggregation per pass.
+    def spread(n: int, a: int, b: int, aa: int, ab: int, bb: int) -> tuple:
+        total, squares = a * _BASE + b, aa * _BASE**2 + 2 * ab * _BASE + bb
+        # The variance times n squared.
+        scatter = n * squares - total**2
+        reach, scale = math.isqrt(CLIP_SIGMAS**2 * scatter), n * MICROS_PER_HOUR
+        low, high = -((reach - total) // n), (total + reach) // n
+        return low, high, total / scale, math.sqrt(scatter) / scale
 
-    The passes read only the tails of the distributions. These are set aside anew if a limit
-    moves into the core that they leave out.
-    """
-    kept = _moments_by_department(values)
-    hired = {department: moments.n for department, moments in kept.items()}
-    bounds = dict.fromkeys(kept, (-(2**63), 2**63 - 1))
-    cores, finished, passes = bounds, [], 0
-    while kept:
-        limits = {d: _overlap(bounds[d], moments.limits()) for d, moments in kept.items()}
-        if any(_overlap(cores[d], limits[d]) != cores[d] for d in kept):
-            cores = {d: _overlap(limits[d], kept[d].limits(_CORE_SIGMAS)) for d in kept}
-            tails = materialize(_select(values, "NOT BETWEEN", cores))
-        outside = _select(_select(tails, "BETWEEN", bounds), "NOT BETWEEN", limits)
-        removed = _moments_by_department(outside)
-        finished += [kept[d].baseline(d, hired[d], passes) for d in kept if d not in removed]
-        kept = {department: kept[department].without(gone) for department, gone in removed.items()}
-        bounds, passes = limits, passes + 1
-    return small_table(values.sparkSession, finished, _BASELINE)
-
-
-def _overlap(one: Range, other: Range) -> Range:
-    return max(one[0], other[0]), min(one[1], other[1])
-
-
-def _select(values: DataFrame, relation: str, ranges: dict[str, Range]) -> DataFrame:
-    rows = [(department, *ends) for department, ends in ranges.items()]
-    per_hot_group = small_table(values.sparkSession, rows, "department STRING, low LONG, high LONG")
-    joined = values.join(F.broadcast(per_hot_group), "department")
-    return joined.where(f"tth {relation} low AND high").select("department", "tth")
-
-
-def _moments_by_department(values: DataFrame) -> dict[str, _Moments]:
-    # Squares are summed in pieces, because a whole one can be too wide for a decimal sum.
-    base = 10**9
-    pieces = ("a", "b", "a * a", "a * b", "b * b")
-    sums = (
-        values.selectExpr("department", f"tth DIV {base} AS a", f"tth % {base} AS b")
-        .groupBy("department")
-        .agg(F.count("*"), *[F.expr(f"sum(CAST({piece} AS DECIMAL(28, 0)))") for piece in pieces])
-        .collect()
-    )
-    return {
-        department: _Moments(
-            n, int(a) * base + int(b), int(aa) * base**2 + 2 * int(ab) * base + int(bb)
-        )
-        for department, n, a, b, aa, ab, bb in sums
-    }
+    fields = {"low": "int64", "high": "int64", "mean_hours": "double", "stddev_hours": "double"}
+    return pa.array([spread(*map(int, row)) for row in sums.to_pylist()], pa.struct(fields))
