@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from hireledger.operators.applications import with_candidate
 from hireledger.sources.scratch import materialize
 
-HISTORY_WEEKS = 26
 LEVEL_WEEKS = 4
 SHARE_HALF_LIFE_DAYS = 42
+# All history shapes the rhythm and the trend, and a week of this age with half the weight.
+PATTERN_HALF_LIFE_WEEKS = 26
 
 # Every weekday starts with this many applications, which keeps thin data from making a rhythm.
 _WEEKDAY_PRIOR = 10
@@ -30,9 +31,7 @@ def forecast_applications(
         .groupBy("department", F.expr(f"datediff(application_time, DATE'{first_day}') AS day"))
         .agg(F.expr("count(*) AS n"))
     )
-    history = (
-        daily.where(f"day BETWEEN {-7 * HISTORY_WEEKS} AND -1").groupBy("day").sum("n").collect()
-    )
+    history = daily.where("day < 0").groupBy("day").sum("n").collect()
     totals = ", ".join(f"DOUBLE('{total}')" for total in _total_forecast(dict(history), days))
     # The floor keeps the weight of very old applications above zero.
     recency = f"pow(2, greatest(day / {SHARE_HALF_LIFE_DAYS}, -100))"
@@ -61,14 +60,26 @@ def _total_forecast(history: dict[int, int], days: int) -> np.ndarray:
     span = -min(history, default=-1)
     if span < 7:
         return np.full(days, sum(history.values()) / span)
-    weeks = span // 7
-    counts = np.array([history.get(day, 0) for day in range(-7 * weeks, 0)]).reshape(weeks, 7)
-    by_weekday = counts.sum(axis=0) + _WEEKDAY_PRIOR
-    levels = counts.mean(axis=1)
-    # The median slope between weeks half the history apart ignores holidays and campaigns.
-    lag = weeks // 2
-    slope = np.median(levels[lag:] - levels[:-lag]) / (7 * lag) if lag >= LEVEL_WEEKS else 0.0
-    recent = levels[-LEVEL_WEEKS:]
-    ahead = np.arange(days)
-    trend = recent.mean() + slope * (ahead + (7 * len(recent) + 1) / 2)
-    return np.maximum(trend, 0) * by_weekday[ahead % 7] / by_weekday.mean()
+    day = np.arange(-span // 7 * 7, 0).reshape(-1, 7)
+    counts, observed = np.zeros(day.shape), day >= -span
+    counts.put(list(history), list(history.values()))
+    # The floor keeps the weight of very old weeks above zero.
+    weights = np.exp2(np.maximum(day[:, 0] / 7 / PATTERN_HALF_LIFE_WEEKS, -100))
+
+    exposure = weights @ observed
+    by_weekday = weights @ counts * exposure.max() / exposure + _WEEKDAY_PRIOR
+    rhythm = by_weekday / by_weekday.mean()
+    levels = counts.sum(axis=1) / (observed @ rhythm)
+    recent, ahead = levels[-LEVEL_WEEKS:], np.arange(days)
+    trend = recent.mean() + _daily_slope(levels, weights) * (ahead + (7 * len(recent) + 1) / 2)
+    return np.maximum(trend, 0) * rhythm[ahead % 7]
+
+
+def _daily_slope(levels: np.ndarray, weights: np.ndarray) -> float:
+    """The median slope between active weeks half the history apart, which ignores campaigns."""
+    active = np.flatnonzero(levels)
+    if (lag := len(active) // 2) < LEVEL_WEEKS:
+        return 0.0
+    earlier, later = active[:-lag], active[lag:]
+    slopes = (levels[later] - levels[earlier]) / (7 * (later - earlier))
+    return np.quantile(slopes, 0.5, weights=weights[later], method="inverted_cdf")

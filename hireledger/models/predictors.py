@@ -5,13 +5,14 @@ because a salary or a wait is high only for a given kind of job. A missing measu
 normal and an unseen title takes the overall norms, so any row can be scored.
 """
 
+import json
+import math
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from hireledger.functions.payloads import with_salary
 from hireledger.functions.times import time_literal
 from hireledger.models.questions import Question
 from hireledger.operators.applications import with_candidate
+from hireledger.sources.files import Location
 from hireledger.sources.scratch import materialize
 
 _CATEGORIES = ["department", "job_title"]
@@ -36,13 +38,14 @@ class Predictor:
 
     question: Question
     norms: DataFrame
-    model: Model
+    intercept: float
+    weights: list[float]
 
     def score(self, events: DataFrame, candidates: DataFrame, since: datetime) -> DataFrame:
         """The question's answer for each application from `since` on."""
-        question, weights = self.question, self.model.coefficients
+        question, weights = self.question, self.weights
         terms = " + ".join(f"DOUBLE('{w}') * features[{i}]" for i, w in enumerate(weights))
-        linear = f"(DOUBLE('{self.model.intercept}') + {terms})"
+        linear = f"(DOUBLE('{self.intercept}') + {terms})"
         score = linear if question.usual_label else f"1 / (1 + exp(-{linear}))"
         wanted = events.where(question.future.format(cutoff=time_literal(since)))
         rows = _inputs(question, wanted, candidates, "event_id", *question.shown)
@@ -56,35 +59,49 @@ def train(
     """Fit a model on the applications before `cutoff` and save it at the new `location`."""
     spark = events.sparkSession
     past = events.where(question.past.format(cutoff=time_literal(cutoff)))
-    labelled = _inputs(question, past, candidates, f"DOUBLE({question.label}) AS label")
-    examples = materialize(labelled.where("label IS NOT NULL"))
+    examples = materialize(_inputs(question, past, candidates, f"DOUBLE({question.label}) label"))
     norms = _norms(question, examples)
     norms.write.parquet(f"{location}/norms")
     norms = spark.read.schema(norms.schema).parquet(f"{location}/norms")
 
-    # Neutral examples let a model exist even when the real ones are missing or all alike.
-    neutral = spark.sql(
-        f"SELECT explode(array({question.usual_label or '0D, 1D'})),"
-        f" array_repeat(0D, {len(_features(question))})"
-    )
-    points = _with_features(question, examples, norms).select("label", "features").union(neutral)
-    estimator = (
-        LinearRegression(regParam=0.001)
-        if question.usual_label
-        else LogisticRegression(regParam=0.005, tol=1e-4)
-    )
-    model = estimator.fit(points.withColumn("features", array_to_vector(F.col("features"))))
-    model.save(f"{location}/model")
-    return Predictor(question, norms, model)
+    intercept, weights = _fit(question, examples, norms)
+    model = {"inputs": _input_names(question), "intercept": intercept, "weights": weights}
+    Location(spark, location).create_text("model.json", json.dumps(model))
+    return Predictor(question, norms, intercept, weights)
 
 
 def load(spark: SparkSession, question: Question, location: str) -> Predictor:
     """A model that `train` has saved for the same question."""
-    kind = LinearRegressionModel if question.usual_label else LogisticRegressionModel
-    model = kind.load(f"{location}/model")
-    if model.numFeatures != len(_features(question)):
+    model = json.loads(Location(spark, location).read_text("model.json"))
+    if model["inputs"] != _input_names(question):
         raise ValueError(f"the model at {location} was trained for another question")
-    return Predictor(question, spark.read.parquet(f"{location}/norms"), model)
+    norms = spark.read.parquet(f"{location}/norms")
+    return Predictor(question, norms, model["intercept"], model["weights"])
+
+
+def _fit(question: Question, examples: DataFrame, norms: DataFrame) -> tuple[float, list[float]]:
+    """Intercept and weights. Without two different labels, the model is a constant."""
+    count, low, high = examples.selectExpr("count(*)", "min(label)", "max(label)").first()
+    is_yes_or_no = question.usual_label is None
+    if low == high:
+        if is_yes_or_no:
+            # The odds of Laplace's rule of succession.
+            constant = math.log(count + 1) * (1 if low else -1)
+        else:
+            constant = low if count else question.usual_label
+        return constant, [0.0] * len(_input_names(question))
+    points = _with_features(question, examples, norms).select("label", "features")
+    estimator = (
+        LogisticRegression(regParam=0.005, tol=1e-4)
+        if is_yes_or_no
+        else LinearRegression(regParam=0.001)
+    )
+    model = estimator.fit(points.withColumn("features", array_to_vector(F.col("features"))))
+    return model.intercept, model.coefficients.toArray().tolist()
+
+
+def _input_names(question: Question) -> list[str]:
+    return [*question.measures, *question.flags, "lift"]
 
 
 def _inputs(question: Question, events: DataFrame, candidates: DataFrame, *more: str) -> DataFrame:

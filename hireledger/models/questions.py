@@ -1,5 +1,6 @@
 """What the predictors are asked: will it be signed, how long will it take, was it altered."""
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -23,7 +24,7 @@ class Question:
     measures: Mapping[str, str]
     flags: Mapping[str, str] = field(default_factory=dict)
     # The label to expect without any data. A yes-or-no question has none.
-    usual_label: str | None = None
+    usual_label: float | None = None
     # The result's columns, made from `score` and the `shown` columns of the application.
     shown: tuple[str, ...]
     answer: Callable[[], list[Column]]
@@ -54,13 +55,16 @@ OFFER_SIGNING = Question(
     answer=lambda: [F.expr("score AS sign_probability"), F.expr(f"{IS_SIGNED} AS signed")],
 )
 
-# Asked at shortlisting, so only the hours after that are unknown.
+# Asked at shortlisting, so only the hours after that are unknown: none if it was signed by then.
 HIRE_DURATION = Question(
-    past="application_time < {cutoff} AND offer_signed_time < {cutoff}",
+    past=(
+        "application_time < {cutoff} AND shortlist_time IS NOT NULL"
+        " AND offer_signed_time < {cutoff}"
+    ),
     future="application_time >= {cutoff} AND shortlist_time IS NOT NULL",
-    label=_log_hours("shortlist_time", "offer_signed_time"),
+    label=f"log1p(greatest({_hours('shortlist_time', 'offer_signed_time')}, 0))",
     measures=_waits(1),
-    usual_label=f"log1p({SLA_HOURS})",
+    usual_label=math.log1p(SLA_HOURS),
     shown=("application_time", "shortlist_time", "offer_signed_time"),
     answer=lambda: [
         F.expr(f"greatest({_HOURS_SPENT} + expm1(score), 0) AS predicted_hours"),
