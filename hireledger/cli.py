@@ -11,7 +11,17 @@ from hireledger.domain import DEFAULT_ISSUER
 from hireledger.functions.times import utc_now
 from hireledger.models import predictors, questions
 from hireledger.operators.integrity import verification_tally
-from hireledger.plans import full_run, loading, maintenance, metrics, quality, reports, verification
+from hireledger.plans import (
+    compaction,
+    escalation,
+    full_run,
+    loading,
+    maintenance,
+    metrics,
+    quality,
+    reports,
+    verification,
+)
 from hireledger.queries import all_queries
 from hireledger.session import build_session
 from hireledger.sources.csv import read_lines
@@ -50,7 +60,7 @@ _ARGUMENTS = {
     "store": {"help": "location of the store"},
     "data_dir": {"help": "folder with the input tables, each named <table>.parquet"},
     "out_dir": {"help": "folder for the written datasets"},
-    "table": {"help": "location of one table or export"},
+    "table": {"help": "location of one table"},
     "query": {"choices": all_queries(), "metavar": "query", "help": "see the command 'queries'"},
     "stream": {"choices": STREAMS},
     "question": {"choices": QUESTIONS},
@@ -72,7 +82,7 @@ _ARGUMENTS = {
     "--due-only": {"action": "store_true", "help": "skip offers that the log already covers"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing it"},
-    "--superseded": {"action": "store_true", "help": "list the folders no longer in use instead"},
+    "--superseded": {"action": "store_true", "help": "list the files no longer in use instead"},
 }
 _SHOWN_ROWS = 50
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
@@ -173,6 +183,13 @@ def _seal(call: Call) -> DataFrame:
     return written["sealed_offers"].groupBy("verification_status").count()
 
 
+@_command("record", "store", "data_dir", "--issuer")
+def _record(call: Call) -> DataFrame:
+    """Record offer drafts and their seals on the stored applications."""
+    outcomes = verification.record_offers(call.store, call.input("offer_drafts"), call.args.issuer)
+    return outcomes.groupBy("outcome").count()
+
+
 @_command("verify", "store", "--due-only", "--as-of")
 def _verify(call: Call) -> DataFrame:
     """Check signed offers against their seals and log the outcomes."""
@@ -187,6 +204,13 @@ def _reconcile(call: Call) -> DataFrame:
     return verification.reconcile_status(call.store).groupBy("verification_status").count()
 
 
+@_command("escalate", "store", "out_dir", "--as-of")
+def _escalate(call: Call) -> DataFrame:
+    """Freeze failing and flagged offers, keep their evidence and write the notice for legal."""
+    cases = escalation.escalate_tampered_offers(call.store, call.args.out_dir, call.as_of)
+    return cases.groupBy("reason").count()
+
+
 @_command("condense-log", "store")
 def _condense_log(call: Call) -> DataFrame:
     """Write the audit log's periods of unchanged state as a table."""
@@ -219,6 +243,13 @@ def _refresh_trend(call: Call) -> DataFrame:
     return metrics.refresh_job_trend(call.store, call.input("hiring_events"), call.args.load_number)
 
 
+@_command("export", "store", "out_dir", "--dictionary")
+def _export(call: Call) -> None:
+    """Publish the four CSV exports."""
+    for name in reports.publish_exports(call.store, call.dictionary, call.args.out_dir):
+        print(f"{call.args.out_dir}/{name}/*.csv")
+
+
 @_command("report", "store", "out_dir", "--dictionary")
 def _report(call: Call) -> DataFrame:
     """Write the CSV exports and the report's panel tables."""
@@ -264,22 +295,23 @@ def _score(call: Call) -> DataFrame:
     return Table(call.spark, args.table).replace(scores)
 
 
-@_command("compact", "table")
-def _compact(call: Call) -> None:
-    """Rewrite a table into one folder."""
-    Table(call.spark, call.args.table).compact()
+@_command("compact", "store")
+def _compact(call: Call) -> DataFrame:
+    """Fold the small files of the store's tables into few."""
+    return compaction.compact_store(call.store)
 
 
 @_command("paths", "table", "--superseded")
 def _paths(call: Call) -> None:
-    """List the folders that hold a table or export, for other tools to read."""
+    """List the Parquet files that hold a table, for other tools to read."""
     table = Table(call.spark, call.args.table)
-    print(*(table.superseded_paths() if call.args.superseded else table.paths()), sep="\n")
+    current = [file.path for file in table.current().files]
+    print(*(compaction.superseded_files(table) if call.args.superseded else current), sep="\n")
 
 
 @_command("show", "table")
 def _show(call: Call) -> DataFrame:
-    """Show the first rows of a table or export."""
+    """Show the first rows of a table."""
     return Table(call.spark, call.args.table).read()
 
 

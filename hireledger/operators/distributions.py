@@ -14,6 +14,7 @@ from hireledger.operators.applications import (
     with_tth_micros,
 )
 from hireledger.operators.kpis import centi_hour_totals, hour_figures
+from hireledger.operators.tallies import centi, tally
 from hireledger.scaling.groups import join_summary
 from hireledger.scaling.numbering import with_rank
 from hireledger.scaling.quantiles import exact_quantiles
@@ -25,13 +26,14 @@ def tth_histogram(events: DataFrame, bins: int = 20) -> DataFrame:
 
     The last bin includes its upper bound. A single value is given half an hour either way.
     """
+    return histogram_of(tally(events.where(IS_HIRE), centi()), bins)
+
+
+def histogram_of(tallies: DataFrame, bins: int = 20) -> DataFrame:
+    """The histogram from tallies that have `centi` among their keys."""
     if bins < 1:
         raise ValueError(f"bins must be positive, not {bins}")
-    frequencies = (
-        events.where(IS_HIRE)
-        .groupBy(centi_hours("application_time", "offer_signed_time").alias("centi"))
-        .agg(F.expr("count(*) AS frequency"))
-    )
+    frequencies = tallies.where("centi IS NOT NULL").select("centi", "frequency")
     margin = "if(least_centi = greatest_centi, 50, 0)"
     overall = frequencies.agg(*centi_hour_totals()).select(
         F.struct(

@@ -7,12 +7,21 @@ rewrite of both; the audit log exists to catch those.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.domain import DEFAULT_ISSUER
+from hireledger.domain import APPLICATION_KEY, DEFAULT_ISSUER
 from hireledger.functions.payloads import with_payload, with_seal, with_terms
 from hireledger.functions.text import shortened
-from hireledger.operators.applications import IS_SIGNED, IS_VERIFIABLE
+from hireledger.operators.applications import IS_FLAGGED, IS_SIGNED, IS_VERIFIABLE
 from hireledger.scaling.groups import join_summary
 
+# The columns of an application that recording an offer sets.
+OFFER_COLUMNS = (
+    "offer_generated_time",
+    "offer_signed_time",
+    "offer_payload",
+    "offer_hash",
+    "verification_status",
+)
+
 _DISPLAYED_HASH_LENGTH = 16
 
 
@@ -37,6 +46,43 @@ def seal_offers(terms: DataFrame, issuer: str = DEFAULT_ISSUER) -> DataFrame:
     )
 
 
+def draft_outcomes(screened: DataFrame, events: DataFrame) -> DataFrame:
+    """Screened drafts with their `outcome`, and for those to be recorded the target's `event_id`.
+
+    The target is the newest row of the application. Of its drafts, the latest signed one wins, or
+    else the latest.
+    """
+    targets = events.groupBy(*APPLICATION_KEY).agg(
+        F.expr("max(event_id) AS target"),
+        F.expr(f"max_by({IS_SIGNED} OR offer_hash IS NOT NULL, event_id) AS locked"),
+    )
+    winners = (
+        screened.where("obstacle IS NULL")
+        .groupBy(*APPLICATION_KEY)
+        .agg(F.expr(f"nvl(max(if({IS_SIGNED}, draft_id, NULL)), max(draft_id)) AS winner"))
+    )
+    outcome = F.expr(
+        "CASE WHEN obstacle IS NOT NULL THEN 'unusable' WHEN target IS NULL THEN 'no_application'"
+        " WHEN locked THEN 'locked' WHEN draft_id != winner THEN 'superseded' ELSE 'recorded' END"
+    )
+    return (
+        join_summary(screened, winners.join(targets, APPLICATION_KEY), APPLICATION_KEY, "left")
+        .withColumn("outcome", outcome)
+        .withColumn("event_id", F.expr("if(outcome = 'recorded', target, NULL)"))
+        .select(*screened.columns, "outcome", "event_id")
+    )
+
+
+def with_offers(events: DataFrame, offers: DataFrame) -> DataFrame:
+    """The applications that sealed offers change, by `event_id`, as they should be stored."""
+    return (
+        events.join(offers.select("event_id", F.struct(*OFFER_COLUMNS).alias("offer")), "event_id")
+        .where(" OR ".join(f"{name} IS DISTINCT FROM offer.{name}" for name in OFFER_COLUMNS))
+        .withColumns({name: F.col(f"offer.{name}") for name in OFFER_COLUMNS})
+        .select(*events.columns)
+    )
+
+
 def with_check(events: DataFrame) -> DataFrame:
     """The signed, hashed offers with `expected_hash`, `actual_hash` and `result`. No shuffle.
 
@@ -57,6 +103,18 @@ def verify_offers(events: DataFrame) -> DataFrame:
     )
 
 
+def suspect_offers(events: DataFrame) -> DataFrame:
+    """The offers that fail a fresh check or are flagged, with the `reason` and `actual_hash`."""
+    reason = (
+        f"CASE WHEN {IS_VERIFIABLE} AND seal IS NULL THEN 'unreadable'"
+        f" WHEN {IS_VERIFIABLE} AND seal != offer_hash THEN 'altered'"
+        f" WHEN {IS_FLAGGED} THEN 'flagged' END AS reason"
+    )
+    kept = ("event_id", *APPLICATION_KEY, "offer_hash", "offer_payload")
+    sealed = with_seal(events.where(f"({IS_VERIFIABLE}) OR {IS_FLAGGED}"))
+    return sealed.selectExpr(*kept, "seal AS actual_hash", reason).where("reason IS NOT NULL")
+
+
 def with_short_hashes(checks: DataFrame) -> DataFrame:
     """Checks with both hashes cut down for display."""
     hashes = ("expected_hash", "actual_hash")

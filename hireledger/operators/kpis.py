@@ -16,7 +16,6 @@ from hireledger import domain
 from hireledger.functions.arithmetic import exact_sum, percent, tenths_half_away, tenths_half_even
 from hireledger.functions.durations import (
     MICROS_PER_HOUR,
-    centi_hours,
     elapsed_hours,
     in_hours,
     mean_hours,
@@ -31,17 +30,18 @@ from hireledger.operators.applications import (
     with_tth_micros,
 )
 from hireledger.operators.quality import hours_since
+from hireledger.operators.tallies import centi, tally
 from hireledger.scaling.quantiles import exact_quantiles
 from hireledger.sources.scratch import materialize
 
-# Each funnel stage and what it counts. Stages are independent, so a later one may be higher.
+# Each funnel stage and its tally. Stages are independent, so a later one may be higher.
 FUNNEL = {
-    "Applied": "count(*)",
-    "Shortlisted": "count(shortlist_time)",
-    "Interviewed": "count(interview_time)",
-    "Offer Generated": "count(offer_generated_time)",
-    "Offer Signed": "count(offer_signed_time)",
-    "Offer Verified": f"count_if({IS_VERIFIED})",
+    "Applied": "frequency",
+    "Shortlisted": "with_shortlist_time",
+    "Interviewed": "with_interview_time",
+    "Offer Generated": "with_offer_generated_time",
+    "Offer Signed": "with_offer_signed_time",
+    "Offer Verified": "verified",
 }
 
 CATALOGUED_METRICS = (
@@ -101,21 +101,18 @@ def hour_figures() -> list[Column]:
 
 def kpi_summary(events: DataFrame) -> DataFrame:
     """The ten headline figures, from one scan. `total_candidates` counts applications."""
-    return _headline_figures(events).drop("latest_event")
+    return kpis_of(tally(events, centi()))
 
 
-def _headline_figures(events: DataFrame) -> DataFrame:
-    centi = centi_hours("application_time", "offer_signed_time").alias("centi")
-    frequencies = events.groupBy(centi).agg(
-        F.expr("count(*) AS frequency"),
-        F.expr("count(offer_signed_time) AS signed"),
-        F.expr(f"count_if({IS_VERIFIED}) AS verified"),
-        F.expr(f"count_if({IS_FLAGGED}) AS tampered"),
-        F.expr("max(application_time) AS latest"),
-    )
+def kpis_of(tallies: DataFrame) -> DataFrame:
+    """The headline figures from tallies that have `centi` among their keys."""
+    return _headline_figures(tallies).drop("latest_event")
+
+
+def _headline_figures(frequencies: DataFrame) -> DataFrame:
     totals = frequencies.agg(
         F.expr("nvl(sum(frequency), 0) AS total_candidates"),
-        F.expr("nvl(sum(signed), 0) AS signed_count"),
+        F.expr("nvl(sum(with_offer_signed_time), 0) AS signed_count"),
         F.expr("nvl(sum(verified), 0) AS verified_count"),
         F.expr("nvl(sum(tampered), 0) AS tampered_count"),
         F.expr("max(latest) AS latest_event"),
@@ -137,7 +134,7 @@ def kpi_alerts(
     events: DataFrame, as_of: datetime, rules: Sequence[AlertRule] = ALERT_RULES
 ) -> DataFrame:
     """Each rule's metric with its current value and whether it calls for action."""
-    figures = _headline_figures(events).withColumns(
+    figures = _headline_figures(tally(events, centi())).withColumns(
         {
             "hours_since": hours_since("latest_event", as_of),
             "mean_median_gap": F.expr("round(avg_tth_hours - median_tth_hours, 1)"),
@@ -176,7 +173,13 @@ def trust_summary(events: DataFrame) -> DataFrame:
 
 def hiring_funnel(events: DataFrame) -> DataFrame:
     """How many applications reached each stage, and their share of all."""
-    counts = events.selectExpr(f"array({', '.join(FUNNEL.values())}) AS counts")
+    return funnel_of(tally(events))
+
+
+def funnel_of(tallies: DataFrame) -> DataFrame:
+    """The hiring funnel from any tallies."""
+    sums = ", ".join(f"nvl(sum({counted}), 0)" for counted in FUNNEL.values())
+    counts = tallies.selectExpr(f"array({sums}) AS counts")
     stages = ", ".join(f"{i + 1}, '{stage}', counts[{i}]" for i, stage in enumerate(FUNNEL))
     return (
         counts.selectExpr(

@@ -12,6 +12,7 @@ from hireledger.functions.durations import elapsed_hours, rounded_hours
 from hireledger.functions.joins import join_null_safe
 from hireledger.functions.times import time_literal, time_slot
 from hireledger.operators.applications import IS_MISORDERED, with_candidate
+from hireledger.operators.tallies import tally
 
 # The label of each null check and the column it looks at.
 NULL_CHECKS = {
@@ -30,9 +31,16 @@ NO_DATA_HOURS = 9999.0
 
 def null_profile(events: DataFrame, checks: Mapping[str, str] = NULL_CHECKS) -> DataFrame:
     """The nulls in each checked column, with a warning where there are any."""
-    counts = ", ".join(f"'{label}', count(*) - count({column})" for label, column in checks.items())
+    return nulls_of(tally(events, counted=set(checks.values())), checks)
+
+
+def nulls_of(tallies: DataFrame, checks: Mapping[str, str] = NULL_CHECKS) -> DataFrame:
+    """The null profile from tallies that have counted the checked columns."""
+    counts = ", ".join(
+        f"'{label}', nvl(sum(frequency - with_{column}), 0)" for label, column in checks.items()
+    )
     return (
-        events.selectExpr(f"map({counts}) AS nulls")
+        tallies.selectExpr(f"map({counts}) AS nulls")
         .selectExpr("explode(nulls) AS (check_label, null_count)")
         .withColumn("status", F.expr("if(null_count > 0, 'WARNING', 'OK')"))
     )
@@ -57,8 +65,15 @@ def data_freshness(
     events: DataFrame, as_of: datetime, limit_hours: int = FRESHNESS_HOURS
 ) -> DataFrame:
     """The age of the newest application; the data is STALE once that reaches the limit."""
+    return freshness_of(tally(events), as_of, limit_hours)
+
+
+def freshness_of(
+    tallies: DataFrame, as_of: datetime, limit_hours: int = FRESHNESS_HOURS
+) -> DataFrame:
+    """The data's freshness from any tallies."""
     return (
-        events.selectExpr("max(application_time) AS latest_event")
+        tallies.selectExpr("max(latest) AS latest_event")
         .withColumn("hours_since", hours_since("latest_event", as_of))
         .selectExpr(
             "*",
@@ -70,7 +85,12 @@ def data_freshness(
 
 def status_share(events: DataFrame) -> DataFrame:
     """Applications per stored status, most frequent first. Null is a status of its own."""
-    counts = events.groupBy("verification_status").agg(F.expr("count(*) AS status_count"))
+    return statuses_of(tally(events, "verification_status"))
+
+
+def statuses_of(tallies: DataFrame) -> DataFrame:
+    """The status shares from tallies that have the status among their keys."""
+    counts = tallies.groupBy("verification_status").agg(F.expr("sum(frequency) AS status_count"))
     return (
         counts.withColumn("total", counts.selectExpr("sum(status_count)").scalar())
         .withColumn("pct", tenths_half_away("status_count * 100", "total"))

@@ -9,9 +9,10 @@ from hireledger.plans.loading import full_reload
 from hireledger.plans.metrics import snapshot_kpis
 from hireledger.plans.quality import quality_report
 from hireledger.plans.reports import report_bundle
+from hireledger.sources.csv import read_csv
 from hireledger.sources.files import Location
 from hireledger.sources.store import Store
-from hireledger.sources.table import Receipt, Table
+from hireledger.sources.table import Receipt
 
 STAGE_NAMES = ("initialise", "load", "metrics", "quality", "export")
 
@@ -61,7 +62,7 @@ def run_summary(store: Store, report_dir: str) -> DataFrame:
         "snapshot_rows": store.snapshots.read(),
         "log_rows": log,
         "failed_rows": log.where("result = 'FAIL'"),
-        "exported_rows": Table(store.spark, f"{report_dir}/time_to_hire_export").read(),
+        "exported_rows": read_csv(store.spark, f"{report_dir}/time_to_hire_export", schema=None),
     }
     return store.spark.range(1).select(
         *[rows.selectExpr("count(*)").scalar().alias(name) for name, rows in counted.items()]

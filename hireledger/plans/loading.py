@@ -1,6 +1,5 @@
 """Loading waiting candidates, applications and other offices' exports."""
 
-import dataclasses
 from datetime import datetime
 from functools import partial
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.times import time_literal
 from hireledger.operators import intake
-from hireledger.plans.parallel import replacements, together
+from hireledger.plans.parallel import together
 from hireledger.plans.reports import export_offer_events
 from hireledger.scaling.numbering import with_new_ids
 from hireledger.sources.literals import empty_table
@@ -64,7 +63,11 @@ def full_reload(
 
 
 def import_offer_csv(store: Store, lines: DataFrame) -> dict[str, DataFrame]:
-    """Write good records to `imported_offers` and bad lines, verbatim, to `quarantined_lines`."""
+    """Add good records to `imported_offers` and bad lines, verbatim, to `quarantined_lines`.
+
+    Earlier imports stay, and a line that came before under the same file name and number is not
+    added again. Returns both tables.
+    """
     parsed = materialize(intake.parse_offer_lines(lines))
     outputs = {
         "imported_offers": parsed.where("outcome = 'ok'").drop("line_text", "outcome"),
@@ -72,7 +75,8 @@ def import_offer_csv(store: Store, lines: DataFrame) -> dict[str, DataFrame]:
             "line_no", "file_name", "line_text", "outcome AS reason"
         ),
     }
-    return together(store.spark, replacements(store.location, outputs))
+    writes = {name: partial(store.add_missing, name, rows) for name, rows in outputs.items()}
+    return together(store.spark, writes)
 
 
 def _validated_events(
@@ -108,4 +112,4 @@ def _start_over(store: Store, candidates: Version, events: DataFrame) -> None:
     staged = together(store.spark, writes) | {"candidates": candidates}
     for name, version in staged.items():
         # Earlier writes are gone, so their receipts must not keep them from being made again.
-        store.table(name).commit(dataclasses.replace(version, receipts={}))
+        store.table(name).commit(version._replace(receipts={}))

@@ -20,8 +20,8 @@ def merge_milestones(store: Store, messages: DataFrame, as_of: datetime) -> Data
     """Fill missing milestones from messages, and add the applications that are not stored yet.
 
     A stored time is never changed, and of several rows of one application only the newest is
-    filled. Only changed and new rows are written, in one commit; they are returned with their
-    `action`. Messages that cannot be used go to the table `unused_messages`.
+    filled. The changed and new rows are stored in one commit, and returned with their `action`.
+    Messages that cannot be used go to the table `unused_messages`.
     """
     events = store.events.read()
     reported = (

@@ -12,6 +12,7 @@ from hireledger.models import profiles
 from hireledger.operators import kpis, trends
 from hireledger.plans.parallel import together
 from hireledger.plans.reports import export_metric_dictionary, export_time_to_hire
+from hireledger.sources.partitions import by_week
 from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
 from hireledger.sources.table import Receipt
@@ -50,8 +51,8 @@ def backfill_kpi_snapshots(store: Store, first_day: date, last_day: date) -> Dat
 def refresh_job_trend(store: Store, load: DataFrame, load_number: int) -> DataFrame:
     """Add one load of new applications to the `job_trend` table, and return the whole table.
 
-    Only the weeks the load touches are written, however old they are. Loads may come in any
-    order, and a number that has been applied before is skipped.
+    Only the weeks the load touches are read and written, however old they are. Loads may come in
+    any order, and a number that has been applied before is skipped.
     """
     trend, receipt = store.table("job_trend"), Receipt(f"load-{load_number}")
     if trend.current().has(receipt):
@@ -59,7 +60,8 @@ def refresh_job_trend(store: Store, load: DataFrame, load_number: int) -> DataFr
     totals = trends.weekly_totals(load, "job_id").withColumn("last_load", F.lit(load_number))
     if trend.exists():
         totals = materialize(totals)
-        stored = join_null_safe(trend.read(), totals.select(*TREND_KEY), TREND_KEY, "left_semi")
+        keys = totals.select(*TREND_KEY)
+        stored = join_null_safe(trend.read_near(keys), keys, TREND_KEY, "left_semi")
         totals = (
             totals.unionByName(stored.drop("avg_tth_hours"))
             .groupBy(*TREND_KEY)
@@ -72,7 +74,7 @@ def refresh_job_trend(store: Store, load: DataFrame, load_number: int) -> DataFr
             )
         )
     totals = totals.withColumn("avg_tth_hours", mean_hours("tth_micros", "hires"))
-    trend.upsert(totals, TREND_KEY, receipt=receipt)
+    trend.declare(totals.schema, by_week("week_start")).upsert(totals, TREND_KEY, receipt=receipt)
     return trend.read()
 
 

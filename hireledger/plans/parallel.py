@@ -20,11 +20,9 @@ def together(spark: SparkSession, writes: Mapping[str, Write]) -> dict:
     return {name: future.result() for name, future in started.items()}
 
 
-def replacements(
-    folder: str, datasets: Mapping[str, DataFrame], file_format: str = "parquet"
-) -> dict[str, Write]:
+def replacements(folder: str, datasets: Mapping[str, DataFrame]) -> dict[str, Write]:
     """For each dataset, the write that replaces the table of its name in `folder`."""
     return {
-        name: partial(Table(rows.sparkSession, f"{folder}/{name}").replace, rows, file_format)
+        name: partial(Table(rows.sparkSession, f"{folder}/{name}").replace, rows)
         for name, rows in datasets.items()
     }

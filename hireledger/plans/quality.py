@@ -6,8 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from hireledger.operators import integrity, quality
+from hireledger.operators.tallies import tally
 from hireledger.plans.parallel import replacements, together
 from hireledger.plans.verification import log_checks
+from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
 from hireledger.sources.table import Receipt
 
@@ -29,21 +31,29 @@ def quality_report(store: Store, as_of: datetime, receipt: Receipt | None = None
     the job.
     """
     events = store.events.read()
-    read_only = {
-        "nulls": quality.null_profile(events),
+    folder = f"{store.location}/quality"
+    listings = {
         "duplicates": quality.duplicate_candidates(events),
         "timestamp_ordering": quality.stage_order_violations(events),
-        "freshness": quality.data_freshness(events, as_of),
-        "tamper_summary": quality.status_share(events),
     }
 
+    def count_once() -> dict[str, DataFrame]:
+        tallies = materialize(tally(events, "verification_status"))
+        counts = {
+            "nulls": quality.nulls_of(tallies),
+            "freshness": quality.freshness_of(tallies, as_of),
+            "tamper_summary": quality.statuses_of(tallies),
+        }
+        return together(store.spark, replacements(folder, counts))
+
     def verify_and_log() -> DataFrame:
         checks = store.table("quality/hash_verification").replace(integrity.verify_offers(events))
         log_checks(store, checks, as_of, receipt)
         return checks
 
-    writes = replacements(f"{store.location}/quality", read_only)
-    details = together(store.spark, {"hash_verification": verify_and_log} | writes)
+    chains = {"hash_verification": verify_and_log, "counts": count_once}
+    details = together(store.spark, chains | replacements(folder, listings))
+    details |= details.pop("counts")
     findings = (
         details[check].selectExpr(f"'{check}' AS check_name", f"{total} AS findings")
         for check, total in _FINDINGS.items()

@@ -1,7 +1,7 @@
 """CSV exports and the tables behind report panels and dashboard pages.
 
-Every dataset is a `Table` in the given folder, so a rerun replaces it in one step and viewers
-never see it half written. Each function returns what it wrote, as read back.
+An export is the files `<folder>/<name>/*.csv`, and any other dataset is a `Table` in the folder.
+A rerun replaces both. Each function returns what it wrote, as read back.
 """
 
 from datetime import datetime
@@ -9,54 +9,85 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from hireledger.operators import applications, audit_log, distributions, kpis, quality
-from hireledger.plans.parallel import Write, replacements, together
+from hireledger.operators.tallies import centi, tally
+from hireledger.plans.parallel import replacements, together
+from hireledger.sources.exports import publish_csv
+from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
 from hireledger.sources.table import Table
 
 
 def export_offer_events(events: DataFrame, candidates: DataFrame, export_dir: str) -> DataFrame:
     """Export every application with its payload and its candidate's details."""
-    export = Table(events.sparkSession, f"{export_dir}/offer_events")
-    return export.replace(applications.offer_events(events, candidates), "csv")
+    return publish_csv(applications.offer_events(events, candidates), f"{export_dir}/offer_events")
 
 
 def export_time_to_hire(events: DataFrame, candidates: DataFrame, export_dir: str) -> DataFrame:
     """Export the detail view. Its part files, in name order, run by application time."""
-    detail = applications.time_to_hire(events, candidates).orderBy("application_time", "event_id")
-    return Table(events.sparkSession, f"{export_dir}/time_to_hire_export").replace(detail, "csv")
+    return _export_detail(materialize(applications.time_to_hire(events, candidates)), export_dir)
+
+
+def _export_detail(detail: DataFrame, export_dir: str) -> DataFrame:
+    """A sort reads its input twice, so `detail` should be written. The store's ids stay inside."""
+    in_order = detail.orderBy("application_time", "event_id").drop("event_id")
+    return publish_csv(in_order, f"{export_dir}/time_to_hire_export")
 
 
 def export_kpi_summary(summary: DataFrame, export_dir: str) -> DataFrame:
     """Export the one row of headline figures."""
-    return Table(summary.sparkSession, f"{export_dir}/metrics_summary").replace(summary, "csv")
+    return publish_csv(summary, f"{export_dir}/metrics_summary")
 
 
 def export_metric_dictionary(dictionary: DataFrame, export_dir: str) -> DataFrame:
     """Export what each metric means and which decision it drives."""
-    export = Table(dictionary.sparkSession, f"{export_dir}/metric_dictionary")
-    return export.replace(dictionary, "csv")
+    return publish_csv(dictionary, f"{export_dir}/metric_dictionary")
 
 
-def report_bundle(store: Store, dictionary: DataFrame, report_dir: str) -> dict[str, DataFrame]:
-    """Write the three CSV exports, and under `panels` the data of the six report panels."""
+def publish_exports(store: Store, dictionary: DataFrame, export_dir: str) -> dict[str, DataFrame]:
+    """Write all four CSV exports. Other files in the folder are left alone."""
     events, candidates = store.events.read(), store.candidates.read()
-    panels = {
-        "histogram": distributions.tth_histogram(events),
-        "funnel": kpis.hiring_funnel(events),
-        "departments": kpis.department_breakdown(events, candidates),
-        "weeks": kpis.weeks_with_hires(kpis.weekly_trend(events)),
-        "statuses": quality.status_share(events),
+    exports = {
+        "offer_events": lambda: export_offer_events(events, candidates, export_dir),
+        "time_to_hire_export": lambda: export_time_to_hire(events, candidates, export_dir),
+        "metrics_summary": lambda: export_kpi_summary(kpis.kpi_summary(events), export_dir),
+        "metric_dictionary": lambda: export_metric_dictionary(dictionary, export_dir),
     }
-    kpi_panel = Table(store.spark, f"{report_dir}/panels/kpis")
-    exports: dict[str, Write] = {
-        "time_to_hire_export": lambda: export_time_to_hire(events, candidates, report_dir),
+    return together(store.spark, exports)
+
+
+def report_bundle(store: Store, dictionary: DataFrame, report_dir: str) -> dict[str, DataFrame]:
+    """Write the three CSV exports, and under `panels` the data of the six report panels.
+
+    The applications are scanned three times, and joined with the candidates once.
+    """
+    events, candidates = store.events.read(), store.candidates.read()
+    folder = f"{report_dir}/panels"
+
+    def from_detail() -> dict[str, DataFrame]:
+        detail = materialize(applications.time_to_hire(events, candidates))
+        export = {"time_to_hire_export": lambda: _export_detail(detail, report_dir)}
+        panels = {"departments": kpis.department_totals(detail)}
+        return together(store.spark, export | replacements(folder, panels))
+
+    def from_tallies() -> dict[str, DataFrame]:
+        tallies = materialize(tally(events, centi(), "verification_status"))
+        panels = {
+            "kpis": kpis.kpis_of(tallies),
+            "histogram": distributions.histogram_of(tallies),
+            "funnel": kpis.funnel_of(tallies),
+            "statuses": quality.statuses_of(tallies),
+        }
+        export = {"metrics_summary": lambda: export_kpi_summary(panels["kpis"], report_dir)}
+        return together(store.spark, export | replacements(folder, panels))
+
+    chains = {
+        "detail": from_detail,
+        "tallies": from_tallies,
         "metric_dictionary": lambda: export_metric_dictionary(dictionary, report_dir),
-        "metrics_summary": lambda: export_kpi_summary(
-            kpi_panel.replace(kpis.kpi_summary(events)), report_dir
-        ),
     }
-    written = together(store.spark, exports | replacements(f"{report_dir}/panels", panels))
-    return written | {"kpis": kpi_panel.read()}
+    weeks = {"weeks": kpis.weeks_with_hires(kpis.weekly_trend(events))}
+    written = together(store.spark, chains | replacements(folder, weeks))
+    return written.pop("detail") | written.pop("tallies") | written
 
 
 def dashboard_refresh(

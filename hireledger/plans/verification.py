@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hireledger.domain import DEFAULT_ISSUER
 from hireledger.functions.times import time_literal
 from hireledger.operators import audit_log, integrity
-from hireledger.plans.parallel import replacements, together
+from hireledger.plans.parallel import together
 from hireledger.scaling.numbering import with_new_ids
 from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
@@ -22,14 +22,38 @@ FAIL_NOTE = "TAMPER DETECTED — payload mutated post-sign"
 def seal_drafts(
     store: Store, drafts: DataFrame, issuer: str = DEFAULT_ISSUER
 ) -> dict[str, DataFrame]:
-    """Write drafts as offers to `sealed_offers`, and incomplete ones to `unsealable_drafts`."""
+    """Add drafts as offers to `sealed_offers`, and report incomplete ones in `unsealable_drafts`.
+
+    Earlier seals stay, and a draft that comes again unchanged adds nothing. Returns both tables.
+    """
+    screened = materialize(integrity.screened_drafts(drafts, store.candidates.read()))
+    offers = integrity.seal_offers(screened.where("obstacle IS NULL").drop("obstacle"), issuer)
+    unsealable = screened.where("obstacle IS NOT NULL")
+    writes = {
+        "sealed_offers": lambda: store.add_missing("sealed_offers", offers),
+        "unsealable_drafts": lambda: store.table("unsealable_drafts").replace(unsealable),
+    }
+    return together(store.spark, writes)
+
+
+def record_offers(store: Store, drafts: DataFrame, issuer: str = DEFAULT_ISSUER) -> DataFrame:
+    """Put drafted offers and their seals on the stored applications, in one commit.
+
+    An offer that is signed or hashed is never overwritten. Returns each draft's `outcome`, with the
+    `event_id` it was recorded on. The others are also reported in `unrecorded_drafts`.
+    """
+    events = store.events.read()
     screened = materialize(integrity.screened_drafts(drafts, store.candidates.read()))
-    ready = screened.where("obstacle IS NULL").drop("obstacle")
-    outputs = {
-        "sealed_offers": integrity.seal_offers(ready, issuer),
-        "unsealable_drafts": screened.where("obstacle IS NOT NULL"),
+    judged = materialize(integrity.draft_outcomes(screened, events))
+    offers = integrity.seal_offers(judged.where("outcome = 'recorded'"), issuer)
+    changed = integrity.with_offers(events, offers)
+    unrecorded = judged.where("outcome != 'recorded'").drop("event_id", "job_title")
+    writes = {
+        "events": lambda: store.events.upsert(changed, ["event_id"]),
+        "report": lambda: store.table("unrecorded_drafts").replace(unrecorded),
     }
-    return together(store.spark, replacements(store.location, outputs))
+    together(store.spark, writes)
+    return judged.select("draft_id", "outcome", "event_id")
 
 
 def log_checks(
@@ -56,7 +80,7 @@ def incremental_verification(store: Store, as_of: datetime) -> DataFrame:
 
 
 def reconcile_status(store: Store) -> DataFrame:
-    """Bring the stored labels in line with a fresh check; write and return only changed rows."""
+    """Bring the stored labels in line with a fresh check; return the rows that changed."""
     return store.events.upsert(integrity.status_corrections(store.events.read()), ["event_id"])
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.operators import forensics, integrity
 from hireledger.operators.applications import IS_VERIFIABLE
-from hireledger.plans import verification
+from hireledger.plans import escalation, verification
 from hireledger.queries import AS_OF
 from hireledger.sources.inputs import read_events, read_events_and_candidates, read_table
+from hireledger.sources.scratch import scratch_folder
 from hireledger.sources.store import Store
 
 
@@ -21,6 +22,16 @@ def seal_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def record_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each draft, and the offer as its application now holds it."""
+    store = Store.copy_of(spark, data_dir, ["candidates", "hiring_events"])
+    outcomes = verification.record_offers(store, read_table(spark, data_dir, "offer_drafts"))
+    stored = store.events.read().select("event_id", *integrity.OFFER_COLUMNS)
+    return outcomes.where("event_id IS NULL").unionByName(
+        outcomes.join(stored, "event_id"), allowMissingColumns=True
+    )
+
+
 def verifiable_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hash and payload of every offer that is both signed and hashed."""
     offers = read_events(spark, data_dir).where(IS_VERIFIABLE)
@@ -74,6 +85,14 @@ def reconcile_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def escalate_tampered_offers(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The register of frozen offers, once every failing or flagged offer has its case."""
+    store = Store.copy_of(spark, data_dir, ["candidates", "hiring_events", "verification_log"])
+    return escalation.escalate_tampered_offers(store, scratch_folder(spark, "notice"), as_of)
+
+
 def status_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored labels against a fresh check."""
     return integrity.status_label_audit(read_events(spark, data_dir))

@@ -24,11 +24,11 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: StructType, line_end: str = "\n"
+    spark: SparkSession, paths: str | list[str], schema: StructType | None, line_end: str = "\n"
 ) -> DataFrame:
-    """Read CSV with a declared schema, failing on a record that does not fit it."""
-    reader = spark.read.schema(schema).options(**_DIALECT, lineSep=line_end)
-    return reader.csv(paths, multiLine=True, mode="FAILFAST")
+    """Read CSV, failing on a record that does not fit. Without a schema, all fields are text."""
+    reader = spark.read.options(**_DIALECT, lineSep=line_end, pathGlobFilter="*.csv")
+    return reader.csv(paths, schema, multiLine=True, mode="FAILFAST")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

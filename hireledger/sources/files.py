@@ -1,6 +1,7 @@
-"""Marker files on any file system that Spark can reach."""
+"""Marker files and listings on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +10,7 @@ class Location:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -23,13 +25,18 @@ class Location:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The absolute path and size of each file at any depth, except those that Spark skips."""
+        pending = [self._path] if self.exists() else []
+        while pending:
+            for status in self._fs.listStatus(pending.pop()):
+                path = status.getPath().toString()
+                if path.rpartition("/")[2].startswith(("_", ".")):
+                    continue
+                if status.isDirectory():
+                    pending.append(status.getPath())
+                else:
+                    yield path, status.getLen()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -49,18 +56,25 @@ class Location:
         if self.holds(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.qualified()}/{name} was written by someone else")
 
+    def publish(self, name: str, finished: str) -> None:
+        """Make the file at `finished` the content of `name`, in one step."""
+        jvm, package = self._spark._jvm, "org.apache.hadoop.fs"
+        rename = getattr(jvm, f"{package}.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = getattr(jvm, f"{package}.FileContext")
+        context = contexts.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._new_path(finished), self._child(name), options)
+
     def _child(self, name: str):
         return self._new_path(self._path, name)
 
-    def _matches(self, pattern: str):
-        return self._fs.globStatus(self._child(pattern)) or []
-
 
 class OwnFolder(Location):
     """A new folder with a random name inside `parent`. It is the only kind that gets removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/rows-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "rows"):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
 
     def remove_at_exit(self) -> None:

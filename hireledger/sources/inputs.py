@@ -42,8 +42,13 @@ def stream_table(
     """Follow the files that land in `<name>.parquet`.
 
     Without `files_per_batch`, a micro-batch takes up to 1 GiB per core, so that a backlog is
-    worked off in steps that each commit.
+    worked off in steps that each commit. A store's table is refused, because its files are also
+    rewritten, and so is a missing one: either would look like a quiet feed.
     """
+    if Table(spark, f"{data_dir}/{name}").exists():
+        raise ValueError(f"{data_dir} is a store; a stream follows the folder in which files land")
+    if not Location(spark, data_dir).holds(f"{name}.parquet"):
+        raise FileNotFoundError(f"no table at {data_dir}/{name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

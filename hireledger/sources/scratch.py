@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_alone(build: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Materialize what `build` returns, and then remove what it materialized on the way."""
+    outer = copy_context()
+    with short_lived_scratch():
+        return outer.run(materialize, build(*arguments))
+
+
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
     """Remove on leaving what was materialized inside, so that a stream does not pile it up."""

@@ -10,7 +10,7 @@ from hireledger.sources.files import Location
 from hireledger.sources.literals import empty_table
 from hireledger.sources.schemas import SCHEMAS
 from hireledger.sources.scratch import scratch_folder
-from hireledger.sources.table import Table
+from hireledger.sources.table import DataFile, Table, Version
 
 STORE_TABLES = ("candidates", "hiring_events", "verification_log", "metric_snapshots")
 
@@ -45,9 +45,9 @@ class Store:
             if copy.exists():
                 raise FileExistsError(f"{copy.location} already holds a table")
             if original.exists():
-                copy.branch_from(original)
+                copy.commit(original.current()._replace(number=1))
             else:
-                copy.adopt(f"{data_dir}/{name}.parquet", SCHEMAS[name])
+                store._adopt(name, f"{data_dir}/{name}.parquet")
         return store
 
     def table(self, name: str) -> Table:
@@ -63,11 +63,19 @@ class Store:
             if table.exists():
                 continue
             if Location(self.spark, f"{table.location}.parquet").exists():
-                table.adopt(f"{table.location}.parquet", SCHEMAS[name])
+                self._adopt(name, f"{table.location}.parquet")
             else:
                 table.replace(empty_table(self.spark, SCHEMAS[name]))
         return self
 
+    def add_missing(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append the rows that a table does not hold yet, and return the whole table."""
+        table = self.table(name)
+        if not table.exists():
+            return table.replace(rows)
+        table.append(rows.subtract(table.read()))
+        return table.read()
+
     def last_event_id(self) -> int:
         """The highest id given out, even if its row has since been removed; 0 if there is none."""
         ids = self.events.read().select("event_id")
@@ -91,3 +99,13 @@ class Store:
             )
 
         return reduce(DataFrame.union, map(description, STORE_TABLES))
+
+    def _adopt(self, name: str, path: str) -> None:
+        """Start a table from Parquet files that lie elsewhere, without copying or changing them."""
+        source, schema = Location(self.spark, path), SCHEMAS[name]
+        if not source.exists():
+            raise FileNotFoundError(f"no table at {path}")
+        files = [DataFile(*file) for file in source.files()]
+        if any(f"/{column}=" in file.path for file in files for column in schema.names):
+            raise ValueError(f"{path} keeps columns in folder names, so it cannot be adopted")
+        self.table(name).commit(Version(1, schema.jsonValue(), files))

@@ -1,143 +1,127 @@
-"""Output tables that change all at once or not at all.
+"""Parquet tables that change all at once or not at all.
 
-Spark writes each change to a new folder. A small numbered commit file then lists the folders
-that make up the table. A job that stops before that file appears has changed nothing, readers
-never see half a write, and no file is ever overwritten or deleted. One writer per table at a
-time is assumed.
+Spark writes each change to a new folder. A small numbered commit file then lists the files that
+make up the table, and reading is a plain scan of those. A job that stops before its commit has
+changed nothing, and readers never see half a write. One writer per table at a time is assumed.
 
 Spark's own append and overwrite modes cannot promise that. On a cluster with a transactional
 table format, this is the one class to swap.
 """
 
-import dataclasses
 import json
-import uuid
-from collections.abc import Sequence
+from bisect import bisect
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireledger.functions.joins import join_null_safe
-from hireledger.sources.csv import read_csv, write_csv
-from hireledger.sources.files import Location
+from hireledger.sources.files import Location, OwnFolder
 from hireledger.sources.literals import empty_table
 
-# Reading applies the patches, so they are folded in once there are this many.
-MAX_PATCHES = 16
+_OWN_FOLDERS: dict[str, list[OwnFolder]] = defaultdict(list)
 
 
 class Receipt(NamedTuple):
-    """Names a write, so that it counts once however often it is repeated.
-
-    A table skips a write unless `sequence` is above the last one it took from `writer`.
-    """
+    """Names a write, which is skipped unless `sequence` is above the last one from `writer`."""
 
     writer: str
     sequence: int = 0
 
 
-@dataclasses.dataclass(frozen=True)
-class Version:
-    """The content of a commit file. Folder names are relative unless the files were adopted."""
+class DataFile(NamedTuple):
+    path: str
+    size: int
+    partition: int = 0
+
+
+class Version(NamedTuple):
+    """The content of a commit file."""
 
     number: int = 0
     schema: dict | None = None
-    file_format: str = "parquet"
-    folders: Sequence[str] = ()
-    patches: Sequence[str] = ()
-    key: Sequence[str] = ()
-    receipts: dict[str, int] = dataclasses.field(default_factory=dict)
+    files: Sequence[DataFile] = ()
+    partition_by: str | None = None
+    receipts: dict[str, int] = {}
 
     def has(self, receipt: Receipt | None) -> bool:
         return receipt is not None and self.receipts.get(receipt.writer, -1) >= receipt.sequence
 
     def next(self, receipt: Receipt | None = None, **changes) -> "Version":
         receipts = self.receipts | (dict([receipt]) if receipt else {})
-        return dataclasses.replace(self, number=self.number + 1, receipts=receipts, **changes)
+        return self._replace(number=self.number + 1, receipts=receipts, **changes)
+
+    def within(self, partitions: Collection[int]) -> "Version":
+        return self._replace(files=[file for file in self.files if file.partition in partitions])
 
 
 class Table:
-    """A Parquet or CSV table at `location`."""
+    """The table at `location`. `own_folders` are those that this application has written."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location.rstrip("/")
-        self._commits = Location(spark, f"{self.location}/_commits")
+        self._commits = Location(spark, f"{location}/_commits")
+        self.location = self._commits.qualified().removesuffix("/_commits")
+        self.own_folders = _OWN_FOLDERS[self.location]
 
-    def current(self) -> Version:
-        name = self._commits.last_name("*.json")
-        return Version(**json.loads(self._commits.read_text(name))) if name else Version()
+    def exists(self, number: int = 1) -> bool:
+        return self._commits.holds(f"{number:010d}.json")
 
-    def exists(self) -> bool:
-        return self._commits.last_name("*.json") is not None
+    def current(self) -> Version:
+        # Commits are numbered without gaps, so the last one is found without listing them.
+        beyond = 1
+        while self.exists(beyond):
+            beyond *= 2
+        if not (last := bisect(range(1, beyond), False, key=lambda n: not self.exists(n))):
+            return Version()
+        version = Version(**json.loads(self._commits.read_text(f"{last:010d}.json")))
+        files = [
+            DataFile(path if ":/" in path else f"{self.location}/{path}", *rest)
+            for path, *rest in version.files
+        ]
+        return version._replace(files=files)
 
-    def paths(self) -> list[str]:
-        """The folders that hold the rows now, for tools that read the files themselves."""
-        version = self.current()
-        if version.patches:
-            raise ValueError(f"compact {self.location} first: it has changes kept as patches")
-        return self._resolve(version.folders)
+    def commit(self, version: Version) -> None:
+        """Make a version current. Fails if another writer has committed since it was staged."""
+        files = [(path.removeprefix(f"{self.location}/"), *rest) for path, *rest in version.files]
+        content = json.dumps(version._replace(files=files)._asdict())
+        self._commits.create_text(f"{version.number:010d}.json", content)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows as they are now. Later writes do not affect the returned DataFrame."""
         version = version or self.current()
         if version.schema is None:
             raise FileNotFoundError(f"no table at {self.location}")
-        rows = self._scan(version, version.folders)
-        if not version.patches:
-            return rows
-        schema = StructType.fromJson(version.schema).add("_removed", "boolean").add("_at", "long")
-        patches = self.spark.read.schema(schema).parquet(*self._resolve(version.patches))
-        untouched = join_null_safe(rows, patches.select(*version.key), version.key, "left_anti")
-        if len(version.patches) > 1:
-            newest = F.max("_at").over(Window.partitionBy(*version.key))
-            patches = patches.withColumn("_newest", newest).where("_at = _newest")
-        return untouched.unionByName(patches.where("NOT _removed").select(*rows.columns))
-
-    def declare(self, schema: StructType) -> "Table":
-        """Make the table readable, with no rows, unless it exists already."""
+        schema = StructType.fromJson(version.schema)
+        if not version.files:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(file.path for file in version.files))
+
+    def declare(self, schema: StructType, partition_by: str | None = None) -> "Table":
+        """Create the table unless it exists. `partition_by` is integer SQL, constant for a key."""
         if not self.exists():
-            self.commit(Version(number=1, schema=schema.toNullable().jsonValue()))
+            self.commit(Version(1, schema.toNullable().jsonValue(), partition_by=partition_by))
         return self
 
-    def stage(
-        self, rows: DataFrame, file_format: str = "parquet", receipt: Receipt | None = None
-    ) -> Version:
+    def stage(self, rows: DataFrame, receipt: Receipt | None = None) -> Version:
         """Write a replacement that stays invisible until it is committed."""
-        version = self.current()
-        return version.next(
-            receipt,
-            schema=rows.schema.toNullable().jsonValue(),
-            file_format=file_format,
-            folders=[self._write(version, rows, file_format)],
-            patches=[],
-        )
+        version = self.current().next(receipt, schema=rows.schema.toNullable().jsonValue())
+        return version._replace(files=self.write_files(version, rows))
 
-    def commit(self, version: Version) -> None:
-        """Make a version current. Fails if another writer has committed since it was staged."""
-        content = json.dumps(dataclasses.asdict(version))
-        self._commits.create_text(f"{version.number:010d}.json", content)
-
-    def replace(
-        self, rows: DataFrame, file_format: str = "parquet", receipt: Receipt | None = None
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, receipt: Receipt | None = None) -> DataFrame:
         """Make `rows` the whole table and return it as read back. They may derive from it."""
-        if receipt is None or not self.current().has(receipt):
-            self.commit(self.stage(rows, file_format, receipt))
-        return self.read()
+        if receipt is not None and self.current().has(receipt):
+            return self.read()
+        self.commit(version := self.stage(rows, receipt))
+        return self.read(version)
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> DataFrame:
         """Add rows and return those added, as read back."""
-        version = self.current()
-        if version.has(receipt):
-            return self._scan(version, [])
-        if version.schema is None:
-            return self.replace(rows, receipt=receipt)
-        folder = self._write(version, self._conformed(version, rows), version.file_format)
-        self.commit(version.next(receipt, folders=[*version.folders, folder]))
-        return self._scan(version, [folder])
+        return self.upsert(rows, key=[], receipt=receipt)
 
     def upsert(
         self,
@@ -146,77 +130,67 @@ class Table:
         removed: str | None = None,
         receipt: Receipt | None = None,
     ) -> DataFrame:
-        """Insert or replace rows by a unique key, writing only these rows, and return them.
+        """Insert or replace rows by a unique key, and return them as read back.
 
-        `removed` names an extra boolean column that marks keys to take out instead.
+        Only their partitions are searched, and only files that hold one of their keys rewritten.
+        `removed` names a boolean column that marks keys to take out; `rows` are then read thrice.
         """
+        gone = rows.where(removed) if removed else None
+        rows = rows.where(f"NOT {removed}").drop(removed) if removed else rows
         version = self.current()
+        if version.schema is None:
+            return self.replace(rows, receipt)
         if version.has(receipt):
-            return self._scan(version, [])
-        if not version.folders:
-            kept = rows.where(f"NOT {removed}").drop(removed) if removed else rows
-            return self.replace(kept, receipt=receipt)
-        if version.patches and list(version.key) != list(key):
-            raise ValueError(f"{self.location} is keyed by {version.key}, not by {key}")
-        marks = [f"{removed or 'false'} AS _removed", f"{version.number}L AS _at"]
-        patch = self._write(version, self._conformed(version, rows, *marks), "parquet")
-        self.commit(version.next(receipt, patches=[*version.patches, patch], key=list(key)))
-        if len(version.patches) + 1 >= MAX_PATCHES:
-            self.compact()
-        return self._scan(dataclasses.replace(version, file_format="parquet"), [patch])
-
-    def compact(self) -> None:
-        """Rewrite the rows into one folder, with all patches applied."""
+            return self.read(version.within([]))
+        if version.partition_by:
+            rows = rows.withColumn("_part", F.expr(version.partition_by)).hint("rebalance", "_part")
+        added = self.write_files(version, rows)
+        written, kept = self.read(version._replace(files=added)), version.files
+        if key and kept:
+            keys, partitions = written.select(*key), {file.partition for file in added}
+            if removed:
+                keys = keys.union(gone.select(*key))
+                partitions |= self.partitions_of(gone)
+            kept = self._without(version, partitions, keys)
+        self.commit(version.next(receipt, files=[*kept, *added]))
+        return written
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        numbers = rows.selectExpr(self.current().partition_by or "0").distinct()
+        return {row[0] for row in numbers.collect()}
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The partitions that these rows would fall into. No other file is opened."""
         version = self.current()
-        if version.patches or len(version.folders) > 1:
-            self.replace(self.read(version), version.file_format)
-
-    def adopt(self, path: str, schema: StructType) -> None:
-        """Start from Parquet files that lie elsewhere, without copying or ever changing them."""
-        files = Location(self.spark, path)
-        if not files.exists():
-            raise FileNotFoundError(f"no table at {path}")
-        self.commit(Version(number=1, schema=schema.jsonValue(), folders=[files.qualified()]))
-
-    def branch_from(self, other: "Table") -> None:
-        """Start from another table's current files. Changes to either do not reach the other."""
-        version = other.current()
-        folders, patches = (
-            [Location(self.spark, path).qualified() for path in other._resolve(names)]
-            for names in (version.folders, version.patches)
-        )
-        self.commit(dataclasses.replace(version, folders=folders, patches=patches))
-
-    def superseded_paths(self) -> list[str]:
-        """Folders the current version does not use, for a retention policy to clear away."""
-        version = self.current()
-        names = Location(self.spark, self.location).names("v[0-9]*")
-        settled = [name for name in names if name < f"v{version.number + 1:010d}"]
-        return self._resolve(sorted(set(settled) - {*version.folders, *version.patches}))
-
-    def _write(self, version: Version, rows: DataFrame, file_format: str) -> str:
-        folder = f"v{version.number + 1:010d}-{uuid.uuid4().hex[:12]}"
-        if file_format == "csv":
-            write_csv(rows, f"{self.location}/{folder}")
-        else:
-            rows.write.parquet(f"{self.location}/{folder}")
-        return folder
-
-    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        if not folders:
-            return empty_table(self.spark, schema)
-        if version.file_format == "csv":
-            return read_csv(self.spark, self._resolve(folders), schema)
-        return self.spark.read.schema(schema).parquet(*self._resolve(folders))
-
-    def _resolve(self, folders: Sequence[str]) -> list[str]:
-        return [folder if "/" in folder else f"{self.location}/{folder}" for folder in folders]
+        return self.read(version.within(self.partitions_of(rows) if version.files else []))
 
-    def _conformed(self, version: Version, rows: DataFrame, *extra: str) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        offered = dict(rows.dtypes)
-        misfits = [f.name for f in schema if offered.get(f.name) != f.dataType.simpleString()]
-        if misfits:
+    def write_files(self, version: Version, rows: DataFrame) -> list[DataFile]:
+        """Write rows in a version's schema and partitioning, without committing them."""
+        schema, offered = StructType.fromJson(version.schema), dict(rows.dtypes)
+        if misfits := [f.name for f in schema if offered.get(f.name) != f.dataType.simpleString()]:
             raise ValueError(f"columns {misfits} are missing or mistyped for {self.location}")
-        return rows.selectExpr(*[f"`{name}`" for name in schema.names], *extra)
+        folder = OwnFolder(self.spark, self.location)
+        self.own_folders.append(folder)
+        rows = rows.selectExpr(*[f"`{name}`" for name in schema.names])
+        if not version.partition_by:
+            rows.write.parquet(folder.path)
+            return [DataFile(*file) for file in folder.files()]
+        rows = rows.withColumn("part", F.expr(version.partition_by))
+        rows.write.partitionBy("part").parquet(folder.path)
+        return [
+            DataFile(path, size, int(path.split("/")[-2].removeprefix("part=")))
+            for path, size in folder.files()
+        ]
+
+    def _without(self, version: Version, partitions: set[int], keys: DataFrame) -> list[DataFile]:
+        searched = version.within(partitions)
+        if not searched.files:
+            return list(version.files)
+        stored = self.read(searched).select(*keys.columns, "_metadata.file_name")
+        hits = join_null_safe(stored, keys, keys.columns, "left_semi").select("file_name")
+        names = {unquote(row[0]) for row in hits.distinct().collect()}
+        touched = {file for file in searched.files if file.path.rpartition("/")[2] in names}
+        rest = self.read(version._replace(files=touched))
+        rest = join_null_safe(rest, keys, keys.columns, "left_anti")
+        untouched = [file for file in version.files if file not in touched]
+        return untouched + (self.write_files(version, rest) if touched else [])

@@ -17,10 +17,11 @@ from hireledger.operators.applications import (
     with_tth_micros,
 )
 from hireledger.operators.feed import IS_USABLE, earliest_milestones, furthest_milestone
+from hireledger.sources.partitions import by_key
 from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
 from hireledger.sources.table import Receipt
-from hireledger.streaming.runner import first_deliveries, start_stream
+from hireledger.streaming.runner import start_message_totals, start_stream, with_clock_ticks
 
 LIVE_APPLICATIONS = "live_applications"
 SLA_ALERTS = "sla_alerts"
@@ -40,31 +41,38 @@ _DEPARTMENT_COUNTS = {
 
 
 def start_application_state(
-    store: Store, feed: DataFrame, every: str | None = None, horizon: str | None = None
+    store: Store, feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep `live_applications`: one wide row per application, assembled from its messages.
 
-    The state is one fixed-size row per application, and a batch writes only those it changed.
+    The table is itself the state: a batch reads and writes only the applications that it names.
     """
-    state = (
-        first_deliveries(feed.where(IS_USABLE), horizon)
-        .groupBy(*APPLICATION_KEY)
-        .agg(*earliest_milestones(), F.expr("count(*) AS messages"))
-        .select(
-            *APPLICATION_KEY,
-            *MILESTONES,
-            furthest_milestone().alias("current_stage"),
-            "messages",
-            rounded_hours("application_time", "offer_signed_time").alias("time_to_hire_hours"),
-        )
-    )
-    live = store.table(LIVE_APPLICATIONS).declare(state.schema)
-    return start_stream(
-        state,
-        store,
-        LIVE_APPLICATIONS,
-        lambda changed, _: live.upsert(changed, APPLICATION_KEY),
-        every,
+    usable = feed.where(IS_USABLE)
+    layout = _live_rows(_reported(usable)).schema, by_key(store.spark, APPLICATION_KEY)
+    live = store.table(LIVE_APPLICATIONS).declare(*layout)
+
+    def add(messages: DataFrame, receipt: Receipt) -> None:
+        news = materialize(_reported(messages))
+        stored = live.read_near(news).join(news, APPLICATION_KEY, "left_semi").select(news.columns)
+        live.upsert(_live_rows(news.union(stored)), APPLICATION_KEY, receipt=receipt)
+
+    return start_message_totals(usable, store, LIVE_APPLICATIONS, add, every)
+
+
+def _reported(messages: DataFrame) -> DataFrame:
+    count = F.expr("count(*) AS messages")
+    return messages.groupBy(*APPLICATION_KEY).agg(*earliest_milestones(), count)
+
+
+def _live_rows(reports: DataFrame) -> DataFrame:
+    earliest = [F.expr(f"min({milestone}) AS {milestone}") for milestone in MILESTONES]
+    merged = reports.groupBy(*APPLICATION_KEY).agg(*earliest, F.expr("sum(messages) AS messages"))
+    return merged.select(
+        *APPLICATION_KEY,
+        *MILESTONES,
+        furthest_milestone().alias("current_stage"),
+        "messages",
+        rounded_hours("application_time", "offer_signed_time").alias("time_to_hire_hours"),
     )
 
 
@@ -74,11 +82,11 @@ def start_sla_timeouts(
     """Keep `sla_alerts`: the applications that were still unsigned at their deadline.
 
     A late signature withdraws its alert. Unsigned applications whose deadline lies ahead wait in
-    `sla_watchlist`, from where `raise_due_alerts` takes them without any further message. The
-    clock is `as_of`, or else the time of each batch.
+    `sla_watchlist`, which is looked at on every trigger, with or without new messages. The clock
+    is `as_of`, or else the time of the trigger.
     """
     deadlines = (
-        feed.where(IS_USABLE)
+        with_clock_ticks(feed.where(IS_USABLE))
         .groupBy(*APPLICATION_KEY)
         .agg(*earliest_milestones())
         .withColumn("deadline", F.expr(f"application_time + INTERVAL {SLA_HOURS} HOURS"))
@@ -90,20 +98,20 @@ def start_sla_timeouts(
             F.expr("offer_signed_time AS signed_at"),
         )
     )
-    alerts = store.table(SLA_ALERTS).declare(deadlines.schema)
+    alerts = store.table(SLA_ALERTS).declare(deadlines.schema, by_key(store.spark, APPLICATION_KEY))
     watchlist = store.table(SLA_WATCHLIST).declare(deadlines.schema)
 
     def commit(changed: DataFrame, _: Receipt) -> None:
         now = as_of or utc_now()
         changed = materialize(changed)
         due = f"deadline <= {time_literal(now)}"
-        for table, belongs in ((alerts, due), (watchlist, f"NOT {due}")):
-            gone = F.expr(f"nvl(signed_at <= deadline, false) OR NOT ({belongs})")
-            table.upsert(changed.withColumn("gone", gone), APPLICATION_KEY, removed="gone")
+        if not changed.isEmpty():
+            for table, belongs in ((alerts, due), (watchlist, f"NOT {due}")):
+                gone = F.expr(f"nvl(signed_at <= deadline, false) OR NOT ({belongs})")
+                table.upsert(changed.withColumn("gone", gone), APPLICATION_KEY, removed="gone")
         raise_due_alerts(store, now)
 
-    raise_due_alerts(store, as_of or utc_now())
-    return start_stream(deadlines, store, SLA_ALERTS, commit, every)
+    return start_stream(deadlines, store, [SLA_ALERTS, SLA_WATCHLIST], commit, every)
 
 
 def raise_due_alerts(store: Store, as_of: datetime) -> None:
@@ -131,7 +139,7 @@ def start_department_kpis(
         kpis.replace(_summed(totals.union(stored)), receipt=receipt)
 
     needed = events.select("candidate_id", *MILESTONES, "verification_status", "tamper_detected")
-    return start_stream(needed, store, DEPARTMENT_KPIS, commit, every)
+    return start_stream(needed, store, [DEPARTMENT_KPIS], commit, every)
 
 
 def department_kpis(store: Store) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from hireledger.domain import LATE_HOURS
 from hireledger.operators.feed import NAMES_MILESTONE, with_outcome
 from hireledger.operators.intake import with_known_candidate
+from hireledger.sources.partitions import by_week
 from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
 from hireledger.sources.table import Receipt
-from hireledger.streaming.runner import first_deliveries, start_stream, time_range
+from hireledger.streaming.runner import start_message_totals, start_stream, unseen_messages
 
 LANDED = "landed_messages"
 QUARANTINED = "quarantined_messages"
@@ -21,25 +22,21 @@ def start_feed_ingest(store: Store, feed: DataFrame, every: str | None = None) -
     """Append each message once to `landed_messages`, or with its reason to `quarantined_messages`.
 
     The two tables are themselves the record of what has been seen, so the stream keeps no state.
-    A redelivery has the `received_at` of its original, and so only files that overlap a batch's
-    arrival times have their ids read. Candidates are read afresh for each batch.
+    Candidates are read afresh for each batch.
     """
 
     def judge(messages: DataFrame) -> DataFrame:
         return with_outcome(with_known_candidate(messages, store.candidates.read()))
 
-    schema = judge(feed).schema
-    landed, quarantined = (store.table(name).declare(schema) for name in (LANDED, QUARANTINED))
+    layout = judge(feed).schema, by_week("received_at")
+    landed, quarantined = (store.table(name).declare(*layout) for name in (LANDED, QUARANTINED))
 
     def commit(batch: DataFrame, receipt: Receipt) -> None:
-        if not (arrivals := time_range(batch, "received_at")):
-            return
-        seen = ingested_messages(store).where("received_at BETWEEN {} AND {}".format(*arrivals))
-        judged = materialize(judge(batch.distinct().join(seen, "message_id", "left_anti")))
+        judged = materialize(judge(unseen_messages(batch, landed, quarantined)))
         landed.append(judged.where("outcome = 'accepted'"), receipt)
         quarantined.append(judged.where("outcome != 'accepted'"), receipt)
 
-    return start_stream(feed, store, LANDED, commit, every)
+    return start_stream(feed, store, [LANDED, QUARANTINED], commit, every)
 
 
 def ingested_messages(store: Store) -> DataFrame:
@@ -48,7 +45,7 @@ def ingested_messages(store: Store) -> DataFrame:
 
 
 def start_milestone_windows(
-    store: Store, feed: DataFrame, every: str | None = None, horizon: str | None = None
+    store: Store, feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep `milestone_windows`: messages per milestone in 24-hour windows, one every 6 hours.
 
@@ -58,12 +55,21 @@ def start_milestone_windows(
     punctual = feed.where(
         f"{NAMES_MILESTONE} AND received_at - event_time <= INTERVAL {LATE_HOURS} HOURS"
     ).select("message_id", "milestone", "event_time", "received_at")
-    counts = (
-        first_deliveries(punctual, horizon)
-        .groupBy(F.window("event_time", "24 hours", "6 hours"), "milestone")
+    key = ["window_start", "milestone"]
+    windows = store.table(WINDOWS).declare(_window_counts(punctual).schema, by_week("window_start"))
+
+    def add(messages: DataFrame, receipt: Receipt) -> None:
+        counts = materialize(_window_counts(messages))
+        stored = windows.read_near(counts).join(counts, key, "left_semi")
+        totals = counts.union(stored).groupBy(key).agg(F.expr("sum(messages) AS messages"))
+        windows.upsert(totals, key, receipt=receipt)
+
+    return start_message_totals(punctual, store, WINDOWS, add, every)
+
+
+def _window_counts(messages: DataFrame) -> DataFrame:
+    return (
+        messages.groupBy(F.window("event_time", "24 hours", "6 hours"), "milestone")
         .agg(F.expr("count(*) AS messages"))
         .selectExpr("window.start AS window_start", "milestone", "messages")
     )
-    windows = store.table(WINDOWS).declare(counts.schema)
-    key = ["window_start", "milestone"]
-    return start_stream(counts, store, WINDOWS, lambda rows, _: windows.upsert(rows, key), every)

@@ -16,12 +16,15 @@ from hireledger.functions.durations import elapsed_hours
 from hireledger.functions.times import time_literal, utc_now
 from hireledger.operators.feed import IS_USABLE
 from hireledger.scaling.groups import Earlier, Groups
+from hireledger.sources.partitions import by_week
+from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
-from hireledger.sources.table import Receipt
-from hireledger.streaming.runner import start_stream, time_range
+from hireledger.sources.table import Receipt, Table
+from hireledger.streaming.runner import start_stream, with_clock_ticks
 
 OFFER_MESSAGES = "offer_messages"
 OFFER_OUTCOMES = "offer_outcomes"
+OPEN_OFFERS = "open_offers"
 
 _PERIOD = f"INTERVAL {SIGNING_HOURS} HOURS"
 _KEY = ["offer_message_id"]
@@ -32,49 +35,56 @@ def start_offer_signings(
 ) -> StreamingQuery:
     """Keep `offer_outcomes`: each offer as signed in time, lapsed, or still open.
 
-    The clock is `as_of`, or else the time of each batch.
+    Open offers are also kept in `open_offers`, which is looked at on every trigger, with or without
+    new messages. The clock is `as_of`, or else the time of the trigger.
     """
     relevant = feed.where(
         f"{IS_USABLE} AND milestone IN ('offer_generated', 'offer_signed')"
     ).selectExpr(
         "message_id", *APPLICATION_KEY, "event_time", "milestone = 'offer_generated' AS is_offer"
     )
-    history = store.table(OFFER_MESSAGES).declare(relevant.schema)
+    history = store.table(OFFER_MESSAGES).declare(relevant.schema, by_week("event_time"))
     layout = _outcomes(relevant.selectExpr("*", "event_time AS next_signature"), utc_now()).schema
-    outcomes = store.table(OFFER_OUTCOMES).declare(layout)
+    outcomes = store.table(OFFER_OUTCOMES).declare(layout, by_week("offered_at"))
+    still_open = store.table(OPEN_OFFERS).declare(layout)
 
     def commit(batch: DataFrame, receipt: Receipt) -> None:
         now = as_of or utc_now()
+        if not batch.isEmpty():
+            history.append(batch, receipt)
+            changed = materialize(_outcomes(_matched_again(history, batch), now))
+            outcomes.upsert(changed, _KEY)
+            still_open.upsert(changed.selectExpr("*", "outcome != 'open' AS gone"), _KEY, "gone")
         lapse_open_offers(store, now)
-        if not (event_times := time_range(batch, "event_time")):
-            return
-        first, last = event_times
-        history.append(batch, receipt)
-        nearby = history.read().where(
-            f"event_time BETWEEN {first} - {_PERIOD} AND {last} + {_PERIOD}"
-        )
-        applications = Groups(nearby, APPLICATION_KEY)
-        touched = applications.join(nearby, batch.select(*APPLICATION_KEY).distinct(), "left_semi")
-        # Going back in time, with a signature ahead of an offer made at the same instant.
-        matched = applications.running(
-            touched.distinct(),
-            [F.desc("event_time"), "is_offer", "message_id"],
-            next_signature=Earlier("min", "if(is_offer, NULL, event_time)"),
-        )
-        outcomes.upsert(_outcomes(matched.where(f"is_offer AND event_time <= {last}"), now), _KEY)
-
-    lapse_open_offers(store, as_of or utc_now())
-    return start_stream(relevant, store, OFFER_OUTCOMES, commit, every)
+
+    tables = [OFFER_OUTCOMES, OFFER_MESSAGES, OPEN_OFFERS]
+    return start_stream(with_clock_ticks(relevant), store, tables, commit, every)
 
 
 def lapse_open_offers(store: Store, as_of: datetime) -> None:
     """Mark the open offers whose signing period has ended."""
-    outcomes = store.table(OFFER_OUTCOMES)
-    ended = outcomes.read().where(
-        f"outcome = 'open' AND offered_at <= {time_literal(as_of)} - {_PERIOD}"
-    )
+    still_open = store.table(OPEN_OFFERS)
+    ended = still_open.read().where(f"offered_at <= {time_literal(as_of)} - {_PERIOD}")
     if not ended.isEmpty():
-        outcomes.upsert(ended.withColumn("outcome", F.lit("lapsed")), _KEY)
+        store.table(OFFER_OUTCOMES).upsert(ended.withColumn("outcome", F.lit("lapsed")), _KEY)
+        still_open.upsert(ended.withColumn("gone", F.lit(True)), _KEY, "gone")
+
+
+def _matched_again(history: Table, batch: DataFrame) -> DataFrame:
+    """The offers of a batch's applications with their `next_signature`, from the weeks nearby."""
+    ends = f"explode(array(event_time - {_PERIOD}, event_time + {_PERIOD})) AS event_time"
+    weeks = history.partitions_of(batch.selectExpr(ends))
+    nearby = history.read(history.current().within(weeks))
+    applications = Groups(nearby, APPLICATION_KEY)
+    touched = applications.join(nearby, batch.select(*APPLICATION_KEY).distinct(), "left_semi")
+    # Going back in time, with a signature ahead of an offer made at the same instant.
+    matched = applications.running(
+        touched.distinct(),
+        [F.desc("event_time"), "is_offer", "message_id"],
+        next_signature=Earlier("min", "if(is_offer, NULL, event_time)"),
+    )
+    # An offer whose period runs into a week that was not read is out of this batch's reach.
+    return matched.where("is_offer").where(F.expr(by_week(f"event_time + {_PERIOD}")).isin(weeks))
 
 
 def _outcomes(offers: DataFrame, as_of: datetime) -> DataFrame:

@@ -1,20 +1,19 @@
 """Starting a stream whose micro-batches are committed to tables."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hireledger.plans.compaction import fold_small_files
 from hireledger.session import is_local
 from hireledger.sources.files import Location
-from hireledger.sources.scratch import short_lived_scratch
+from hireledger.sources.partitions import by_week
+from hireledger.sources.scratch import materialize, short_lived_scratch
 from hireledger.sources.store import Store
-from hireledger.sources.table import Receipt
+from hireledger.sources.table import Receipt, Table
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -32,27 +31,32 @@ _MOUNTED_FOLDER_SETTINGS = {
 }
 _STARTING = threading.Lock()
 
+# A partition is folded once batches have left this many small files in it.
+_SMALL_FILES = 16
+
 
 def start_stream(
     rows: DataFrame,
     store: Store,
-    name: str,
+    tables: Sequence[str],
     commit: Callable[[DataFrame, Receipt], object],
     every: str | None = None,
 ) -> StreamingQuery:
     """Pass the new or changed rows of each micro-batch to `commit`, with a receipt for its writes.
 
-    `name` is the stream's main table in the store. With `every`, such as "1 minute", the stream
-    keeps running. Otherwise it works off the input that has arrived and ends.
+    `tables` are those that it writes in the store, the main one first. With `every`, such as
+    "1 minute", the stream keeps running. Otherwise it works off what has arrived and ends.
     """
-    spark = rows.sparkSession
+    spark, name = rows.sparkSession, tables[0]
     checkpoint = Location(spark, f"{store.location}/_checkpoints/{name}")
-    if not checkpoint.exists() and store.table(name).current().folders:
+    if not checkpoint.exists() and store.table(name).current().files:
         raise FileNotFoundError(f"{name} has rows, but no checkpoint tells which input they cover")
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with short_lived_scratch():
             commit(batch, Receipt(name, number))
+        for table in tables:
+            fold_small_files(store.table(table), at_least=_SMALL_FILES)
 
     writer = (
         rows.writeStream.outputMode("update")
@@ -89,25 +93,39 @@ def time_range(rows: DataFrame, start: str, end: str | None = None) -> tuple[str
     return None if ends[0] is None else tuple(f"TIMESTAMP_NTZ'{time}'" for time in ends)
 
 
-def first_deliveries(messages: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Drop redeliveries from a stream of milestone messages.
+def with_clock_ticks(rows: DataFrame) -> DataFrame:
+    """The same stream, but with a micro-batch at every trigger, also when no file has arrived."""
+    source = rows.sparkSession.readStream.format("rate-micro-batch")
+    ticks = source.options(rowsPerBatch=1, numPartitions=1).load()
+    return rows.unionByName(ticks.where("value < 0").select(), allowMissingColumns=True)
+
 
-    Every message id is remembered, which is exact however far apart deliveries are. For a feed
-    that is known never to deliver more than `horizon` behind its newest `received_at`, passing
-    that, such as "30 days", lets a watermark expire the ids.
+def unseen_messages(batch: DataFrame, *seen: Table) -> DataFrame:
+    """Each message of a batch once, unless one of these tables has its id.
+
+    A redelivery has the `received_at` of its original, by whose week the tables are partitioned. So
+    this is exact however far apart deliveries are, without state and without reading other weeks.
     """
+    messages = batch.distinct()
+    for table in seen:
+        messages = messages.join(table.read_near(batch), "message_id", "left_anti")
+    return messages
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["message_id"].to_numpy(), return_index=True)[1])
-
-    # Stateful de-duplication has no map-side step, so a storm of one message would hit one task.
-    thinned = messages.mapInArrow(thin_out, messages.schema)
-    if horizon is None:
-        return thinned.dropDuplicates(["message_id"])
-    return (
-        thinned.withColumn("arrival", F.expr("CAST(received_at AS TIMESTAMP_LTZ)"))
-        .withWatermark("arrival", horizon)
-        .dropDuplicates(["message_id", "arrival"])
-        .drop("arrival")
-    )
+
+def start_message_totals(
+    messages: DataFrame,
+    store: Store,
+    name: str,
+    add: Callable[[DataFrame, Receipt], object],
+    every: str | None,
+) -> StreamingQuery:
+    """Pass each message to `add` exactly once. Its id is then kept in `<name>_messages`."""
+    ids, seen_name = ["message_id", "received_at"], f"{name}_messages"
+    seen = store.table(seen_name).declare(messages.select(ids).schema, by_week("received_at"))
+
+    def commit(batch: DataFrame, receipt: Receipt) -> None:
+        new = materialize(unseen_messages(batch, seen))
+        add(new, receipt)
+        seen.append(new.select(ids), receipt)
+
+    return start_stream(messages, store, [name, seen_name], commit, every)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hireledger.domain import APPLICATION_KEY
 from hireledger.functions.times import time_slot
 from hireledger.operators.integrity import with_check
+from hireledger.sources.partitions import by_key
 from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
 from hireledger.sources.table import Receipt
@@ -19,6 +20,7 @@ VERIFICATION_RUNS = "verification_runs"
 
 RUN_GAP_MINUTES = 30
 _GAP = f"INTERVAL {RUN_GAP_MINUTES} MINUTES"
+_JOB = ["job_id"]
 
 
 def start_offer_checks(store: Store, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -40,7 +42,7 @@ def start_offer_checks(store: Store, events: DataFrame, every: str | None = None
         checked = batch if log.current().has(receipt) else log.append(batch, receipt)
         alerts.append(checked.where("result = 'FAIL'"), receipt)
 
-    return start_stream(checks, store, OFFER_CHECKS, commit, every)
+    return start_stream(checks, store, [OFFER_CHECKS, TAMPER_ALERTS], commit, every)
 
 
 def start_latest_verifications(
@@ -64,11 +66,12 @@ def start_latest_verifications(
             "failures",
         )
     )
-    table = store.table(LATEST_VERIFICATIONS).declare(latest.schema)
+    # Checks arrive job by job, so a batch touches few of these partitions.
+    table = store.table(LATEST_VERIFICATIONS).declare(latest.schema, by_key(store.spark, _JOB))
     return start_stream(
         latest,
         store,
-        LATEST_VERIFICATIONS,
+        [LATEST_VERIFICATIONS],
         lambda changed, _: table.upsert(changed, APPLICATION_KEY),
         every,
     )
@@ -84,21 +87,21 @@ def start_verification_runs(
     late check may thereby unite two runs.
     """
     dated = log.where("verified_at IS NOT NULL").select("job_id", "verified_at", "result")
-    runs = store.table(VERIFICATION_RUNS).declare(_pieces(dated).schema)
+    runs = store.table(VERIFICATION_RUNS).declare(_pieces(dated).schema, by_key(store.spark, _JOB))
 
     def commit(batch: DataFrame, receipt: Receipt) -> None:
         pieces = materialize(_pieces(batch))
         if not (span := time_range(pieces, "started_at", "ended_at")):
             return
         first, last = span
-        nearby = runs.read().where(
+        nearby = runs.read_near(pieces).where(
             f"ended_at >= {first} - {_GAP} AND started_at <= {last} + {_GAP}"
         )
         stored = nearby.join(pieces.select("job_id").distinct(), "job_id", "left_semi")
         both = pieces.withColumn("is_new", F.lit(True)).union(stored.selectExpr("*", "false"))
-        runs.upsert(_changed_runs(both), ["job_id", "started_at"], "absorbed", receipt)
+        runs.upsert(materialize(_changed_runs(both)), ["job_id", "started_at"], "absorbed", receipt)
 
-    return start_stream(dated, store, VERIFICATION_RUNS, commit, every)
+    return start_stream(dated, store, [VERIFICATION_RUNS], commit, every)
 
 
 def _pieces(checks: DataFrame) -> DataFrame:

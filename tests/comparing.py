@@ -1,5 +1,6 @@
 """Comparing results with DuckDB or with rows worked out in Python."""
 
+import csv
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -19,6 +20,15 @@ def stored_records(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def csv_records(folder: Path) -> list[dict]:
+    """What a plain CSV reader finds at any depth of a folder, in the order of the files' names."""
+    found = []
+    for part in sorted(folder.rglob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as lines:
+            found += csv.DictReader(lines)
+    return found
+
+
 def sql_records(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         for table in SCHEMAS:

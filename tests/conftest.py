@@ -31,6 +31,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of the realistic sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", 4)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,7 +1,6 @@
 """The command line, from a new store to its exports."""
 
 import re
-from pathlib import Path
 
 import pytest
 
@@ -20,7 +19,7 @@ def run(spark, capsys):
 
 
 def test_from_an_empty_folder_to_a_report(spark, run, sample, tmp_path):
-    store, out, clock = tmp_path / "store", tmp_path / "out", ("--as-of", "2025-04-01")
+    store, out, clock = tmp_path / "store", tmp_path / "out", ("--as-of", "2025-03-01")
     assert "verification_log" in run("init", store)
     run("reload", store, sample, out, *clock)
     loaded = Store(spark, str(store)).events.read().count()
@@ -35,9 +34,9 @@ def test_from_an_empty_folder_to_a_report(spark, run, sample, tmp_path):
 
     run("query", "time_to_hire", store, "--save", tmp_path / "detail")
     assert spark.read.parquet(str(tmp_path / "detail")).count() == loaded > 0
-    export = Path(run("paths", out / "time_to_hire_export").strip())
-    assert next(export.glob("*.csv")).read_text().startswith("event_id,candidate_id,name,")
-    offers = run("paths", out / "offer_events").strip()
+    assert f"{out}/metrics_summary/*.csv" in run("export", store, out)
+    export, offers = out / "time_to_hire_export", out / "offer_events"
+    assert (export / "part-00000.csv").read_text().startswith("candidate_id,name,")
     exported = applications.offer_events_enriched(spark, str(store))
     on_one_line = exported.where(r"concat_ws('', *) NOT RLIKE '[\r\n]'").count()
     assert f"|ok|{on_one_line}|" in run("import-csv", store, offers, "--files").replace(" ", "")
@@ -47,8 +46,10 @@ def test_working_on_existing_tables(spark, run, awkward, tmp_path):
     run("adopt", tmp_path, awkward, "--tables", "candidates", "hiring_events")
     assert "failed" in run("verify", tmp_path, "--due-only")
     assert "tampered" in run("reconcile", tmp_path)
-    run("compact", tmp_path / "hiring_events")
-    assert len(Store(spark, str(tmp_path)).events.paths()) == 1
+    assert "unusable" in run("record", tmp_path, awkward)
+    assert "altered" in run("escalate", tmp_path, tmp_path / "legal")
+    assert "files_after" in run("compact", tmp_path)
+    assert len(run("paths", tmp_path / "hiring_events").split()) == 1
     run("stream", "department-kpis", tmp_path, awkward)
     assert "Design" in run("show", tmp_path / "department_kpis")
 

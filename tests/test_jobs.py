@@ -1,24 +1,32 @@
 """What the writing jobs leave behind, also across stops and reruns."""
 
-import csv
+import json
 from datetime import date
-from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from hireledger.domain import MILESTONES
+from hireledger.functions.times import week_start
 from hireledger.operators import applications, integrity, trends
-from hireledger.plans import full_run, maintenance, metrics, quality, reports, verification
+from hireledger.plans import (
+    escalation,
+    full_run,
+    maintenance,
+    metrics,
+    quality,
+    reports,
+    verification,
+)
 from hireledger.queries import AS_OF, all_queries, plain_sql
 from hireledger.sources.dictionary import default_dictionary
 from hireledger.sources.files import Location
 from hireledger.sources.inputs import read_table, read_tables
 from hireledger.sources.store import STORE_TABLES, Store
-from hireledger.sources.table import Table
 from tests import by_hand
 from tests.building import application, frame
-from tests.comparing import assert_same_rows, records, sql_records, stored_records
+from tests.comparing import assert_same_rows, csv_records, records, sql_records, stored_records
 from tests.stopping import stop_before_commit_to
 
 QUERIES, SQL = all_queries(), plain_sql()
@@ -65,6 +73,111 @@ def test_every_draft_is_sealed_or_reported_and_every_seal_passes(spark, store, a
     assert written["unsealable_drafts"].select("obstacle").distinct().count() == 5
 
 
+def test_sealing_again_keeps_the_earlier_seals(spark, store, awkward):
+    drafts = read_table(spark, awkward, "offer_drafts")
+    verification.seal_drafts(store, drafts.where("pmod(hash(draft_id), 3) != 0"))
+    written = verification.seal_drafts(store, drafts.where("pmod(hash(draft_id), 3) != 1"))
+    at_once = QUERIES["seal_offers"](spark, awkward)
+    assert_same_rows(written["sealed_offers"].select(at_once.columns), records(at_once))
+
+
+def application_of(row):
+    return row["candidate_id"], row["job_id"]
+
+
+def draft_outcomes(data_dir):
+    titles = {r["candidate_id"]: r["job_title"] for r in stored_records(data_dir, "candidates")}
+    events = sorted(stored_records(data_dir, "hiring_events"), key=lambda row: row["event_id"])
+    targets, taken = {application_of(row): row for row in events}, set()
+    drafts = stored_records(data_dir, "offer_drafts")
+    for draft in sorted(drafts, key=lambda d: (d["offer_signed_time"] is None, -d["draft_id"])):
+        needed = (draft["job_id"], draft["salary_inr"], draft["offer_generated_time"])
+        target = targets.get(application_of(draft))
+        row = dict.fromkeys(["event_id", *integrity.OFFER_COLUMNS])
+        if None in needed or draft["candidate_id"] not in titles:
+            outcome = "unusable"
+        elif target is None:
+            outcome = "no_application"
+        elif (target["offer_signed_time"], target["offer_hash"]) != (None, None):
+            outcome = "locked"
+        elif target["event_id"] in taken:
+            outcome = "superseded"
+        else:
+            taken.add(target["event_id"])
+            outcome, signed = "recorded", draft["offer_signed_time"]
+            terms = dict(zip(["candidate_id", "job_id"], application_of(draft))) | {
+                "job_title": titles[draft["candidate_id"]],
+                "salary_inr": draft["salary_inr"],
+                "offer_date": draft["offer_generated_time"].isoformat(),
+                "issuer": "EXAMPLE-HR",
+            }
+            seal, status = (by_hand.seal_of(terms), "verified") if signed else (None, "not_signed")
+            offer = draft["offer_generated_time"], signed, json.dumps(terms), seal, status
+            row = dict(zip(row, [target["event_id"], *offer]))
+        yield {"draft_id": draft["draft_id"], "outcome": outcome} | row
+
+
+def test_record_offers(spark, data_dir):
+    assert_same_rows(QUERIES["record_offers"](spark, data_dir), draft_outcomes(data_dir))
+
+
+def test_recording_changes_only_its_targets_and_only_once(spark, sample, tmp_path):
+    store = Store.copy_of(spark, sample, location=str(tmp_path))
+    drafts = read_table(spark, sample, "offer_drafts")
+    recorded = by_hand.columns(draft_outcomes(sample), "event_id", *integrity.OFFER_COLUMNS)
+    offers = {row["event_id"]: row for row in recorded}
+    expected = [r | offers.get(r["event_id"], {}) for r in stored_records(sample, "hiring_events")]
+    with stop_before_commit_to("hiring_events"):
+        verification.record_offers(store, drafts)
+    for _ in range(2):
+        verification.record_offers(store, drafts)
+        assert_same_rows(store.events.read(), expected)
+
+
+def cases(data_dir):
+    people = {row["candidate_id"]: row for row in stored_records(data_dir, "candidates")}
+    log = stored_records(data_dir, "verification_log")
+    for row in stored_records(data_dir, "hiring_events"):
+        seal = by_hand.seal_of(by_hand.parsed(row["offer_payload"]))
+        fails = any(check["result"] == "FAIL" for check in by_hand.checks([row]))
+        if not fails and row["tamper_detected"] != 1:
+            continue
+        trail = [entry for entry in log if application_of(entry) == application_of(row)]
+        passes = [e["verified_at"] for e in trail if e["result"] == "PASS" and e["verified_at"]]
+        yield by_hand.columns([row], "event_id", "candidate_id", "job_id")[0] | {
+            **{key: people.get(row["candidate_id"], {}).get(key) for key in ("name", "department")},
+            "reason": ("altered" if seal else "unreadable") if fails else "flagged",
+            "offer_hash": row["offer_hash"],
+            "actual_hash": seal,
+            "offer_payload": row["offer_payload"],
+            "trail_rows": len(trail),
+            "last_pass_at": max(passes, default=None),
+            "frozen_at": AS_OF,
+        }
+
+
+def test_escalate_tampered_offers(spark, data_dir):
+    assert_same_rows(QUERIES["escalate_tampered_offers"](spark, data_dir), cases(data_dir))
+
+
+def test_a_case_and_its_evidence_are_written_once_and_never_change(store, awkward, tmp_path):
+    versions, expected = [store.events.current(), store.log.current()], list(cases(awkward))
+    with stop_before_commit_to(escalation.REGISTER):
+        escalation.escalate_tampered_offers(store, str(tmp_path), AS_OF)
+    escalation.escalate_tampered_offers(store, str(tmp_path), AS_OF)
+    assert [store.events.current(), store.log.current()] == versions
+
+    flagged = store.events.read().where("tamper_detected = 1")
+    store.events.upsert(flagged.withColumn("offer_payload", F.lit("{}")), ["event_id"])
+    later = AS_OF.replace(day=2)
+    assert_same_rows(escalation.escalate_tampered_offers(store, str(tmp_path), later), expected)
+    frozen = set(map(application_of, expected))
+    trails = [r for r in stored_records(awkward, "verification_log") if application_of(r) in frozen]
+    assert_same_rows(store.table(escalation.EVIDENCE).read(), trails)
+    notified = [int(row["event_id"]) for row in csv_records(tmp_path / escalation.REGISTER)]
+    assert trails and sorted(notified) == sorted(row["event_id"] for row in expected)
+
+
 def test_a_merge_survives_a_stop_and_a_second_one_changes_nothing(spark, store, awkward):
     feed, before = read_table(spark, awkward, "milestone_feed"), records(store.events.read())
     with stop_before_commit_to("hiring_events"):
@@ -112,6 +225,9 @@ def test_loads_in_any_order_and_repeated_add_up_to_one_computation(store):
         trend = metrics.refresh_job_trend(store, loads[number], number)
     at_once = trends.weekly_totals(events, "job_id")
     assert_same_rows(trend.select(*at_once.columns), records(at_once))
+    weeks = events.groupBy("job_id", week_start("application_time").alias("week_start"))
+    last_loads = weeks.agg(F.expr("max(pmod(hash(event_id), 3)) AS last_load"))
+    assert_same_rows(trend.select(last_loads.columns), records(last_loads))
 
 
 def test_a_backfill_replaces_its_dates_and_keeps_the_others(store, awkward):
@@ -129,11 +245,7 @@ def test_each_metrics_run_adds_a_snapshot_and_replaces_the_exports(spark, store,
     assert store.snapshots.read().select("snapshot_id").distinct().count() == before + 2
     assert written["metric_dictionary"].count() == 7
 
-    (folder,) = Table(spark, str(tmp_path / "time_to_hire_export")).paths()
-    times = []
-    for part in sorted(Path(folder).glob("*.csv")):
-        with part.open(encoding="utf-8", newline="") as lines:
-            times += [row["application_time"] for row in csv.DictReader(lines)]
+    times = [row["application_time"] for row in csv_records(tmp_path / "time_to_hire_export")]
     assert times == sorted(times)
     detail = applications.time_to_hire(store.events.read(), store.candidates.read())
     assert len(times) == detail.count()
@@ -145,6 +257,7 @@ def test_each_metrics_run_adds_a_snapshot_and_replaces_the_exports(spark, store,
 )
 def test_an_export_reads_back_as_its_source(spark, awkward, export, source):
     expected = by_hand.after_csv(stated(awkward, source))
+    expected = by_hand.columns(expected, *(name for name in expected[0] if name != "event_id"))
     assert_same_rows(QUERIES[export](spark, awkward), expected)
 
 
@@ -191,6 +304,26 @@ def test_report_bundle(spark, data_dir):
     assert_same_rows(QUERIES["report_bundle"](spark, data_dir), expected)
 
 
+def test_the_panels_drawn_from_shared_scans_equal_their_queries(spark, store, awkward, tmp_path):
+    written = reports.report_bundle(store, default_dictionary(spark), str(tmp_path))
+    panels = {"kpis": "kpi_summary", "histogram": "tth_histogram", "statuses": "status_share"}
+    for panel, query in panels.items():
+        assert_same_rows(written[panel], stated(awkward, query))
+
+
+def test_a_plain_reader_finds_exactly_the_latest_exports(spark, store, sample, awkward, tmp_path):
+    folder = tmp_path / "exports"
+    for source in Store.copy_of(spark, sample), store:
+        reports.publish_exports(source, default_dictionary(spark), str(folder))
+    names = sorted(row["name"] for row in stated(awkward, "time_to_hire"))
+    for export, fields in ("offer_events", 15), ("time_to_hire_export", 18):
+        found = csv_records(folder / export)
+        assert sorted(row["name"] for row in found) == names and len(found[0]) == fields
+    (summary,), (figures,) = csv_records(folder / "metrics_summary"), stated(awkward, "kpi_summary")
+    assert {name: float(value) for name, value in summary.items()} == pytest.approx(figures)
+    assert len(csv_records(folder / "metric_dictionary")) == 7
+
+
 DASHBOARD = {
     "kpis": "kpi_summary",
     "freshness": "data_freshness",

@@ -41,7 +41,7 @@ def test_initialising_creates_only_what_is_missing(spark, awkward, tmp_path):
     assert [store.initialise().table(name).current() for name in STORE_TABLES] == versions
     assert_same_rows(store.candidates.read(), stored_records(awkward, "candidates"))
     for name in STORE_TABLES:
-        on_disk = spark.read.parquet(*store.table(name).paths())
+        on_disk = spark.read.parquet(*(file.path for file in store.table(name).current().files))
         assert on_disk.dtypes == spark.read.parquet(f"{awkward}/{name}.parquet").dtypes
 
 
@@ -157,3 +157,11 @@ def test_bad_lines_are_quarantined_verbatim(spark, store, awkward):
     reasons = {row.reason for row in quarantined.collect()}
     assert reasons == {"malformed", "missing_key", "bad_flag"}
     assert quarantined.drop("reason").exceptAll(lines).isEmpty()
+
+
+def test_a_second_import_keeps_the_first_and_repeats_no_line(spark, store, awkward, tmp_path):
+    (lines,) = read_tables(spark, awkward, "offer_csv_lines")
+    at_once = loading.import_offer_csv(Store(spark, str(tmp_path / "other")), lines)
+    loading.import_offer_csv(store, lines.where("pmod(line_no, 3) != 0"))
+    for name, rows in loading.import_offer_csv(store, lines.where("pmod(line_no, 3) != 1")).items():
+        assert_same_rows(rows, records(at_once[name]))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from hireledger.plans.verification import reconcile_status
 from hireledger.queries import all_queries
 from tests.settings import NO_BROADCAST, with_settings
 
@@ -32,6 +33,12 @@ def test_verification_is_one_filtered_scan_that_reads_each_payload_once(plan_of)
     assert "PushedFilters: [IsNotNull(offer_signed_time), IsNotNull(offer_hash)]" in plan
 
 
+def test_verification_stays_a_plain_scan_after_an_update(spark, store, capsys):
+    assert reconcile_status(store).count() > 0
+    QUERIES["verify_offers"](spark, store.location).explain()
+    assert not re.search("Exchange|Join|Union", capsys.readouterr().out)
+
+
 def test_finding_the_id_range_of_checks_reads_no_payload(plan_of):
     plan = plan_of("verify_offers", "min(event_id)", "max(event_id)")
     assert columns_read(plan) == [{"event_id", "offer_signed_time", "offer_hash"}]

@@ -1,13 +1,16 @@
 """Streams give their batch answer across shuffled input, several batches, a crash and a restart."""
 
 import random
+import time
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import chain
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from hireledger.queries import AS_OF, plain_sql
+from hireledger.queries import AS_OF, plain_sql, streams
 from hireledger.sources.inputs import stream_table
 from hireledger.sources.store import Store
 from hireledger.streaming import applications, ingest, offers, verification
@@ -27,15 +30,16 @@ class Landing:
         (folder / f"{table}.parquet").mkdir()
         self.files = 0
 
-    def deliver(self, *files, **options):
+    def follow(self, *files, **options):
         for rows in files:
             self.files += 1
             path = self.folder / f"{self.table}.parquet" / f"{self.files}.parquet"
             pq.write_table(arrow_table(self.table, rows), path)
         rows = stream_table(self.store.spark, str(self.folder), self.table, files_per_batch=1)
-        query = self.start(self.store, rows, **options)
-        query.awaitTermination()
-        return query
+        return self.start(self.store, rows, **options)
+
+    def deliver(self, *files, **options):
+        self.follow(*files, **options).awaitTermination()
 
     def deliver_roughly(self, rows, last_table):
         """In three shuffled files, with a crash just before the second one's last commit."""
@@ -159,15 +163,74 @@ def test_a_late_check_unites_two_runs(landing, store):
     assert runs() == [3]
 
 
-def test_a_horizon_expires_remembered_message_ids(landing, store):
+def test_a_redelivery_counts_once_and_a_late_message_counts_however_late(landing, store):
     feed = landing("milestone_feed", applications.start_application_state)
-    first, much_later = message(1, "application_submitted", 0), message(2, "shortlisted", 1000)
-    feed.deliver([first], [first], horizon="7 days")
-    query = feed.deliver([much_later], horizon="7 days")
-    expired = sum(state.numRowsRemoved for p in query.recentProgress for state in p.stateOperators)
-    assert expired == 1
-    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
-    assert store.table(applications.LIVE_APPLICATIONS).read().first().messages == 2
+    first, much_later = message(1, "application_submitted", 0), message(2, "offer_signed", 9000)
+    feed.deliver([first, first], [much_later], [first, message(3, "shortlisted", 1)])
+    assert store.table(applications.LIVE_APPLICATIONS).read().first().messages == 3
+
+
+@pytest.mark.parametrize(
+    ("module", "start", "milestone", "waiting", "table", "is_due"),
+    [
+        (
+            applications,
+            applications.start_sla_timeouts,
+            "application_submitted",
+            applications.SLA_WATCHLIST,
+            applications.SLA_ALERTS,
+            "true",
+        ),
+        (
+            offers,
+            offers.start_offer_signings,
+            "offer_generated",
+            offers.OPEN_OFFERS,
+            offers.OFFER_OUTCOMES,
+            "outcome = 'lapsed'",
+        ),
+    ],
+    ids=["alert", "lapse"],
+)
+def test_a_deadline_passes_while_the_feed_is_idle(
+    landing, store, monkeypatch, module, start, milestone, waiting, table, is_due
+):
+    def wait_for_row(name, condition):
+        give_up = time.monotonic() + 90
+        while store.table(name).read().where(condition).isEmpty():
+            assert not query.awaitTermination(1) and time.monotonic() < give_up
+
+    monkeypatch.setattr(module, "utc_now", lambda: MONDAY)
+    query = landing("milestone_feed", start).follow([message(1, milestone, 0)], every="1 second")
+    try:
+        wait_for_row(waiting, "true")
+        assert store.table(table).read().where(is_due).isEmpty()
+        monkeypatch.setattr(module, "utc_now", lambda: MONDAY + timedelta(days=7))
+        wait_for_row(table, is_due)
+    finally:
+        query.stop()
+
+
+def test_many_small_batches_neither_rewrite_nor_reopen_other_weeks(landing, store):
+    feed = landing("milestone_feed", ingest.start_milestone_windows)
+    feed.deliver([message(0, "shortlisted", -1000)])
+    tables = [store.table(name) for name in (ingest.WINDOWS, f"{ingest.WINDOWS}_messages")]
+    old_files = [table.current().files for table in tables]
+    for file in chain(*old_files):
+        # Deliberately corrupted for the test: opening it would fail the stream.
+        Path(file.path.removeprefix("file:")).write_text("not Parquet")
+    feed.deliver(*[[message(number, "shortlisted", 72)] for number in range(1, 41)])
+    for table, old in zip(tables, old_files):
+        assert set(old) < set(table.current().files) and len(table.current().files) < 20
+    recent = tables[0].current()._replace(files=set(tables[0].current().files) - set(old_files[0]))
+    assert [row.messages for row in tables[0].read(recent).collect()] == [40] * 4
+
+
+def test_a_stream_refuses_a_missing_table_and_a_store(spark, store, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        streams.stream_verify_offers(spark, str(tmp_path / "mistyped"))
+    with pytest.raises(ValueError, match="is a store"):
+        streams.stream_verify_offers(spark, store.location)
 
 
 def test_a_table_without_its_checkpoint_is_not_continued(spark, landing, store, tmp_path):

@@ -1,6 +1,5 @@
 """Committed tables, copies of a store, CSV and scratch space."""
 
-import csv
 from pathlib import Path
 from unittest import mock
 
@@ -8,14 +7,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hireledger.sources import table as table_module
+from hireledger.plans import compaction
+from hireledger.sources.exports import publish_csv
 from hireledger.sources.inputs import read_table
 from hireledger.sources.literals import small_table
-from hireledger.sources.scratch import materialize, scratch_folder, short_lived_scratch
-from hireledger.sources.store import Store
+from hireledger.sources.scratch import (
+    materialize,
+    materialize_alone,
+    scratch_folder,
+    short_lived_scratch,
+)
+from hireledger.sources.store import STORE_TABLES, Store
 from hireledger.sources.table import Receipt, Table
 from tests.awkward import ODD_TEXTS
-from tests.comparing import assert_same_rows, records, stored_records
+from tests.comparing import assert_same_rows, csv_records, records, stored_records
 from tests.stopping import stop_before_commit_to
 
 
@@ -38,7 +43,7 @@ def test_a_write_with_a_known_receipt_is_skipped(table, rows):
     assert table.append(rows(b=2), Receipt("feed", 1)).count() == 1
     assert table.append(rows(b=2), Receipt("feed", 1)).count() == 0
     table.append(rows(c=3), Receipt("other", 0))
-    table.compact()
+    compaction.fold_small_files(table)
     table.replace(rows(z=0), receipt=Receipt("feed", 1))
     assert content(table) == [("a", 1), ("b", 2), ("c", 3)]
 
@@ -50,7 +55,7 @@ def test_a_stopped_write_stays_invisible(table, rows):
     assert content(table) == [("a", 1)]
     table.append(rows(c=3))
     assert content(table) == [("a", 1), ("c", 3)]
-    assert len(table.superseded_paths()) == 1
+    assert len(compaction.superseded_files(table)) == 1
 
 
 def test_a_reader_keeps_its_version_and_a_table_can_be_rewritten_from_itself(table, rows):
@@ -67,8 +72,9 @@ def test_the_slower_of_two_writers_fails(table, rows):
     assert content(table) == [("b", 2)]
 
 
-def test_upserts_replace_insert_remove_and_get_compacted(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PATCHES", 3)
+@pytest.mark.parametrize("partition_by", [None, "pmod(hash(key), 3) - 1"])
+def test_upserts_replace_insert_and_remove(spark, table, rows, partition_by):
+    table.declare(rows().schema, partition_by)
 
     def upsert(*changes):
         patch = small_table(spark, changes, "key STRING, value INT, gone BOOLEAN")
@@ -79,7 +85,36 @@ def test_upserts_replace_insert_remove_and_get_compacted(spark, table, monkeypat
     assert upsert((None, 2, False), ("b", 2, False)) == [("a", 1), ("b", 2), (None, 2)]
     assert upsert(("a", 3, True), ("b", 3, True), (None, 3, False)) == [(None, 3)]
     assert upsert(("a", 4, False)) == [("a", 4), (None, 3)]
-    assert len(table.paths()) == 1
+
+
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(table, rows):
+    table.append(rows(a=1, b=1).coalesce(1))
+    table.append(rows(c=1, d=1).coalesce(1))
+    untouched, touched = table.current().files
+    table.upsert(rows(c=2, e=2), ["key"])
+    assert untouched in table.current().files and touched not in table.current().files
+    assert content(table) == [("a", 1), ("b", 1), ("c", 2), ("d", 1), ("e", 2)]
+
+
+def test_compacting_keeps_every_row_and_removes_only_its_own_files(store, awkward):
+    for name in STORE_TABLES:
+        store.table(name).append(store.table(name).read().repartition(9))
+    foreign = Path(store.log.location.removeprefix("file:"), "earlier", "part-0.parquet")
+    foreign.parent.mkdir()
+    foreign.touch()
+    with stop_before_commit_to("hiring_events"):
+        compaction.compact_store(store)
+
+    report = {row.table_name: row for row in compaction.compact_store(store).collect()}
+    assert (report["hiring_events"].files_before, report["hiring_events"].files_after) == (10, 1)
+    for name, row in report.items():
+        expected = stored_records(awkward, name) * 2
+        assert_same_rows(store.table(name).read(), expected)
+        assert row.rows_before == row.rows_after == len(expected)
+        assert row.superseded_files_left == (name == "verification_log")
+    versions = [store.table(name).current() for name in STORE_TABLES]
+    compaction.compact_store(store)
+    assert [store.table(name).current() for name in STORE_TABLES] == versions and foreign.exists()
 
 
 def test_mistyped_rows_are_refused(table, rows):
@@ -88,9 +123,9 @@ def test_mistyped_rows_are_refused(table, rows):
         table.append(rows(b=2).selectExpr("key", "STRING(value) AS value"))
 
 
-def test_a_missing_table_is_an_error(table, rows, tmp_path):
+def test_a_missing_table_is_an_error(spark, table, tmp_path):
     with pytest.raises(FileNotFoundError):
-        table.adopt(str(tmp_path / "nowhere.parquet"), rows().schema)
+        Store.copy_of(spark, str(tmp_path / "nowhere"))
     with pytest.raises(FileNotFoundError):
         table.read()
 
@@ -108,17 +143,39 @@ def test_a_copy_of_a_store_is_independent_of_it(spark, store, awkward, tmp_path)
 def test_csv_reads_back_whole_in_spark_and_elsewhere(spark, drawn):
     cells = [(text, time, text[::-1]) for text, time in drawn + [(t, None) for t in ODD_TEXTS]]
     source = small_table(spark, cells, "first STRING, time TIMESTAMP_NTZ, last STRING")
-    export = Table(spark, scratch_folder(spark, "export"))
-    expected = records(source.replace("", None))
-    assert_same_rows(export.replace(source, "csv"), expected)
-
-    elsewhere = []
-    for part in Path(export.paths()[0].removeprefix("file:")).glob("*.csv"):
-        with part.open(encoding="utf-8", newline="") as lines:
-            elsewhere += [(row["first"], row["last"]) for row in csv.DictReader(lines)]
+    folder = scratch_folder(spark, "export")
+    assert_same_rows(publish_csv(source, folder), records(source.replace("", None)))
+    elsewhere = [(r["first"], r["last"]) for r in csv_records(Path(folder.removeprefix("file:")))]
     assert sorted(elsewhere) == sorted((first, last) for first, _, last in cells)
 
 
+def test_an_export_replaces_the_one_before_and_nothing_else(spark, rows, tmp_path):
+    folder = tmp_path / "an export"
+    publish_csv(spark.range(0, 100, 1, 5), str(folder))
+    neighbours = [tmp_path / "other.csv", folder / "notes.txt"]
+    for path in neighbours:
+        path.write_text("mine")
+    publish_csv(rows(a=1, b=None), str(folder))
+    assert csv_records(folder) == [{"key": "a", "value": "1"}, {"key": "b", "value": ""}]
+    assert publish_csv(rows(), str(folder)).count() == 0
+    assert {part.read_text() for part in folder.glob("*.csv")} == {"key,value\n"}
+    assert all(path.read_text() == "mine" for path in neighbours)
+
+
+def test_a_failed_export_leaves_the_earlier_one(rows, tmp_path):
+    publish_csv(rows(a=1), str(tmp_path))
+    failing = rows(b=2).repartition(2).selectExpr("STRING(raise_error('simulated stop')) AS key")
+    with pytest.raises(Exception, match="simulated stop"):
+        publish_csv(failing, str(tmp_path))
+    assert csv_records(tmp_path) == [{"key": "a", "value": "1"}]
+
+
+def test_an_export_does_not_mix_with_foreign_csv_files(rows, tmp_path):
+    (tmp_path / "mine.csv").write_text("mine")
+    with pytest.raises(FileExistsError, match="mine.csv"):
+        publish_csv(rows(a=1), str(tmp_path))
+
+
 def test_short_lived_scratch_removes_only_what_was_made_inside(rows):
     before = materialize(rows(a=1))
     with short_lived_scratch():
@@ -128,6 +185,13 @@ def test_short_lived_scratch_removes_only_what_was_made_inside(rows):
     assert before.union(after).count() == 2
 
 
+def test_a_result_outlives_the_steps_to_it(rows):
+    steps = []
+    result = materialize_alone(lambda: steps.append(materialize(rows(a=1))) or steps[0])
+    assert not any(Path(name.removeprefix("file://")).exists() for name in steps[0].inputFiles())
+    assert result.first().value == 1
+
+
 def session(master, setting):
     spark = mock.Mock()
     spark.conf.get.return_value = setting
