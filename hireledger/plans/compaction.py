@@ -1,5 +1,6 @@
 """Folding the small files that loads and updates leave behind. No row changes."""
 
+import time
 from collections import Counter
 from functools import partial
 
@@ -31,7 +32,8 @@ def compact_store(store: Store) -> DataFrame:
         table = store.table(name)
         before = size(table)
         fold_small_files(table)
-        return name, *before, *size(table), len(clear_superseded(table))
+        clear_own_folders(table)
+        return name, *before, *size(table), len(superseded_files(table))
 
     reports = together(store.spark, {name: partial(compact, name) for name in STORE_TABLES})
     return small_table(store.spark, reports.values(), _REPORT)
@@ -53,18 +55,20 @@ def fold_small_files(table: Table, at_least: int = 2) -> None:
         table.commit(version.next(files=[*(f for f in version.files if f not in folded), *written]))
 
 
-def clear_superseded(table: Table) -> list[str]:
-    """Remove the folders that this application wrote and the table no longer uses.
+def clear_own_folders(table: Table, grace_seconds: float = 0) -> None:
+    """Remove the folders that this application wrote and the table has not used for so long.
 
-    What other applications wrote may be in use by their readers or by copies of the store. Those
-    files are left to a retention policy, and returned.
+    What other applications wrote may be in use by their readers or by copies of the store, and is
+    left to a retention policy.
     """
     paths = (file.path.removeprefix(f"{table.location}/") for file in table.current().files)
-    in_use = {path.partition("/")[0] for path in paths}
-    for folder in [own for own in table.own_folders if own.path.rpartition("/")[2] not in in_use]:
-        folder.remove()
-        table.own_folders.remove(folder)
-    return superseded_files(table)
+    in_use, now = {path.partition("/")[0] for path in paths}, time.monotonic()
+    for folder, unused_since in list(table.own_folders.items()):
+        if folder.path.rpartition("/")[2] not in in_use:
+            table.own_folders[folder] = unused_since or now
+            if now - table.own_folders[folder] >= grace_seconds:
+                folder.remove()
+                del table.own_folders[folder]
 
 
 def superseded_files(table: Table) -> list[str]:

@@ -27,7 +27,7 @@ def escalate_tampered_offers(store: Store, notice_dir: str, as_of: datetime) ->
     """
     register, suspects = store.table(REGISTER), suspect_offers(store.events.read())
     if register.exists():
-        suspects = suspects.join(register.read(), ["event_id", *APPLICATION_KEY], "left_anti")
+        suspects = suspects.join(register.read(), "event_id", "left_anti")
     suspects = materialize(suspects)
 
     log = store.log.read()

@@ -164,6 +164,11 @@ def join_summary(
     return rows.join(materialize(summary), list(keys), how)
 
 
+def bucket_count(spark: SparkSession, size: int, per_bucket: int) -> int:
+    """Enough buckets to keep their mean size in bounds and to give a shuffle's tasks work."""
+    return max(-(-size // per_bucket), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are few but costly, which adaptive execution would merge by their size."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

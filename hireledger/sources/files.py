@@ -78,6 +78,8 @@ class OwnFolder(Location):
         super().__init__(spark, self.path)
 
     def remove_at_exit(self) -> None:
+        # Only a path that exists can be registered.
+        self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:

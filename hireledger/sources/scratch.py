@@ -1,7 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
@@ -17,8 +16,10 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path in the shared checkpoint folder."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A fresh path in the shared checkpoint folder, which lasts until the application ends."""
+    folder = OwnFolder(spark, _shared_folder(spark), purpose)
+    folder.remove_at_exit()
+    return folder.path
 
 
 def _shared_folder(spark: SparkSession) -> str:

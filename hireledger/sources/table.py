@@ -23,7 +23,8 @@ from hireledger.functions.joins import join_null_safe
 from hireledger.sources.files import Location, OwnFolder
 from hireledger.sources.literals import empty_table
 
-_OWN_FOLDERS: dict[str, list[OwnFolder]] = defaultdict(list)
+# Per table, the folders that this application has written, and since when each is seen unused.
+_OWN_FOLDERS: dict[str, dict[OwnFolder, float | None]] = defaultdict(dict)
 
 
 class Receipt(NamedTuple):
@@ -60,7 +61,7 @@ class Version(NamedTuple):
 
 
 class Table:
-    """The table at `location`. `own_folders` are those that this application has written."""
+    """The table at `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -170,7 +171,7 @@ class Table:
         if misfits := [f.name for f in schema if offered.get(f.name) != f.dataType.simpleString()]:
             raise ValueError(f"columns {misfits} are missing or mistyped for {self.location}")
         folder = OwnFolder(self.spark, self.location)
-        self.own_folders.append(folder)
+        self.own_folders[folder] = None
         rows = rows.selectExpr(*[f"`{name}`" for name in schema.names])
         if not version.partition_by:
             rows.write.parquet(folder.path)

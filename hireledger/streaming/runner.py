@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hireledger.plans.compaction import fold_small_files
+from hireledger.plans.compaction import clear_own_folders, fold_small_files
 from hireledger.session import is_local
 from hireledger.sources.files import Location
 from hireledger.sources.partitions import by_week
@@ -33,6 +33,8 @@ _STARTING = threading.Lock()
 
 # A partition is folded once batches have left this many small files in it.
 _SMALL_FILES = 16
+# How long a reader can go on with files that a running stream has since replaced.
+READER_GRACE_SECONDS = 3600
 
 
 def start_stream(
@@ -55,8 +57,9 @@ def start_stream(
     def on_batch(batch: DataFrame, number: int) -> None:
         with short_lived_scratch():
             commit(batch, Receipt(name, number))
-        for table in tables:
-            fold_small_files(store.table(table), at_least=_SMALL_FILES)
+        for table in map(store.table, tables):
+            fold_small_files(table, at_least=_SMALL_FILES)
+            clear_own_folders(table, READER_GRACE_SECONDS)
 
     writer = (
         rows.writeStream.outputMode("update")

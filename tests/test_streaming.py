@@ -10,10 +10,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from hireledger.plans.compaction import superseded_files
 from hireledger.queries import AS_OF, plain_sql, streams
 from hireledger.sources.inputs import stream_table
 from hireledger.sources.store import Store
-from hireledger.streaming import applications, ingest, offers, verification
+from hireledger.streaming import applications, ingest, offers, runner, verification
 from tests import by_hand
 from tests.building import arrow_table
 from tests.comparing import assert_same_rows, sql_records, stored_records
@@ -226,6 +227,16 @@ def test_many_small_batches_neither_rewrite_nor_reopen_other_weeks(landing, stor
     assert [row.messages for row in tables[0].read(recent).collect()] == [40] * 4
 
 
+def test_a_stream_clears_away_what_it_has_replaced(landing, store, monkeypatch):
+    feed = landing("milestone_feed", applications.start_application_state)
+    live = store.table(applications.LIVE_APPLICATIONS)
+    feed.deliver([message(1, "application_submitted", 0)], [message(2, "shortlisted", 1)])
+    assert superseded_files(live)
+    monkeypatch.setattr(runner, "READER_GRACE_SECONDS", 0)
+    feed.deliver([message(3, "offer_signed", 2)])
+    assert not superseded_files(live) and live.read().first().messages == 3
+
+
 def test_a_stream_refuses_a_missing_table_and_a_store(spark, store, tmp_path):
     with pytest.raises(FileNotFoundError):
         streams.stream_verify_offers(spark, str(tmp_path / "mistyped"))
