@@ -15,7 +15,7 @@ from hireledger.llm.near_duplicates import Resemblance, drop_near_duplicates
 from hireledger.llm.pieces import encode_documents
 from hireledger.llm.quality import drop_low_quality
 from hireledger.llm.queries import SOURCE_WEIGHTS, piece_model, read_corpus
-from hireledger.sources.scratch import materialize
+from hireledger.sources.scratch import materialize_alone
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +56,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_alone(stage, spark, docs, sf_dir)
     return docs

@@ -4,7 +4,7 @@ from collections import Counter
 
 import corpus_pipeline
 from hireledger.sources.literals import small_table
-from hireledger.sources.scratch import materialize
+from hireledger.sources.scratch import materialize_alone
 from tests.comparing import records
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
@@ -25,11 +25,11 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, tmp_path, monkey
 
     written = []
 
-    def write_and_keep(result):
-        written.append(materialize(result))
+    def write_and_keep(*stage):
+        written.append(materialize_alone(*stage))
         return written[-1]
 
-    monkeypatch.setattr(corpus_pipeline, "materialize", write_and_keep)
+    monkeypatch.setattr(corpus_pipeline, "materialize_alone", write_and_keep)
     tokens = records(corpus_pipeline.run(spark, str(tmp_path)))
     assert [stage.columns for stage in written[:-1]] == [docs.columns] * 4
     good, different, dissimilar, mixed = (
