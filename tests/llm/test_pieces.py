@@ -80,7 +80,7 @@ def test_a_unigram_model_gets_the_best_of_all_paths(model_file):
     ids = codec_for(model).encode(plain(pa.array(texts)))
     assert codec_for(model).decode(ids).to_pylist() == texts
     for text, path in zip(texts, ids.to_pylist()):
-        assert sum(model.scores[id_] for id_ in path) == best(text)
+        assert sum(model.scores[id_] for id_ in path) == best(f" {text}")
 
 
 @pytest.mark.parametrize("alphabet", [2, 3000])
