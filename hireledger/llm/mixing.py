@@ -7,7 +7,6 @@ Tillé, "Unequal probability sampling without replacement through a splitting me
 of a source's documents ends with one undecided, and these residuals meet in a reduction tree.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
@@ -19,7 +18,7 @@ from hireledger.functions.joins import join_null_safe
 from hireledger.llm import arrays
 from hireledger.llm.documents import KEY, keyed_texts, repeat_rows
 from hireledger.llm.texts import word_count
-from hireledger.scaling.groups import Earlier, running_by_slices
+from hireledger.scaling.groups import Earlier, bucket_count, running_by_slices
 from hireledger.scaling.lookups import as_lookup
 from hireledger.sources.literals import small_table
 from hireledger.sources.scratch import materialize
@@ -27,7 +26,9 @@ from hireledger.sources.scratch import materialize
 # Adds a `weight` to a table with one row per `source`.
 Weigher = Callable[[DataFrame], DataFrame]
 
-FAN_IN = 20_000
+FAN_IN = 256
+# The rows, of many nodes, that are rounded in one call.
+_BUCKET_ROWS = 20_000
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Weigher:
@@ -116,10 +117,10 @@ def _targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
 
 
 def _reduce(undecided: DataFrame, count: int, fan_in: int) -> DataFrame:
-    """Round the rows of each `node`, then the residuals one level up. Small nodes share a task."""
-    task = F.expr(f"pmod(xxhash64(source, node), {max(math.ceil(count / fan_in), 1)})")
-    dealt = undecided.withColumn("task", task)
-    rounded = materialize(dealt.groupBy("task").applyInArrow(_round_nodes, dealt.schema))
+    """Round the rows of each `node`, then the residuals one level up."""
+    buckets = bucket_count(undecided.sparkSession, count, _BUCKET_ROWS)
+    dealt = undecided.withColumn("bucket", F.expr(f"pmod(xxhash64(source, node), {buckets})"))
+    rounded = materialize(dealt.groupBy("bucket").applyInArrow(_round_nodes, dealt.schema))
     is_residual = F.expr("chance > 0 AND chance < 1 AND nodes > 1")
     decided = rounded.where(~is_residual).withColumn("copies", F.expr("copies + int(chance + 0.5)"))
     residuals = rounded.where(is_residual)
