@@ -53,6 +53,5 @@ def _redrawn(links: DataFrame, representatives: DataFrame) -> DataFrame:
         links.join(representatives.toDF("a", "new_a"), "a")
         .join(representatives.toDF("b", "new_b"), "b")
         .where("new_a != new_b")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        .distinct()
+        .selectExpr("new_a AS a", "new_b AS b")
     )

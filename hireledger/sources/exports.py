@@ -13,9 +13,9 @@ _PART = re.compile(r"part-\d{5,}\.csv")
 def publish_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Make `rows` the export in `folder`, in their order, and return them as read back.
 
-    All parts are finished in a hidden folder before the first one takes the place of the earlier
-    part of its name. A smaller export is padded with parts that have only the header, so no older
-    record stays although no path is removed. Only a stop between two of those steps leaves a
+    All parts are finished in a hidden folder next to it before the first one takes the place of the
+    earlier part of its name. A smaller export is padded with parts that have only the header, so no
+    older record stays although no path is removed. Only a stop between two of those steps leaves a
     mixture, and a rerun mends it.
 
     CSV files that no export has made would be read along with it. They are not ours to change, so
@@ -28,7 +28,7 @@ def publish_csv(rows: DataFrame, folder: str) -> DataFrame:
     if foreign := sorted(name for name in earlier if not _PART.fullmatch(name)):
         raise FileExistsError(f"{folder} holds CSV files that no export made, such as {foreign[0]}")
 
-    draft = OwnFolder(spark, folder, prefix=".draft")
+    draft = OwnFolder(spark, target.qualified().rpartition("/")[0], prefix=".draft")
     try:
         write_csv(rows, draft.path)
         written = sorted((path for path, _ in draft.files()), key=lambda path: (len(path), path))
