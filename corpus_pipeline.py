@@ -7,6 +7,8 @@ All stages accept nulls in any column, empty and very long texts and an empty ta
 columns on unchanged. A null text counts as empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.llm.exact_duplicates import drop_exact_duplicates
@@ -15,6 +17,7 @@ from hireledger.llm.near_duplicates import Resemblance, drop_near_duplicates
 from hireledger.llm.pieces import encode_documents
 from hireledger.llm.quality import drop_low_quality
 from hireledger.llm.queries import SOURCE_WEIGHTS, piece_model, read_corpus
+from hireledger.session import build_session
 from hireledger.sources.scratch import materialize_alone
 
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_alone(stage, spark, docs, sf_dir)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.out_dir)

@@ -41,7 +41,8 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
         lossless = pc.equal(codec.decode(ids), texts)
         return pa.StructArray.from_arrays([ids, lossless], ["token_ids", "lossless"])
 
-    coded = map_texts(kernel, "token_ids array<int>, lossless boolean", "text", _BATCH_BYTES)
+    text = F.make_valid_utf8("text")
+    coded = map_texts(kernel, "token_ids array<int>, lossless boolean", text, _BATCH_BYTES)
     return docs.withColumns({name: coded[name] for name in ("token_ids", "lossless")})
 
 

@@ -249,7 +249,7 @@ def redact_pii(
 
 def _over_texts(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     # Arrow compiles the hints anew for every slice, so the slices are large.
-    return map_texts(kernel, returns, "text", budget=2**23)
+    return map_texts(kernel, returns, F.make_valid_utf8("text"), budget=2**23)
 
 
 def _redacted(text: str, spans: list[Span]) -> str:

@@ -30,6 +30,13 @@ def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
     return arrays.portions(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, budget)
 
 
+def row_slices(
+    batches: Iterator[pa.RecordBatch], budget: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in slices by the size of their `text`."""
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], budget))
+
+
 def map_texts(
     kernel: Callable[[pa.Array], pa.Array], returns: str, text: Column | str, budget=SLICE_BYTES
 ) -> Column:
