@@ -9,7 +9,6 @@ anchor's bucket. Those of a frequent one would overload it, so they are counted
 ordinary aggregate, which folds copies before its shuffle.
 """
 
-import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,11 +18,11 @@ from pyspark.sql import functions as F
 from hireledger.llm.documents import keyed_texts
 from hireledger.llm.substrings import windows
 from hireledger.llm.substrings.count_min import COUNTERS_PER_KEY, estimate_repeats
-from hireledger.llm.texts import map_texts, plain, text_slices
-from hireledger.scaling.lookups import as_lookup
-from hireledger.sources.scratch import materialize
+from hireledger.llm.texts import map_texts, plain, row_slices
+from hireledger.scaling.groups import bucket_count
+from hireledger.sources.scratch import materialize, materialize_alone
 
-# The passages that one bucket holds on average. An anchor may have an eighth of that.
+# The passages that one bucket should hold. A rare anchor has at most an eighth of that.
 BUCKET_PASSAGES = 4096
 
 # A row's key for joins. It is never null, and rows that share it have the same text.
@@ -46,19 +45,7 @@ def remove_repeated_passages(
     rows give none. The last two arguments change the cost, never the result.
     """
     texts = keyed_texts(docs).withColumn("id_key", F.coalesce("doc_id", F.lit(0)))
-    anchored = map_texts(
-        lambda batch: windows.anchored_runs(batch, window),
-        "array<struct<key: long, first: int, length: int, weight: int>>",
-        "text",
-    )
-    runs = materialize(texts.select(*_ROW, F.inline(anchored)))
-    estimates = materialize(estimate_repeats(runs, counters_per_key))
-
-    is_rare = F.col("estimate") <= bucket_passages // 8
-    rare_runs = estimates.where(is_rare).agg(F.sum("estimate")).first()[0] or 1
-    bucket = F.when(is_rare, F.pmod("key", F.lit(math.ceil(rare_runs / bucket_passages))))
-    suspects = runs.join(as_lookup(estimates), "key").withColumn("bucket", bucket)
-    suspects = materialize(_per_row(suspects, "suspected", "bucket"))
+    suspects = materialize_alone(_suspects, texts, window, counters_per_key, bucket_passages)
 
     # All three uses of this join are in one plan, so that they share one shuffle of the texts.
     texts = texts.join(suspects, _ROW, "left")
@@ -66,7 +53,7 @@ def remove_repeated_passages(
     judged = texts.join(_per_row(cleared, "cleared"), _ROW, "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _slices(batches):
+        for rows in row_slices(batches):
             text, runs = plain(rows["text"]), (rows["suspected"], rows["cleared"])
             result = windows.without_repeats(text, *runs, window)
             yield pa.record_batch({"doc_id": rows["doc_id"], **result})
@@ -74,6 +61,23 @@ def remove_repeated_passages(
     return judged.mapInArrow(remove, "doc_id long, n_words long, n_removed long, text string")
 
 
+def _suspects(texts: DataFrame, window: int, counters: float, bucket_passages: int) -> DataFrame:
+    """Per row, the runs of windows `suspected` to repeat, with a `bucket` if the anchor is rare."""
+    anchored = map_texts(
+        lambda batch: windows.anchored_runs(batch, window),
+        "array<struct<key: long, first: int, length: int, weight: int>>",
+        "text",
+    )
+    runs = materialize(texts.select(*_ROW, F.inline(anchored)))
+    estimates = materialize(estimate_repeats(runs, counters))
+
+    is_rare = F.col("estimate") <= bucket_passages // 8
+    rare_runs = estimates.where(is_rare).agg(F.sum("estimate")).first()[0] or 1
+    buckets = bucket_count(texts.sparkSession, rare_runs, bucket_passages)
+    bucket = F.when(is_rare, F.pmod("key", F.lit(buckets)))
+    return _per_row(runs.join(estimates, "key").withColumn("bucket", bucket), "suspected", "bucket")
+
+
 def _unique_by_bucket(texts: DataFrame, window: int) -> DataFrame:
     def unique(bucket: pa.Table) -> pa.Table:
         row, runs = windows.unique_windows(bucket, window)
@@ -97,7 +101,7 @@ def _passages(texts: DataFrame, window: int, frequent: bool) -> DataFrame:
     """The text of the suspected runs with a rare anchor, or of each window with a frequent one."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _slices(batches):
+        for rows in row_slices(batches):
             row, cuts = windows.passages(plain(rows["text"]), rows["suspected"], window, frequent)
             buckets = rows["suspected"].flatten().field("bucket")
             buckets = pa.nulls(len(row), buckets.type) if frequent else buckets
@@ -111,7 +115,3 @@ def _passages(texts: DataFrame, window: int, frequent: bool) -> DataFrame:
 
 def _per_row(runs: DataFrame, name: str, *more: str) -> DataFrame:
     return runs.groupBy(_ROW).agg(F.collect_set(F.struct("first", "length", *more)).alias(name))
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
