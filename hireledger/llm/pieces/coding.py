@@ -21,7 +21,7 @@ from hireledger.llm.texts import from_utf8, map_texts, surrounded, utf8
 from hireledger.session import share_library
 
 # The text whose repeated words are segmented once.
-_BATCH_BYTES = 2**22
+_BATCH_BYTES = 5 * 2**20
 # The characters in one suffix array, and the ids that are gathered at once.
 _STEP = 2**18
 

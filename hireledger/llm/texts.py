@@ -16,6 +16,19 @@ SLICE_BYTES = 2**18
 # What a row counts for on top of its text, which bounds the rows of a slice of short texts.
 ROW_BYTES = 256
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Share the library, and bound Arrow batches unless the session does so itself.
+
+    Spark's default lets a batch of texts reach 64 MB, of which a task holds several copies outside
+    the heap.
+    """
+    share_library(spark)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "8m")
+
 
 def plain(texts: pa.Array | pa.ChunkedArray) -> pa.LargeStringArray:
     """One contiguous array in which null has become the empty text."""
@@ -41,12 +54,13 @@ def map_texts(
     kernel: Callable[[pa.Array], pa.Array], returns: str, text: Column | str, budget=SLICE_BYTES
 ) -> Column:
     """Apply a function of many texts to a column, slice by slice. It sees null as empty."""
-    share_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for rows in text_slices(batch, budget):
                 yield kernel(plain(batch[rows]))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, returns)(text)
 
