@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireledger.functions.joins import join_null_safe
+from hireledger.llm.texts import prepare_workers
 from hireledger.scaling.lookups import as_lookup
-from hireledger.session import share_library
 from hireledger.sources.scratch import materialize
 
 KEY = ("doc_id", "text_key")
@@ -23,7 +24,7 @@ def text_key() -> Column:
 
 def keyed_texts(docs: DataFrame, *more: str) -> DataFrame:
     """`doc_id`, `text_key`, `text` and the named columns. Others cannot clash, as they are gone."""
-    share_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text", *more)
 
 
@@ -34,7 +35,7 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     verdicts = materialize(verdicts.select(*KEY, "kept"))
     dropped = verdicts.where("NOT kept").select(*KEY)
-    disputed = materialize(verdicts.where("kept").select(*KEY).intersect(dropped))
+    disputed = join_null_safe(verdicts.where("kept"), as_lookup(dropped), KEY, "left_semi")
     kept = _join(docs, dropped, "left_anti")
     if disputed.isEmpty():
         return kept

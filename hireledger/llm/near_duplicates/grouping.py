@@ -4,8 +4,8 @@ Documents with equal shingle sets are collapsed first. Each one that shares a ba
 another then gets a seat in a block of bounded size, together with the rest of its largest bucket
 as far as that fits. Blocks are linked in two sweeps:
 
-1. The residents of a block meet each other and one envoy from each of their buckets. That connects
-   a group of copies of any size, spread over any number of blocks, in linear work.
+1. The residents of a block meet each other and an envoy, the least id, from each of their buckets.
+   That connects a group of copies of any size, spread over any number of blocks, in linear work.
 2. Where a bucket still holds several components, the documents of the smaller ones visit every
    other block with a larger one. So each pair of a bucket ends up either connected or compared.
 """
@@ -50,17 +50,23 @@ def near_duplicates(
     sketches = materialize(sketched.select(*KEY, "weight", "sketch.*"))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
-    copies = _copies(linkable)
-    originals = linkable.join(as_lookup(copies), ["doc_id", "digest"], "left_anti")
+    copied = _copied_sets(linkable)
+    linkable = linkable.join(as_lookup(copied), "digest", "left")
+    has_repeated_rows = linkable.where("doc_id = original").count() > copied.count()
+    copies = linkable.where("doc_id != original").selectExpr("original AS a", "doc_id AS b")
+    originals = linkable.where("doc_id = nvl(original, doc_id)")
     members = _seated(_shared_buckets(originals), block_bytes)
-    linker = _Linker(texts, resemblance, block_bytes)
 
-    links = copies.selectExpr("original AS a", "doc_id AS b")
-    links = materialize(links.union(linker.links(*_first_sweep(members), hosts_ask=True)))
-    components = _components(links)
-    more = materialize(linker.links(*_second_sweep(members, components), hosts_ask=False))
+    def links_among(seats: DataFrame) -> DataFrame:
+        seated = texts.drop("text_key").join(as_lookup(seats), "doc_id")
+        tiles = (seated.distinct() if has_repeated_rows else seated).groupBy("block", "piece")
+        return tiles.applyInArrow(lambda tile: link_tile(tile, resemblance), "a long, b long")
+
+    components = _components(copies.union(links_among(_first_sweep(members))))
+    more = materialize(links_among(_second_sweep(members, components, block_bytes)))
     if not more.isEmpty():
-        components = _components(links.union(more))
+        known = components.where("doc_id != component").select("component", "doc_id")
+        components = _components(more.union(known))
 
     return _with_components(sketches, components).selectExpr(
         *KEY, "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
@@ -83,58 +89,44 @@ def _sketch(resemblance: Resemblance) -> Column:
     return map_texts(kernel, "n_shingles long, digest binary, buckets array<long>", "text")
 
 
-def _copies(sketches: DataFrame) -> DataFrame:
-    """The documents that have the same set, by its 128-bit digest, as an `original` of lower id."""
-    originals = sketches.groupBy("digest").agg(
-        F.expr("min(doc_id) AS original"), F.expr("max(doc_id) AS latest")
-    )
-    copied = materialize(originals.where("original < latest").select("digest", "original"))
-    copies = sketches.join(as_lookup(copied), "digest").where("doc_id != original")
-    return materialize(copies.select("doc_id", "digest", "original"))
+def _copied_sets(sketches: DataFrame) -> DataFrame:
+    """The 128-bit digests of the sets that several rows have, and their least id as `original`."""
+    sets = sketches.groupBy("digest").agg(F.expr("min(doc_id) AS original"), F.expr("count(*) n"))
+    return materialize(sets.where("n > 1").drop("n"))
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """One row per document and bucket that it shares, with the bucket's `size`."""
+    """One row per document and bucket that it shares, with the bucket's `size` and `envoy`."""
     entries = sketches.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
-    # Nearly all buckets hold one document, so only their keys are shuffled.
-    shared = entries.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1")
-    return materialize(entries.join(as_lookup(materialize(shared)), "bucket"))
+    buckets = entries.groupBy("bucket").agg(F.expr("count(*) size"), F.expr("min(doc_id) envoy"))
+    return materialize(entries.join(as_lookup(materialize(buckets.where("size > 1"))), "bucket"))
 
 
 def _seated(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Add each bucket's `envoy` and each document's `block`."""
-    buckets = members.groupBy("bucket").agg(
-        F.expr("min(doc_id) AS eldest"), F.expr("min_by(doc_id, xxhash64(doc_id, bucket)) AS envoy")
-    )
-    members = members.join(as_lookup(materialize(buckets)), "bucket")
+    """Add each document's `block`. Its largest bucket picks it, or one of as many as that needs."""
     homes = materialize(
         members.groupBy("doc_id").agg(
-            F.expr("min_by(eldest, (-size, eldest)) AS home"), F.expr("max(weight) AS weight")
+            F.expr("min_by(envoy, (-size, envoy)) AS home"),
+            F.expr("max(size) AS size"),
+            F.expr("max(weight) AS weight"),
         )
     )
     blocks = math.ceil((homes.agg(F.sum("weight")).first()[0] or 1) / block_bytes)
-    piece = "pmod(xxhash64(doc_id), pieces)"
-    seats = homes.join(_oversized(homes, "home", block_bytes), "home", "left").selectExpr(
-        "doc_id", f"pmod(xxhash64(home, {piece}), {blocks}) AS block"
-    )
-    seated = members.join(as_lookup(materialize(seats)), "doc_id")
-    return materialize(seated.select("bucket", "envoy", "doc_id", "weight", "block"))
-
-
-def _oversized(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """The keys whose rows weigh more than the limit, and into how many `pieces` to cut them."""
-    pieces = rows.groupBy(key).agg(F.expr(f"int(ceil(sum(weight) / {limit})) AS pieces"))
-    return as_lookup(materialize(pieces.where("pieces > 1")))
+    piece = f"pmod(xxhash64(doc_id), ceil(size / {block_bytes} * weight))"
+    seats = homes.selectExpr("doc_id", f"pmod(xxhash64(home, {piece}), {blocks}) AS block")
+    return materialize(members.drop("size").join(as_lookup(seats), "doc_id"))
 
 
-def _first_sweep(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    members = members.withColumn("component", F.col("doc_id"))
-    envoys = members.where("doc_id = envoy").withColumnRenamed("block", "own_block")
-    visits = members.select("bucket", "block").join(as_lookup(envoys), "bucket")
-    return members, visits.where("block != own_block")
+def _first_sweep(members: DataFrame) -> DataFrame:
+    """Seats for all residents and their envoys, of which a resident has at most one per band."""
+    residents = members.selectExpr("doc_id", "block", "true AS host")
+    envoys = members.selectExpr("envoy", "block", "false")
+    seats = residents.union(envoys).groupBy("doc_id", "block").agg(F.expr("bool_or(host) AS host"))
+    return materialize(seats.selectExpr("*", "doc_id AS component", "0 AS piece", "true AS asks"))
 
 
-def _second_sweep(members: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _second_sweep(members: DataFrame, components: DataFrame, block_bytes: int) -> DataFrame:
+    """Seats for unsettled buckets. A block with too many visitors receives them in pieces."""
     members = _with_components(members.where("doc_id != envoy"), components)
     members = members.withColumn("rank", F.struct("members", "component"))
     buckets = members.groupBy("bucket").agg(
@@ -145,35 +137,18 @@ def _second_sweep(members: DataFrame, components: DataFrame) -> tuple[DataFrame,
     members = materialize(members.join(as_lookup(unsettled), "bucket"))
     stops = materialize(members.groupBy("bucket", "block").agg(F.expr("max(rank) AS best")))
     travellers = members.where("rank < top").withColumnRenamed("block", "own_block")
-    visits = travellers.join(as_lookup(stops), "bucket")
-    return members, visits.where("block != own_block AND rank < best")
-
-
-class _Linker:
-    """Brings the texts of hosts and visitors to their blocks."""
-
-    def __init__(self, texts: DataFrame, resemblance: Resemblance, block_bytes: int):
-        self._texts = texts.select("doc_id", "text")
-        self._resemblance, self._block_bytes = resemblance, block_bytes
-
-    def links(self, hosts: DataFrame, visits: DataFrame, hosts_ask: bool) -> DataFrame:
-        """A block with too many visitors receives them in pieces, each of which is a tile."""
-        seat, resemblance = ["doc_id", "component", "block"], self._resemblance
-        visits = materialize(visits.select(*seat, "weight").distinct())
-        crowded = _oversized(visits, "block", self._block_bytes)
-        visitors = visits.join(crowded, "block", "left").selectExpr(
-            *seat, "int(nvl(pmod(xxhash64(doc_id, block), pieces), 0)) AS piece", "false AS host"
-        )
-        hosts = hosts.select(seat).distinct().join(crowded, "block", "left")
-        hosts = hosts.selectExpr(*seat, "explode(sequence(0, nvl(pieces, 1) - 1))", "true")
-        seats = as_lookup(materialize(visitors.union(hosts)))
-        return (
-            self._texts.join(seats, "doc_id")
-            .distinct()
-            .withColumn("asks", F.lit(hosts_ask) | ~F.col("host"))
-            .groupBy("block", "piece")
-            .applyInArrow(lambda tile: link_tile(tile, resemblance), "a long, b long")
-        )
+    visits = travellers.join(as_lookup(stops), "bucket").where("block != own_block AND rank < best")
+
+    seat = ["doc_id", "component", "block", "weight"]
+    seats = members.selectExpr(*seat, "true AS host").union(visits.selectExpr(*seat, "false"))
+    seats = materialize(seats.distinct())
+    loads = seats.where("NOT host").groupBy("block").agg(F.expr("sum(weight) AS load"))
+    crowded = materialize(loads.where(F.col("load") > block_bytes))
+    pieces = f"nvl(ceil(load / {block_bytes}), 1)"
+    every, one = f"sequence(0, {pieces} - 1)", f"array(pmod(xxhash64(doc_id, block), {pieces}))"
+    return seats.join(as_lookup(crowded), "block", "left").selectExpr(
+        *seat, "host", "NOT host AS asks", f"explode(if(host, {every}, {one})) AS piece"
+    )
 
 
 def _components(links: DataFrame) -> DataFrame:
