@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.llm import arrays
 from hireledger.llm.texts import map_texts
-from hireledger.sources.literals import small_table
+from hireledger.scaling.groups import Earlier, running_by_slices
+from hireledger.scaling.lookups import as_lookup
 from hireledger.sources.scratch import materialize, short_lived_scratch
 
 UNDETERMINED = "und"
@@ -122,23 +123,23 @@ def fit_languages(
     and the first of these are its even share of the `landmarks`. There may be no more languages
     than landmarks. Without any example, the model knows no language.
     """
-    usable = examples.select("lang", "text", F.xxhash64("text").alias("lot"))
+    usable = examples.selectExpr("lang", "make_valid_utf8(text) AS text", "xxhash64(text) AS lot")
     usable = usable.where(F.isnotnull("lang") & _has_letter("text"))
-    lots = _first_lots(usable.select("lang", "lot").distinct(), examples_per_language)
-    cutoffs = sorted(lots.groupBy("lang").agg(F.max("lot")).take(landmarks + 1))
-    languages = [row.lang for row in cutoffs]
+    lots = materialize(usable.select("lang", "lot").distinct())
+    languages = sorted(row.lang for row in lots.select("lang").distinct().take(landmarks + 1))
     if len(languages) > landmarks:
         raise ValueError(f"there are more languages than the {landmarks} landmarks")
     if not languages:
         return LanguageModel([], np.zeros(0), np.zeros(0))
 
-    cutoffs = small_table(examples.sparkSession, cutoffs, "lang string, cutoff long")
-    chosen = usable.join(F.broadcast(cutoffs), "lang").where("lot <= cutoff").distinct()
+    lots = running_by_slices(["lang"], lots, ["lot"], before=Earlier("sum", "1")).fillna(0)
+    lots = materialize(lots.where(F.col("before") < examples_per_language))
+    chosen = usable.join(as_lookup(lots), ["lang", "lot"]).distinct()
     grams = map_texts(lambda texts: arrays.list_array(*gram_sets(texts)), "array<int>", "text")
     with short_lived_scratch():
-        sample = materialize(chosen.select("lang", "lot", grams.alias("grams")))
-        picked = _first_lots(sample, landmarks // len(languages)).toArrow().sort_by("lot")
-        basis = Landmarks(_as_sets(picked["grams"].combine_chunks()))
+        sample = materialize(chosen.select("lang", "lot", "before", grams.alias("grams")))
+        picked = sample.where(F.col("before") < landmarks // len(languages)).toArrow()
+        basis = Landmarks(_as_sets(picked.sort_by("lot")["grams"].combine_chunks()))
         gram, moments = _normal_equations(sample, basis, languages)
     coefficients = np.linalg.lstsq(gram + ridge * basis.kernel(basis.sets), moments, 1e-10)[0]
     return LanguageModel(languages, basis.columns, basis.fold(coefficients))
@@ -153,7 +154,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     prediction = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
     if model.languages:
-        predicted = map_texts(model.predict, "language string, score double", "text")
+        text = F.make_valid_utf8("text")
+        predicted = map_texts(model.predict, "language string, score double", text)
         prediction = F.when(_has_letter("text"), predicted).otherwise(prediction)
     return docs.withColumns({"lang_pred": prediction["language"], "score": prediction["score"]})
 
@@ -162,14 +164,6 @@ def _has_letter(text: str) -> Column:
     return F.col(text).rlike(r"\p{L}")
 
 
-def _first_lots(rows: DataFrame, count: int) -> DataFrame:
-    # Spark applies a rank limit before the shuffle only if it is small. Salting bounds the rest.
-    for keys in (["lang", F.pmod("lot", F.lit(1024))], ["lang"]):
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy("lot"))
-        rows = rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
-    return rows
-
-
 def _normal_equations(
     sample: DataFrame, basis: Landmarks, languages: list[str]
 ) -> tuple[np.ndarray, np.ndarray]:
