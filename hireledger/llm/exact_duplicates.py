@@ -1,14 +1,17 @@
 """Exact duplicates by Grace hashing.
 
 Records are partitioned by a hash of their content into buckets, and each bucket is resolved in an
-open-addressing table that compares complete contents. Buckets are measured before they are filled.
-One that would not fit, by chance or because one text has very many copies, is dealt out in slices.
-What is distinct in each slice goes to a spill file in the shared folder, and those files are
-partitioned again with another hash, until every bucket fits. Hashes only ever place a record.
+open-addressing table that compares complete contents. Hashes only ever place a record. Copies that
+lie close together are found in the same way before the shuffle, and share one text on their way.
+
+Buckets are measured before they are filled. One that would not fit, by chance or because a text has
+very many copies, is dealt out in slices. What is distinct in each slice goes to a spill file in the
+shared folder, and those files are partitioned again with another hash, until every bucket fits.
 """
 
 import hashlib
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +21,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireledger.llm import arrays
 from hireledger.llm.documents import KEY, keep_rows, keyed_texts
-from hireledger.llm.texts import ROW_BYTES, map_texts, plain, utf8
+from hireledger.llm.texts import ROW_BYTES, map_texts, plain, row_slices, utf8
 from hireledger.scaling.lookups import as_lookup
 from hireledger.sources.scratch import materialize
 
@@ -27,6 +31,10 @@ BUCKET_BYTES = 8 * 2**20
 
 # A bucket may always hold this many of its longest record, so that slices make progress.
 _LEAST_RECORDS = 8
+_COMBINED = (
+    "fingerprint long, text string, "
+    "members array<struct<doc_id: long, text_key: long, copies: long, record: string>>"
+)
 _RESOLVED = (
     "doc_id long, text_key long, keep_id long, group_size long, kept boolean, "
     "text_sha256 string, record string, spilled_as string, text string"
@@ -78,9 +86,9 @@ class _Level:
 
     def resolve(self, records: DataFrame) -> DataFrame:
         bucket, overflowing = self._plan(records)
-        salt = F.xxhash64("doc_id", "record", F.spark_partition_id())
+        salt = F.xxhash64("members", F.spark_partition_id())
         resolved = materialize(
-            records.withColumn("fingerprint", self._fingerprint())
+            records.mapInArrow(self._combine, _COMBINED)
             .withColumns({"bucket": bucket, "salt": salt})
             .join(as_lookup(overflowing), "bucket", "left")
             .withColumn("slice", F.pmod("salt", "slices"))
@@ -105,7 +113,8 @@ class _Level:
     def _plan(self, records: DataFrame) -> tuple[Column, DataFrame]:
         """A record's bucket, half full on average, and the `slices` of those that overflow."""
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
-        sizes = materialize(records.select(self._fingerprint(), size.alias("size")))
+        hashed = map_texts(lambda t: pa.array(self._hashes(self._contents(t))), "long", "text")
+        sizes = materialize(records.select(hashed.alias("fingerprint"), size.alias("size")))
         total = sizes.agg(F.sum("size")).first()[0] or 1
         fan_out = math.ceil(2 * total / self.bucket_bytes)
         bucket = F.expr(f"pmod(xxhash64(fingerprint, {self.depth}), {fan_out})")
@@ -115,35 +124,55 @@ class _Level:
         )
         return bucket, materialize(measured.where("slices > 1"))
 
-    def _fingerprint(self) -> Column:
-        def fingerprints(texts: pa.Array) -> pa.Array:
-            hashes = [xxhash.xxh3_64_intdigest(text, self.depth) for text in self._contents(texts)]
-            return pa.array(hashes, pa.uint64()).view(pa.int64())
-
-        return map_texts(fingerprints, "long", "text").alias("fingerprint")
-
-    def _contents(self, texts: pa.Array) -> list[bytes]:
-        data, offsets = utf8(pc.ascii_lower(texts) if self.fold_case else texts)
+    def _contents(self, texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
+        data, offsets = utf8(pc.ascii_lower(plain(texts)) if self.fold_case else plain(texts))
         return [data[start:end].tobytes() for start, end in zip(offsets, offsets[1:])]
 
+    def _hashes(self, contents: list[bytes]) -> list[int]:
+        return [xxhash.xxh3_64_intdigest(content, self.depth) >> 1 for content in contents]
+
+    def _combine(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each distinct content of a stretch of records, which are its `members`."""
+        for records in row_slices(batches, self.bucket_bytes // _LEAST_RECORDS):
+            contents = self._contents(records["text"])
+            hashes = self._hashes(contents)
+            firsts = first_equal(contents, hashes)
+            distinct, sizes = np.unique(firsts, return_counts=True)
+            members = records.drop_columns("text").take(np.argsort(firsts, kind="stable"))
+            yield pa.record_batch(
+                {
+                    "fingerprint": np.array(hashes)[distinct],
+                    "text": records["text"].take(distinct),
+                    "members": arrays.list_array(members.to_struct_array(), sizes),
+                }
+            )
+
     def _resolve_bucket(self, table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "descending"), ("text_key", "descending")])
-        contents = self._contents(plain(table["text"]))
+        contents = self._contents(table["text"])
         firsts = first_equal(contents, table["fingerprint"].to_pylist())
-        kept = firsts == np.arange(len(table))
+        digests = pa.array(hashlib.sha256(content).hexdigest() for content in contents)
+
+        lists = table["members"].combine_chunks()
+        members = pa.Table.from_struct_array(lists.flatten())
+        members = members.append_column("group", [np.repeat(firsts, lists.value_lengths())])
+        members = members.sort_by([(name, "descending") for name in ("group", *KEY)])
+        group = members["group"].to_numpy()
+        kept = arrays.changes(group)
+        starts, lengths = arrays.runs(kept)
+
         bucket, part = table["bucket"][0].as_py(), table["slice"][0].as_py()
         spills = part is not None
-        names = [f"{bucket}.{part}.{first}" if spills else None for first in firsts]
+        names = [f"{bucket}.{part}.{number}" if spills else None for number in group]
         return pa.table(
             {
-                "doc_id": table["doc_id"],
-                "text_key": table["text_key"],
-                "keep_id": table["doc_id"].take(firsts),
-                "group_size": np.bincount(firsts, table["copies"]).astype(np.int64)[firsts],
+                "doc_id": members["doc_id"],
+                "text_key": members["text_key"],
+                "keep_id": members["doc_id"].take(starts.repeat(lengths)),
+                "group_size": arrays.sums(members["copies"].to_numpy(), lengths).repeat(lengths),
                 "kept": kept,
-                "text_sha256": [hashlib.sha256(content).hexdigest() for content in contents],
-                "record": table["record"],
+                "text_sha256": digests.take(group),
+                "record": members["record"],
                 "spilled_as": pa.array(names, pa.string()),
-                "text": table["text"].take(pa.array(firsts, mask=~(kept & spills))),
+                "text": table["text"].take(pa.array(group, mask=~(kept & spills))),
             }
         )
