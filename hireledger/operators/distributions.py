@@ -26,7 +26,7 @@ def tth_histogram(events: DataFrame, bins: int = 20) -> DataFrame:
 
     The last bin includes its upper bound. A single value is given half an hour either way.
     """
-    return histogram_of(tally(events.where(IS_HIRE), centi()), bins)
+    return histogram_of(tally(events.where(IS_HIRE), centi(), counted=[]), bins)
 
 
 def histogram_of(tallies: DataFrame, bins: int = 20) -> DataFrame:

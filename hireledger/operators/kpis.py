@@ -101,7 +101,7 @@ def hour_figures() -> list[Column]:
 
 def kpi_summary(events: DataFrame) -> DataFrame:
     """The ten headline figures, from one scan. `total_candidates` counts applications."""
-    return kpis_of(tally(events, centi()))
+    return kpis_of(_tally_by_duration(events))
 
 
 def kpis_of(tallies: DataFrame) -> DataFrame:
@@ -109,6 +109,10 @@ def kpis_of(tallies: DataFrame) -> DataFrame:
     return _headline_figures(tallies).drop("latest_event")
 
 
+def _tally_by_duration(events: DataFrame) -> DataFrame:
+    return tally(events, centi(), counted=["offer_signed_time"])
+
+
 def _headline_figures(frequencies: DataFrame) -> DataFrame:
     totals = frequencies.agg(
         F.expr("nvl(sum(frequency), 0) AS total_candidates"),
@@ -134,7 +138,7 @@ def kpi_alerts(
     events: DataFrame, as_of: datetime, rules: Sequence[AlertRule] = ALERT_RULES
 ) -> DataFrame:
     """Each rule's metric with its current value and whether it calls for action."""
-    figures = _headline_figures(tally(events, centi())).withColumns(
+    figures = _headline_figures(_tally_by_duration(events)).withColumns(
         {
             "hours_since": hours_since("latest_event", as_of),
             "mean_median_gap": F.expr("round(avg_tth_hours - median_tth_hours, 1)"),
@@ -173,7 +177,7 @@ def trust_summary(events: DataFrame) -> DataFrame:
 
 def hiring_funnel(events: DataFrame) -> DataFrame:
     """How many applications reached each stage, and their share of all."""
-    return funnel_of(tally(events))
+    return funnel_of(tally(events, counted=domain.MILESTONES[1:]))
 
 
 def funnel_of(tallies: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def data_freshness(
     events: DataFrame, as_of: datetime, limit_hours: int = FRESHNESS_HOURS
 ) -> DataFrame:
     """The age of the newest application; the data is STALE once that reaches the limit."""
-    return freshness_of(tally(events), as_of, limit_hours)
+    return freshness_of(tally(events, counted=[]), as_of, limit_hours)
 
 
 def freshness_of(
@@ -85,7 +85,7 @@ def freshness_of(
 
 def status_share(events: DataFrame) -> DataFrame:
     """Applications per stored status, most frequent first. Null is a status of its own."""
-    return statuses_of(tally(events, "verification_status"))
+    return statuses_of(tally(events, "verification_status", counted=[]))
 
 
 def statuses_of(tallies: DataFrame) -> DataFrame:

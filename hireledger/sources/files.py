@@ -58,14 +58,17 @@ class Location:
 
     def publish(self, name: str, finished: str) -> None:
         """Make the file at `finished` the content of `name`, in one step."""
+        source = self._new_path(finished)
+        self._fs.mkdirs(self._path)
+        if not self.holds(name) and self._fs.rename(source, self._child(name)):
+            return
         jvm, package = self._spark._jvm, "org.apache.hadoop.fs"
         rename = getattr(jvm, f"{package}.Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         contexts = getattr(jvm, f"{package}.FileContext")
         context = contexts.getFileContext(self._fs.getUri(), self._fs.getConf())
-        self._fs.mkdirs(self._path)
-        context.rename(self._new_path(finished), self._child(name), options)
+        context.rename(source, self._child(name), options)
 
     def _child(self, name: str):
         return self._new_path(self._path, name)
