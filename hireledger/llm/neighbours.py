@@ -6,10 +6,12 @@ and Long, "RaBitQ", 2024). Only vectors whose upper bound reaches a query's curr
 reranked with the original components.
 
 Queries and index are both cut into blocks that meet in tiles, so neither has to fit one machine,
-and a tile returns at most k rows per query.
+and a tile returns at most k rows per query. Of many equal vectors, only the few that can win the
+tie are sent to the tiles and reranked.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,13 +84,17 @@ class VectorIndex:
         def each_of(count: int) -> Column:
             return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
+        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (contending_rows(batch, k) for batch in batches if len(batch))
+
         def search_tile(asked: pa.Table, indexed: pa.Table) -> pa.Table:
             if not len(asked) or not len(indexed):
                 return _MATCHES.empty_table()
-            return _Shard(quantizer, indexed).search(asked, k, confidence)
+            return _Shard(quantizer, contending_rows(indexed, k)).search(asked, k, confidence)
 
         asked = queries.withColumn("block", one_of(blocks)).withColumn("shard", each_of(shards))
-        indexed = self.rows.withColumn("shard", one_of(shards)).withColumn("block", each_of(blocks))
+        indexed = self.rows.mapInArrow(thin_out, self.rows.schema)
+        indexed = indexed.withColumn("shard", one_of(shards)).withColumn("block", each_of(blocks))
         tiles = asked.groupBy("shard", "block").cogroup(indexed.groupBy("shard", "block"))
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
@@ -129,6 +135,24 @@ def build_index(vectors: DataFrame, seed: int = 0) -> VectorIndex:
     return VectorIndex(quantizer, materialize(coded.select("vec_id", "embedding", "code.*")))
 
 
+def contending_rows[Rows: (pa.Table, pa.RecordBatch)](rows: Rows, k: int) -> Rows:
+    """Leave out the rows that are among no query's k nearest, because equal vectors precede them.
+
+    Ties go to the smaller id and a query excludes one id. So a vector needs only its k + 1 least
+    ids, and each of those at most k times.
+    """
+    dimensions = len(rows["embedding"][0])
+    components = arrays.lists_as_rows(rows["embedding"], dimensions).ravel()
+    vector = arrays.gram_ids(components, np.arange(len(rows)) * dimensions, dimensions)
+    ids = rows["vec_id"].to_numpy()
+    order = np.lexsort((ids, vector))
+    copies = np.bincount(vector)
+    opens_id = arrays.changes(ids[order], copies)
+    starts, repeats = arrays.runs(opens_id)
+    is_low = arrays.ranges(0, arrays.sums(opens_id, copies)) <= k
+    return rows.take(order[arrays.ranges(starts[is_low], np.minimum(repeats[is_low], k))])
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     norm = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * double(x))) AS norm"
     # Spark orders NaN above infinity, and a null component makes the norm null.

@@ -1,6 +1,7 @@
 """Nearest neighbours against a comparison with all vectors."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hireledger.llm import neighbours, queries
@@ -49,6 +50,21 @@ def test_recall_across_tiles_with_a_third_of_the_vectors_alike(spark):
     assert_recall(result, nearest(rows, range(400), 5))
 
 
+def test_of_many_equal_vectors_only_those_that_can_win_a_tie_are_searched():
+    ids = [7, *range(100, 0, -1), *[2] * 50]
+    rows = pa.table({"vec_id": ids, "embedding": [[0.0, 1.0]] + [[1.0, 0.0]] * 150})
+    left = neighbours.contending_rows(rows, k=2)["vec_id"].to_pylist()
+    assert sorted(left) == [1, 2, 2, 3, 7]
+
+
+@pytest.mark.parametrize("block_bytes", [800, neighbours.BLOCK_BYTES])
+def test_equal_vectors_and_repeated_ids_give_the_exact_answer(spark, block_bytes):
+    rows = [(key, [1, key % 3]) for key in [*range(120), *[0] * 20, 3, 4, 4]]
+    table = vectors(spark, rows)
+    result = neighbours.build_index(table).search(table, k=5, block_bytes=block_bytes)
+    assert_same_rows(result, nearest(rows, range(120), 5))
+
+
 def test_estimates_are_unbiased_and_their_error_is_as_stated(spark):
     points = np.random.default_rng(2).normal(0.3, size=(400, 128))
     quantizer = neighbours.build_index(vectors(spark, enumerate(points.tolist()))).quantizer
