@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.joins import join_null_safe
 from hireledger.llm.texts import prepare_workers
+from hireledger.scaling.groups import Earlier, Groups
 from hireledger.scaling.lookups import as_lookup
 from hireledger.sources.scratch import materialize
 
@@ -28,10 +29,22 @@ def keyed_texts(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text", *more)
 
 
+def running_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: str = "1"
+) -> DataFrame:
+    """Add `name`, the sum of `value` over the earlier rows with the same keys; 0 for the first.
+
+    Ties in `order` are broken in any way, so that equal rows too can be spread over tasks.
+    """
+    rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+    summed = Groups(rows, keys).running(rows, [*order, "serial"], **{name: Earlier("sum", value)})
+    return summed.fillna({name: 0}).drop("serial")
+
+
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs` that a verdict calls `kept`, with all their columns.
 
-    If the verdicts on the repeats of a row differ, one of these rows stays.
+    If the verdicts on the repeats of a row differ, one of these rows stays, the same in every run.
     """
     verdicts = materialize(verdicts.select(*KEY, "kept"))
     dropped = verdicts.where("NOT kept").select(*KEY)
@@ -39,18 +52,38 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     kept = _join(docs, dropped, "left_anti")
     if disputed.isEmpty():
         return kept
-    key = _unused_name()
-    repeats = _join(docs, disputed, "left_semi").withColumn(key, text_key())
-    return kept.union(repeats.dropDuplicates(["doc_id", key]).drop(key))
+    repeats = _packed(_join(docs, disputed, "left_semi")).groupBy(*KEY)
+    return kept.union(repeats.agg(F.min_by("whole", "lot").alias("whole")).select("whole.*"))
 
 
 def repeat_rows(docs: DataFrame, plan: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
-    """Each row of `docs` as often as `copies` says in `plan`, which has one row per key."""
-    wanted = materialize(plan.where("copies > 0").select(*KEY, *more_keys, "copies"))
-    joined = _join(docs, wanted, "inner", more_keys)
+    """Each row of `docs` as often as `copies` says in `plan`, which has a row for each.
+
+    Some of the repeats of a row may get one copy more than the others, the same in every run.
+    """
+    keys = [*KEY, *more_keys]
+    per_key = plan.groupBy(keys).agg(
+        F.expr("min(copies) AS copies"), F.expr("sum(copies) - count(*) * min(copies) AS extra")
+    )
+    per_key = materialize(per_key.where("copies + extra > 0"))
+    joined = _join(docs, per_key.where("copies > 0").drop("extra"), "inner", more_keys)
     added = joined.columns[len(docs.columns) :]
     copy = _unused_name()
-    return joined.withColumn(copy, F.explode(F.sequence(F.lit(1), added[-1]))).drop(copy, *added)
+    even = joined.withColumn(copy, F.explode(F.sequence(F.lit(1), added[-1]))).drop(copy, *added)
+
+    uneven = per_key.where("extra > 0")
+    if uneven.isEmpty():
+        return even
+    repeats = join_null_safe(_packed(docs, *more_keys), as_lookup(uneven), keys)
+    favoured = running_sum(repeats, keys, ["lot"], "ordinal").where("ordinal < extra")
+    return even.union(favoured.select("whole.*"))
+
+
+def _packed(docs: DataFrame, *more_keys: str) -> DataFrame:
+    """The keys, the `whole` row as a struct, and its hash as a `lot` that orders repeats."""
+    whole = F.struct("*")
+    keys = ["doc_id", text_key().alias("text_key"), *more_keys]
+    return docs.select(*keys, whole.alias("whole"), F.xxhash64(whole.cast("string")).alias("lot"))
 
 
 def _join(docs: DataFrame, table: DataFrame, how: str, more_keys: Sequence[str] = ()) -> DataFrame:

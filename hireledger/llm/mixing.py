@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.joins import join_null_safe
 from hireledger.llm import arrays
-from hireledger.llm.documents import KEY, keyed_texts, repeat_rows
+from hireledger.llm.documents import KEY, keyed_texts, repeat_rows, running_sum
 from hireledger.llm.texts import word_count
 from hireledger.scaling.groups import Earlier, bucket_count, running_by_slices
 from hireledger.scaling.lookups import as_lookup
@@ -70,22 +70,22 @@ def plan_mix(
     by at most half a document, as its last residual is rounded to the nearer end. The result
     depends on the rows, `seed` and `fan_in` (the rows per node of the tree), not on partitioning.
 
-    Returns `doc_id`, `text_key`, `source`, `rows`, `size` (the words of the whole text),
-    `source_size`, `target` and `copies`. Repeats of a row are decided together and counted in
-    `rows`. Null is a source and an id like any other, and a null text has no words. A document
+    Returns for every row `doc_id`, `text_key`, `source`, `size` (the words of the whole text),
+    `source_size`, `target` and `copies`. The repeats of a row are decided one by one, like any
+    rows. Null is a source and an id like any other, and a null text has no words. A document
     without words is drawn on its own, and a source without words gives nothing. Other columns are
     ignored, and no rows give none.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     sized = keyed_texts(docs, "source").select(*KEY, "source", word_count("text").alias("size"))
-    units = materialize(sized.groupBy(sized.columns).agg(F.count("*").alias("rows")))
+    units = materialize(running_sum(sized, [*KEY, "source"], [], "ordinal"))
     sources = units.groupBy("source").agg(
-        F.expr("sum(size * rows) AS source_size"), F.expr(f"ceil(count(*) / {fan_in}) AS nodes")
+        F.expr("sum(size) AS source_size"), F.expr(f"ceil(count(*) / {fan_in}) AS nodes")
     )
     targets = _targets(materialize(weigh(materialize(sources))), share, max_copies)
     rate = f"least(nvl(try_divide(target, source_size), 0), {max_copies})"
-    identity = f"doc_id, text_key, source, {seed}"
+    identity = f"doc_id, text_key, source, ordinal, {seed}"
     undecided = join_null_safe(units, as_lookup(targets), ["source"]).selectExpr(
         "*",
         f"int(floor({rate})) AS copies",
@@ -94,7 +94,7 @@ def plan_mix(
         f"pmod(xxhash64({identity}, 'leaf'), nodes) AS node",
     )
     decided = _reduce(undecided, units.count(), fan_in)
-    return decided.select(*units.columns, "source_size", "target", "copies")
+    return decided.select(*sized.columns, "source_size", "target", "copies")
 
 
 def mix_sources(docs: DataFrame, weigh: Weigher, **options) -> DataFrame:
@@ -140,7 +140,7 @@ def _round_nodes(table: pa.Table) -> pa.Table:
     table = table.sort_by(list(order.items()))
     source = table["source"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
     starts, lengths = arrays.runs(arrays.changes(source) | arrays.changes(table["node"].to_numpy()))
-    words = table["size"].to_numpy() * table["rows"].to_numpy()
+    words = table["size"].to_numpy()
     draws = (arrays.scramble(table["lot"].to_numpy().view(np.uint64)) >> 11) / 2**53
     chances = table["chance"].to_numpy().copy()
     for node in map(slice, starts, starts + lengths):

@@ -77,8 +77,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources weigh 5, 2 and 1 in turn."""
     plan = mixing.plan_mix(read_corpus(spark, data_dir), SOURCE_WEIGHTS, share=1.0, max_copies=3)
-    each_row = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-    return each_row.selectExpr(
+    return plan.selectExpr(
         "doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies"
     )
 

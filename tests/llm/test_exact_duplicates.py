@@ -39,5 +39,13 @@ def test_one_of_repeated_rows_stays_and_a_shared_id_is_told_apart(spark):
     assert_same_rows(kept, records(expected))
 
 
+def test_of_repeats_that_differ_in_another_column_the_same_one_stays_in_any_order(spark):
+    rows = [(1, "same", f"source {number}") for number in range(20)]
+    one, other = (documents(spark, order, "source").coalesce(1) for order in (rows, rows[::-1]))
+    kept = records(grace.drop_exact_duplicates(one.sortWithinPartitions("source")))
+    assert len(kept) == 1
+    assert_same_rows(grace.drop_exact_duplicates(other), kept)
+
+
 def test_no_documents_give_no_rows(spark):
     assert grace.drop_exact_duplicates(documents(spark, [])).count() == 0

@@ -33,15 +33,15 @@ def assert_near_targets(plan, rows):
     for _, text, source in rows:
         sizes[source] += len(words(text))
     for row in plan:
-        by_source[row["source"]].append(row | {"words": row["size"] * row.get("rows", 1)})
-    assert sum(row.get("rows", 1) for row in plan) == len(rows)
+        by_source[row["source"]].append(row)
+    assert len(plan) == len(rows)
     for source, target in targets_of(sizes).items():
         own, rate = by_source[source], target / max(sizes[source], 1)
         assert all(r["source_size"] == sizes[source] for r in own)
         assert all(r["target"] == pytest.approx(target) for r in own)
         assert all(abs(r["copies"] - rate) < 1 and r["copies"] <= 3 for r in own)
-        taken = sum(r["copies"] * r["words"] for r in own)
-        assert abs(taken - target) <= max(r["words"] for r in own) / 2 + 1e-6
+        taken = sum(r["copies"] * r["size"] for r in own)
+        assert abs(taken - target) <= max(r["size"] for r in own) / 2 + 1e-6
 
 
 def test_the_sample_comes_near_its_targets(spark, sample):
@@ -62,6 +62,19 @@ def test_a_hot_source_goes_through_a_deep_tree_whatever_the_partitioning(spark):
     assert_same_rows(mixing.plan_mix(docs.repartition(5), WEIGHTS, fan_in=7), plan)
 
 
+@pytest.mark.usefixtures("tiny_tasks", "nothing_is_small")
+def test_a_row_that_is_a_third_of_the_table_is_taken_in_part(spark):
+    rows = [(n, prose(n, 10), "b") for n in range(200)]
+    rows += [(None, prose("again", 10), None)] * 100
+    docs = documents(spark, [(*row, str(n)) for n, row in enumerate(rows)], "source", "serial")
+    mixed = records(mixing.mix_sources(docs, WEIGHTS))
+    taken = Counter(row["source"] for row in mixed)
+    for source, target in targets_of({"b": 2000, None: 1000}).items():
+        assert abs(10 * taken[source] - target) <= 5
+    assert max(Counter(row["serial"] for row in mixed).values()) <= 3
+    assert_same_rows(mixing.mix_sources(docs.repartition(5), WEIGHTS), mixed)
+
+
 def test_pivoting_keeps_each_chance_and_the_total():
     chances, sizes = [0.1, 0.5, 0.9, 0.3, 0.0, 1.0, 0.7, 0.4], [30, 7, 1, 12, 5, 5, 0, 12]
     draw, outcomes = random.Random(0), []
