@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 from hireledger.functions.joins import join_null_safe
 from hireledger.llm.chat.spans import render_with_spans
 from hireledger.llm.chat.templates import INSTRUCT, Template, Turn
-from hireledger.scaling.groups import Earlier, Groups
+from hireledger.llm.documents import running_sum
+from hireledger.llm.texts import prepare_workers
 from hireledger.scaling.lookups import as_lookup
-from hireledger.session import share_library
 from hireledger.sources.scratch import materialize
 
 MAX_TURNS = 1024
+MAX_BYTES = 16 * 2**20
 
 _FORMATTED = (
     "text string, "
@@ -32,23 +33,30 @@ def format_conversations(
     template: Template = INSTRUCT,
     trained_role: str = "assistant",
     max_turns: int = MAX_TURNS,
+    max_bytes: int = MAX_BYTES,
 ) -> DataFrame:
     """Render the rows of `conv_id`, `turn`, `role` and `text`, with control strings escaped.
 
     Returns `conv_id`, `part`, `is_whole`, the formatted `text`, the span of each of its `turns`,
     whether the template `rewrites_history` on it, and the `loss_mask`: the spans of the trained
-    role's messages, without markup. A conversation of over `max_turns` rows is not gathered in one
-    task, but rendered in consecutive parts of that many, numbered from 0. No message is cut.
+    role's messages, without markup. A large conversation is not gathered in one task, but rendered
+    in consecutive parts, whose numbers rise from 0. A part has at most `max_turns` messages, and at
+    most `max_bytes` of text before its last one. No message is cut.
 
     Rows are ordered by turn, null first, and ties by role and then text; repeated rows all stay. A
     null role or text is empty, and the rows without an id form one conversation. Other columns are
     ignored, and no rows give none.
     """
-    share_library(messages.sparkSession)
+    if not 0 < max_turns <= max_bytes:
+        raise ValueError("max_turns must be from 1 to max_bytes")
+    prepare_workers(messages.sparkSession)
     order = ["turn", "role", "text"]
     messages = messages.select("conv_id", *order).fillna("", ["role", "text"])
-    lengths = messages.groupBy("conv_id").count()
-    long_ids = materialize(lengths.where(F.col("count") > max_turns).select("conv_id"))
+    # One budget serves both limits, as a short message weighs a turn's share of it.
+    least_weight = max_bytes // max_turns
+    weight, budget = f"greatest(octet_length(text), {least_weight})", least_weight * max_turns
+    weights = messages.groupBy("conv_id").agg(F.expr(f"sum({weight}) AS weight"))
+    long_ids = materialize(weights.where(F.col("weight") > budget).select("conv_id"))
 
     def formatted(rows: DataFrame, part: str, is_whole: bool) -> DataFrame:
         parts = rows.groupBy("conv_id", F.expr(f"bigint({part}) AS part"))
@@ -62,8 +70,8 @@ def format_conversations(
         join_null_safe(messages, as_lookup(long_ids), ["conv_id"], how)
         for how in ("left_anti", "left_semi")
     )
-    numbered = Groups(long, ["conv_id"]).running(long, order, before=Earlier("sum", "1"))
-    in_parts = formatted(numbered, f"nvl(before, 0) div {max_turns}", is_whole=False)
+    placed = running_sum(long, ["conv_id"], order, "before", weight)
+    in_parts = formatted(placed, f"before div {budget}", is_whole=False)
     return formatted(short, "0", is_whole=True).union(in_parts)
 
 

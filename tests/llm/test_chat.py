@@ -106,5 +106,28 @@ def test_odd_rows_and_a_conversation_too_long_for_one_task(spark):
     assert_same_rows(read_back(formatted).drop("formatted_chars"), digests(rows))
 
 
+def test_few_but_large_messages_are_rendered_in_parts_and_none_is_cut(spark):
+    sizes = [400, 400, 400, 5000, 1, 1]
+    rows = [(1, turn, "assistant", "x" * size) for turn, size in enumerate(sizes)]
+    rows += [(2, 0, "user", "short"), (2, 1, "assistant", "enough")]
+    formatted = format_conversations(messages(spark, rows), max_turns=100, max_bytes=1000)
+    parts = formatted.orderBy("conv_id", "part").collect()
+    assert [(len(row.turns), row.is_whole) for row in parts] == [
+        (3, False),
+        (1, False),
+        (2, False),
+        (2, True),
+    ]
+    assert_same_rows(read_back(formatted).drop("formatted_chars"), digests(rows))
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_one_message_repeated_many_times_fills_whole_parts(spark):
+    rows = [(1, 0, "assistant", "again")] * 95
+    formatted = format_conversations(messages(spark, rows), max_turns=10)
+    assert sorted(len(row.turns) for row in formatted.collect()) == [5, *[10] * 9]
+    assert_same_rows(read_back(formatted).drop("formatted_chars"), digests(rows))
+
+
 def test_no_messages_give_no_rows(spark):
     assert read_back(format_conversations(messages(spark, []))).count() == 0
