@@ -26,6 +26,7 @@ CONTEXT_PENALTY = 0.2
 IMPERSONAL_WORDS = frozenset("build invoice isbn order release serial sku version".split())
 
 _SPAN = pa.struct({"kind": "string", "start": "int32", "end": "int32", "score": "double"})
+_BASE_36 = {ord(char): str(int(char, 36)) for char in string.digits + string.ascii_letters}
 
 
 class Span(NamedTuple):
@@ -53,8 +54,9 @@ def is_card_number(text: str) -> bool:
 def is_iban(text: str) -> bool:
     """15 to 34 characters that pass the mod-97 check of ISO 13616."""
     compact = text.replace(" ", "")
-    number = "".join(str(int(character, 36)) for character in compact[4:] + compact[:4])
-    return 15 <= len(compact) <= 34 and int(number) % 97 == 1
+    if not 15 <= len(compact) <= 34:
+        return False
+    return int((compact[4:] + compact[:4]).translate(_BASE_36)) % 97 == 1
 
 
 def is_ipv4(text: str) -> bool:
@@ -92,10 +94,11 @@ class Recognizer:
     context: str
 
     def proposals(self, text: str) -> Iterator[tuple[int, int]]:
+        """The leftmost matches that do not overlap. One that is not confirmed is not retried."""
         return (match.span() for match in re.finditer(self.pattern, text))
 
     def spans(self, text: str) -> Iterator[Span]:
-        """The leftmost matches that do not overlap. One that is not confirmed is not retried."""
+        """The confirmed proposals, scored by their surroundings."""
         for start, end in self.proposals(text):
             if self.confirm(text[start:end]):
                 before = text[max(start - CONTEXT_CHARS, 0) : start]
@@ -120,6 +123,20 @@ class _EmailRecognizer(Recognizer):
             floor = end if start < at else at
 
 
+class _IbanRecognizer(Recognizer):
+    """Gives back groups until the checksum holds, as words such as `BIC` look like one more."""
+
+    def proposals(self, text: str) -> Iterator[tuple[int, int]]:
+        pattern, at = re.compile(self.pattern), 0
+        while match := pattern.search(text, at):
+            start, end = match.span()
+            while end > start and not self.confirm(text[start:end]):
+                end = text.rfind(" ", start, end)
+            if end > start:
+                yield start, end
+            at = max(end, start + 1)
+
+
 # The form of these is evidence enough: no context takes them below the default threshold.
 CORE_RECOGNIZERS = (
     _EmailRecognizer(
@@ -158,7 +175,7 @@ CORE_RECOGNIZERS = (
 
 RECOGNIZERS = (
     *CORE_RECOGNIZERS,
-    Recognizer(
+    _IbanRecognizer(
         kind="iban",
         hint=r"[A-Z]{2}[0-9]{2}",
         pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",

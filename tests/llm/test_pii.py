@@ -66,6 +66,18 @@ def test_validators_and_context_decide(text, kinds):
     assert [span.kind for span in found(text)] == kinds
 
 
+@pytest.mark.parametrize("iban", ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332"])
+@pytest.mark.parametrize("after", ["BIC ABCDESBB", "EUR 25", "2024 RENT", "500", "{iban}"])
+def test_an_iban_ends_before_words_that_look_like_more_of_its_groups(iban, after):
+    text = f"pay {iban} {after.format(iban=iban)}"
+    ibans = [text[span.start : span.end] for span in found(text) if span.kind == "iban"]
+    assert ibans == [iban] * text.count(iban)
+
+
+def test_an_iban_is_found_behind_a_code_that_looks_like_its_first_group():
+    assert [span[:3] for span in found("FY24 NL91 ABNA 0417 1643 00")] == [("iban", 5, 27)]
+
+
 def test_context_moves_the_score_both_ways():
     scores = [found(f"{word} 10.0.0.1")[0].score for word in ("version", "see", "server")]
     assert scores == sorted(set(scores))
