@@ -49,7 +49,7 @@ def _digests(parts: Iterable[dict], template: MarkedTemplate) -> dict:
         text = part["text"]
         totals["formatted_chars"] += len(text)
         totals["rewrites_history"] |= part["rewrites_history"]
-        for role, message in template.parse(text):
+        for role, message in template.parse(text, continued=part["part"] > 0):
             turns.update(f"{role}\n{message}\n".encode())
             totals["n_turns"] += 1
         for span in part["loss_mask"]:

@@ -39,9 +39,13 @@ def format_conversations(
 
     Returns `conv_id`, `part`, `is_whole`, the formatted `text`, the span of each of its `turns`,
     whether the template `rewrites_history` on it, and the `loss_mask`: the spans of the trained
-    role's messages, without markup. A large conversation is not gathered in one task, but rendered
-    in consecutive parts, whose numbers rise from 0. A part has at most `max_turns` messages, and at
-    most `max_bytes` of text before its last one. No message is cut.
+    role's messages, without markup. Spans count from the start of their row's text.
+
+    If the template has `render_more`, a large conversation is not gathered in one task, but
+    rendered in parts, whose numbers rise from 0. They are slices of one transcript: joined in order
+    they give the whole rendering. A part has at most `max_turns` messages, and at most `max_bytes`
+    of text before its last one. No message is cut. Any other template may use or rewrite turns
+    however far back, so it gets each conversation whole, whatever its size.
 
     Rows are ordered by turn, null first, and ties by role and then text; repeated rows all stay. A
     null role or text is empty, and the rows without an id form one conversation. Other columns are
@@ -52,11 +56,6 @@ def format_conversations(
     prepare_workers(messages.sparkSession)
     order = ["turn", "role", "text"]
     messages = messages.select("conv_id", *order).fillna("", ["role", "text"])
-    # One budget serves both limits, as a short message weighs a turn's share of it.
-    least_weight = max_bytes // max_turns
-    weight, budget = f"greatest(octet_length(text), {least_weight})", least_weight * max_turns
-    weights = messages.groupBy("conv_id").agg(F.expr(f"sum({weight}) AS weight"))
-    long_ids = materialize(weights.where(F.col("weight") > budget).select("conv_id"))
 
     def formatted(rows: DataFrame, part: str, is_whole: bool) -> DataFrame:
         parts = rows.groupBy("conv_id", F.expr(f"bigint({part}) AS part"))
@@ -64,6 +63,13 @@ def format_conversations(
         rendered = gathered.withColumn("output", _rendering(template, trained_role))
         return rendered.select("conv_id", "part", F.lit(is_whole).alias("is_whole"), "output.*")
 
+    if template.render_more is None:
+        return formatted(messages, "0", is_whole=True)
+    # One budget serves both limits, as a short message weighs a turn's share of it.
+    least_weight = max_bytes // max_turns
+    weight, budget = f"greatest(octet_length(text), {least_weight})", least_weight * max_turns
+    weights = messages.groupBy("conv_id").agg(F.expr(f"sum({weight}) AS weight"))
+    long_ids = materialize(weights.where(F.col("weight") > budget).select("conv_id"))
     if long_ids.isEmpty():
         return formatted(messages, "0", is_whole=True)
     short, long = (
@@ -79,16 +85,17 @@ def _rendering(template: Template, trained_role: str) -> Column:
     returns = StructType.fromDDL(_FORMATTED)
     arrow_type = to_arrow_type(returns)
 
-    def render(rows: list[dict]) -> tuple:
+    def render(rows: list[dict], part: int) -> tuple:
         turns = [Turn(template.escape(row["role"]), template.escape(row["text"])) for row in rows]
-        rendering = render_with_spans(template.render, turns)
+        rendering = render_with_spans(template.render_more if part else template.render, turns)
         mask = [(t.text_start, t.text_end) for t in rendering.turns if t.role == trained_role]
         return *rendering, mask
 
-    def render_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+    def render_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch, numbers in batches:
             for start in range(0, len(batch), _CONVERSATIONS_AT_ONCE):
                 conversations = batch.slice(start, _CONVERSATIONS_AT_ONCE).to_pylist()
-                yield pa.array(map(render, conversations), arrow_type)
+                parts = numbers.slice(start, _CONVERSATIONS_AT_ONCE).to_pylist()
+                yield pa.array(map(render, conversations, parts), arrow_type)
 
-    return F.arrow_udf(render_batches, returns)("turns")
+    return F.arrow_udf(render_batches, returns)("turns", "part")

@@ -16,10 +16,18 @@ class Template:
     A control string inside a message gets a backslash after its first character: `</s>` becomes
     `<\/s>`. What already looks like that gets one more, so escaping can be undone, and all other
     text stays as it is.
+
+    `render_more` is for templates in which later turns add the same text whatever came before:
+    `render(earlier + later)` must equal `render(earlier) + render_more(later)`.
     """
 
-    def __init__(self, render: Callable[[Sequence[Turn]], str], controls: Sequence[str] = ()):
-        self.render = render
+    def __init__(
+        self,
+        render: Callable[[Sequence[Turn]], str],
+        controls: Sequence[str] = (),
+        render_more: Callable[[Sequence[Turn]], str] | None = None,
+    ):
+        self.render, self.render_more = render, render_more
         heads, tails = {c[:1] for c in controls}, "".join(c[1:] for c in controls)
         if heads & {*tails, "\\"} or "\\" in tails or any(len(c) < 2 for c in controls):
             raise ValueError("a control string needs a first character that the rest never uses")
@@ -47,12 +55,12 @@ class MarkedTemplate(Template):
         other: tuple[str, str, str],
         controls: Sequence[str],
     ):
-        super().__init__(self._render, controls)
+        super().__init__(self._render, controls, self._render_more)
         self._opening, self._markers, self._other = opening, dict(markers), other
 
-    def parse(self, text: str) -> list[Turn]:
-        """The unescaped turns of a rendering."""
-        turns, at = [], len(self._opening)
+    def parse(self, text: str, continued: bool = False) -> list[Turn]:
+        """The unescaped turns of a rendering, or of a `continued` part, which has no opening."""
+        turns, at = [], 0 if continued else len(self._opening)
         while at < len(text):
             role, start, closer = self._header(text, at)
             end = text.index(closer, start)
@@ -71,8 +79,11 @@ class MarkedTemplate(Template):
         return text[at + len(opener) : end], end + len(middle), closer
 
     def _render(self, turns: Sequence[Turn]) -> str:
+        return self._opening + self._render_more(turns)
+
+    def _render_more(self, turns: Sequence[Turn]) -> str:
         before, middle, after = self._other
-        parts = [self._opening]
+        parts = []
         for role, text in turns:
             opener, closer = self._markers.get(role) or (before + role + middle, after)
             parts += opener, text, closer

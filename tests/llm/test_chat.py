@@ -129,5 +129,29 @@ def test_one_message_repeated_many_times_fills_whole_parts(spark):
     assert_same_rows(read_back(formatted).drop("formatted_chars"), digests(rows))
 
 
+@pytest.mark.parametrize("limits", [{"max_turns": 3}, {"max_turns": 20, "max_bytes": 20}])
+def test_the_parts_join_to_the_whole_rendering(spark, limits):
+    turns = [Turn(("user", "assistant")[n % 2], f"line {n}") for n in range(10)]
+    rows = [(1, n, *turn) for n, turn in enumerate(turns)]
+    formatted = format_conversations(messages(spark, rows), **limits)
+    parts, whole = [row.text for row in formatted.orderBy("part").collect()], INSTRUCT.render(turns)
+    assert len(parts) > 1 and "".join(parts) == whole
+    expected = [row | {"formatted_chars": len(whole)} for row in digests(rows)]
+    assert [row.asDict() for row in read_back(formatted).collect()] == expected
+
+
+def test_a_rewrite_is_detected_however_far_back_it_reaches(spark):
+    def render(turns):
+        withdrawn = any(turn.text == "forget it" for turn in turns)
+        return "".join(f"{n}({turn.text})" for n, turn in enumerate(turns) if n or not withdrawn)
+
+    turns = [*(Turn("assistant", f"line {n}") for n in range(12)), Turn("user", "forget it")]
+    rows = [(1, n, *turn) for n, turn in enumerate(turns)]
+    formatted = format_conversations(messages(spark, rows), Template(render), max_turns=3)
+    parts = formatted.orderBy("part").collect()
+    assert "".join(row.text for row in parts) == render(turns)
+    assert all(row.rewrites_history for row in parts)
+
+
 def test_no_messages_give_no_rows(spark):
     assert read_back(format_conversations(messages(spark, []))).count() == 0
