@@ -1,21 +1,27 @@
 """The corpus operators as functions of `(spark, data_dir)`, each over its whole table.
 
 `data_dir` holds `documents.parquet` (`doc_id`, `text`, `lang`, `source`), `labels.parquet`
-(`doc_id`, `quality`) and `embeddings.parquet` (`vec_id`, `embedding`). Where plain SQL can state a
-result, a DuckDB file of the query's name lies here too, and the tests hold the query to it.
+(`doc_id`, `quality`) and `embeddings.parquet` (`vec_id`, `embedding`, `label`). Where plain SQL can
+state a result, a DuckDB file of the query's name lies here too, and the tests hold the query to it.
 """
 
+import hashlib
 import os
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireledger.llm import language, mixing, neighbours, pii, quality
+from hireledger.functions.joins import join_null_safe
+from hireledger.llm import language, mixing, neighbours, pii, quality, whitening
+from hireledger.llm.compression import compress_vectors
 from hireledger.llm.exact_duplicates import exact_duplicates
+from hireledger.llm.grid import Grid
 from hireledger.llm.near_duplicates import Resemblance, near_duplicates
 from hireledger.llm.pieces import PieceModel, encode_documents, read_model
+from hireledger.llm.simhash import simhash_duplicates
 from hireledger.llm.substrings import remove_repeated_passages
+from hireledger.sources.scratch import materialize
 
 SOURCE_WEIGHTS = mixing.cyclic_weights([5, 2, 1])
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -106,6 +112,52 @@ def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None =
     return encoded.selectExpr("doc_id", "bigint(size(token_ids)) n_tokens", "token_ids", "lossless")
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint of word triples, and its group within three differing bits."""
+    groups = simhash_duplicates(read_corpus(spark, data_dir), shingle_words=3, radius=3)
+    digits = "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint"
+    return groups.selectExpr("doc_id", digits, "component_id", "kept")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as four bytes, with its error, its label's and a digest of the codebooks."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    codebooks, coded = compress_vectors(vectors, parts=4, entries=256, rounds=4, carry=["label"])
+    coded = materialize(coded)
+    per_label = materialize(coded.groupBy("label").agg(F.expr("sum(error) AS label_error")))
+    listed = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    return join_null_safe(coded, per_label, ["label"]).selectExpr(
+        "vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "label_error",
+        f"'{hashlib.sha256(listed.encode()).hexdigest()}' AS codebooks_sha256",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's whitened coordinates along the eight main axes, one row for each.
+
+    `deviation` grows with the square of `n`. It is null where it outgrows 64 bits, from about three
+    million unit vectors on; `exact_deviation` always holds it.
+    """
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    whitener = whitening.fit_whitener(vectors, components=8, grid=Grid(1024, offset=100_000))
+    rows = materialize(whitener.whiten(vectors))
+    shares = F.lit(whitener.explained.tolist()).cast("array<double>")
+    per_axis = rows.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (axis, whitened)")
+    return per_axis.select(
+        "vec_id",
+        F.expr("axis + 1 AS component"),
+        F.lit(whitener.rows).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS BIGINT) AS deviation"),
+        "whitened",
+        shares[F.col("axis")].alias("explained"),
+        F.lit(whitening.identity_error(rows, len(whitener.variances))).alias("identity_error"),
+        F.col("deviation").alias("exact_deviation"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the id's digits leaves this remainder; false without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

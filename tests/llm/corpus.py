@@ -12,7 +12,8 @@ from hireledger.sources.literals import small_table
 # Names that the operators use for their own columns.
 CLASHING = (
     "text_key kept score size bucket count copies weight component rank spans key lot part rows "
-    "statistics token_ids lang_pred record norm turns"
+    "statistics token_ids lang_pred record norm turns fingerprint cell point serial carried code "
+    "error whitened deviation"
 ).split()
 
 
@@ -57,6 +58,15 @@ ODD_ROWS = [
     (2**63 - 1, prose("largest id", 50)),
 ]
 
+# Embeddings that no operator can use.
+UNUSABLE_VECTORS = [None, [1.0, None], [float("nan"), 1.0], [1.0, float("inf")], [-float("inf")]]
+
+
+def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of vec_id and embedding, in three partitions, with clashing columns."""
+    table = small_table(spark, rows, "vec_id long, embedding array<double>")
+    return with_clashing_columns(table.repartition(3))
+
 
 def documents(spark: SparkSession, rows: Iterable[tuple], *more: str) -> DataFrame:
     """Rows of doc_id, text and more text columns, in three partitions, with clashing columns."""
@@ -68,9 +78,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in CLASHING})
 
 
-def sql_over_documents(path: str, sql: str) -> list[dict]:
+def sql_over_documents(path: str, sql: str, view: str = "documents") -> list[dict]:
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM read_parquet('{path}')")
+        connection.execute(f"CREATE VIEW {view} AS FROM read_parquet('{path}')")
         result = connection.execute(sql)
         names = [column[0] for column in result.description]
         return [dict(zip(names, row)) for row in result.fetchall()]
