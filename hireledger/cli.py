@@ -32,8 +32,9 @@ from hireledger.sources.inputs import (
     read_tables,
     stream_table,
 )
+from hireledger.sources.markers import Receipt
 from hireledger.sources.store import STORE_TABLES, Store
-from hireledger.sources.table import Receipt, Table
+from hireledger.sources.table import Table
 from hireledger.streaming import applications, ingest, offers
 from hireledger.streaming import verification as checks
 
@@ -58,7 +59,7 @@ QUESTIONS = {
 
 _ARGUMENTS = {
     "store": {"help": "location of the store"},
-    "data_dir": {"help": "folder with the input tables, each named <table>.parquet"},
+    "data_dir": {"help": "folder with the input tables, each named <table>.parquet or .csv"},
     "out_dir": {"help": "folder for the written datasets"},
     "table": {"help": "location of one table"},
     "query": {"choices": all_queries(), "metavar": "query", "help": "see the command 'queries'"},
@@ -71,10 +72,10 @@ _ARGUMENTS = {
     "first_day": {"type": date.fromisoformat},
     "last_day": {"type": date.fromisoformat},
     "--as-of": {"type": datetime.fromisoformat, "help": "run time in UTC (default: now)"},
-    "--first-day": {"type": date.fromisoformat, "help": "start of a daily series or forecast"},
-    "--last-day": {"type": date.fromisoformat, "help": "end of a daily series"},
+    "--first-day": {"type": date.fromisoformat, "help": "first day of the period to work on"},
+    "--last-day": {"type": date.fromisoformat, "help": "last day of the period to work on"},
     "--cutoff": {"type": datetime.fromisoformat, "help": "end of a predictor's training rows"},
-    "--dictionary": {"help": "folder with metric_dictionary.parquet (default: built in)"},
+    "--dictionary": {"help": "folder with metric_dictionary.parquet or .csv (default: built in)"},
     "--tables": {"nargs": "+", "choices": STORE_TABLES, "default": STORE_TABLES},
     "--load-id": {"help": "names the intake, so that it is appended only once"},
     "--files": {"action": "store_true", "help": "data_dir holds the CSV files themselves"},
@@ -82,7 +83,7 @@ _ARGUMENTS = {
     "--due-only": {"action": "store_true", "help": "skip offers that the log already covers"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing it"},
-    "--superseded": {"action": "store_true", "help": "list the files no longer in use instead"},
+    "--superseded": {"action": "store_true", "help": "list the folders no longer in use instead"},
 }
 _SHOWN_ROWS = 50
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
@@ -113,6 +114,21 @@ class Call:
             return read_table(self.spark, self.args.dictionary, "metric_dictionary")
         return default_dictionary(self.spark)
 
+    @property
+    def table(self) -> Table:
+        folder, _, name = self.args.table.rstrip("/").rpartition("/")
+        return Store(self.spark, folder or ".").table(name)
+
+    @property
+    def days(self) -> dict[str, date | None]:
+        return {"first_day": self.args.first_day, "last_day": self.args.last_day}
+
+    @property
+    def export_lines(self) -> DataFrame:
+        if self.args.files:
+            return read_lines(self.spark, self.args.data_dir)
+        return self.input("offer_csv_lines")
+
     def input(self, name: str) -> DataFrame:
         return read_table(self.spark, self.args.data_dir, name)
 
@@ -156,13 +172,19 @@ def _append(call: Call) -> DataFrame:
 @_command("import-csv", "store", "data_dir", "--files")
 def _import_csv(call: Call) -> DataFrame:
     """Read other offices' offer exports, setting bad lines aside."""
-    args = call.args
-    lines = read_lines(call.spark, args.data_dir) if args.files else call.input("offer_csv_lines")
-    written = loading.import_offer_csv(call.store, lines)
+    written = loading.import_offer_csv(call.store, call.export_lines)
     good = written["imported_offers"].selectExpr("'ok' AS outcome", "count(*) AS lines")
     return good.union(written["quarantined_lines"].groupBy("reason").count())
 
 
+@_command("consolidate", "store", "data_dir", "--files", "--as-of")
+def _consolidate(call: Call) -> DataFrame:
+    """Take other offices' offer exports into the store, checking each seal on arrival."""
+    checks = loading.consolidate_offer_exports(call.store, call.export_lines, call.as_of)
+    skipped = call.store.table(loading.SKIPPED_LINES).read().groupBy("reason").count()
+    return checks.groupBy("result").count().union(skipped).toDF("outcome", "records")
+
+
 @_command("merge", "store", "data_dir", "--as-of")
 def _merge(call: Call) -> DataFrame:
     """Merge the milestone feed into the applications."""
@@ -190,18 +212,19 @@ def _record(call: Call) -> DataFrame:
     return outcomes.groupBy("outcome").count()
 
 
-@_command("verify", "store", "--due-only", "--as-of")
+@_command("verify", "store", "--due-only", "--as-of", "--first-day", "--last-day")
 def _verify(call: Call) -> DataFrame:
     """Check signed offers against their seals and log the outcomes."""
-    if call.args.due_only:
-        return verification_tally(verification.incremental_verification(call.store, call.as_of))
-    return verification_tally(verification.verification_run(call.store, call.as_of))
+    due_only = call.args.due_only
+    job = verification.incremental_verification if due_only else verification.verification_run
+    return verification_tally(job(call.store, call.as_of, **call.days))
 
 
-@_command("reconcile", "store")
+@_command("reconcile", "store", "--first-day", "--last-day")
 def _reconcile(call: Call) -> DataFrame:
     """Update the stored statuses and tamper flags from a fresh check."""
-    return verification.reconcile_status(call.store).groupBy("verification_status").count()
+    corrected = verification.reconcile_status(call.store, **call.days)
+    return corrected.groupBy("verification_status").count()
 
 
 @_command("escalate", "store", "out_dir", "--as-of")
@@ -250,6 +273,12 @@ def _export(call: Call) -> None:
         print(f"{call.args.out_dir}/{name}/*.csv")
 
 
+@_command("audit-exports", "out_dir")
+def _audit_exports(call: Call) -> DataFrame:
+    """Tell whether the exports in a folder are complete, undamaged and from one run."""
+    return reports.audit_exports(call.spark, call.args.out_dir)
+
+
 @_command("report", "store", "out_dir", "--dictionary")
 def _report(call: Call) -> DataFrame:
     """Write the CSV exports and the report's panel tables."""
@@ -292,7 +321,7 @@ def _score(call: Call) -> DataFrame:
     args = call.args
     predictor = predictors.load(call.spark, QUESTIONS[args.question], args.model_dir)
     scores = predictor.score(*read_events_and_candidates(call.spark, args.data_dir), args.since)
-    return Table(call.spark, args.table).replace(scores)
+    return call.table.replace(scores)
 
 
 @_command("compact", "store")
@@ -303,16 +332,17 @@ def _compact(call: Call) -> DataFrame:
 
 @_command("paths", "table", "--superseded")
 def _paths(call: Call) -> None:
-    """List the Parquet files that hold a table, for other tools to read."""
-    table = Table(call.spark, call.args.table)
-    current = [file.path for file in table.current().files]
-    print(*(compaction.superseded_files(table) if call.args.superseded else current), sep="\n")
+    """List the Parquet folders that hold a table, for other tools to read."""
+    folders = call.table.current().folders
+    if call.args.superseded:
+        folders = [folder.path for folder in compaction.superseded_folders(call.table)]
+    print(*folders, sep="\n")
 
 
 @_command("show", "table")
 def _show(call: Call) -> DataFrame:
     """Show the first rows of a table."""
-    return Table(call.spark, call.args.table).read()
+    return call.table.read()
 
 
 @_command(

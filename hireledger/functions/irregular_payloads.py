@@ -1,5 +1,6 @@
 """Readers for the few payloads that are not in the standard layout. They run on executors."""
 
+import hashlib
 import json
 import re
 import sys
@@ -29,14 +30,13 @@ _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
 def batched(function: Callable, result_type: pa.DataType) -> Callable:
-    """Lift a function of one text to Arrow batches. Nulls stay null."""
+    """Lift a function of one text to Arrow batches."""
 
     def apply(texts: pa.Array) -> pa.Array:
         digit_limit = sys.get_int_max_str_digits()
         sys.set_int_max_str_digits(0)
         try:
-            values = texts.to_numpy(zero_copy_only=False)
-            return pa.array([None if t is None else function(t) for t in values], result_type)
+            return pa.array([*map(function, texts.to_numpy(zero_copy_only=False))], result_type)
         finally:
             sys.set_int_max_str_digits(digit_limit)
 
@@ -50,9 +50,9 @@ def canonical(value: object) -> str:
         return _canonical_when_deep(value)
 
 
-def canonical_text(text: str) -> str | None:
+def seal(text: str) -> str | None:
     value = _parse(text)
-    return None if value is _INVALID else canonical(value)
+    return None if value is _INVALID else hashlib.sha256(canonical(value).encode()).hexdigest()
 
 
 def terms(text: str) -> dict | None:

@@ -5,11 +5,13 @@ each separator, and everything outside printable ASCII escaped. Spark's JSON fun
 produce those bytes: they drop unknown keys or rewrite numbers, which would let edits pass.
 
 Nearly all payloads have the standard layout that `with_payload` writes. One regular expression
-recognises them and they never leave the JVM. Only the other texts are sent to Python, in Arrow
-batches, within the same pass over the rows.
+recognises them, and they are read in a pass that never leaves the JVM. A second pass picks out the
+other rows, and only those reach a Python worker, in Arrow batches.
 """
 
+import re
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +46,8 @@ _STANDARD_LAYOUT = (
     + ", ?".join(f'"{name}": ?{_INTEGER if name == SALARY else _STRING}' for name in MEMBERS)
     + r"\}\z"
 )
+# Recording what each group matched is a good part of the matcher's work.
+_ANY_STANDARD = re.sub(r"\((?!\?)", "(?:", _STANDARD_LAYOUT)
 _SORTED_LAYOUT = (
     "{" + ", ".join(f'"{name}": ${MEMBERS.index(name) + 1}' for name in sorted(MEMBERS)) + "}"
 )
@@ -53,6 +57,47 @@ STANDARD_SHAPE = [("$", "object")] + [
     (f"$.{name}", "integer" if name == SALARY else "string") for name in MEMBERS
 ]
 
+# The salary is the last of the sorted standard members, so its digits and a brace end the text.
+_ENDING = "substring_index(_canonical, ' ', -1)"
+_SALARY = f"BIGINT(btrim({_ENDING}, '}}'))"
+
+
+class Reading(NamedTuple):
+    """A column that is read from a payload, in both of the two ways.
+
+    `standard` is SQL over `_canonical`, the canonical JSON of a standard payload. `irregular` is
+    the Python function of any other text, and returns the type `result`.
+    """
+
+    column: str
+    standard: str
+    irregular: Callable[[str], object]
+    result: str
+
+
+# Computed afresh; null if the payload is not JSON.
+SEAL = Reading("seal", "sha2(_canonical, 256)", irregular_payloads.seal, "STRING")
+# The six members; null unless the payload is an object. One of another type is null.
+TERMS = Reading("terms", f"from_json(_canonical, '{_TERMS}')", irregular_payloads.terms, _TERMS)
+# The salary, where it is written as a 64-bit integer.
+SALARY_AMOUNT = Reading(SALARY, _SALARY, irregular_payloads.salary, "BIGINT")
+# The canonical JSON cut into `head`, `salary` and `tail`, if it has such a salary.
+SALARY_TEMPLATE = Reading(
+    "template",
+    "nvl2(_canonical, named_struct("
+    f"'head', left(_canonical, length(_canonical) - length({_ENDING})),"
+    f" 'salary', {_SALARY}, 'tail', '}}'), NULL)",
+    irregular_payloads.salary_template,
+    "head STRING, salary BIGINT, tail STRING",
+)
+# The distinct paths and value types; null for the standard layout, which has `STANDARD_SHAPE`.
+IRREGULAR_SHAPE = Reading(
+    "shape",
+    "NULL",
+    irregular_payloads.shape,
+    "ARRAY<STRUCT<json_path: STRING, value_type: STRING>>",
+)
+
 
 def json_string(text: str) -> Column:
     """The text as a canonical JSON string, quotes included."""
@@ -90,82 +135,40 @@ def with_payload(terms: DataFrame, issuer: str) -> DataFrame:
     return terms.withColumns(values).withColumns(built).drop(*values)
 
 
-def with_seal(offers: DataFrame) -> DataFrame:
-    """Add `seal`, computed afresh from `offer_payload`; null if that is null or not JSON."""
-    standard = F.expr("_reordered != offer_payload")
-    irregular = _in_python(irregular_payloads.canonical_text, "STRING", unless=standard)
-    return (
-        offers.withColumn("_reordered", _reordered())
-        .withColumn("seal", F.sha2(F.when(standard, F.col("_reordered")).otherwise(irregular), 256))
-        .drop("_reordered")
-    )
+def with_readings(offers: DataFrame, *readings: Reading) -> DataFrame:
+    """Add columns that are read from `offer_payload`. All are null if that is.
 
-
-def with_terms(offers: DataFrame) -> DataFrame:
-    """Add `terms`, a struct of the six members; null unless the payload is a JSON object.
-
-    A member that is absent or has another type is null.
+    Each of the two passes runs `offers`, so it should be a scan. Neither shuffles.
     """
-    standard = F.col("_standard")
-    irregular = _in_python(irregular_payloads.terms, _TERMS, unless=standard)
-    terms = F.when(standard, F.from_json("offer_payload", _TERMS)).otherwise(irregular)
-    return offers.withColumn("_standard", _standard()).withColumn("terms", terms).drop("_standard")
-
-
-def with_salary(offers: DataFrame) -> DataFrame:
-    """Add `salary_inr` from the payload, where it is written as a 64-bit integer."""
-    standard = F.expr("_digits != ''")
-    irregular = _in_python(irregular_payloads.salary, "BIGINT", unless=standard)
-    digits = F.regexp_extract("offer_payload", _STANDARD_LAYOUT, MEMBERS.index(SALARY) + 1)
-    return (
-        offers.withColumn("_digits", digits)
-        .withColumn(SALARY, F.when(standard, F.expr("BIGINT(_digits)")).otherwise(irregular))
-        .drop("_digits")
+    # Any other text comes back unchanged. As a generator, this is not copied into the filter.
+    reordered = F.regexp_replace("offer_payload", _STANDARD_LAYOUT, _SORTED_LAYOUT)
+    standard = (
+        offers.withColumn("_canonical", F.explode(F.array(reordered)))
+        .where("offer_payload IS NULL OR _canonical != offer_payload")
+        .withColumns({reading.column: F.expr(reading.standard) for reading in readings})
+        .drop("_canonical")
     )
+    in_python = {reading.column: _in_python(reading) for reading in readings}
+    return standard.union(offers.where(~is_standard()).withColumns(in_python))
 
 
-def with_salary_template(offers: DataFrame) -> DataFrame:
-    """Add `template`: the canonical JSON cut into `head`, `salary` and `tail`, if it has one."""
-    standard = F.expr("_reordered != offer_payload")
-    irregular = _in_python(
-        irregular_payloads.salary_template,
-        "head STRING, salary BIGINT, tail STRING",
-        unless=standard,
-    )
-    # The salary is the last of the sorted standard members.
-    ending = "substring_index(_reordered, ' ', -1)"
-    cut = F.expr(
-        f"named_struct('head', left(_reordered, length(_reordered) - length({ending})),"
-        f" 'salary', BIGINT(btrim({ending}, '}}')), 'tail', '}}')"
-    )
-    return (
-        offers.withColumn("_reordered", _reordered())
-        .withColumn("template", F.when(standard, cut).otherwise(irregular))
-        .drop("_reordered")
-    )
-
-
-def irregular_shape() -> Column:
-    """The distinct paths and value types in `offer_payload`; null for the standard layout."""
-    return _in_python(
-        irregular_payloads.shape,
-        "ARRAY<STRUCT<json_path: STRING, value_type: STRING>>",
-        unless=_standard(),
-    )
+def with_seal(offers: DataFrame) -> DataFrame:
+    """Add `seal`, computed afresh from `offer_payload`; null if that is null or not JSON."""
+    return with_readings(offers, SEAL)
 
 
-def _standard() -> Column:
-    return F.rlike("offer_payload", F.lit(_STANDARD_LAYOUT))
+def with_salary(offers: DataFrame) -> DataFrame:
+    """Add `salary_inr` from the payload, where it is written as a 64-bit integer."""
+    return with_readings(offers, SALARY_AMOUNT)
 
 
-def _reordered() -> Column:
-    """Canonical JSON of a standard payload; any other text comes back unchanged."""
-    return F.regexp_replace("offer_payload", _STANDARD_LAYOUT, _SORTED_LAYOUT)
+def is_standard() -> Column:
+    """Whether `offer_payload` has the standard layout; null without one."""
+    return F.rlike("offer_payload", F.lit(_ANY_STANDARD))
 
 
-def _in_python(function: Callable, result_ddl: str, unless: Column) -> Column:
-    result_type = DataType.fromDDL(result_ddl)
-    batched = irregular_payloads.batched(function, to_arrow_type(result_type))
+def _in_python(reading: Reading) -> Column:
+    result_type = DataType.fromDDL(reading.result)
+    batched = irregular_payloads.batched(reading.irregular, to_arrow_type(result_type))
     # Marked nondeterministic only so that the optimiser does not copy it into later filters.
-    udf = F.arrow_udf(batched, result_type).asNondeterministic()
-    return udf(F.when(~unless, F.col("offer_payload")))
+    return F.arrow_udf(batched, result_type).asNondeterministic()("offer_payload")

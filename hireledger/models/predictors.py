@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireledger.functions.irregular_payloads import SALARY
 from hireledger.functions.payloads import with_salary
 from hireledger.functions.times import time_literal
 from hireledger.models.questions import Question
@@ -105,9 +106,10 @@ def _input_names(question: Question) -> list[str]:
 
 
 def _inputs(question: Question, events: DataFrame, candidates: DataFrame, *more: str) -> DataFrame:
-    # Payloads are read only if a measure or flag uses the salary.
     derived = [f"{sql} AS {name}" for name, sql in (question.measures | question.flags).items()]
-    narrow = with_salary(events).selectExpr("candidate_id", *derived, *more)
+    if any(SALARY in sql for sql in derived):
+        events = with_salary(events)
+    narrow = events.selectExpr("candidate_id", *derived, *more)
     return with_candidate(narrow, candidates, *_CATEGORIES).drop("candidate_id")
 
 

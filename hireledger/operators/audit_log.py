@@ -27,6 +27,27 @@ def recent_verifications(log: DataFrame, count: int = 50) -> DataFrame:
     )
 
 
+def verification_days(log: DataFrame) -> DataFrame:
+    """Per day, null being one: its checks by result, the offers behind them, and their ids.
+
+    Checks beyond the number of offers are retried writes or further runs.
+    """
+    per_offer = log.groupBy(F.expr("DATE(verified_at) AS day"), *APPLICATION_KEY).agg(
+        F.expr("count(*) AS checks"),
+        F.expr("count_if(result = 'PASS') AS passed"),
+        F.expr("count_if(result = 'FAIL') AS failed"),
+        F.expr("min(log_id) AS first_log_id"),
+        F.expr("max(log_id) AS last_log_id"),
+    )
+    return per_offer.groupBy("day").agg(
+        *[F.expr(f"sum({name}) AS {name}") for name in ("checks", "passed", "failed")],
+        F.expr("count(*) AS offers"),
+        F.expr("count_if(failed > 0) AS failing_offers"),
+        F.expr("min(first_log_id) AS first_log_id"),
+        F.expr("max(last_log_id) AS last_log_id"),
+    )
+
+
 def offers_due(events: DataFrame, log: DataFrame) -> DataFrame:
     """The signed offers whose current hash has no result in the log yet."""
     offers = events.where(IS_VERIFIABLE)

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.functions.payloads import (
+    IRREGULAR_SHAPE,
+    SALARY_TEMPLATE,
     STANDARD_SHAPE,
-    irregular_shape,
+    TERMS,
+    is_standard,
+    with_readings,
     with_salary,
-    with_salary_template,
-    with_terms,
 )
-from hireledger.functions.times import parse_time_text
+from hireledger.functions.times import parse_time_text, week_start
 from hireledger.operators.applications import IS_SIGNED, IS_VERIFIABLE, with_candidate
 from hireledger.scaling.groups import join_summary, over_all_cores
 from hireledger.scaling.quantiles import exact_quantiles
@@ -28,7 +30,7 @@ def payload_row_mismatches(events: DataFrame, candidates: DataFrame) -> DataFram
     """
     # Payloads are read before the join, so that only their short members are shuffled.
     stated = (
-        with_terms(events.where("offer_payload IS NOT NULL"))
+        with_readings(events.where("offer_payload IS NOT NULL"), TERMS)
         .where("terms IS NOT NULL")
         .withColumn("stated_time", parse_time_text("terms.offer_date"))
     )
@@ -64,8 +66,7 @@ def payload_key_profile(events: DataFrame) -> DataFrame:
     )
     # Standard payloads are counted as one null entry, and spelled out only after counting.
     return (
-        events.where("offer_payload IS NOT NULL")
-        .select("event_id", irregular_shape().alias("shape"))
+        with_readings(events.where("offer_payload IS NOT NULL"), IRREGULAR_SHAPE)
         .selectExpr("event_id", "explode_outer(shape) AS entry")
         .groupBy("entry")
         .agg(F.expr("count(*) AS payloads"), F.expr("min(event_id) AS first_id"))
@@ -75,6 +76,24 @@ def payload_key_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def payload_layouts(events: DataFrame) -> DataFrame:
+    """Per week of loading, the payloads outside the standard layout, which Python has to read.
+
+    A jump shows that a sender has changed its format, before the checks get slow.
+    """
+    sized = events.where("offer_payload IS NOT NULL").select(
+        week_start("created_at").alias("load_week"),
+        F.octet_length("offer_payload").alias("bytes"),
+        is_standard().alias("is_standard"),
+    )
+    return sized.groupBy("load_week").agg(
+        F.expr("count(*) AS payloads"),
+        F.expr("count_if(NOT is_standard) AS irregular"),
+        F.expr("sum(if(is_standard, 0, bytes)) AS irregular_bytes"),
+        F.expr("max(bytes) AS largest_bytes"),
+    )
+
+
 def recover_sealed_salary(events: DataFrame, raises: range = USUAL_RAISES) -> DataFrame:
     """For each failing offer, the raise that, once undone, restores the stored hash."""
 
@@ -87,7 +106,7 @@ def recover_sealed_salary(events: DataFrame, raises: range = USUAL_RAISES) -> Da
         " (found, amount) ->"
         f" coalesce(found, if({matches_hash('template.salary - amount')}, amount, NULL)))"
     )
-    failing = with_salary_template(events.where(IS_VERIFIABLE)).where(
+    failing = with_readings(events.where(IS_VERIFIABLE), SALARY_TEMPLATE).where(
         f"template.salary >= 0 AND NOT {matches_hash('template.salary')}"
     )
     return (

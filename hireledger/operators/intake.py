@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType
 
-from hireledger.domain import CHECK_RESULTS, MILESTONES, STATUSES
+from hireledger.domain import APPLICATION_KEY, CHECK_RESULTS, MILESTONES, STATUSES
+from hireledger.functions.joins import join_null_safe
 from hireledger.functions.text import sql_words
 from hireledger.functions.times import parse_time_text
 from hireledger.scaling.groups import join_summary
 from hireledger.sources.schemas import CANDIDATE_FIELDS, OFFER_EXPORT
+from hireledger.sources.scratch import materialize
 
 # A CSV field is wholly quoted with inner quotes doubled, or free of commas and quotes.
 _CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -166,6 +168,25 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_reason_to_skip(records: DataFrame, candidates: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the `reason` why an imported application should not be stored; null if there is none.
+
+    The stored applications are first narrowed to those that a record names. So they are not
+    shuffled while the import is small, and repeats on both sides never multiply.
+    """
+    key = [*APPLICATION_KEY, "application_time"]
+    named = materialize(records.select(key).distinct())
+    stored = materialize(join_null_safe(events.select(key), named, key, "left_semi").distinct())
+    flagged = join_null_safe(records, stored.selectExpr("*", "true AS stored"), key, "left")
+    _, _, has_unknown_status = _STATUS_RULE
+    return with_known_candidate(flagged, candidates).selectExpr(
+        *records.columns,
+        "CASE WHEN known IS NULL THEN 'unknown_candidate'"
+        f" WHEN {has_unknown_status} THEN 'unknown_status'"
+        " WHEN stored THEN 'already_stored' END AS reason",
+    )
+
+
 def _typed(field: StructField) -> Column:
     if isinstance(field.dataType, TimestampNTZType):
         return parse_time_text(field.name)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.domain import APPLICATION_KEY, DEFAULT_ISSUER
-from hireledger.functions.payloads import with_payload, with_seal, with_terms
+from hireledger.functions.payloads import SEAL, TERMS, with_payload, with_readings, with_seal
 from hireledger.functions.text import shortened
 from hireledger.operators.applications import IS_FLAGGED, IS_SIGNED, IS_VERIFIABLE
 from hireledger.scaling.groups import join_summary
+from hireledger.sources.scratch import materialize
 
 # The columns of an application that recording an offer sets.
 OFFER_COLUMNS = (
@@ -143,7 +144,8 @@ def verify_selected_offers(
         requests.select("candidate_id").distinct(), "candidate_id"
     )
     offers = join_summary(events.where(IS_VERIFIABLE), requested, ["candidate_id"])
-    return with_terms(with_seal(offers)).selectExpr(
+    offers = offers.select("event_id", "candidate_id", "name", "offer_hash", "offer_payload")
+    return with_readings(materialize(offers), SEAL, TERMS).selectExpr(
         "event_id",
         "candidate_id",
         "name",

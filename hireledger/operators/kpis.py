@@ -30,7 +30,7 @@ from hireledger.operators.applications import (
     with_tth_micros,
 )
 from hireledger.operators.quality import hours_since
-from hireledger.operators.tallies import centi, tally
+from hireledger.operators.tallies import centi, first_day, hire_totals, tally
 from hireledger.scaling.quantiles import exact_quantiles
 from hireledger.sources.scratch import materialize
 
@@ -196,19 +196,27 @@ def funnel_of(tallies: DataFrame) -> DataFrame:
 
 def weekly_trend(events: DataFrame) -> DataFrame:
     """Applications, signed offers and mean time-to-hire per week of application."""
-    # Grouping by the week's first day in its year saves formatting a label for every row.
-    day = "DATE(application_time)"
-    first_day = F.expr(f"greatest(trunc({day}, 'week'), trunc({day}, 'year')) AS first_day")
-    return (
-        _volume_and_speed(events, first_day)
-        .select(
-            week_label("first_day").alias("week"),
-            F.expr("total AS applications"),
-            F.expr("signed AS offers_signed"),
-            "avg_tth_hours",
-        )
-        .orderBy("week")
+    return _labelled_weeks(_volume_and_speed(events, first_day()))
+
+
+def weeks_of(tallies: DataFrame) -> DataFrame:
+    """The weekly trend from tallies that have `first_day` among their keys, and hire totals."""
+    totals = tallies.groupBy("first_day").agg(
+        F.expr("sum(frequency) AS total"),
+        F.expr("sum(with_offer_signed_time) AS signed"),
+        F.expr("sum(hires) AS hires"),
+        F.expr("sum(micros) AS micros"),
     )
+    return _labelled_weeks(_with_mean_hours(totals))
+
+
+def _labelled_weeks(weeks: DataFrame) -> DataFrame:
+    return weeks.select(
+        week_label("first_day").alias("week"),
+        F.expr("total AS applications"),
+        F.expr("signed AS offers_signed"),
+        "avg_tth_hours",
+    ).orderBy("week")
 
 
 def weeks_with_hires(trend: DataFrame) -> DataFrame:
@@ -233,10 +241,13 @@ def _volume_and_speed(events: DataFrame, key: Column | str) -> DataFrame:
         .agg(
             F.expr("count(*) AS total"),
             F.expr("count(offer_signed_time) AS signed"),
-            F.expr("count(tth) AS hires"),
-            exact_sum("tth").alias("micros"),
+            *hire_totals(),
         )
     )
+    return _with_mean_hours(totals)
+
+
+def _with_mean_hours(totals: DataFrame) -> DataFrame:
     mean = tenths_half_away("micros", f"hires * {MICROS_PER_HOUR}BD")
     return totals.withColumn("avg_tth_hours", mean).drop("hires", "micros")
 

@@ -1,29 +1,75 @@
 """Counts of applications from which several reports can be drawn after a single scan."""
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.domain import MILESTONES
+from hireledger.functions.arithmetic import exact_sum
 from hireledger.functions.durations import centi_hours
-from hireledger.operators.applications import IS_FLAGGED, IS_VERIFIED
+from hireledger.operators.applications import IS_FLAGGED, IS_VERIFIED, with_tth_micros
+from hireledger.sources.scratch import materialize
 
 COUNTED = (*MILESTONES, "offer_hash", "verification_status")
 
 
+class ReportTallies(NamedTuple):
+    """Two tallies of all applications: by `centi`, and by `first_day` of the week and status."""
+
+    by_duration: DataFrame
+    by_week_and_status: DataFrame
+
+
+def counts(counted: Iterable[str] = COUNTED) -> dict[str, str]:
+    """SQL for a group's `frequency`, how many rows are `with_` each counted column, `verified` and
+    `tampered`, and for its `latest` application."""
+    return {
+        "frequency": "count(*)",
+        **{f"with_{column}": f"count({column})" for column in counted},
+        "verified": f"count_if({IS_VERIFIED})",
+        "tampered": f"count_if({IS_FLAGGED})",
+        "latest": "max(application_time)",
+    }
+
+
 def tally(events: DataFrame, *keys: Column | str, counted: Iterable[str] = COUNTED) -> DataFrame:
-    """Per group: its `frequency`, how many rows are `with_` each counted column, `verified` and
-    `tampered`, and the `latest` application. What a report does not use is never computed."""
-    return events.groupBy(*keys).agg(
-        F.expr("count(*) AS frequency"),
-        *[F.expr(f"count({column}) AS with_{column}") for column in counted],
-        F.expr(f"count_if({IS_VERIFIED}) AS verified"),
-        F.expr(f"count_if({IS_FLAGGED}) AS tampered"),
-        F.expr("max(application_time) AS latest"),
+    """The `counts` of each group. What a report does not use is never computed."""
+    return events.groupBy(*keys).agg(*_named(counts(counted)))
+
+
+def report_tallies(events: DataFrame) -> ReportTallies:
+    """Everything that reports show about applications, from the grouping sets of one scan.
+
+    Grouping by all keys at once would multiply durations by weeks. As sets they only add up, so the
+    written result follows the spread of the durations and the calendar, and not the rows.
+    """
+    keys = ["centi", "first_day", "verification_status"]
+    both = materialize(
+        with_tth_micros(events)
+        .select("*", centi(), first_day())
+        .groupingSets([keys[:1], keys[1:]], *keys)
+        .agg(F.expr("grouping(centi) = 0 AS by_duration"), *_named(counts()), *hire_totals())
     )
+    return ReportTallies(both.where("by_duration"), both.where("NOT by_duration"))
+
+
+def hire_totals() -> list[Column]:
+    """Aggregates over `tth`: the number of `hires` and their exact total of `micros`."""
+    return [F.expr("count(tth) AS hires"), exact_sum("tth").alias("micros")]
 
 
 def centi() -> Column:
     """The key that hour figures need: time-to-hire in hundredths of an hour."""
     return centi_hours("application_time", "offer_signed_time").alias("centi")
+
+
+def first_day() -> Column:
+    """The key of an application's week: its first day in its year, cheaper than a label."""
+    day = "DATE(application_time)"
+    return F.expr(f"greatest(trunc({day}, 'week'), trunc({day}, 'year')) AS first_day")
+
+
+def _named(aggregates: dict[str, str]) -> list[Column]:
+    return [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]

@@ -1,58 +1,100 @@
-"""Folding the small files that loads and updates leave behind. No row changes."""
+"""Folding the small files that loads leave behind, by a repartition. No row changes."""
 
 import time
 from collections import Counter
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hireledger.plans.parallel import together
 from hireledger.sources.files import Location
 from hireledger.sources.literals import small_table
-from hireledger.sources.store import STORE_TABLES, Store
-from hireledger.sources.table import Table
+from hireledger.sources.partitions import GRAINS, date_literals
+from hireledger.sources.store import LAYOUTS, STORE_TABLES, Store
+from hireledger.sources.table import Table, period_of
 
 SMALL_FILE_BYTES = 64 * 2**20
-TARGET_FILE_BYTES = 4 * SMALL_FILE_BYTES
+# A table may have this many partitions however small they are.
+FEW_PARTITIONS = 8
 
 _REPORT = (
     "table_name STRING, rows_before LONG, files_before LONG, rows_after LONG, files_after LONG,"
-    " superseded_files_left LONG"
+    " partitioned_by STRING, superseded_files_left LONG"
 )
 
 
-def compact_store(store: Store) -> DataFrame:
+def compact_store(store: Store, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Compact the tables of record, and report the rows and files of each before and after."""
 
     def size(table: Table) -> tuple[int, int]:
-        return table.read().count(), len(table.current().files)
+        folders = folder_sizes(table, table.current().folders)
+        return table.read().count(), sum(folder.files for folder in folders)
 
     def compact(name: str) -> tuple:
         table = store.table(name)
         before = size(table)
-        fold_small_files(table)
+        while True:
+            number = table.current().number
+            fit_periods(table, LAYOUTS[name].periods.grain, small_bytes)
+            fold_small_files(table, small_bytes=small_bytes)
+            # Fewer files compress better, which can make them small again.
+            if table.current().number == number:
+                break
         clear_own_folders(table)
-        return name, *before, *size(table), len(superseded_files(table))
+        left = sum(folder.files for folder in superseded_folders(table))
+        return name, *before, *size(table), table.current().periods.grain, left
 
     reports = together(store.spark, {name: partial(compact, name) for name in STORE_TABLES})
     return small_table(store.spark, reports.values(), _REPORT)
 
 
-def fold_small_files(table: Table, at_least: int = 2) -> None:
-    """Rewrite the small files of each partition that has so many, in ranges of the first column."""
-    while True:
-        version = table.current()
-        small = [file for file in version.files if file.size < SMALL_FILE_BYTES]
-        per_partition = Counter(file.partition for file in small)
-        folded = {file for file in small if per_partition[file.partition] >= max(at_least, 2)}
-        if not folded:
-            return
-        rows = table.read(version._replace(files=folded))
-        count = max(sum(file.size for file in folded) // TARGET_FILE_BYTES, 1)
-        order = F.expr(version.partition_by or "true"), rows.columns[0]
-        written = table.write_files(version, rows.repartitionByRange(count, *order))
-        table.commit(version.next(files=[*(f for f in version.files if f not in folded), *written]))
+def fit_periods(table: Table, finest: str, small_bytes: int = SMALL_FILE_BYTES) -> None:
+    """Partition a table by the shortest periods, from `finest` up, that are few or fill a file.
+
+    So a small table is not scattered over many days, and gets them back once it has grown.
+    """
+    version, grains = table.current(), GRAINS[GRAINS.index(finest) :]
+    size = sum(folder.bytes for folder in folder_sizes(table, version.folders))
+    choices = [version.periods._replace(grain=grain) for grain in grains]
+    counts = table.read(version).select([F.size(F.collect_set(c.start())) for c in choices]).first()
+    allowed = max(size // small_bytes, FEW_PARTITIONS)
+    periods = next(choice for choice, count in zip(choices, counts) if count <= allowed)
+    if periods == version.periods:
+        table.lay_out()
+    else:
+        rows = table.read(version)
+        table.swap(version._replace(periods=periods), version.folders, rows, gather=True)
+
+
+def fold_small_files(
+    table: Table,
+    periods: Collection[date | None] | None = None,
+    small_bytes: int = SMALL_FILE_BYTES,
+) -> None:
+    """In some or all periods, rewrite the folders of small files as files of four times that size.
+
+    Folders of large files stay, and so does a period's only small file.
+    """
+    version = table.current()
+    looked_at = [f for f in version.folders if periods is None or period_of(f) in periods]
+    small = [f for f in folder_sizes(table, looked_at) if f.bytes < f.files * small_bytes]
+    files, sizes = Counter(), Counter()
+    for folder in small:
+        files[period_of(folder.path)] += folder.files
+        sizes[period_of(folder.path)] += folder.bytes
+    wanted = {p: max(sizes[p] // (4 * small_bytes), 1) for p in files if files[p] > 1}
+    if not wanted:
+        return
+    old = [folder.path for folder in small if period_of(folder.path) in wanted]
+    rows, keys = table.read(version._replace(folders=old)), []
+    if version.periods:
+        period = version.periods.start()
+        in_period = F.map_from_arrays(F.array(date_literals(wanted)), F.lit([*wanted.values()]))
+        keys = [period, F.pmod(F.xxhash64(*rows.columns), in_period[period])]
+    table.swap(version, old, rows.repartition(sum(wanted.values()), *keys))
 
 
 def clear_own_folders(table: Table, grace_seconds: float = 0) -> None:
@@ -61,17 +103,27 @@ def clear_own_folders(table: Table, grace_seconds: float = 0) -> None:
     What other applications wrote may be in use by their readers or by copies of the store, and is
     left to a retention policy.
     """
-    paths = (file.path.removeprefix(f"{table.location}/") for file in table.current().files)
-    in_use, now = {path.partition("/")[0] for path in paths}, time.monotonic()
+    current, now = table.current().folders, time.monotonic()
+    in_use = {*current, *(path.rpartition("/")[0] for path in current)}
     for folder, unused_since in list(table.own_folders.items()):
-        if folder.path.rpartition("/")[2] not in in_use:
+        if folder.path not in in_use:
             table.own_folders[folder] = unused_since or now
             if now - table.own_folders[folder] >= grace_seconds:
                 folder.remove()
                 del table.own_folders[folder]
 
 
-def superseded_files(table: Table) -> list[str]:
-    """The table's files that its current version does not use. Ask while no job is writing."""
-    present = {path for path, _ in Location(table.spark, table.location).files()}
-    return sorted(present - {file.path for file in table.current().files})
+def superseded_folders(table: Table) -> list[Row]:
+    """The sizes of the table's folders that it no longer uses. Ask while no job is writing."""
+    home = [table.location] if Location(table.spark, table.location).exists() else []
+    current = set(table.current().folders)
+    return sorted(folder for folder in folder_sizes(table, home) if folder.path not in current)
+
+
+def folder_sizes(table: Table, paths: Collection[str]) -> list[Row]:
+    """The `path`, `files` and `bytes` of each folder at or below these. Spark lists the files."""
+    if not paths:
+        return []
+    files = table.spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    folders = files.groupBy(F.expr("regexp_replace(path, '/[^/]*$', '') AS path"))
+    return folders.agg(F.expr("count(*) AS files"), F.expr("sum(length) AS bytes")).collect()

@@ -25,12 +25,12 @@ def escalate_tampered_offers(store: Store, notice_dir: str, as_of: datetime) ->
     application share that copy by `candidate_id` and `job_id`. The whole register is published as
     the CSV notice `<notice_dir>/frozen_offers`.
     """
-    register, suspects = store.table(REGISTER), suspect_offers(store.events.read())
+    events, candidates, log = store.read("hiring_events", "candidates", "verification_log")
+    register, suspects = store.table(REGISTER), suspect_offers(events)
     if register.exists():
         suspects = suspects.join(register.read(), "event_id", "left_anti")
     suspects = materialize(suspects)
 
-    log = store.log.read()
     applications = suspects.select(*APPLICATION_KEY).distinct()
     trails = materialize(join_summary(log, applications, APPLICATION_KEY).select(log.columns))
     store.add_missing(EVIDENCE, trails)
@@ -39,7 +39,7 @@ def escalate_tampered_offers(store: Store, notice_dir: str, as_of: datetime) ->
         F.expr("count(*) AS trail_rows"),
         F.expr("max(if(result = 'PASS', verified_at, NULL)) AS last_pass_at"),
     )
-    people = store.candidates.read().select("candidate_id", "name", "department")
+    people = candidates.select("candidate_id", "name", "department")
     named = suspects.join(people, "candidate_id", "left")
     cases = join_summary(named, per_application, APPLICATION_KEY, "left").selectExpr(
         "event_id",

@@ -9,10 +9,10 @@ from hireledger.plans.loading import full_reload
 from hireledger.plans.metrics import snapshot_kpis
 from hireledger.plans.quality import quality_report
 from hireledger.plans.reports import report_bundle
-from hireledger.sources.csv import read_csv
+from hireledger.sources.exports import read_export
 from hireledger.sources.files import Location
-from hireledger.sources.store import Store
-from hireledger.sources.table import Receipt
+from hireledger.sources.markers import Receipt
+from hireledger.sources.store import STORE_TABLES, Store
 
 STAGE_NAMES = ("initialise", "load", "metrics", "quality", "export")
 
@@ -54,15 +54,15 @@ def run_all(
 
 def run_summary(store: Store, report_dir: str) -> DataFrame:
     """One row of counts over the store and the exported detail, to reconcile a run by."""
-    events, log = store.events.read(), store.log.read()
+    candidates, events, log, snapshots = store.read(*STORE_TABLES)
     counted = {
-        "candidate_rows": store.candidates.read(),
+        "candidate_rows": candidates,
         "event_rows": events,
         "signed_rows": events.where("offer_signed_time IS NOT NULL"),
-        "snapshot_rows": store.snapshots.read(),
+        "snapshot_rows": snapshots,
         "log_rows": log,
         "failed_rows": log.where("result = 'FAIL'"),
-        "exported_rows": read_csv(store.spark, f"{report_dir}/time_to_hire_export", schema=None),
+        "exported_rows": read_export(store.spark, f"{report_dir}/time_to_hire_export"),
     }
     return store.spark.range(1).select(
         *[rows.selectExpr("count(*)").scalar().alias(name) for name, rows in counted.items()]

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.times import time_literal
-from hireledger.operators import intake
+from hireledger.operators import intake, integrity
 from hireledger.plans.parallel import together
 from hireledger.plans.reports import export_offer_events
+from hireledger.plans.verification import log_checks
 from hireledger.scaling.numbering import with_new_ids
-from hireledger.sources.literals import empty_table
+from hireledger.sources.markers import Receipt
 from hireledger.sources.schemas import SCHEMAS
 from hireledger.sources.scratch import materialize
-from hireledger.sources.store import Store
-from hireledger.sources.table import Receipt, Version
+from hireledger.sources.store import STORE_TABLES, Store
+
+SKIPPED_LINES = "skipped_lines"
 
 
 def load_candidates(store: Store, waiting: DataFrame, as_of: datetime) -> DataFrame:
@@ -33,14 +35,13 @@ def append_event_batches(
     as_of: datetime,
     receipt: Receipt | None = None,
 ) -> DataFrame:
-    """Load the candidates, then append all sound batches in one commit; return the new events.
+    """Add the candidates and all sound batches in one commit; return the new events.
 
     Applications are not de-duplicated, so pass a `receipt` if the same intake may come again.
     """
-    load_candidates(store, waiting_candidates, as_of)
-    after = store.last_event_id()
-    events = _validated_events(store, waiting_events, store.candidates.read(), after, as_of)
-    return store.events.append(events, receipt)
+    with store.transaction() as draft:
+        load_candidates(draft, waiting_candidates, as_of)
+        return draft.events.append(_validated_events(draft, waiting_events, as_of), receipt)
 
 
 def full_reload(
@@ -52,14 +53,17 @@ def full_reload(
 ) -> DataFrame:
     """Replace the whole store with the intake, and export the loaded offers as CSV.
 
-    The audit log and the snapshots start empty again. Nothing visible changes until the intake
-    is validated and all four tables are written.
+    The audit log and the snapshots start empty again. All four tables change in one commit, once
+    the intake is validated and written, so a reader finds either the old store or the new one.
     """
-    registrations = _stamped(intake.first_registrations(waiting_candidates), "candidates", as_of)
-    candidates = store.candidates.stage(registrations)
-    events = _validated_events(store, waiting_events, store.candidates.read(candidates), 0, as_of)
-    _start_over(store, candidates, events)
-    return export_offer_events(store.events.read(), store.candidates.read(), export_dir)
+    with store.transaction() as draft:
+        for table in map(draft.initialise().table, STORE_TABLES):
+            table.clear()
+        if draft.removed_events.exists():
+            # Event ids start from 1 again, so the removed copies would point at the wrong rows.
+            draft.removed_events.clear()
+        events = append_event_batches(draft, waiting_candidates, waiting_events, as_of)
+    return export_offer_events(events, draft.candidates.read(), export_dir)
 
 
 def import_offer_csv(store: Store, lines: DataFrame) -> dict[str, DataFrame]:
@@ -79,37 +83,51 @@ def import_offer_csv(store: Store, lines: DataFrame) -> dict[str, DataFrame]:
     return together(store.spark, writes)
 
 
-def _validated_events(
-    store: Store, waiting: DataFrame, candidates: DataFrame, after: int, as_of: datetime
-) -> DataFrame:
-    """The rows of the batches without a fault, ready to be stored with ids above `after`.
+def consolidate_offer_exports(store: Store, lines: DataFrame, as_of: datetime) -> DataFrame:
+    """Take other offices' exports into the store, and return the checks of the offers they add.
+
+    An unknown candidate is added from their first complete record. An application is added unless
+    the store had it before, and its seal is checked on arrival. Candidates, applications and log
+    change in one commit, so a rerun after a stop neither skips nor repeats a check. The lines that
+    this load could not read or did not take are reported, with their `reason`, in `skipped_lines`.
+    """
+    parsed = materialize(intake.parse_offer_lines(lines))
+    records = parsed.where("outcome = 'ok'").drop("outcome")
+    with store.transaction() as draft:
+        load_candidates(draft, records.withColumnRenamed("line_no", "row_no"), as_of)
+        stored = draft.read("candidates", "hiring_events")
+        judged = materialize(intake.with_reason_to_skip(records, *stored))
+        taken = judged.where("reason IS NULL").fillna({"tamper_detected": 0})
+        taken = with_new_ids(taken, "line_no", "event_id", draft.events.highest_id())
+        added = draft.events.append(_stamped(taken, "hiring_events", as_of))
+        checks = materialize(integrity.verify_offers(added))
+
+        unreadable = parsed.where("outcome != 'ok'").withColumnRenamed("outcome", "reason")
+        skipped = unreadable.unionByName(judged.where("reason IS NOT NULL")).select(
+            "file_name", "line_no", "reason", "candidate_id", "job_id", "line_text"
+        )
+        writes = {
+            "log": lambda: log_checks(draft, checks, as_of),
+            "report": lambda: draft.table(SKIPPED_LINES).replace(skipped),
+        }
+        together(store.spark, writes)
+    return checks
+
+
+def _validated_events(store: Store, waiting: DataFrame, as_of: datetime) -> DataFrame:
+    """The rows of the batches without a fault, ready to be stored under new ids.
 
     The other batches are reported in `rejected_batches`, and their faults in `rejected_rows`.
     """
-    faults = store.table("rejected_rows").replace(intake.application_faults(waiting, candidates))
+    faults = intake.application_faults(waiting, store.candidates.read())
+    faults = store.table("rejected_rows").replace(faults)
     rejected = store.table("rejected_batches").replace(
         faults.groupBy("batch_id").agg(F.expr("count(*) AS faults"))
     )
-    numbered = with_new_ids(waiting, "row_no", "event_id", after)
+    numbered = with_new_ids(waiting, "row_no", "event_id", store.events.highest_id())
     sound = numbered.join(rejected, "batch_id", "left_anti")
     return _stamped(intake.typed_applications(sound), "hiring_events", as_of)
 
 
 def _stamped(rows: DataFrame, table: str, as_of: datetime) -> DataFrame:
     return rows.withColumn("created_at", F.expr(time_literal(as_of))).select(*SCHEMAS[table].names)
-
-
-def _start_over(store: Store, candidates: Version, events: DataFrame) -> None:
-    contents = {
-        "verification_log": empty_table(store.spark, SCHEMAS["verification_log"]),
-        "metric_snapshots": empty_table(store.spark, SCHEMAS["metric_snapshots"]),
-        "hiring_events": events,
-    }
-    if store.removed_events.exists():
-        # Event ids start from 1 again, so the removed copies would point at the wrong rows.
-        contents["removed_applications"] = store.removed_events.read().where("false")
-    writes = {name: partial(store.table(name).stage, rows) for name, rows in contents.items()}
-    staged = together(store.spark, writes) | {"candidates": candidates}
-    for name, version in staged.items():
-        # Earlier writes are gone, so their receipts must not keep them from being made again.
-        store.table(name).commit(version._replace(receipts={}))

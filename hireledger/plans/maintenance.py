@@ -23,6 +23,11 @@ def merge_milestones(store: Store, messages: DataFrame, as_of: datetime) -> Data
     filled. The changed and new rows are stored in one commit, and returned with their `action`.
     Messages that cannot be used go to the table `unused_messages`.
     """
+    with store.transaction() as draft:
+        return _merge(draft, messages, as_of)
+
+
+def _merge(store: Store, messages: DataFrame, as_of: datetime) -> DataFrame:
     events = store.events.read()
     reported = (
         messages.where(feed.IS_USABLE)
@@ -48,7 +53,7 @@ def _apply(store: Store, events: DataFrame, targets: DataFrame, as_of: datetime)
         .where(" OR ".join(f"({m} IS NULL AND reported.{m} IS NOT NULL)" for m in MILESTONES))
         .withColumns({m: F.expr(f"nvl({m}, reported.{m})") for m in MILESTONES})
     )
-    last_id = store.last_event_id()
+    last_id = store.events.highest_id()
     not_stored = targets.where("event_id IS NULL").drop("event_id")
     inserts = with_new_ids(not_stored, "first_message", "event_id", last_id).selectExpr(
         "event_id",
@@ -75,11 +80,12 @@ def _unused(messages: DataFrame, targets: DataFrame) -> DataFrame:
 def dedupe_applications(store: Store) -> DataFrame:
     """Keep one copy of every application; return the others, each with its `kept_event_id`.
 
-    Those are saved in `removed_applications` before the cleaned table is committed, so a stop
-    in between loses nothing.
+    Those move to `removed_applications` in the same commit. Only the periods that held one are
+    written again.
     """
-    events = store.events.read()
-    surplus = materialize(identity.surplus_copies(events))
-    removed = store.removed_events.upsert(events.join(surplus, "event_id"), ["event_id"])
-    store.events.replace(events.join(surplus, "event_id", "left_anti"))
+    with store.transaction() as draft:
+        events = draft.events.read()
+        surplus = materialize(identity.surplus_copies(events))
+        removed = draft.removed_events.append(events.join(surplus, "event_id"))
+        draft.events.remove(removed, ["event_id"])
     return removed

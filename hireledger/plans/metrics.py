@@ -12,10 +12,10 @@ from hireledger.models import profiles
 from hireledger.operators import kpis, trends
 from hireledger.plans.parallel import together
 from hireledger.plans.reports import export_metric_dictionary, export_time_to_hire
-from hireledger.sources.partitions import by_week
+from hireledger.sources.markers import Receipt
+from hireledger.sources.partitions import Periods
 from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
-from hireledger.sources.table import Receipt
 
 TREND_KEY = ["job_id", "week_start"]
 
@@ -33,7 +33,7 @@ def metrics_job(
     store: Store, dictionary: DataFrame, export_dir: str, as_of: datetime
 ) -> dict[str, DataFrame]:
     """Take a snapshot, and export the metric dictionary and the time-to-hire detail."""
-    events, candidates = store.events.read(), store.candidates.read()
+    events, candidates = store.read("hiring_events", "candidates")
     writes = {
         "snapshot": lambda: snapshot_kpis(store, as_of),
         "metric_dictionary": lambda: export_metric_dictionary(dictionary, export_dir),
@@ -45,7 +45,9 @@ def metrics_job(
 def backfill_kpi_snapshots(store: Store, first_day: date, last_day: date) -> DataFrame:
     """Rebuild a period of the `daily_kpis` table from the milestones. Other dates stay."""
     history = trends.daily_kpi_history(store.events.read(), first_day, last_day)
-    return store.table("daily_kpis").upsert(history, ["snapshot_date"])
+    table = store.table("daily_kpis").declare(history.schema, Periods("snapshot_date", "year"))
+    table.upsert(history, ["snapshot_date"])
+    return table.read_days(first_day, last_day)
 
 
 def refresh_job_trend(store: Store, load: DataFrame, load_number: int) -> DataFrame:
@@ -74,7 +76,7 @@ def refresh_job_trend(store: Store, load: DataFrame, load_number: int) -> DataFr
             )
         )
     totals = totals.withColumn("avg_tth_hours", mean_hours("tth_micros", "hires"))
-    trend.declare(totals.schema, by_week("week_start")).upsert(totals, TREND_KEY, receipt=receipt)
+    trend.declare(totals.schema, Periods("week_start")).upsert(totals, TREND_KEY, receipt=receipt)
     return trend.read()
 
 

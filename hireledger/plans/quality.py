@@ -1,17 +1,19 @@
 """The job that runs all data-quality checks."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hireledger.operators import integrity, quality
-from hireledger.operators.tallies import tally
-from hireledger.plans.parallel import replacements, together
+from hireledger.operators.tallies import COUNTED, counts
+from hireledger.plans.parallel import together
 from hireledger.plans.verification import log_checks
-from hireledger.sources.scratch import materialize
+from hireledger.sources.literals import small_table
+from hireledger.sources.markers import Receipt
+from hireledger.sources.observing import while_writing
 from hireledger.sources.store import Store
-from hireledger.sources.table import Receipt
 
 # How the detailed result of each check adds up to its number of findings.
 _FINDINGS = {
@@ -27,39 +29,50 @@ _FINDINGS = {
 def quality_report(store: Store, as_of: datetime, receipt: Receipt | None = None) -> DataFrame:
     """Run the six checks, log the hash checks, and return one summary row per check.
 
-    The detailed results replace the store's tables `quality/<check name>`. Findings never fail
-    the job.
+    The detailed results replace the store's tables `quality/<check name>`. Each check's findings
+    are counted while its result is written, so none is read back for the summary. Nulls and
+    freshness need no scan either: they are observed on the rows that pass the stage-order check.
+    Findings never fail the job.
     """
-    events = store.events.read()
-    folder = f"{store.location}/quality"
-    listings = {
-        "duplicates": quality.duplicate_candidates(events),
-        "timestamp_ordering": quality.stage_order_violations(events),
-    }
+    spark, events, findings = store.spark, store.events.read(), {}
+
+    def keep(check: str, detail: DataFrame) -> DataFrame:
+        table = store.table(f"quality/{check}")
+        written, seen = while_writing(detail, table.replace, findings=_FINDINGS[check])
+        findings[check] = seen["findings"]
+        return written
 
-    def count_once() -> dict[str, DataFrame]:
-        tallies = materialize(tally(events, "verification_status"))
-        counts = {
+    def order_nulls_and_freshness() -> None:
+        _, seen = while_writing(
+            events.select("event_id", "candidate_id", *COUNTED, "tamper_detected"),
+            lambda rows: keep("timestamp_ordering", quality.stage_order_violations(rows)),
+            # As text, the time does not have to fit Python's calendar.
+            **counts() | {"latest": "STRING(max(application_time))"},
+        )
+        latest = F.lit(seen.pop("latest")).cast("timestamp_ntz")
+        tallies = small_table(spark, [seen.values()], ", ".join(f"{name} LONG" for name in seen))
+        details = {
             "nulls": quality.nulls_of(tallies),
-            "freshness": quality.freshness_of(tallies, as_of),
-            "tamper_summary": quality.statuses_of(tallies),
+            "freshness": quality.freshness_of(tallies.select(latest.alias("latest")), as_of),
         }
-        return together(store.spark, replacements(folder, counts))
+        together(spark, {check: partial(keep, check, rows) for check, rows in details.items()})
 
-    def verify_and_log() -> DataFrame:
-        checks = store.table("quality/hash_verification").replace(integrity.verify_offers(events))
+    def hashes() -> None:
+        checks = keep("hash_verification", integrity.verify_offers(events))
         log_checks(store, checks, as_of, receipt)
-        return checks
 
-    chains = {"hash_verification": verify_and_log, "counts": count_once}
-    details = together(store.spark, chains | replacements(folder, listings))
-    details |= details.pop("counts")
-    findings = (
-        details[check].selectExpr(f"'{check}' AS check_name", f"{total} AS findings")
-        for check, total in _FINDINGS.items()
-    )
-    return reduce(DataFrame.union, findings).selectExpr(
-        "*",
-        "if(check_name = 'freshness', if(findings > 0, 'STALE', 'FRESH'),"
-        " if(findings > 0, 'WARNING', 'OK')) AS status",
-    )
+    chains = {
+        "hashes": hashes,
+        "order": order_nulls_and_freshness,
+        "duplicates": lambda: keep("duplicates", quality.duplicate_candidates(events)),
+        "statuses": lambda: keep("tamper_summary", quality.status_share(events)),
+    }
+    together(spark, chains)
+    summary = [(check, findings[check], _status(check, findings[check])) for check in _FINDINGS]
+    return small_table(spark, summary, "check_name STRING, findings LONG, status STRING")
+
+
+def _status(check: str, findings: int) -> str:
+    if check == "freshness":
+        return "STALE" if findings else "FRESH"
+    return "WARNING" if findings else "OK"

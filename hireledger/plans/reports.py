@@ -1,109 +1,171 @@
 """CSV exports and the tables behind report panels and dashboard pages.
 
 An export is the files `<folder>/<name>/*.csv`, and any other dataset is a `Table` in the folder.
-A rerun replaces both. Each function returns what it wrote, as read back.
+A rerun replaces both. Each function returns what it wrote, as read back. Exports that are written
+together carry the same `run` in their markers.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.operators import applications, audit_log, distributions, kpis, quality
-from hireledger.operators.tallies import centi, tally
+from hireledger.operators.tallies import report_tallies
 from hireledger.plans.parallel import replacements, together
-from hireledger.sources.exports import publish_csv
+from hireledger.sources.exports import export_marker, new_run, publish_csv, read_export
+from hireledger.sources.literals import small_table
 from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
 from hireledger.sources.table import Table
 
+EXPORTS = ("offer_events", "time_to_hire_export", "metrics_summary", "metric_dictionary")
 
-def export_offer_events(events: DataFrame, candidates: DataFrame, export_dir: str) -> DataFrame:
+_AUDIT = (
+    "export_name STRING, status STRING, from_one_run BOOLEAN, records_promised LONG,"
+    " records_found LONG, multiline_records LONG"
+)
+
+
+def export_offer_events(
+    events: DataFrame, candidates: DataFrame, export_dir: str, run: str | None = None
+) -> DataFrame:
     """Export every application with its payload and its candidate's details."""
-    return publish_csv(applications.offer_events(events, candidates), f"{export_dir}/offer_events")
+    offers = applications.offer_events(events, candidates)
+    return publish_csv(offers, f"{export_dir}/offer_events", run)
 
 
-def export_time_to_hire(events: DataFrame, candidates: DataFrame, export_dir: str) -> DataFrame:
+def export_time_to_hire(
+    events: DataFrame, candidates: DataFrame, export_dir: str, run: str | None = None
+) -> DataFrame:
     """Export the detail view. Its part files, in name order, run by application time."""
-    return _export_detail(materialize(applications.time_to_hire(events, candidates)), export_dir)
+    detail = materialize(applications.time_to_hire(events, candidates))
+    return _export_detail(detail, export_dir, run)
 
 
-def _export_detail(detail: DataFrame, export_dir: str) -> DataFrame:
+def _export_detail(detail: DataFrame, export_dir: str, run: str | None) -> DataFrame:
     """A sort reads its input twice, so `detail` should be written. The store's ids stay inside."""
-    in_order = detail.orderBy("application_time", "event_id").drop("event_id")
-    return publish_csv(in_order, f"{export_dir}/time_to_hire_export")
+    ordered = detail.orderBy("application_time", "event_id").drop("event_id")
+    return publish_csv(ordered, f"{export_dir}/time_to_hire_export", run, in_order=True)
 
 
-def export_kpi_summary(summary: DataFrame, export_dir: str) -> DataFrame:
+def export_kpi_summary(summary: DataFrame, export_dir: str, run: str | None = None) -> DataFrame:
     """Export the one row of headline figures."""
-    return publish_csv(summary, f"{export_dir}/metrics_summary")
+    return publish_csv(summary, f"{export_dir}/metrics_summary", run, in_order=True)
 
 
-def export_metric_dictionary(dictionary: DataFrame, export_dir: str) -> DataFrame:
-    """Export what each metric means and which decision it drives."""
-    return publish_csv(dictionary, f"{export_dir}/metric_dictionary")
+def export_metric_dictionary(
+    dictionary: DataFrame, export_dir: str, run: str | None = None
+) -> DataFrame:
+    """Export what each metric means and which decision it drives, in one file."""
+    folder = f"{export_dir}/metric_dictionary"
+    return publish_csv(dictionary.coalesce(1), folder, run, in_order=True)
 
 
 def publish_exports(store: Store, dictionary: DataFrame, export_dir: str) -> dict[str, DataFrame]:
     """Write all four CSV exports. Other files in the folder are left alone."""
-    events, candidates = store.events.read(), store.candidates.read()
+    events, candidates = store.read("hiring_events", "candidates")
+    into = export_dir, new_run()
     exports = {
-        "offer_events": lambda: export_offer_events(events, candidates, export_dir),
-        "time_to_hire_export": lambda: export_time_to_hire(events, candidates, export_dir),
-        "metrics_summary": lambda: export_kpi_summary(kpis.kpi_summary(events), export_dir),
-        "metric_dictionary": lambda: export_metric_dictionary(dictionary, export_dir),
+        "offer_events": lambda: export_offer_events(events, candidates, *into),
+        "time_to_hire_export": lambda: export_time_to_hire(events, candidates, *into),
+        "metrics_summary": lambda: export_kpi_summary(kpis.kpi_summary(events), *into),
+        "metric_dictionary": lambda: export_metric_dictionary(dictionary, *into),
     }
     return together(store.spark, exports)
 
 
+def audit_exports(
+    spark: SparkSession, export_dir: str, names: Sequence[str] = EXPORTS
+) -> DataFrame:
+    """Tell a consumer whether it can rely on the exports in a folder, one row for each.
+
+    `status` is missing without a marker, incomplete while a publication has not finished, damaged
+    if the parts cannot be read or have other than the promised records, and else complete.
+    `from_one_run` tells whether all that have a marker were published together.
+    """
+    markers = {name: export_marker(spark, f"{export_dir}/{name}") for name in names}
+    from_one_run = len({marker.run for marker in markers.values() if marker}) == 1
+
+    def audit(name: str) -> tuple:
+        if not (marker := markers[name]):
+            return name, "missing", from_one_run, None, None, None
+        status, found = "incomplete", None
+        if marker.complete:
+            found = _readable_records(spark, f"{export_dir}/{name}")
+            status = "complete" if found == marker.records else "damaged"
+        return name, status, from_one_run, marker.records, found, marker.multiline_records
+
+    audits = together(spark, {name: partial(audit, name) for name in names})
+    return small_table(spark, audits.values(), _AUDIT)
+
+
+def _readable_records(spark: SparkSession, folder: str) -> int | None:
+    try:
+        return read_export(spark, folder).count()
+    except Py4JJavaError as failure:
+        if "FAILED_READ_FILE" not in str(failure.java_exception):
+            raise
+        return None
+
+
 def report_bundle(store: Store, dictionary: DataFrame, report_dir: str) -> dict[str, DataFrame]:
     """Write the three CSV exports, and under `panels` the data of the six report panels.
 
-    The applications are scanned three times, and joined with the candidates once.
+    The applications are scanned twice: once to join them with the candidates, and once to tally.
     """
-    events, candidates = store.events.read(), store.candidates.read()
-    folder = f"{report_dir}/panels"
+    events, candidates = store.read("hiring_events", "candidates")
+    folder, into = f"{report_dir}/panels", (report_dir, new_run())
 
     def from_detail() -> dict[str, DataFrame]:
         detail = materialize(applications.time_to_hire(events, candidates))
-        export = {"time_to_hire_export": lambda: _export_detail(detail, report_dir)}
+        export = {"time_to_hire_export": lambda: _export_detail(detail, *into)}
         panels = {"departments": kpis.department_totals(detail)}
         return together(store.spark, export | replacements(folder, panels))
 
     def from_tallies() -> dict[str, DataFrame]:
-        tallies = materialize(tally(events, centi(), "verification_status"))
+        by_duration, by_week_and_status = report_tallies(events)
         panels = {
-            "kpis": kpis.kpis_of(tallies),
-            "histogram": distributions.histogram_of(tallies),
-            "funnel": kpis.funnel_of(tallies),
-            "statuses": quality.statuses_of(tallies),
+            "kpis": kpis.kpis_of(by_duration),
+            "histogram": distributions.histogram_of(by_duration),
+            "funnel": kpis.funnel_of(by_week_and_status),
+            "weeks": kpis.weeks_with_hires(kpis.weeks_of(by_week_and_status)),
+            "statuses": quality.statuses_of(by_week_and_status),
         }
-        export = {"metrics_summary": lambda: export_kpi_summary(panels["kpis"], report_dir)}
+        export = {"metrics_summary": lambda: export_kpi_summary(panels["kpis"], *into)}
         return together(store.spark, export | replacements(folder, panels))
 
     chains = {
         "detail": from_detail,
         "tallies": from_tallies,
-        "metric_dictionary": lambda: export_metric_dictionary(dictionary, report_dir),
+        "metric_dictionary": lambda: export_metric_dictionary(dictionary, *into),
     }
-    weeks = {"weeks": kpis.weeks_with_hires(kpis.weekly_trend(events))}
-    written = together(store.spark, chains | replacements(folder, weeks))
+    written = together(store.spark, chains)
     return written.pop("detail") | written.pop("tallies") | written
 
 
 def dashboard_refresh(
     store: Store, dictionary: DataFrame, dashboard_dir: str, as_of: datetime
 ) -> dict[str, DataFrame]:
-    """Rebuild the tables of all dashboard pages. The store is only read."""
-    events, candidates = store.events.read(), store.candidates.read()
-    direct = {
-        "kpis": kpis.kpi_summary(events),
-        "freshness": quality.data_freshness(events, as_of),
-        "funnel": kpis.hiring_funnel(events),
-        "weekly": kpis.weekly_trend(events),
-        "statuses": quality.status_share(events),
-        "recent_log": audit_log.recent_verifications(store.log.read()),
-        "dictionary": dictionary,
-    }
+    """Rebuild the tables of all dashboard pages. The store is only read.
+
+    The five tables of the overview come from one scan of the applications.
+    """
+    events, candidates, log = store.read("hiring_events", "candidates", "verification_log")
+    direct = {"recent_log": audit_log.recent_verifications(log), "dictionary": dictionary}
+
+    def write_overview() -> dict[str, DataFrame]:
+        by_duration, by_week_and_status = report_tallies(events)
+        overview = {
+            "kpis": kpis.kpis_of(by_duration),
+            "freshness": quality.freshness_of(by_week_and_status, as_of),
+            "funnel": kpis.funnel_of(by_week_and_status),
+            "weekly": kpis.weeks_of(by_week_and_status),
+            "statuses": quality.statuses_of(by_week_and_status),
+        }
+        return together(store.spark, replacements(dashboard_dir, overview))
 
     def write_roster() -> DataFrame:
         roster = applications.signed_offer_roster(events, candidates)
@@ -120,6 +182,6 @@ def dashboard_refresh(
         }
         return together(store.spark, replacements(dashboard_dir, derived)) | {"detail": detail}
 
-    chains = {"deep_dive": write_deep_dive, "roster": write_roster}
+    chains = {"overview": write_overview, "deep_dive": write_deep_dive, "roster": write_roster}
     written = together(store.spark, chains | replacements(dashboard_dir, direct))
-    return written.pop("deep_dive") | written
+    return written.pop("overview") | written.pop("deep_dive") | written

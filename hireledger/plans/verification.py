@@ -1,6 +1,6 @@
 """Jobs that seal offers, check them and keep the audit log."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from hireledger.domain import DEFAULT_ISSUER
 from hireledger.functions.times import time_literal
 from hireledger.operators import audit_log, integrity
+from hireledger.operators.applications import IS_VERIFIABLE
 from hireledger.plans.parallel import together
 from hireledger.scaling.numbering import with_new_ids
+from hireledger.sources.markers import Receipt
 from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
-from hireledger.sources.table import Receipt
 
 # The notes that the audit log keeps with each result.
 PASS_NOTE = "Hash match"
@@ -42,46 +43,85 @@ def record_offers(store: Store, drafts: DataFrame, issuer: str = DEFAULT_ISSUER)
     An offer that is signed or hashed is never overwritten. Returns each draft's `outcome`, with the
     `event_id` it was recorded on. The others are also reported in `unrecorded_drafts`.
     """
-    events = store.events.read()
-    screened = materialize(integrity.screened_drafts(drafts, store.candidates.read()))
-    judged = materialize(integrity.draft_outcomes(screened, events))
-    offers = integrity.seal_offers(judged.where("outcome = 'recorded'"), issuer)
-    changed = integrity.with_offers(events, offers)
-    unrecorded = judged.where("outcome != 'recorded'").drop("event_id", "job_title")
-    writes = {
-        "events": lambda: store.events.upsert(changed, ["event_id"]),
-        "report": lambda: store.table("unrecorded_drafts").replace(unrecorded),
-    }
-    together(store.spark, writes)
+    with store.transaction() as pending:
+        events, candidates = pending.read("hiring_events", "candidates")
+        screened = materialize(integrity.screened_drafts(drafts, candidates))
+        judged = materialize(integrity.draft_outcomes(screened, events))
+        offers = integrity.seal_offers(judged.where("outcome = 'recorded'"), issuer)
+        changed = integrity.with_offers(events, offers)
+        unrecorded = judged.where("outcome != 'recorded'").drop("event_id", "job_title")
+        writes = {
+            "events": lambda: pending.events.upsert(changed, ["event_id"]),
+            "report": lambda: pending.table("unrecorded_drafts").replace(unrecorded),
+        }
+        together(store.spark, writes)
     return judged.select("draft_id", "outcome", "event_id")
 
 
 def log_checks(
     store: Store, checks: DataFrame, as_of: datetime, receipt: Receipt | None = None
 ) -> DataFrame:
-    """Append checks to the audit log in one commit; return the new log rows."""
-    entries = with_new_ids(checks, "event_id", "log_id", store.last_log_id())
+    """Append written checks to the audit log in one commit; return the new log rows."""
+    with store.transaction() as draft:
+        return _append_to_log(draft, _with_log_ids(draft, checks), as_of, receipt)
+
+
+def verification_run(
+    store: Store,
+    as_of: datetime,
+    receipt: Receipt | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Check the signed, hashed offers and log the outcomes. The applications stay as they are.
+
+    The two days narrow the run to the applications that were loaded on or between them. The new
+    rows go into the log's partition for `as_of`, with ids above the highest that its marker keeps.
+    So a run neither shuffles nor reads the log, however long that has grown.
+    """
+    with store.transaction() as draft:
+        offers = draft.events.read_days(first_day, last_day).where(IS_VERIFIABLE)
+        checks = integrity.with_check(_with_log_ids(draft, offers))
+        return _append_to_log(draft, checks, as_of, receipt)
+
+
+def _with_log_ids(store: Store, rows: DataFrame) -> DataFrame:
+    return with_new_ids(rows, "event_id", "log_id", store.log.highest_id())
+
+
+def _append_to_log(
+    store: Store, checks: DataFrame, as_of: datetime, receipt: Receipt | None
+) -> DataFrame:
     note = F.when(F.expr("result = 'PASS'"), PASS_NOTE).otherwise(FAIL_NOTE)
-    entries = entries.withColumns({"verified_at": F.expr(time_literal(as_of)), "notes": note})
+    entries = checks.withColumns({"verified_at": F.expr(time_literal(as_of)), "notes": note})
     return store.log.append(entries, receipt)
 
 
-def verification_run(store: Store, as_of: datetime, receipt: Receipt | None = None) -> DataFrame:
-    """Check every signed, hashed offer and log the outcomes. The applications stay as they are."""
-    return log_checks(store, integrity.verify_offers(store.events.read()), as_of, receipt)
-
+def incremental_verification(
+    store: Store, as_of: datetime, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Check and log only the offers that the log does not cover yet; return those checks.
 
-def incremental_verification(store: Store, as_of: datetime) -> DataFrame:
-    """Check and log only the offers that the log does not cover yet; return those checks."""
-    due = audit_log.offers_due(store.events.read(), store.log.read())
-    checks = materialize(integrity.verify_offers(due))
+    The two days narrow the run to the applications that were loaded on or between them.
+    """
+    due = audit_log.offers_due(store.events.read_days(first_day, last_day), store.log.read())
+    checks = materialize(integrity.verify_offers(materialize(due)))
     log_checks(store, checks, as_of)
     return checks
 
 
-def reconcile_status(store: Store) -> DataFrame:
-    """Bring the stored labels in line with a fresh check; return the rows that changed."""
-    return store.events.upsert(integrity.status_corrections(store.events.read()), ["event_id"])
+def reconcile_status(
+    store: Store, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Bring the stored labels in line with a fresh check; return the rows that changed.
+
+    The two days narrow the check to the applications that were loaded on or between them, and no
+    other period is then opened. Only the periods with a wrong label are written again. The job
+    fails, rather than undo it, if another one changes the applications in the meantime.
+    """
+    with store.transaction() as draft:
+        corrections = integrity.status_corrections(draft.events.read_days(first_day, last_day))
+        return draft.events.upsert(corrections, ["event_id"])
 
 
 def condense_log(store: Store) -> DataFrame:

@@ -1,13 +1,13 @@
 """Reading the audit log, and sampling offers for manual audit."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.operators import audit_log, forensics
 from hireledger.plans import verification
 from hireledger.queries import AS_OF
-from hireledger.sources.inputs import read_events, read_events_and_candidates, read_table
+from hireledger.sources.inputs import read_days, read_events, read_events_and_candidates, read_table
 from hireledger.sources.store import Store
 
 
@@ -16,6 +16,14 @@ def recent_verifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_log.recent_verifications(read_table(spark, data_dir, "verification_log"))
 
 
+def verification_days(
+    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """The checks, failures and log ids of each day of the audit log, or of some of its days."""
+    log = read_days(spark, data_dir, "verification_log", first_day, last_day)
+    return audit_log.verification_days(log)
+
+
 def verification_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log condensed to the periods in which an offer's state did not change."""
     return verification.condense_log(Store.copy_of(spark, data_dir, ["verification_log"]))

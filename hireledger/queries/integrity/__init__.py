@@ -108,6 +108,11 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return forensics.payload_key_profile(read_events(spark, data_dir))
 
 
+def payload_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's loaded payloads are outside the standard layout."""
+    return forensics.payload_layouts(read_events(spark, data_dir))
+
+
 def recover_sealed_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary that each failing offer was sealed with, where a usual raise explains it."""
     return forensics.recover_sealed_salary(read_events(spark, data_dir))

@@ -59,6 +59,19 @@ def import_offer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return good.unionByName(bad, allowMissingColumns=True)
 
 
+def consolidate_offer_exports(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The applications that other offices' exports add when loaded twice, with their checks."""
+    store = Store.copy_of(spark, data_dir, ["candidates", "hiring_events", "verification_log"])
+    lines, earlier = read_table(spark, data_dir, "offer_csv_lines"), store.events.highest_id()
+    first, second = (loading.consolidate_offer_exports(store, lines, as_of) for _ in range(2))
+    events, candidates = store.read("hiring_events", "candidates")
+    added = with_candidate(events.where(f"event_id > {earlier}L"), candidates, *CANDIDATE_DETAILS)
+    checks = first.union(second).select("event_id", "actual_hash", "result")
+    return added.select(*events.columns, *CANDIDATE_DETAILS).join(checks, "event_id", "left")
+
+
 def merge_milestones(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """All applications once the milestone feed is merged in, and what happened to each."""
     store = Store.copy_of(spark, data_dir, ["candidates", "hiring_events"])

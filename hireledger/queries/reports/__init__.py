@@ -31,6 +31,14 @@ def export_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.export_kpi_summary(summary, scratch_folder(spark, "export"))
 
 
+def export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of the four exports, once published, is complete and has all its records."""
+    store = Store.copy_of(spark, data_dir, ["candidates", "hiring_events"])
+    folder = scratch_folder(spark, "export")
+    reports.publish_exports(store, read_dictionary(spark, data_dir), folder)
+    return reports.audit_exports(spark, folder)
+
+
 def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported metric dictionary with each metric's current value."""
     dictionary = read_dictionary(spark, data_dir)

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Once all partitions are measured to be this small, hashing them beats sorting by text ids.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task whose rows fall into one or two partitions, as in a load, need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

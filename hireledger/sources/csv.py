@@ -2,9 +2,16 @@
 
 Inner quotes are doubled, backslashes are ordinary characters, and outer spaces, line breaks and
 microseconds survive. Null and empty text both come back as null.
+
+Spark can split a file among tasks only if each of its records is one line. So it pays to know
+which files have a line break inside a field, and to keep such records in files of their own.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _DIALECT = {
@@ -18,17 +25,56 @@ _DIALECT = {
 _ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def spans_lines(rows: DataFrame) -> Column:
+    """Whether a row's record cannot be read as one line.
+
+    That is so if a field has a line break. A single column counts too, because a reader of lines
+    takes its blank values for empty lines.
+    """
+    if len(rows.columns) == 1:
+        return F.lit(True)
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    tests = [f"contains(`{name}`, '{end}')" for name in texts for end in (r"\n", r"\r")]
+    return F.expr(f"({' OR '.join(['false', *tests])}) IS TRUE")
+
+
+def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of part files, each with the header."""
-    rows.write.options(**_DIALECT, lineSep="\n", timestampNTZFormat=_ISO_TIME).csv(folder)
+    writer = rows.write.options(**_DIALECT, lineSep="\n", timestampNTZFormat=_ISO_TIME)
+    writer.partitionBy(*partition_by).csv(folder)
 
 
-def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: StructType | None, line_end: str = "\n"
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read the `*.csv` files of any tool, failing on a header or record that does not fit.
+
+    Without a schema, all fields are text. A first pass over the lines, which is itself split, finds
+    the files in which a line leaves a quote open. Only those are then read by one task each.
+    """
+    lines = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv")
+    header = lines.first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    files = lines.where(f"({quotes}) % 2 = 1").select("_metadata.file_path").distinct().collect()
+    unsplittable = F.col("_metadata.file_path").isin([row[0] for row in files]) if files else False
+    return read_known_csv(spark, path, schema, unsplittable, line_end)
+
+
+def read_known_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None,
+    unsplittable: Column | bool,
+    line_end: str = "\n",
 ) -> DataFrame:
-    """Read CSV, failing on a record that does not fit. Without a schema, all fields are text."""
-    reader = spark.read.options(**_DIALECT, lineSep=line_end, pathGlobFilter="*.csv")
-    return reader.csv(paths, schema, multiLine=True, mode="FAILFAST")
+    """Read CSV of which it is known which files span lines, as a condition on `_metadata`."""
+
+    def scan(whole_files: bool) -> DataFrame:
+        reader = spark.read.options(**_DIALECT, lineSep=line_end, pathGlobFilter="*.csv")
+        rows = reader.csv(path, schema, multiLine=whole_files, mode="FAILFAST", enforceSchema=False)
+        return rows.where(F.lit(unsplittable) == whole_files)
+
+    kinds = [unsplittable] if isinstance(unsplittable, bool) else [False, True]
+    return reduce(DataFrame.union, map(scan, kinds))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,22 +1,64 @@
-"""CSV exports at fixed paths, `<folder>/part-NNNNN.csv`, that any tool can open."""
+"""CSV exports at fixed paths, `<folder>/part-NNNNN.csv`, that any tool can open.
 
+Beside the parts lies `_export.json`. The parts are one whole export only while it says `complete`.
+A reader that finds the same complete `run` in it before and after reading has seen no mixture.
+"""
+
+import json
 import re
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hireledger.sources.csv import read_csv, write_csv
+from hireledger.sources.csv import read_known_csv, spans_lines, write_csv
 from hireledger.sources.files import Location, OwnFolder
+from hireledger.sources.observing import while_writing
+
+MARKER = "_export.json"
 
 _PART = re.compile(r"part-\d{5,}\.csv")
+_SPANS = "record_spans_lines"
+# On an object store a rename copies the file, so many are under way at once.
+_PARALLEL_RENAMES = 32
+
+
+class IncompleteExportError(OSError):
+    """The folder holds no export, or one whose publication has not finished."""
+
+
+class ExportMarker(NamedTuple):
+    """The content of `_export.json`. Records span lines only in the parts from `multiline_from`."""
+
+    run: str
+    complete: bool
+    columns: dict[str, str]
+    records: int
+    multiline_records: int
+    parts: int
+    multiline_from: str | None
 
 
-def publish_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Make `rows` the export in `folder`, in their order, and return them as read back.
+def new_run() -> str:
+    """A name for exports that belong together."""
+    return uuid.uuid4().hex
 
-    All parts are finished in a hidden folder next to it before the first one takes the place of the
-    earlier part of its name. A smaller export is padded with parts that have only the header, so no
-    older record stays although no path is removed. Only a stop between two of those steps leaves a
-    mixture, and a rerun mends it.
+
+def publish_csv(
+    rows: DataFrame, folder: str, run: str | None = None, in_order: bool = False
+) -> DataFrame:
+    """Make `rows` the export in `folder`, and return them as read back.
+
+    With `in_order`, the parts in name order keep the order of the rows. Otherwise records that span
+    lines come last, in parts of their own, so that Spark can split all the others.
+
+    All parts are finished in a hidden folder next to it. The marker then withdraws the export, the
+    parts take the places of the earlier ones side by side, and the marker releases it. A smaller
+    export is padded with parts that have only the header, so no older record stays although no path
+    is removed. A stop leaves either the earlier export or a withdrawn one, which a rerun mends.
 
     CSV files that no export has made would be read along with it. They are not ours to change, so
     a folder that has any is refused.
@@ -24,21 +66,77 @@ def publish_csv(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
     target = Location(spark, folder)
     home = f"{target.qualified()}/"
-    earlier = {path.removeprefix(home) for path, _ in target.files() if path.endswith(".csv")}
+    earlier = {path.removeprefix(home) for path in target.files() if path.endswith(".csv")}
     if foreign := sorted(name for name in earlier if not _PART.fullmatch(name)):
         raise FileExistsError(f"{folder} holds CSV files that no export made, such as {foreign[0]}")
 
     draft = OwnFolder(spark, target.qualified().rpartition("/")[0], prefix=".draft")
+
+    def drafted(name: str, text: str) -> str:
+        draft.create_text(name, text)
+        return f"{draft.path}/{name}"
+
+    def announce(marker: ExportMarker) -> None:
+        target.publish(MARKER, drafted(f"complete-{marker.complete}", json.dumps(marker._asdict())))
+
     try:
-        write_csv(rows, draft.path)
-        written = sorted((path for path, _ in draft.files()), key=lambda path: (len(path), path))
-        digits = max(len(str(len(written) - 1)), 5)
-        parts = {f"part-{number:0{digits}d}.csv": path for number, path in enumerate(written)}
-        for name in earlier - parts.keys():
-            draft.create_text(name, ",".join(rows.columns) + "\n")
-            parts[name] = f"{draft.path}/{name}"
-        for name, path in parts.items():
-            target.publish(name, path)
+        parts, figures = _write_parts(rows, draft, in_order)
+        for name in (earlier or {_part_name(0, len(parts))}) - parts.keys():
+            parts[name] = drafted(name, ",".join(rows.columns) + "\n")
+        figures |= {"columns": dict(rows.dtypes), "parts": len(parts)}
+        marker = ExportMarker(run or new_run(), complete=True, **figures)
+        if target.holds(MARKER):
+            announce(marker._replace(complete=False))
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            list(pool.map(target.publish, parts, parts.values()))
+        announce(marker)
     finally:
         draft.remove()
-    return read_csv(spark, [home + name for name in sorted(parts)], rows.schema)
+    return _read(spark, folder, marker)
+
+
+def export_marker(spark: SparkSession, folder: str) -> ExportMarker | None:
+    """What a folder's marker says, if it has one."""
+    location = Location(spark, folder)
+    if not location.holds(MARKER):
+        return None
+    return ExportMarker(**json.loads(location.read_text(MARKER)))
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """A published export with its own column types. One that is half replaced is refused."""
+    marker = export_marker(spark, folder)
+    if not (marker and marker.complete):
+        raise IncompleteExportError(f"{folder} holds no complete export")
+    return _read(spark, folder, marker)
+
+
+def _read(spark: SparkSession, folder: str, marker: ExportMarker) -> DataFrame:
+    schema = StructType.fromDDL(", ".join(f"`{n}` {kind}" for n, kind in marker.columns.items()))
+    unsplittable = marker.multiline_from is not None
+    if unsplittable and marker.multiline_from != _part_name(0, marker.parts):
+        unsplittable = F.col("_metadata.file_name") >= marker.multiline_from
+    return read_known_csv(spark, folder, schema, unsplittable)
+
+
+def _write_parts(rows: DataFrame, draft: OwnFolder, in_order: bool) -> tuple[dict[str, str], dict]:
+    """The finished file for each part's name, and the marker's figures about the records."""
+    spans = spans_lines(rows)
+    _, figures = while_writing(
+        rows if in_order else rows.withColumn(_SPANS, spans),
+        lambda observed: write_csv(observed, draft.path, [] if in_order else [_SPANS]),
+        records="count(*)",
+        multiline_records=F.count_if(spans if in_order else _SPANS),
+    )
+
+    def may_span(path: str) -> bool:
+        return figures["multiline_records"] > 0 and f"/{_SPANS}=false/" not in path
+
+    written = sorted(draft.files(), key=lambda path: (may_span(path), len(path), path))
+    parts = {_part_name(number, len(written)): path for number, path in enumerate(written)}
+    first_spanning = next((name for name, path in parts.items() if may_span(path)), None)
+    return parts, figures | {"multiline_from": first_spanning}
+
+
+def _part_name(number: int, of: int) -> str:
+    return f"part-{number:0{max(len(str(of - 1)), 5)}d}.csv"

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -25,8 +26,8 @@ class Location:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def files(self) -> Iterator[tuple[str, int]]:
-        """The absolute path and size of each file at any depth, except those that Spark skips."""
+    def files(self) -> Iterator[str]:
+        """The absolute path of each file at any depth, except those that Spark skips."""
         pending = [self._path] if self.exists() else []
         while pending:
             for status in self._fs.listStatus(pending.pop()):
@@ -36,7 +37,7 @@ class Location:
                 if status.isDirectory():
                     pending.append(status.getPath())
                 else:
-                    yield path, status.getLen()
+                    yield path
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -54,7 +55,8 @@ class Location:
         finally:
             stream.close()
         if self.holds(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.qualified()}/{name} was written by someone else")
+            failure = FileExistsError if self.holds(name) else OSError
+            raise failure(f"cannot create {self.qualified()}/{name}")
 
     def publish(self, name: str, finished: str) -> None:
         """Make the file at `finished` the content of `name`, in one step."""
@@ -81,6 +83,16 @@ class OwnFolder(Location):
         self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
 
+    def subfolders(self) -> list["OwnFolder"]:
+        """The folders that a partitioned write has just made in this one."""
+        found = []
+        for status in self._fs.listStatus(self._path):
+            if status.isDirectory():
+                found.append(subfolder := copy(self))
+                subfolder._path = status.getPath()
+                subfolder.path = f"{self.path}/{subfolder._path.getName()}"
+        return found
+
     def remove_at_exit(self) -> None:
         # Only a path that exists can be registered.
         self._fs.mkdirs(self._path)

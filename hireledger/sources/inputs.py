@@ -1,23 +1,42 @@
 """Reading the tables of a data folder, in batch or as a stream."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hireledger.sources.csv import read_csv
 from hireledger.sources.dictionary import default_dictionary
 from hireledger.sources.files import Location
 from hireledger.sources.schemas import SCHEMAS
-from hireledger.sources.table import Table
+from hireledger.sources.store import LAYOUTS, Store
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a store, or else the plain file or folder `<name>.parquet`."""
-    table = Table(spark, f"{data_dir}/{name}")
-    if table.exists():
-        return table.read()
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table of a store, or else the file or folder `<name>.parquet` or `<name>.csv`."""
+    return read_tables(spark, data_dir, name)[0]
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    """Read several tables; those of a store as they were at one moment."""
+    store, folder = Store(spark, data_dir).pinned(), Location(spark, data_dir)
+
+    def read(name: str) -> DataFrame:
+        if (table := store.table(name)).exists():
+            return table.read()
+        if not folder.holds(f"{name}.parquet") and folder.holds(f"{name}.csv"):
+            return read_csv(spark, f"{data_dir}/{name}.csv", SCHEMAS[name])
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+    return [read(name) for name in names]
+
+
+def read_days(
+    spark: SparkSession, data_dir: str, name: str, first_day: date | None, last_day: date | None
+) -> DataFrame:
+    """The rows that a table of record got on or between two days. A store skips other periods."""
+    if (table := Store(spark, data_dir).table(name)).exists():
+        return table.read_days(first_day, last_day)
+    return LAYOUTS[name].periods.within(read_table(spark, data_dir, name), first_day, last_day)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +50,7 @@ def read_events_and_candidates(spark: SparkSession, data_dir: str) -> list[DataF
 def read_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's own metric dictionary if it has one, else the built-in one."""
     folder, name = Location(spark, data_dir), "metric_dictionary"
-    if folder.holds(name) or folder.holds(f"{name}.parquet"):
+    if any(folder.holds(name + ending) for ending in ("", ".parquet", ".csv")):
         return read_table(spark, data_dir, name)
     return default_dictionary(spark)
 
@@ -45,7 +64,7 @@ def stream_table(
     worked off in steps that each commit. A store's table is refused, because its files are also
     rewritten, and so is a missing one: either would look like a quiet feed.
     """
-    if Table(spark, f"{data_dir}/{name}").exists():
+    if Store(spark, data_dir).table(name).exists():
         raise ValueError(f"{data_dir} is a store; a stream follows the folder in which files land")
     if not Location(spark, data_dir).holds(f"{name}.parquet"):
         raise FileNotFoundError(f"no table at {data_dir}/{name}.parquet")

@@ -1,19 +1,42 @@
-"""Ways to partition a table, as SQL that gives every row an integer."""
+"""Partitioning a table by the calendar."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from hireledger.session import is_local
+# The partition column: the first day of a row's period.
+PERIOD = "period"
+# From fine to coarse. The last puts all rows into one period.
+GRAINS = ("day", "week", "month", "year", "all")
 
+_FIRST_DAY, _LAST_DAY = "DATE'0001-01-01'", "DATE'9999-12-31'"
 
-def by_week(time: str) -> str:
-    """The number of a time's or date's week, from Monday to Sunday. Null shares one of them."""
-    return f"nvl(floor((unix_date(DATE({time})) + 3) / 7), 0)"
 
+class Periods(NamedTuple):
+    """Days, weeks from Monday, months or years of `time`, which is SQL over a row."""
 
-def by_key(spark: SparkSession, key: Sequence[str]) -> str:
-    """A range of the key's hash. There are as many as the session splits a large table into."""
-    shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    count = spark.sparkContext.defaultParallelism if is_local(spark) else shuffle_partitions
-    return f"pmod(hash({', '.join(key)}), {count})"
+    time: str
+    grain: str = "week"
+
+    def start(self, time: str | None = None) -> Column:
+        """The period of a row, or of another time. Null lies in the calendar's first period."""
+        day = f"least(greatest(DATE({time or self.time}), {_FIRST_DAY}), {_LAST_DAY})"
+        whole = {"day": day, "all": _FIRST_DAY}
+        return F.expr(whole.get(self.grain, f"trunc({day}, '{self.grain}')"))
+
+    def within(self, rows: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+        """The rows whose time lies on or between two days. Either end may be left open."""
+        if first_day:
+            rows = rows.where(f"DATE({self.time}) >= DATE'{first_day}'")
+        return rows.where(f"DATE({self.time}) <= DATE'{last_day}'") if last_day else rows
+
+
+ONE_PERIOD = Periods("NULL", "all")
+
+
+def date_literals(days: Iterable[date]) -> list[Column]:
+    """Days as columns. PySpark's own conversion fails before the year 1000."""
+    return [F.expr(f"DATE'{day}'") for day in days]

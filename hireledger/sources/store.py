@@ -1,31 +1,44 @@
-"""The store: four tables of record, and the side tables that jobs keep next to them."""
+"""The store: four tables of record, and the side tables that jobs keep next to them.
 
-from collections.abc import Iterable
+The tables of record share the store's markers. A job can therefore change several of them in one
+commit, and a reader can take several as they were at one moment.
+"""
+
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.sources.files import Location
-from hireledger.sources.literals import empty_table
+from hireledger.sources.markers import Draft, Markers, Version
+from hireledger.sources.partitions import Periods
 from hireledger.sources.schemas import SCHEMAS
 from hireledger.sources.scratch import scratch_folder
-from hireledger.sources.table import DataFile, Table, Version
+from hireledger.sources.table import Table
+
+# Each table is partitioned by a time that its rows get on arrival and never change. Loads then add
+# to the newest period, and updates, which mostly concern recent applications, touch few.
+LAYOUTS = {
+    "candidates": Version(periods=Periods("created_at", "week")),
+    "hiring_events": Version(periods=Periods("created_at", "week"), id_column="event_id"),
+    "verification_log": Version(periods=Periods("verified_at", "day"), id_column="log_id"),
+    "metric_snapshots": Version(periods=Periods("snapshot_time", "year")),
+}
+STORE_TABLES = tuple(LAYOUTS)
 
-STORE_TABLES = ("candidates", "hiring_events", "verification_log", "metric_snapshots")
+# Rows move here from `hiring_events`, so it has to change in the same commit.
+_REMOVED_EVENTS = "removed_applications"
 
 
 class Store:
     """The tables under one location."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, draft: Draft | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.candidates = self.table("candidates")
-        self.events = self.table("hiring_events")
-        self.log = self.table("verification_log")
-        self.snapshots = self.table("metric_snapshots")
-        self.removed_events = self.table("removed_applications")
+        self._markers = draft or Markers(spark, self.location)
 
     @classmethod
     def copy_of(
@@ -37,35 +50,75 @@ class Store:
     ) -> "Store":
         """A new store that starts with the named tables of `data_dir`, by default in scratch space.
 
-        No data moves: the copy points at the original files and writes its changes elsewhere.
+        No data moves: the copy points at the original folders and writes its changes elsewhere.
         """
         store = cls(spark, location or scratch_folder(spark, "store"))
-        for name in names:
-            original, copy = Table(spark, f"{data_dir}/{name}"), store.table(name)
-            if copy.exists():
-                raise FileExistsError(f"{copy.location} already holds a table")
-            if original.exists():
-                copy.commit(original.current()._replace(number=1))
-            else:
-                store._adopt(name, f"{data_dir}/{name}.parquet")
+        originals = cls(spark, data_dir).pinned()
+        with store.transaction() as draft:
+            for name in names:
+                original, copy = originals.table(name), draft.table(name)
+                if copy.exists():
+                    raise FileExistsError(f"{copy.location} already holds a table")
+                if original.exists():
+                    copy.commit(original.current()._replace(number=1))
+                else:
+                    _adopt(copy, f"{data_dir}/{name}.parquet")
         return store
 
+    @property
+    def candidates(self) -> Table:
+        return self.table("candidates")
+
+    @property
+    def events(self) -> Table:
+        return self.table("hiring_events")
+
+    @property
+    def log(self) -> Table:
+        return self.table("verification_log")
+
+    @property
+    def snapshots(self) -> Table:
+        return self.table("metric_snapshots")
+
+    @property
+    def removed_events(self) -> Table:
+        return self.table(_REMOVED_EVENTS)
+
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.location}/{name}")
+        markers = self._markers if name in (*STORE_TABLES, _REMOVED_EVENTS) else None
+        return Table(self.spark, f"{self.location}/{name}", markers, LAYOUTS.get(name, Version()))
+
+    def pinned(self) -> "Store":
+        """For reading: the store with its tables of record as they are at this moment."""
+        return Store(self.spark, self.location, Draft(self._markers))
+
+    def read(self, *names: str) -> list[DataFrame]:
+        """Several tables that fit each other, even while a load is committed."""
+        pinned = self.pinned()
+        return [pinned.table(name).read() for name in names]
+
+    @contextmanager
+    def transaction(self) -> Iterator["Store"]:
+        """A store whose changes to the tables of record count together, when the block ends.
+
+        It reads its own changes, and nobody else sees any before. Side tables change at once.
+        """
+        draft = Draft(self._markers)
+        yield Store(self.spark, self.location, draft)
+        draft.finish()
 
     def initialise(self) -> "Store":
         """Create the tables of record that are missing. Existing ones are not touched.
 
         A plain `<table>.parquet` at the store's location counts as existing.
         """
-        for name in STORE_TABLES:
-            table = self.table(name)
-            if table.exists():
-                continue
-            if Location(self.spark, f"{table.location}.parquet").exists():
-                self._adopt(name, f"{table.location}.parquet")
-            else:
-                table.replace(empty_table(self.spark, SCHEMAS[name]))
+        with self.transaction() as draft:
+            for table in map(draft.table, STORE_TABLES):
+                plain = f"{table.location}.parquet"
+                if not table.exists() and Location(self.spark, plain).exists():
+                    _adopt(table, plain)
+                table.declare(SCHEMAS[table.name])
         return self
 
     def add_missing(self, name: str, rows: DataFrame) -> DataFrame:
@@ -76,21 +129,10 @@ class Store:
         table.append(rows.subtract(table.read()))
         return table.read()
 
-    def last_event_id(self) -> int:
-        """The highest id given out, even if its row has since been removed; 0 if there is none."""
-        ids = self.events.read().select("event_id")
-        if self.removed_events.exists():
-            ids = ids.union(self.removed_events.read().select("event_id"))
-        return ids.selectExpr("nvl(max(event_id), 0)").first()[0]
-
-    def last_log_id(self) -> int:
-        return self.log.read().selectExpr("nvl(max(log_id), 0)").first()[0]
-
     def describe(self) -> DataFrame:
         """The columns, types and row count of each table of record."""
 
-        def description(name: str) -> DataFrame:
-            rows = self.table(name).read()
+        def description(name: str, rows: DataFrame) -> DataFrame:
             return rows.select(
                 F.lit(name).alias("table_name"),
                 F.lit(",".join(rows.columns)).alias("column_names"),
@@ -98,14 +140,12 @@ class Store:
                 F.expr("count(*) AS row_count"),
             )
 
-        return reduce(DataFrame.union, map(description, STORE_TABLES))
-
-    def _adopt(self, name: str, path: str) -> None:
-        """Start a table from Parquet files that lie elsewhere, without copying or changing them."""
-        source, schema = Location(self.spark, path), SCHEMAS[name]
-        if not source.exists():
-            raise FileNotFoundError(f"no table at {path}")
-        files = [DataFile(*file) for file in source.files()]
-        if any(f"/{column}=" in file.path for file in files for column in schema.names):
-            raise ValueError(f"{path} keeps columns in folder names, so it cannot be adopted")
-        self.table(name).commit(Version(1, schema.jsonValue(), files))
+        return reduce(DataFrame.union, map(description, STORE_TABLES, self.read(*STORE_TABLES)))
+
+
+def _adopt(table: Table, path: str) -> None:
+    """Start a table from Parquet that lies elsewhere, without copying or changing it."""
+    source, schema = Location(table.spark, path), SCHEMAS[table.name].jsonValue()
+    if not source.exists():
+        raise FileNotFoundError(f"no table at {path}")
+    table.commit(table.current().next(schema=schema, folders=[source.qualified()], highest_id=None))

@@ -1,19 +1,15 @@
-"""Parquet tables that change all at once or not at all.
+"""Tables of ordinary partitioned Parquet: `<table>/write=<name>/period=<first day>/`.
 
-Spark writes each change to a new folder. A small numbered commit file then lists the files that
-make up the table, and reading is a plain scan of those. A job that stops before its commit has
-changed nothing, and readers never see half a write. One writer per table at a time is assumed.
-
-Spark's own append and overwrite modes cannot promise that. On a cluster with a transactional
-table format, this is the one class to swap.
+Spark lists the folders, discovers the partitions and prunes them. A change is one Spark write to a
+new folder, which a marker then makes current: Spark's own append and overwrite modes could leave
+half a write behind. An update writes the periods that it touches anew and leaves the others alone.
 """
 
-import json
-from bisect import bisect
+import re
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from typing import NamedTuple
-from urllib.parse import unquote
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,176 +18,222 @@ from pyspark.sql.types import StructType
 from hireledger.functions.joins import join_null_safe
 from hireledger.sources.files import Location, OwnFolder
 from hireledger.sources.literals import empty_table
+from hireledger.sources.markers import Draft, Markers, Receipt, Version
+from hireledger.sources.observing import while_writing
+from hireledger.sources.partitions import ONE_PERIOD, PERIOD, Periods, date_literals
+from hireledger.sources.scratch import materialize
+
+_PARTITION = re.compile(rf"(?P<root>.*)/write=[^/]+/{PERIOD}=(?P<day>[^/]+)")
 
 # Per table, the folders that this application has written, and since when each is seen unused.
 _OWN_FOLDERS: dict[str, dict[OwnFolder, float | None]] = defaultdict(dict)
 
 
-class Receipt(NamedTuple):
-    """Names a write, which is skipped unless `sequence` is above the last one from `writer`."""
-
-    writer: str
-    sequence: int = 0
-
-
-class DataFile(NamedTuple):
-    path: str
-    size: int
-    partition: int = 0
-
-
-class Version(NamedTuple):
-    """The content of a commit file."""
-
-    number: int = 0
-    schema: dict | None = None
-    files: Sequence[DataFile] = ()
-    partition_by: str | None = None
-    receipts: dict[str, int] = {}
-
-    def has(self, receipt: Receipt | None) -> bool:
-        return receipt is not None and self.receipts.get(receipt.writer, -1) >= receipt.sequence
-
-    def next(self, receipt: Receipt | None = None, **changes) -> "Version":
-        receipts = self.receipts | (dict([receipt]) if receipt else {})
-        return self._replace(number=self.number + 1, receipts=receipts, **changes)
-
-    def within(self, partitions: Collection[int]) -> "Version":
-        return self._replace(files=[file for file in self.files if file.partition in partitions])
+def period_of(folder: str) -> date | None:
+    """The period that a folder holds; None if it is no partition, such as an adopted folder."""
+    found = _PARTITION.fullmatch(folder)
+    return found and date.fromisoformat(found["day"])
 
 
 class Table:
-    """The table at `location`."""
+    """The table at `location`. It has markers of its own unless it is given shared ones."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        markers: Markers | Draft | None = None,
+        blank: Version = Version(),
+    ):
         self.spark = spark
-        self._commits = Location(spark, f"{location}/_commits")
-        self.location = self._commits.qualified().removesuffix("/_commits")
+        self.location = Location(spark, location).qualified()
+        self.name = self.location.rpartition("/")[2]
         self.own_folders = _OWN_FOLDERS[self.location]
-
-    def exists(self, number: int = 1) -> bool:
-        return self._commits.holds(f"{number:010d}.json")
+        self._markers, self._blank = markers or Markers(spark, location), blank
 
     def current(self) -> Version:
-        # Commits are numbered without gaps, so the last one is found without listing them.
-        beyond = 1
-        while self.exists(beyond):
-            beyond *= 2
-        if not (last := bisect(range(1, beyond), False, key=lambda n: not self.exists(n))):
-            return Version()
-        version = Version(**json.loads(self._commits.read_text(f"{last:010d}.json")))
-        files = [
-            DataFile(path if ":/" in path else f"{self.location}/{path}", *rest)
-            for path, *rest in version.files
-        ]
-        return version._replace(files=files)
+        return self._markers.latest().get(self.name, self._blank)
+
+    def exists(self) -> bool:
+        return self.current().number > 0
 
     def commit(self, version: Version) -> None:
-        """Make a version current. Fails if another writer has committed since it was staged."""
-        files = [(path.removeprefix(f"{self.location}/"), *rest) for path, *rest in version.files]
-        content = json.dumps(version._replace(files=files)._asdict())
-        self._commits.create_text(f"{version.number:010d}.json", content)
+        self._markers.commit({self.name: version})
+
+    def declare(self, schema: StructType, periods: Periods | None = None) -> "Table":
+        """Create the table, without rows, unless it exists."""
+        if not self.exists():
+            periods = periods or self._blank.periods
+            self.commit(self._blank.next(schema=schema.toNullable().jsonValue(), periods=periods))
+        return self
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows as they are now. Later writes do not affect the returned DataFrame."""
-        version = version or self.current()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table at {self.location}")
-        schema = StructType.fromJson(version.schema)
-        if not version.files:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(file.path for file in version.files))
+        return self._scan(version or self.current()).drop(PERIOD)
 
-    def declare(self, schema: StructType, partition_by: str | None = None) -> "Table":
-        """Create the table unless it exists. `partition_by` is integer SQL, constant for a key."""
-        if not self.exists():
-            self.commit(Version(1, schema.toNullable().jsonValue(), partition_by=partition_by))
-        return self
+    def read_periods(self, periods: Collection[date], version: Version | None = None) -> DataFrame:
+        """The rows of some periods. No file of another period is opened."""
+        rows = self._scan(version or self.current())
+        return rows.where(F.col(PERIOD).isin(date_literals(periods))).drop(PERIOD)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The periods that these rows would fall into."""
+        return self.read_periods(self.periods_of(rows) if self.current().folders else [])
+
+    def read_days(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The rows whose partitioning time lies on or between two days; all without either."""
+        version = self.current()
+        rows = version.periods.within(self._scan(version), first_day, last_day)
+        if first_day:
+            rows = rows.where(F.col(PERIOD) >= version.periods.start(f"'{first_day}'"))
+        return (rows.where(f"{PERIOD} <= DATE'{last_day}'") if last_day else rows).drop(PERIOD)
+
+    def periods_of(self, rows: DataFrame) -> set[date]:
+        starts = rows.select((self.current().periods or ONE_PERIOD).start()).distinct()
+        return {row[0] for row in starts.collect()}
 
-    def stage(self, rows: DataFrame, receipt: Receipt | None = None) -> Version:
-        """Write a replacement that stays invisible until it is committed."""
-        version = self.current().next(receipt, schema=rows.schema.toNullable().jsonValue())
-        return version._replace(files=self.write_files(version, rows))
+    def highest_id(self) -> int:
+        """The highest id that the table has held, or 0. Only an adopted one is scanned, once."""
+        version = self.current()
+        if version.highest_id is None:
+            self.commit(version := version.next(highest_id=self._highest_id(version)))
+        return version.highest_id
+
+    def clear(self) -> None:
+        """Start over without rows. Ids and receipts may then be used again."""
+        self.commit(self.current().next(folders=[], highest_id=0, receipts={}))
 
     def replace(self, rows: DataFrame, receipt: Receipt | None = None) -> DataFrame:
         """Make `rows` the whole table and return it as read back. They may derive from it."""
-        if receipt is not None and self.current().has(receipt):
-            return self.read()
-        self.commit(version := self.stage(rows, receipt))
-        return self.read(version)
+        version = self.current()
+        if version.has(receipt):
+            return self.read(version)
+        version = version._replace(schema=rows.schema.toNullable().jsonValue(), highest_id=0)
+        return self.swap(version, version.folders, rows, receipt)
 
-    def append(self, rows: DataFrame, receipt: Receipt | None = None) -> DataFrame:
-        """Add rows and return those added, as read back."""
-        return self.upsert(rows, key=[], receipt=receipt)
+    def append(
+        self, rows: DataFrame, receipt: Receipt | None = None, gather: bool = False
+    ) -> DataFrame:
+        """Add rows and return those added, as read back.
+
+        Pass `gather` if they span many periods: a shuffle then spares each task a file for each.
+        """
+        version = self.current()
+        if version.schema is None:
+            return self.replace(rows, receipt)
+        if version.has(receipt):
+            return self.read(version._replace(folders=[]))
+        return self.swap(version, [], rows, receipt, gather)
 
     def upsert(
         self,
         rows: DataFrame,
         key: Sequence[str],
-        removed: str | None = None,
+        removed: DataFrame | None = None,
         receipt: Receipt | None = None,
     ) -> DataFrame:
-        """Insert or replace rows by a unique key, and return them as read back.
+        """Insert or replace rows by a unique key, and return them. No change writes nothing.
 
-        Only their partitions are searched, and only files that hold one of their keys rewritten.
-        `removed` names a boolean column that marks keys to take out; `rows` are then read thrice.
+        The stored rows `removed` are taken out first. A key is looked for only in the periods of
+        the given rows, so to move it to another period, pass its stored row as `removed`.
         """
-        gone = rows.where(removed) if removed else None
-        rows = rows.where(f"NOT {removed}").drop(removed) if removed else rows
+        self.declare(rows.schema).lay_out()
         version = self.current()
-        if version.schema is None:
-            return self.replace(rows, receipt)
         if version.has(receipt):
-            return self.read(version.within([]))
-        if version.partition_by:
-            rows = rows.withColumn("_part", F.expr(version.partition_by)).hint("rebalance", "_part")
-        added = self.write_files(version, rows)
-        written, kept = self.read(version._replace(files=added)), version.files
-        if key and kept:
-            keys, partitions = written.select(*key), {file.partition for file in added}
-            if removed:
-                keys = keys.union(gone.select(*key))
-                partitions |= self.partitions_of(gone)
-            kept = self._without(version, partitions, keys)
-        self.commit(version.next(receipt, files=[*kept, *added]))
-        return written
-
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        numbers = rows.selectExpr(self.current().partition_by or "0").distinct()
-        return {row[0] for row in numbers.collect()}
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The partitions that these rows would fall into. No other file is opened."""
+            return self.read(version._replace(folders=[]))
+        start = (version.periods or ONE_PERIOD).start().alias(PERIOD)
+        rows = self._fitted(version, rows)
+        changes = rows.select("*", start, F.lit(True).alias("_stays"))
+        if removed is not None:
+            changes = changes.unionByName(removed.select(*key, start), allowMissingColumns=True)
+        changes, seen = while_writing(changes, materialize, touched=F.collect_set(PERIOD))
+        rows, touched = changes.where("_stays").select(rows.columns), set(seen["touched"])
+        if touched:
+            stored = self.read_periods(touched, version)
+            others = join_null_safe(stored, changes.select(*key), key, "left_anti")
+            old = [f for f in version.folders if not version.periods or period_of(f) in touched]
+            self.swap(version, old, others.union(rows), receipt, gather=True)
+        elif receipt:
+            self.commit(version.next(receipt))
+        return rows
+
+    def remove(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Take out stored rows by a unique key."""
+        self.upsert(rows.where("false"), key, removed=rows)
+
+    def lay_out(self) -> None:
+        """Write adopted rows into the table's own partitions. Their first update needs that."""
         version = self.current()
-        return self.read(version.within(self.partitions_of(rows) if version.files else []))
+        if adopted := [f for f in version.folders if version.periods and not period_of(f)]:
+            rows = self.read(version._replace(folders=adopted))
+            # All rows whose ids may not have been looked at pass through this write.
+            known = version._replace(highest_id=version.highest_id or 0)
+            self.swap(known, adopted, rows, gather=True)
 
-    def write_files(self, version: Version, rows: DataFrame) -> list[DataFile]:
-        """Write rows in a version's schema and partitioning, without committing them."""
+    def swap(
+        self,
+        version: Version,
+        old: Collection[str],
+        rows: DataFrame,
+        receipt: Receipt | None = None,
+        gather: bool = False,
+    ) -> DataFrame:
+        """Write rows and commit them in place of a version's `old` folders; return them as read."""
+        rows, highest = self._fitted(version, rows), version.highest_id
+        partition = [PERIOD] if version.periods else []
+        if partition:
+            rows = rows.withColumn(PERIOD, version.periods.start())
+        if gather:
+            rows = rows.hint("rebalance", *partition)
+
+        def write(rows: DataFrame) -> list[str]:
+            folder = OwnFolder(self.spark, self.location, prefix="write=rows")
+            self.own_folders[folder] = None
+            rows.write.partitionBy(*partition).parquet(folder.path)
+            written = folder.subfolders() if partition else [folder]
+            self.own_folders |= dict.fromkeys(written)
+            return sorted(each.path for each in written)
+
+        if version.id_column:
+            folders, seen = while_writing(rows, write, highest=f"nvl(max({version.id_column}), 0)")
+            highest = max(self._highest_id(version), seen["highest"])
+        else:
+            folders = write(rows)
+        kept = sorted(set(version.folders) - set(old))
+        self.commit(version.next(receipt, folders=kept + folders, highest_id=highest))
+        return self.read(version._replace(folders=folders))
+
+    def _highest_id(self, version: Version) -> int:
+        if version.highest_id is not None:
+            return version.highest_id
+        return self.read(version).selectExpr(f"greatest(max({version.id_column}), 0)").first()[0]
+
+    def _fitted(self, version: Version, rows: DataFrame) -> DataFrame:
         schema, offered = StructType.fromJson(version.schema), dict(rows.dtypes)
         if misfits := [f.name for f in schema if offered.get(f.name) != f.dataType.simpleString()]:
             raise ValueError(f"columns {misfits} are missing or mistyped for {self.location}")
-        folder = OwnFolder(self.spark, self.location)
-        self.own_folders[folder] = None
-        rows = rows.selectExpr(*[f"`{name}`" for name in schema.names])
-        if not version.partition_by:
-            rows.write.parquet(folder.path)
-            return [DataFile(*file) for file in folder.files()]
-        rows = rows.withColumn("part", F.expr(version.partition_by))
-        rows.write.partitionBy("part").parquet(folder.path)
-        return [
-            DataFile(path, size, int(path.split("/")[-2].removeprefix("part=")))
-            for path, size in folder.files()
-        ]
-
-    def _without(self, version: Version, partitions: set[int], keys: DataFrame) -> list[DataFile]:
-        searched = version.within(partitions)
-        if not searched.files:
-            return list(version.files)
-        stored = self.read(searched).select(*keys.columns, "_metadata.file_name")
-        hits = join_null_safe(stored, keys, keys.columns, "left_semi").select("file_name")
-        names = {unquote(row[0]) for row in hits.distinct().collect()}
-        touched = {file for file in searched.files if file.path.rpartition("/")[2] in names}
-        rest = self.read(version._replace(files=touched))
-        rest = join_null_safe(rest, keys, keys.columns, "left_anti")
-        untouched = [file for file in version.files if file not in touched]
-        return untouched + (self.write_files(version, rest) if touched else [])
+        return rows.selectExpr(*_quoted(schema.names))
+
+    def _scan(self, version: Version) -> DataFrame:
+        """The rows with their period. A copy of a table has partitions under several roots."""
+        if version.schema is None:
+            raise FileNotFoundError(f"no table at {self.location}")
+        schema, by_root = StructType.fromJson(version.schema), defaultdict(list)
+        for folder in version.folders:
+            found = _PARTITION.fullmatch(folder)
+            by_root[found and found["root"]].append(folder)
+
+        def scan(root: str | None, folders: list[str]) -> DataFrame:
+            if root:
+                reader = self.spark.read.schema(StructType(list(schema)).add(PERIOD, "date"))
+                return reader.option("basePath", root).parquet(*folders).drop("write")
+            reader = self.spark.read.schema(schema)
+            rows = reader.parquet(*folders) if folders else empty_table(self.spark, schema)
+            start = (version.periods or ONE_PERIOD).start()
+            return rows.selectExpr(*_quoted(schema.names)).withColumn(PERIOD, start)
+
+        return reduce(DataFrame.union, [scan(*group) for group in (by_root or {None: []}).items()])
+
+
+def _quoted(names: Sequence[str]) -> list[str]:
+    return [f"`{name}`" for name in names]

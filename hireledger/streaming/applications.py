@@ -17,11 +17,11 @@ from hireledger.operators.applications import (
     with_tth_micros,
 )
 from hireledger.operators.feed import IS_USABLE, earliest_milestones, furthest_milestone
-from hireledger.sources.partitions import by_key
+from hireledger.sources.markers import Receipt
+from hireledger.sources.partitions import Periods
 from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
-from hireledger.sources.table import Receipt
-from hireledger.streaming.runner import start_message_totals, start_stream, with_clock_ticks
+from hireledger.streaming.runner import periods_seen, start_stream, store_changes, with_clock_ticks
 
 LIVE_APPLICATIONS = "live_applications"
 SLA_ALERTS = "sla_alerts"
@@ -45,35 +45,32 @@ def start_application_state(
 ) -> StreamingQuery:
     """Keep `live_applications`: one wide row per application, assembled from its messages.
 
-    The table is itself the state: a batch reads and writes only the applications that it names.
+    Spark's state store keeps the ids of the messages and each application's milestones. The table
+    is partitioned by the week of an application's first milestone, so a batch writes only the weeks
+    in which its applications began.
     """
-    usable = feed.where(IS_USABLE)
-    layout = _live_rows(_reported(usable)).schema, by_key(store.spark, APPLICATION_KEY)
-    live = store.table(LIVE_APPLICATIONS).declare(*layout)
-
-    def add(messages: DataFrame, receipt: Receipt) -> None:
-        news = materialize(_reported(messages))
-        stored = live.read_near(news).join(news, APPLICATION_KEY, "left_semi").select(news.columns)
-        live.upsert(_live_rows(news.union(stored)), APPLICATION_KEY, receipt=receipt)
-
-    return start_message_totals(usable, store, LIVE_APPLICATIONS, add, every)
-
-
-def _reported(messages: DataFrame) -> DataFrame:
+    weeks = Periods(f"least({', '.join(MILESTONES)})")
     count = F.expr("count(*) AS messages")
-    return messages.groupBy(*APPLICATION_KEY).agg(*earliest_milestones(), count)
-
-
-def _live_rows(reports: DataFrame) -> DataFrame:
-    earliest = [F.expr(f"min({milestone}) AS {milestone}") for milestone in MILESTONES]
-    merged = reports.groupBy(*APPLICATION_KEY).agg(*earliest, F.expr("sum(messages) AS messages"))
-    return merged.select(
-        *APPLICATION_KEY,
-        *MILESTONES,
-        furthest_milestone().alias("current_stage"),
-        "messages",
-        rounded_hours("application_time", "offer_signed_time").alias("time_to_hire_hours"),
+    rows = (
+        feed.where(IS_USABLE)
+        .dropDuplicates(["message_id"])
+        .groupBy(*APPLICATION_KEY)
+        .agg(*earliest_milestones(), count, periods_seen(weeks, "event_time"))
+        .select(
+            *APPLICATION_KEY,
+            *MILESTONES,
+            furthest_milestone().alias("current_stage"),
+            "messages",
+            rounded_hours("application_time", "offer_signed_time").alias("time_to_hire_hours"),
+            "periods_seen",
+        )
     )
+    live = store.table(LIVE_APPLICATIONS).declare(rows.drop("periods_seen").schema, weeks)
+
+    def commit(changed: DataFrame, _: Receipt) -> None:
+        store_changes(live, materialize(changed), APPLICATION_KEY)
+
+    return start_stream(rows, store, [LIVE_APPLICATIONS], commit, every)
 
 
 def start_sla_timeouts(
@@ -83,32 +80,34 @@ def start_sla_timeouts(
 
     A late signature withdraws its alert. Unsigned applications whose deadline lies ahead wait in
     `sla_watchlist`, which is looked at on every trigger, with or without new messages. The clock
-    is `as_of`, or else the time of the trigger.
+    is `as_of`, or else the time of the trigger. Both tables are partitioned by the deadline's week.
     """
+    weeks, allowed = Periods("deadline"), f"INTERVAL {SLA_HOURS} HOURS"
     deadlines = (
         with_clock_ticks(feed.where(IS_USABLE))
         .groupBy(*APPLICATION_KEY)
-        .agg(*earliest_milestones())
-        .withColumn("deadline", F.expr(f"application_time + INTERVAL {SLA_HOURS} HOURS"))
+        .agg(*earliest_milestones(), periods_seen(weeks, f"event_time + {allowed}"))
+        .withColumn("deadline", F.expr(f"application_time + {allowed}"))
         .where("deadline IS NOT NULL")
         .select(
             *APPLICATION_KEY,
             "deadline",
             furthest_milestone("<= deadline").alias("stage_at_deadline"),
             F.expr("offer_signed_time AS signed_at"),
+            "periods_seen",
         )
     )
-    alerts = store.table(SLA_ALERTS).declare(deadlines.schema, by_key(store.spark, APPLICATION_KEY))
-    watchlist = store.table(SLA_WATCHLIST).declare(deadlines.schema)
+    layout = deadlines.drop("periods_seen").schema, weeks
+    alerts, watchlist = (store.table(name).declare(*layout) for name in (SLA_ALERTS, SLA_WATCHLIST))
 
     def commit(changed: DataFrame, _: Receipt) -> None:
         now = as_of or utc_now()
         changed = materialize(changed)
         due = f"deadline <= {time_literal(now)}"
+        unsigned = "nvl(signed_at > deadline, true)"
         if not changed.isEmpty():
-            for table, belongs in ((alerts, due), (watchlist, f"NOT {due}")):
-                gone = F.expr(f"nvl(signed_at <= deadline, false) OR NOT ({belongs})")
-                table.upsert(changed.withColumn("gone", gone), APPLICATION_KEY, removed="gone")
+            store_changes(alerts, changed, APPLICATION_KEY, f"{unsigned} AND {due}")
+            store_changes(watchlist, changed, APPLICATION_KEY, f"{unsigned} AND NOT {due}")
         raise_due_alerts(store, now)
 
     return start_stream(deadlines, store, [SLA_ALERTS, SLA_WATCHLIST], commit, every)
@@ -120,7 +119,7 @@ def raise_due_alerts(store: Store, as_of: datetime) -> None:
     due = watchlist.read().where(f"deadline <= {time_literal(as_of)}")
     if not due.isEmpty():
         store.table(SLA_ALERTS).upsert(due, APPLICATION_KEY)
-        watchlist.upsert(due.withColumn("gone", F.lit(True)), APPLICATION_KEY, removed="gone")
+        watchlist.remove(due, APPLICATION_KEY)
 
 
 def start_department_kpis(

@@ -7,15 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from hireledger.domain import LATE_HOURS
 from hireledger.operators.feed import NAMES_MILESTONE, with_outcome
 from hireledger.operators.intake import with_known_candidate
-from hireledger.sources.partitions import by_week
+from hireledger.sources.markers import Receipt
+from hireledger.sources.partitions import Periods
 from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
-from hireledger.sources.table import Receipt
-from hireledger.streaming.runner import start_message_totals, start_stream, unseen_messages
+from hireledger.streaming.runner import start_stream, unseen_messages
 
 LANDED = "landed_messages"
 QUARANTINED = "quarantined_messages"
 WINDOWS = "milestone_windows"
+COUNTED = "milestone_windows_messages"
 
 
 def start_feed_ingest(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -28,13 +29,13 @@ def start_feed_ingest(store: Store, feed: DataFrame, every: str | None = None) -
     def judge(messages: DataFrame) -> DataFrame:
         return with_outcome(with_known_candidate(messages, store.candidates.read()))
 
-    layout = judge(feed).schema, by_week("received_at")
+    layout = judge(feed).schema, Periods("received_at")
     landed, quarantined = (store.table(name).declare(*layout) for name in (LANDED, QUARANTINED))
 
     def commit(batch: DataFrame, receipt: Receipt) -> None:
         judged = materialize(judge(unseen_messages(batch, landed, quarantined)))
-        landed.append(judged.where("outcome = 'accepted'"), receipt)
-        quarantined.append(judged.where("outcome != 'accepted'"), receipt)
+        landed.append(judged.where("outcome = 'accepted'"), receipt, gather=True)
+        quarantined.append(judged.where("outcome != 'accepted'"), receipt, gather=True)
 
     return start_stream(feed, store, [LANDED, QUARANTINED], commit, every)
 
@@ -50,21 +51,26 @@ def start_milestone_windows(
     """Keep `milestone_windows`: messages per milestone in 24-hour windows, one every 6 hours.
 
     A message is too late by its own two timestamps. A watermark on event time would instead let
-    one message that is dated ahead push out punctual ones.
+    one message that is dated ahead push out punctual ones. The ids of the counted messages are kept
+    in a table, so that a redelivery counts once.
     """
     punctual = feed.where(
         f"{NAMES_MILESTONE} AND received_at - event_time <= INTERVAL {LATE_HOURS} HOURS"
     ).select("message_id", "milestone", "event_time", "received_at")
     key = ["window_start", "milestone"]
-    windows = store.table(WINDOWS).declare(_window_counts(punctual).schema, by_week("window_start"))
+    windows = store.table(WINDOWS).declare(_window_counts(punctual).schema, Periods("window_start"))
+    ids = punctual.select("message_id", "received_at").schema
+    counted = store.table(COUNTED).declare(ids, Periods("received_at"))
 
-    def add(messages: DataFrame, receipt: Receipt) -> None:
+    def commit(batch: DataFrame, receipt: Receipt) -> None:
+        messages = materialize(unseen_messages(batch, counted))
         counts = materialize(_window_counts(messages))
         stored = windows.read_near(counts).join(counts, key, "left_semi")
         totals = counts.union(stored).groupBy(key).agg(F.expr("sum(messages) AS messages"))
         windows.upsert(totals, key, receipt=receipt)
+        counted.append(messages, receipt, gather=True)
 
-    return start_message_totals(punctual, store, WINDOWS, add, every)
+    return start_stream(punctual, store, [WINDOWS, COUNTED], commit, every)
 
 
 def _window_counts(messages: DataFrame) -> DataFrame:

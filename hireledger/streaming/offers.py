@@ -16,10 +16,11 @@ from hireledger.functions.durations import elapsed_hours
 from hireledger.functions.times import time_literal, utc_now
 from hireledger.operators.feed import IS_USABLE
 from hireledger.scaling.groups import Earlier, Groups
-from hireledger.sources.partitions import by_week
+from hireledger.sources.markers import Receipt
+from hireledger.sources.partitions import Periods, date_literals
 from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
-from hireledger.sources.table import Receipt, Table
+from hireledger.sources.table import Table
 from hireledger.streaming.runner import start_stream, with_clock_ticks
 
 OFFER_MESSAGES = "offer_messages"
@@ -28,6 +29,7 @@ OPEN_OFFERS = "open_offers"
 
 _PERIOD = f"INTERVAL {SIGNING_HOURS} HOURS"
 _KEY = ["offer_message_id"]
+_WEEKS = Periods("event_time")
 
 
 def start_offer_signings(
@@ -43,18 +45,18 @@ def start_offer_signings(
     ).selectExpr(
         "message_id", *APPLICATION_KEY, "event_time", "milestone = 'offer_generated' AS is_offer"
     )
-    history = store.table(OFFER_MESSAGES).declare(relevant.schema, by_week("event_time"))
+    history = store.table(OFFER_MESSAGES).declare(relevant.schema, _WEEKS)
     layout = _outcomes(relevant.selectExpr("*", "event_time AS next_signature"), utc_now()).schema
-    outcomes = store.table(OFFER_OUTCOMES).declare(layout, by_week("offered_at"))
+    outcomes = store.table(OFFER_OUTCOMES).declare(layout, Periods("offered_at"))
     still_open = store.table(OPEN_OFFERS).declare(layout)
 
     def commit(batch: DataFrame, receipt: Receipt) -> None:
         now = as_of or utc_now()
         if not batch.isEmpty():
-            history.append(batch, receipt)
+            history.append(batch, receipt, gather=True)
             changed = materialize(_outcomes(_matched_again(history, batch), now))
             outcomes.upsert(changed, _KEY)
-            still_open.upsert(changed.selectExpr("*", "outcome != 'open' AS gone"), _KEY, "gone")
+            still_open.upsert(changed.where("outcome = 'open'"), _KEY, removed=changed)
         lapse_open_offers(store, now)
 
     tables = [OFFER_OUTCOMES, OFFER_MESSAGES, OPEN_OFFERS]
@@ -67,14 +69,14 @@ def lapse_open_offers(store: Store, as_of: datetime) -> None:
     ended = still_open.read().where(f"offered_at <= {time_literal(as_of)} - {_PERIOD}")
     if not ended.isEmpty():
         store.table(OFFER_OUTCOMES).upsert(ended.withColumn("outcome", F.lit("lapsed")), _KEY)
-        still_open.upsert(ended.withColumn("gone", F.lit(True)), _KEY, "gone")
+        still_open.remove(ended, _KEY)
 
 
 def _matched_again(history: Table, batch: DataFrame) -> DataFrame:
     """The offers of a batch's applications with their `next_signature`, from the weeks nearby."""
     ends = f"explode(array(event_time - {_PERIOD}, event_time + {_PERIOD})) AS event_time"
-    weeks = history.partitions_of(batch.selectExpr(ends))
-    nearby = history.read(history.current().within(weeks))
+    weeks = history.periods_of(batch.selectExpr(ends))
+    nearby = history.read_periods(weeks)
     applications = Groups(nearby, APPLICATION_KEY)
     touched = applications.join(nearby, batch.select(*APPLICATION_KEY).distinct(), "left_semi")
     # Going back in time, with a signature ahead of an offer made at the same instant.
@@ -84,7 +86,8 @@ def _matched_again(history: Table, batch: DataFrame) -> DataFrame:
         next_signature=Earlier("min", "if(is_offer, NULL, event_time)"),
     )
     # An offer whose period runs into a week that was not read is out of this batch's reach.
-    return matched.where("is_offer").where(F.expr(by_week(f"event_time + {_PERIOD}")).isin(weeks))
+    is_in_reach = _WEEKS.start(f"event_time + {_PERIOD}").isin(date_literals(weeks))
+    return matched.where("is_offer").where(is_in_reach)
 
 
 def _outcomes(offers: DataFrame, as_of: datetime) -> DataFrame:

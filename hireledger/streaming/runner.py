@@ -1,19 +1,22 @@
 """Starting a stream whose micro-batches are committed to tables."""
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hireledger.plans.compaction import clear_own_folders, fold_small_files
 from hireledger.session import is_local
 from hireledger.sources.files import Location
-from hireledger.sources.partitions import by_week
-from hireledger.sources.scratch import materialize, short_lived_scratch
+from hireledger.sources.markers import Receipt, Version
+from hireledger.sources.partitions import Periods
+from hireledger.sources.scratch import short_lived_scratch
 from hireledger.sources.store import Store
-from hireledger.sources.table import Receipt, Table
+from hireledger.sources.table import Table, period_of
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -31,8 +34,8 @@ _MOUNTED_FOLDER_SETTINGS = {
 }
 _STARTING = threading.Lock()
 
-# A partition is folded once batches have left this many small files in it.
-_SMALL_FILES = 16
+# A period's small files are folded whenever batches have brought its folders to a multiple of this.
+_FOLD_EVERY = 16
 # How long a reader can go on with files that a running stream has since replaced.
 READER_GRACE_SECONDS = 3600
 
@@ -51,15 +54,15 @@ def start_stream(
     """
     spark, name = rows.sparkSession, tables[0]
     checkpoint = Location(spark, f"{store.location}/_checkpoints/{name}")
-    if not checkpoint.exists() and store.table(name).current().files:
+    if not checkpoint.exists() and store.table(name).current().folders:
         raise FileNotFoundError(f"{name} has rows, but no checkpoint tells which input they cover")
 
     def on_batch(batch: DataFrame, number: int) -> None:
+        before = {table: table.current() for table in map(store.table, tables)}
         with short_lived_scratch():
             commit(batch, Receipt(name, number))
-        for table in map(store.table, tables):
-            fold_small_files(table, at_least=_SMALL_FILES)
-            clear_own_folders(table, READER_GRACE_SECONDS)
+        for table, version in before.items():
+            _tidy(table, version)
 
     writer = (
         rows.writeStream.outputMode("update")
@@ -77,6 +80,14 @@ def start_stream(
         return writer.start()
 
 
+def _tidy(table: Table, before: Version) -> None:
+    folders = table.current().folders
+    counts = Counter(map(period_of, folders))
+    grown = {period_of(folder) for folder in set(folders) - set(before.folders)}
+    fold_small_files(table, [period for period in grown if counts[period] % _FOLD_EVERY == 0])
+    clear_own_folders(table, READER_GRACE_SECONDS)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in unset options while a query starts; it takes a copy of the session with it."""
@@ -90,10 +101,27 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def time_range(rows: DataFrame, start: str, end: str | None = None) -> tuple[str, str] | None:
-    """SQL literals for the times that a batch spans, by which scans skip older files."""
-    ends = rows.selectExpr(f"STRING(min({start}))", f"STRING(max({end or start}))").first()
-    return None if ends[0] is None else tuple(f"TIMESTAMP_NTZ'{time}'" for time in ends)
+def periods_seen(periods: Periods, time: str) -> Column:
+    """An aggregate for a key's state: every period in which its stored row may lie.
+
+    `time` is the value that an input row would give the table's partitioning time.
+    """
+    return F.collect_set(periods.start(time)).alias("periods_seen")
+
+
+def store_changes(
+    table: Table, changed: DataFrame, key: Sequence[str], belongs: str = "true"
+) -> None:
+    """Put the written rows of changed keys in place of their stored ones, where they belong.
+
+    A change may move a key to another period. Its old row is looked for in its `periods_seen`
+    alone, and only the periods that lose or gain a row are written again.
+    """
+    stored = None
+    if table.current().folders:
+        periods = changed.selectExpr("explode(periods_seen)").distinct().collect()
+        stored = table.read_periods([row[0] for row in periods]).join(changed, key, "left_semi")
+    table.upsert(changed.where(belongs), key, removed=stored)
 
 
 def with_clock_ticks(rows: DataFrame) -> DataFrame:
@@ -113,22 +141,3 @@ def unseen_messages(batch: DataFrame, *seen: Table) -> DataFrame:
     for table in seen:
         messages = messages.join(table.read_near(batch), "message_id", "left_anti")
     return messages
-
-
-def start_message_totals(
-    messages: DataFrame,
-    store: Store,
-    name: str,
-    add: Callable[[DataFrame, Receipt], object],
-    every: str | None,
-) -> StreamingQuery:
-    """Pass each message to `add` exactly once. Its id is then kept in `<name>_messages`."""
-    ids, seen_name = ["message_id", "received_at"], f"{name}_messages"
-    seen = store.table(seen_name).declare(messages.select(ids).schema, by_week("received_at"))
-
-    def commit(batch: DataFrame, receipt: Receipt) -> None:
-        new = materialize(unseen_messages(batch, seen))
-        add(new, receipt)
-        seen.append(new.select(ids), receipt)
-
-    return start_stream(messages, store, [name, seen_name], commit, every)

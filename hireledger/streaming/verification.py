@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from hireledger.domain import APPLICATION_KEY
 from hireledger.functions.times import time_slot
 from hireledger.operators.integrity import with_check
-from hireledger.sources.partitions import by_key
+from hireledger.sources.markers import Receipt
+from hireledger.sources.observing import while_writing
+from hireledger.sources.partitions import Periods
 from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
-from hireledger.sources.table import Receipt
-from hireledger.streaming.runner import start_stream, time_range
+from hireledger.streaming.runner import periods_seen, start_stream, store_changes
 
 OFFER_CHECKS = "offer_checks"
 TAMPER_ALERTS = "tamper_alerts"
@@ -20,7 +21,6 @@ VERIFICATION_RUNS = "verification_runs"
 
 RUN_GAP_MINUTES = 30
 _GAP = f"INTERVAL {RUN_GAP_MINUTES} MINUTES"
-_JOB = ["job_id"]
 
 
 def start_offer_checks(store: Store, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -48,13 +48,19 @@ def start_offer_checks(store: Store, events: DataFrame, every: str | None = None
 def start_latest_verifications(
     store: Store, log: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `latest_verifications`: each offer's newest check, by its time and not its arrival."""
+    """Keep `latest_verifications`: each offer's newest check, by its time and not its arrival.
+
+    Spark's state store keeps each offer's figures. The table is partitioned by the week of the
+    newest check, so a batch writes its own week and those from which its offers move there.
+    """
+    weeks = Periods("verified_at")
     latest = (
         log.groupBy(*APPLICATION_KEY)
         .agg(
             F.expr("max(struct(verified_at, log_id, actual_hash, result)) AS newest"),
             F.expr("count(*) AS checks"),
             F.expr("count_if(result = 'FAIL') AS failures"),
+            periods_seen(weeks, "verified_at"),
         )
         .select(
             *APPLICATION_KEY,
@@ -64,17 +70,15 @@ def start_latest_verifications(
             "newest.result",
             "checks",
             "failures",
+            "periods_seen",
         )
     )
-    # Checks arrive job by job, so a batch touches few of these partitions.
-    table = store.table(LATEST_VERIFICATIONS).declare(latest.schema, by_key(store.spark, _JOB))
-    return start_stream(
-        latest,
-        store,
-        [LATEST_VERIFICATIONS],
-        lambda changed, _: table.upsert(changed, APPLICATION_KEY),
-        every,
-    )
+    table = store.table(LATEST_VERIFICATIONS).declare(latest.drop("periods_seen").schema, weeks)
+
+    def commit(changed: DataFrame, _: Receipt) -> None:
+        store_changes(table, materialize(changed), APPLICATION_KEY)
+
+    return start_stream(latest, store, [LATEST_VERIFICATIONS], commit, every)
 
 
 def start_verification_runs(
@@ -84,22 +88,27 @@ def start_verification_runs(
 
     Session windows would either drop late checks or rewrite all runs with every batch. Here a
     batch is reduced to pieces of runs, which are merged with the stored runs they can touch. A
-    late check may thereby unite two runs.
+    late check may thereby unite two runs. The table is partitioned by the week in which a run ends.
     """
     dated = log.where("verified_at IS NOT NULL").select("job_id", "verified_at", "result")
-    runs = store.table(VERIFICATION_RUNS).declare(_pieces(dated).schema, by_key(store.spark, _JOB))
+    weeks = Periods("ended_at")
+    runs = store.table(VERIFICATION_RUNS).declare(_pieces(dated).schema, weeks)
 
     def commit(batch: DataFrame, receipt: Receipt) -> None:
-        pieces = materialize(_pieces(batch))
-        if not (span := time_range(pieces, "started_at", "ended_at")):
-            return
-        first, last = span
-        nearby = runs.read_near(pieces).where(
-            f"ended_at >= {first} - {_GAP} AND started_at <= {last} + {_GAP}"
+        pieces, reach = while_writing(
+            _pieces(batch),
+            materialize,
+            first_week=F.min(weeks.start(f"started_at - {_GAP}")),
+            last=f"STRING(max(ended_at) + {_GAP})",
         )
+        if reach["last"] is None:
+            return
+        nearby = runs.read_days(reach["first_week"]).where(f"started_at <= '{reach['last']}'")
         stored = nearby.join(pieces.select("job_id").distinct(), "job_id", "left_semi")
         both = pieces.withColumn("is_new", F.lit(True)).union(stored.selectExpr("*", "false"))
-        runs.upsert(materialize(_changed_runs(both)), ["job_id", "started_at"], "absorbed", receipt)
+        changed = materialize(_changed_runs(both))
+        absorbed = changed.selectExpr("job_id", "inline(absorbed)")
+        runs.upsert(changed, ["job_id", "started_at"], absorbed, receipt)
 
     return start_stream(dated, store, [VERIFICATION_RUNS], commit, every)
 
@@ -132,13 +141,11 @@ def _changed_runs(pieces: DataFrame) -> DataFrame:
         .selectExpr("*", f"sum(opens_run) OVER ({order}) AS run")
         .groupBy("job_id", "run")
         .agg(
-            F.expr("min(started_at) AS run_start"),
+            F.expr("min(started_at) AS started_at"),
             F.expr("max(ended_at) AS ended_at"),
             *[F.expr(f"sum({name}) AS {name}") for name in ("checks", "passed", "failed")],
-            F.expr("collect_list(if(is_new, NULL, started_at)) AS stored_starts"),
+            F.expr("collect_list(if(is_new, NULL, struct(started_at, ended_at))) AS absorbed"),
             F.expr("bool_or(is_new) AS changed"),
         )
         .where("changed")
-        .selectExpr("*", "explode(array_union(array(run_start), stored_starts)) AS started_at")
-        .selectExpr(*pieces.drop("is_new").columns, "started_at != run_start AS absorbed")
     )

@@ -35,6 +35,7 @@ def test_from_an_empty_folder_to_a_report(spark, run, sample, tmp_path):
     run("query", "time_to_hire", store, "--save", tmp_path / "detail")
     assert spark.read.parquet(str(tmp_path / "detail")).count() == loaded > 0
     assert f"{out}/metrics_summary/*.csv" in run("export", store, out)
+    assert run("audit-exports", out).count("|complete|") == 4
     export, offers = out / "time_to_hire_export", out / "offer_events"
     assert (export / "part-00000.csv").read_text().startswith("candidate_id,name,")
     exported = applications.offer_events_enriched(spark, str(store))
@@ -45,11 +46,15 @@ def test_from_an_empty_folder_to_a_report(spark, run, sample, tmp_path):
 def test_working_on_existing_tables(spark, run, awkward, tmp_path):
     run("adopt", tmp_path, awkward, "--tables", "candidates", "hiring_events")
     assert "failed" in run("verify", tmp_path, "--due-only")
+    assert "tampered" not in run("reconcile", tmp_path, "--first-day", "2099-01-01")
     assert "tampered" in run("reconcile", tmp_path)
     assert "unusable" in run("record", tmp_path, awkward)
     assert "altered" in run("escalate", tmp_path, tmp_path / "legal")
     assert "files_after" in run("compact", tmp_path)
-    assert len(run("paths", tmp_path / "hiring_events").split()) == 1
+    folders = run("paths", tmp_path / "hiring_events").split()
+    assert folders == Store(spark, str(tmp_path)).events.current().folders
+    assert run("paths", tmp_path / "hiring_events", "--superseded").split() == []
+    assert "malformed" in run("consolidate", tmp_path, awkward)
     run("stream", "department-kpis", tmp_path, awkward)
     assert "Design" in run("show", tmp_path / "department_kpis")
 

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import math
+from collections import Counter
 from datetime import datetime, timedelta
 from fractions import Fraction
 
@@ -131,14 +132,23 @@ def test_known_seals(spark):
 def test_seals_and_terms_do_not_depend_on_spelling(spark, values):
     spellings = ({}, {"ensure_ascii": False}, {"separators": (",", ":")}, {"indent": 1})
     texts = [json.dumps(value, **spelling) for value in values for spelling in spellings]
-    read = payloads.with_salary(payloads.with_terms(offers(spark, texts + WHOLE_PAYLOADS)))
-    for row in records(payloads.with_seal(read)):
+    readings = payloads.SEAL, payloads.TERMS, payloads.SALARY_AMOUNT
+    read = records(payloads.with_readings(offers(spark, texts + WHOLE_PAYLOADS), *readings))
+    assert Counter(row["offer_payload"] for row in read) == Counter(texts + WHOLE_PAYLOADS)
+    for row in read:
         payload = row["offer_payload"]
         assert row["seal"] == seal_of(parsed(payload))
         assert row["salary_inr"] == member(payload, "salary_inr", int)
         assert (row["terms"] or {}).get("job_title") == member(payload, "job_title", str)
 
 
+def test_only_irregular_payloads_reach_python(spark):
+    texts = [*[OFFER] * 50, None, None, "[]", "not JSON"]
+    route = payloads.Reading("route", "'JVM'", lambda text: "Python", "STRING")
+    routed = payloads.with_readings(offers(spark, texts), route).groupBy("route").count()
+    assert dict(routed.collect()) == {"JVM": 52, "Python": 2}
+
+
 def test_every_escape_gets_the_right_seal_in_the_standard_layout(spark):
     escapes = [f"\\u{code:04x}" for code in (*range(0x101), 0xD800, 0xFFFF)]
     texts = [OFFER.replace("Analyst", escape) for escape in (*escapes, "\\/", "\\x", "\\u00E9")]
@@ -151,8 +161,9 @@ def test_extreme_payloads_are_read_whole_and_never_fail_a_job(spark):
     long_title = OFFER.replace("Analyst", '\\"x' * 200_000)
     digits, too_deep = "7" * 10_000, "[" * 500_000
     half_pair = OFFER.replace("Analyst", "\\uD800")
-    read = payloads.with_terms(offers(spark, [long_title, digits, too_deep, half_pair]))
-    assert [row["seal"] for row in records(payloads.with_seal(read))] == [
+    extreme = offers(spark, [long_title, digits, too_deep, half_pair])
+    read = payloads.with_readings(extreme, payloads.SEAL, payloads.TERMS)
+    assert [row["seal"] for row in records(read)] == [
         seal_of(parsed(long_title)),
         hashlib.sha256(digits.encode()).hexdigest(),
         None,

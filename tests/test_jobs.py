@@ -212,7 +212,7 @@ def test_the_id_of_a_removed_copy_is_not_given_out_again(spark, store):
     copies = [application(1, "ann", "2025-01-01", 5), application(2, "ann", "2025-01-01")]
     store.events.replace(frame(spark, "hiring_events", copies))
     maintenance.dedupe_applications(store)
-    assert (store.events.read().first().event_id, store.last_event_id()) == (1, 2)
+    assert (store.events.read().first().event_id, store.events.highest_id()) == (1, 2)
 
 
 def test_loads_in_any_order_and_repeated_add_up_to_one_computation(store):
@@ -280,8 +280,15 @@ def test_quality_report(spark, data_dir, tmp_path):
     logged = store.log.read().count()
     assert set(map(tuple, quality.quality_report(store, AS_OF).collect())) == expected
     assert store.log.read().count() == logged + len(checked)
-    duplicates = store.table("quality/duplicates").read()
-    assert_same_rows(duplicates, stated(data_dir, "duplicate_candidates"))
+    details = {
+        "nulls": "null_profile",
+        "duplicates": "duplicate_candidates",
+        "timestamp_ordering": "stage_order_violations",
+        "freshness": "data_freshness",
+        "tamper_summary": "status_share",
+    }
+    for check, query in details.items():
+        assert_same_rows(store.table(f"quality/{check}").read(), stated(data_dir, query))
 
 
 def test_report_bundle(spark, data_dir):
@@ -307,6 +314,7 @@ def test_report_bundle(spark, data_dir):
 def test_the_panels_drawn_from_shared_scans_equal_their_queries(spark, store, awkward, tmp_path):
     written = reports.report_bundle(store, default_dictionary(spark), str(tmp_path))
     panels = {"kpis": "kpi_summary", "histogram": "tth_histogram", "statuses": "status_share"}
+    panels |= {"funnel": "hiring_funnel", "weeks": "weeks_with_hires"}
     for panel, query in panels.items():
         assert_same_rows(written[panel], stated(awkward, query))
 

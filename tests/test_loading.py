@@ -1,19 +1,26 @@
 """Setting up the store and loading it, also across stops and reruns."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
-from hireledger.domain import MILESTONES
+from hireledger.domain import MILESTONES, STATUSES
 from hireledger.plans import loading
 from hireledger.queries import AS_OF
 from hireledger.queries import loading as queries
 from hireledger.sources.inputs import read_tables
-from hireledger.sources.schemas import APPLICATION_FIELDS, OFFER_EXPORT
+from hireledger.sources.markers import Receipt
+from hireledger.sources.schemas import (
+    APPLICATION_FIELDS,
+    CANDIDATE_DETAILS,
+    CANDIDATE_FIELDS,
+    OFFER_EXPORT,
+)
 from hireledger.sources.store import STORE_TABLES, Store
-from hireledger.sources.table import Receipt
 from tests import by_hand
 from tests.comparing import assert_same_rows, records, stored_records
+from tests.settings import NO_BROADCAST, with_settings
 from tests.stopping import stop_before_commit_to
 
 
@@ -41,8 +48,8 @@ def test_initialising_creates_only_what_is_missing(spark, awkward, tmp_path):
     assert [store.initialise().table(name).current() for name in STORE_TABLES] == versions
     assert_same_rows(store.candidates.read(), stored_records(awkward, "candidates"))
     for name in STORE_TABLES:
-        on_disk = spark.read.parquet(*(file.path for file in store.table(name).current().files))
-        assert on_disk.dtypes == spark.read.parquet(f"{awkward}/{name}.parquet").dtypes
+        reopened = Store(spark, str(tmp_path)).table(name).read()
+        assert reopened.dtypes == spark.read.parquet(f"{awkward}/{name}.parquet").dtypes
 
 
 def test_initialising_does_not_hide_a_plain_table(spark, awkward, tmp_path):
@@ -118,6 +125,8 @@ def test_a_reload_validates_first_and_a_rerun_finishes_it(store, intake, awkward
 
     with stop_before_commit_to("candidates"):
         loading.full_reload(store, *intake, str(tmp_path), AS_OF)
+    assert_same_rows(store.describe(), before)
+
     exported = loading.full_reload(store, *intake, str(tmp_path), AS_OF)
     expected = reloaded_offers(awkward)
     assert {row.table_name: row.row_count for row in store.describe().collect()} == {
@@ -129,8 +138,18 @@ def test_a_reload_validates_first_and_a_rerun_finishes_it(store, intake, awkward
     assert_same_rows(exported, by_hand.after_csv(expected))
 
 
-def test_import_offer_csv(spark, data_dir):
-    expected = []
+def test_a_reload_changes_all_four_tables_with_one_marker(store, intake, tmp_path):
+    def markers():
+        return len([*Path(store.location, "_commits").glob("*.json")])
+
+    before, numbers = markers(), [store.table(name).current().number for name in STORE_TABLES]
+    loading.full_reload(store, *intake, str(tmp_path), AS_OF)
+    assert markers() == before + 1
+    assert [store.table(name).current().number - 1 for name in STORE_TABLES] == numbers
+    assert store.log.highest_id() == 0
+
+
+def imported_lines(data_dir):
     for line in stored_records(data_dir, "offer_csv_lines"):
         if not line["line_text"] or line["line_text"].startswith("candidate_id,"):
             continue
@@ -147,8 +166,11 @@ def test_import_offer_csv(spark, data_dir):
             record = {name: field or None for name, field in zip(record, fields)}
             record |= {name: by_hand.read_time(record[name]) for name in MILESTONES}
             record["tamper_detected"] = int(fields[10]) if fields[10] else None
-        expected.append({"line_no": line["line_no"], "outcome": outcome} | record)
-    assert_same_rows(queries.import_offer_csv(spark, data_dir), expected)
+        yield {"line_no": line["line_no"], "outcome": outcome} | record
+
+
+def test_import_offer_csv(spark, data_dir):
+    assert_same_rows(queries.import_offer_csv(spark, data_dir), imported_lines(data_dir))
 
 
 def test_bad_lines_are_quarantined_verbatim(spark, store, awkward):
@@ -165,3 +187,65 @@ def test_a_second_import_keeps_the_first_and_repeats_no_line(spark, store, awkwa
     loading.import_offer_csv(store, lines.where("pmod(line_no, 3) != 0"))
     for name, rows in loading.import_offer_csv(store, lines.where("pmod(line_no, 3) != 1")).items():
         assert_same_rows(rows, records(at_once[name]))
+
+
+def consolidated(data_dir):
+    """All candidates by id, the added applications, and the reason for each line that adds none."""
+
+    def key(row):
+        return row["candidate_id"], row["job_id"], row["application_time"]
+
+    lines = sorted(imported_lines(data_dir), key=lambda line: line["line_no"])
+    people = {row["candidate_id"]: row for row in stored_records(data_dir, "candidates")}
+    for person in by_hand.columns(lines, *CANDIDATE_FIELDS):
+        if None not in person.values():
+            people.setdefault(person["candidate_id"], person | {"created_at": AS_OF})
+    stored, added, skipped = set(map(key, stored_records(data_dir, "hiring_events"))), [], {}
+    for line in lines:
+        obstacles = {
+            line["outcome"]: line["outcome"] != "ok",
+            "unknown_candidate": line["candidate_id"] not in people,
+            "unknown_status": line["verification_status"] not in (None, *STATUSES),
+            "already_stored": key(line) in stored,
+        }
+        if reason := next(filter(obstacles.get, obstacles), None):
+            skipped[line["line_no"]] = reason
+        else:
+            defaults = {"tamper_detected": line["tamper_detected"] or 0, "created_at": AS_OF}
+            added.append(by_hand.columns([line], *APPLICATION_FIELDS)[0] | defaults)
+    return people, added, skipped
+
+
+def test_consolidate_offer_exports(spark, data_dir):
+    people, added, _ = consolidated(data_dir)
+    unchecked = [{"actual_hash": None, "result": None}]
+    expected = [
+        row
+        | by_hand.columns([people[row["candidate_id"]]], *CANDIDATE_DETAILS)[0]
+        | by_hand.columns(by_hand.checks([row]) or unchecked, *unchecked[0])[0]
+        for row in added
+    ]
+    found = records(queries.consolidate_offer_exports(spark, data_dir))
+    highest = max((row["event_id"] for row in stored_records(data_dir, "hiring_events")), default=0)
+    ids = {row.pop("event_id") for row in found}
+    assert len(ids) == len(found) and all(event_id > highest for event_id in ids)
+    assert_same_rows(found, expected)
+
+
+def test_a_stopped_consolidation_changes_no_table_and_a_rerun_all_three(spark, store, awkward):
+    (lines,), before = read_tables(spark, awkward, "offer_csv_lines"), records(store.describe())
+    with stop_before_commit_to("verification_log"):
+        loading.consolidate_offer_exports(store, lines, AS_OF)
+    assert_same_rows(store.describe(), before)
+
+    with with_settings(spark, NO_BROADCAST):
+        loading.consolidate_offer_exports(store, lines, AS_OF)
+    people, added, skipped = consolidated(awkward)
+    events = by_hand.columns(stored_records(awkward, "hiring_events"), *added[0]) + added
+    logged = ("candidate_id", "job_id", "expected_hash", "actual_hash", "result")
+    log = stored_records(awkward, "verification_log") + by_hand.checks(added)
+    assert_same_rows(store.candidates.read(), people.values())
+    assert_same_rows(store.events.read().drop("event_id"), events)
+    assert_same_rows(store.log.read().select(*logged), by_hand.columns(log, *logged))
+    report = store.table(loading.SKIPPED_LINES).read().where("file_name IS NOT NULL")
+    assert dict(report.select("line_no", "reason").collect()) == skipped

@@ -1,11 +1,17 @@
 """The shape of the plans when no table is small enough to be broadcast."""
 
 import re
+from unittest import mock
 
 import pytest
 
-from hireledger.plans.verification import reconcile_status
-from hireledger.queries import all_queries
+from hireledger.plans.quality import quality_report
+from hireledger.plans.reports import report_bundle
+from hireledger.plans.verification import reconcile_status, verification_run
+from hireledger.queries import AS_OF, all_queries
+from hireledger.scaling.numbering import with_new_ids
+from hireledger.sources.dictionary import default_dictionary
+from tests.inspecting import plan_text, plans_written
 from tests.settings import NO_BROADCAST, with_settings
 
 QUERIES = all_queries()
@@ -26,24 +32,49 @@ def columns_read(plan):
     return [set(re.findall(r"(\w+):", scan)) for scan in scans]
 
 
-def test_verification_is_one_filtered_scan_that_reads_each_payload_once(plan_of):
+def scans_of_events(plan):
+    return len(re.findall(r"FileScan parquet .*/hiring_events", plan))
+
+
+def test_verification_reads_standard_payloads_in_a_pass_without_python(plan_of):
     plan = plan_of("failed_verifications")
-    assert "Exchange" not in plan
-    assert plan.count("ArrowEvalPython") == plan.count("regexp_replace") == 1
-    assert "PushedFilters: [IsNotNull(offer_signed_time), IsNotNull(offer_hash)]" in plan
+    standard, irregular = plan.split("\n+- ")
+    assert "Exchange" not in plan and "Python" not in standard
+    assert standard.count("regexp_replace") == irregular.count("ArrowEvalPython") == 1
+    assert re.search(r"ArrowEvalPython.*Filter [^\n]*NOT RLIKE\(offer_payload", irregular, re.S)
+    pushed = r"PushedFilters: .*IsNotNull\(offer_signed_time\), IsNotNull\(offer_hash\)"
+    assert re.search(pushed, standard) and re.search(pushed, irregular)
 
 
-def test_verification_stays_a_plain_scan_after_an_update(spark, store, capsys):
+def test_verification_stays_plain_scans_after_an_update(spark, store):
     assert reconcile_status(store).count() > 0
-    QUERIES["verify_offers"](spark, store.location).explain()
-    assert not re.search("Exchange|Join|Union", capsys.readouterr().out)
+    plan = plan_text(QUERIES["verify_offers"](spark, store.location))
+    assert not re.search("Exchange|Join", plan) and plan.count("FileScan") == 2
 
 
-def test_finding_the_id_range_of_checks_reads_no_payload(plan_of):
-    plan = plan_of("verify_offers", "min(event_id)", "max(event_id)")
+def test_finding_the_id_range_of_checks_reads_no_payload(store):
+    with mock.patch("hireledger.plans.verification.with_new_ids", wraps=with_new_ids) as numbering:
+        verification_run(store, AS_OF)
+    plan = plan_text(numbering.call_args.args[0].selectExpr("min(event_id)", "max(event_id)"))
     assert columns_read(plan) == [{"event_id", "offer_signed_time", "offer_hash"}]
 
 
+def test_a_report_scans_the_applications_twice_and_tallies_by_grouping_sets(spark, store, tmp_path):
+    with plans_written() as plans:
+        report_bundle(store, default_dictionary(spark), str(tmp_path))
+    joined, tallied = sorted(filter(scans_of_events, plans), key=lambda plan: "Expand" in plan)
+    assert scans_of_events(joined) == scans_of_events(tallied) == 1
+    assert "Join" in joined and "Expand" in tallied
+
+
+def test_the_quality_summary_is_observed_and_reads_nothing_back(store):
+    with plans_written() as plans:
+        summary = quality_report(store, AS_OF)
+    assert summary.inputFiles() == [] and summary.count() == 6
+    assert sum("AS findings" in plan for plan in plans) == 6
+    assert sum(scans_of_events(plan) > 0 for plan in plans) == 4
+
+
 def test_a_model_without_the_salary_reads_no_payload(plan_of):
     assert "offer_payload" not in plan_of("predict_time_to_hire")
 

@@ -5,19 +5,20 @@ import time
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import chain
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from hireledger.plans.compaction import superseded_files
+from hireledger.plans.compaction import superseded_folders
 from hireledger.queries import AS_OF, plain_sql, streams
 from hireledger.sources.inputs import stream_table
 from hireledger.sources.store import Store
+from hireledger.sources.table import period_of
 from hireledger.streaming import applications, ingest, offers, runner, verification
 from tests import by_hand
 from tests.building import arrow_table
 from tests.comparing import assert_same_rows, sql_records, stored_records
+from tests.inspecting import parquet_files, periods_changed, unreadable
 from tests.stopping import stop_before_commit_to
 
 MONDAY = datetime(2025, 1, 6)
@@ -215,26 +216,58 @@ def test_a_deadline_passes_while_the_feed_is_idle(
 def test_many_small_batches_neither_rewrite_nor_reopen_other_weeks(landing, store):
     feed = landing("milestone_feed", ingest.start_milestone_windows)
     feed.deliver([message(0, "shortlisted", -1000)])
-    tables = [store.table(name) for name in (ingest.WINDOWS, f"{ingest.WINDOWS}_messages")]
-    old_files = [table.current().files for table in tables]
-    for file in chain(*old_files):
-        # Deliberately corrupted for the test: opening it would fail the stream.
-        Path(file.path.removeprefix("file:")).write_text("not Parquet")
-    feed.deliver(*[[message(number, "shortlisted", 72)] for number in range(1, 41)])
-    for table, old in zip(tables, old_files):
-        assert set(old) < set(table.current().files) and len(table.current().files) < 20
-    recent = tables[0].current()._replace(files=set(tables[0].current().files) - set(old_files[0]))
-    assert [row.messages for row in tables[0].read(recent).collect()] == [40] * 4
+    tables = [store.table(name) for name in (ingest.WINDOWS, ingest.COUNTED)]
+    old_folders = [table.current().folders for table in tables]
+    with unreadable(chain(*old_folders)):
+        feed.deliver(*[[message(number, "shortlisted", 72)] for number in range(1, 41)])
+    for table, old in zip(tables, old_folders):
+        folders = table.current().folders
+        assert set(old) < set(folders) and len(parquet_files(folders)) < 20
+    assert sorted(row.messages for row in tables[0].read().collect()) == [1] * 4 + [40] * 4
+
+
+@pytest.mark.parametrize(
+    ("name", "table_name", "weeks_later"),
+    [
+        ("stream_application_state", applications.LIVE_APPLICATIONS, 0),
+        ("stream_sla_timeouts", applications.SLA_ALERTS, 1),
+        ("stream_latest_verification", verification.LATEST_VERIFICATIONS, 0),
+        ("stream_verification_runs", verification.VERIFICATION_RUNS, 0),
+    ],
+)
+def test_a_batch_about_one_week_rewrites_only_that_week(
+    landing, store, name, table_name, weeks_later
+):
+    def news(week, people):
+        for number in people:
+            row = message(100 * week + number, "application_submitted", 168 * week + 30)
+            row |= {"candidate_id": f"{week}-{number % 20}", "job_id": f"JOB-{number % 20}"}
+            yield row | {"log_id": row["message_id"], "verified_at": row["event_time"]}
+
+    stream, table = landing(*STREAMS[name][:2]), store.table(table_name)
+    stream.deliver([row for week in range(5) for row in news(week, range(20))])
+    before, week = table.current(), MONDAY.date() + timedelta(weeks=3 + weeks_later)
+    with unreadable(folder for folder in before.folders if period_of(folder) < week):
+        stream.deliver(news(3, range(20, 45)))
+    assert periods_changed(table, before) == {week} and table.read().count() == 100
+
+
+def test_a_late_first_milestone_moves_its_application_to_an_earlier_week(landing, store):
+    feed = landing("milestone_feed", applications.start_application_state)
+    feed.deliver([message(1, "offer_signed", 500)], [message(2, "application_submitted", 0)])
+    live = store.table(applications.LIVE_APPLICATIONS)
+    assert [*map(period_of, live.current().folders)] == [MONDAY.date()]
+    assert [row.time_to_hire_hours for row in live.read().collect()] == [500]
 
 
 def test_a_stream_clears_away_what_it_has_replaced(landing, store, monkeypatch):
     feed = landing("milestone_feed", applications.start_application_state)
     live = store.table(applications.LIVE_APPLICATIONS)
     feed.deliver([message(1, "application_submitted", 0)], [message(2, "shortlisted", 1)])
-    assert superseded_files(live)
+    assert superseded_folders(live)
     monkeypatch.setattr(runner, "READER_GRACE_SECONDS", 0)
     feed.deliver([message(3, "offer_signed", 2)])
-    assert not superseded_files(live) and live.read().first().messages == 3
+    assert not superseded_folders(live) and live.read().first().messages == 3
 
 
 def test_a_stream_refuses_a_missing_table_and_a_store(spark, store, tmp_path):

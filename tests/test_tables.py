@@ -1,26 +1,26 @@
-"""Committed tables, copies of a store, CSV and scratch space."""
+"""Committed tables, copies of a store and scratch space."""
 
+from datetime import date
 from pathlib import Path
 from unittest import mock
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from hireledger.plans import compaction
-from hireledger.sources.exports import publish_csv
 from hireledger.sources.inputs import read_table
 from hireledger.sources.literals import small_table
+from hireledger.sources.markers import Receipt
+from hireledger.sources.partitions import GRAINS, Periods
 from hireledger.sources.scratch import (
     materialize,
     materialize_alone,
     scratch_folder,
     short_lived_scratch,
 )
-from hireledger.sources.store import STORE_TABLES, Store
-from hireledger.sources.table import Receipt, Table
-from tests.awkward import ODD_TEXTS
-from tests.comparing import assert_same_rows, csv_records, records, stored_records
+from hireledger.sources.store import Store
+from hireledger.sources.table import Table
+from tests.comparing import assert_same_rows, stored_records
+from tests.inspecting import periods_changed, unreadable
 from tests.stopping import stop_before_commit_to
 
 
@@ -55,7 +55,7 @@ def test_a_stopped_write_stays_invisible(table, rows):
     assert content(table) == [("a", 1)]
     table.append(rows(c=3))
     assert content(table) == [("a", 1), ("c", 3)]
-    assert len(compaction.superseded_files(table)) == 1
+    assert len(compaction.superseded_folders(table)) == 1
 
 
 def test_a_reader_keeps_its_version_and_a_table_can_be_rewritten_from_itself(table, rows):
@@ -65,56 +65,53 @@ def test_a_reader_keeps_its_version_and_a_table_can_be_rewritten_from_itself(tab
 
 
 def test_the_slower_of_two_writers_fails(table, rows):
-    staged = table.stage(rows(a=1))
+    outdated = table.declare(rows().schema).current()
     table.replace(rows(b=2))
     with pytest.raises(FileExistsError):
-        table.commit(staged)
+        table.swap(outdated, [], rows(a=1))
     assert content(table) == [("b", 2)]
 
 
-@pytest.mark.parametrize("partition_by", [None, "pmod(hash(key), 3) - 1"])
-def test_upserts_replace_insert_and_remove(spark, table, rows, partition_by):
-    table.declare(rows().schema, partition_by)
+@pytest.mark.parametrize("periods", [None, Periods("date_add('2025-01-01', ascii(key))", "day")])
+def test_upserts_replace_insert_and_remove(spark, table, rows, periods):
+    table.declare(rows().schema, periods)
 
     def upsert(*changes):
         patch = small_table(spark, changes, "key STRING, value INT, gone BOOLEAN")
-        table.upsert(patch, ["key"], removed="gone")
+        table.upsert(patch.where("NOT gone"), ["key"], removed=patch.where("gone"))
         return content(table)
 
     assert upsert(("a", 1, False), (None, 1, False), ("x", 1, True)) == [("a", 1), (None, 1)]
     assert upsert((None, 2, False), ("b", 2, False)) == [("a", 1), ("b", 2), (None, 2)]
     assert upsert(("a", 3, True), ("b", 3, True), (None, 3, False)) == [(None, 3)]
-    assert upsert(("a", 4, False)) == [("a", 4), (None, 3)]
-
-
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(table, rows):
-    table.append(rows(a=1, b=1).coalesce(1))
-    table.append(rows(c=1, d=1).coalesce(1))
-    untouched, touched = table.current().files
-    table.upsert(rows(c=2, e=2), ["key"])
-    assert untouched in table.current().files and touched not in table.current().files
-    assert content(table) == [("a", 1), ("b", 1), ("c", 2), ("d", 1), ("e", 2)]
-
-
-def test_compacting_keeps_every_row_and_removes_only_its_own_files(store, awkward):
-    for name in STORE_TABLES:
-        store.table(name).append(store.table(name).read().repartition(9))
-    foreign = Path(store.log.location.removeprefix("file:"), "earlier", "part-0.parquet")
-    foreign.parent.mkdir()
-    foreign.touch()
-    with stop_before_commit_to("hiring_events"):
-        compaction.compact_store(store)
-
-    report = {row.table_name: row for row in compaction.compact_store(store).collect()}
-    assert (report["hiring_events"].files_before, report["hiring_events"].files_after) == (10, 1)
-    for name, row in report.items():
-        expected = stored_records(awkward, name) * 2
-        assert_same_rows(store.table(name).read(), expected)
-        assert row.rows_before == row.rows_after == len(expected)
-        assert row.superseded_files_left == (name == "verification_log")
-    versions = [store.table(name).current() for name in STORE_TABLES]
-    compaction.compact_store(store)
-    assert [store.table(name).current() for name in STORE_TABLES] == versions and foreign.exists()
+    assert upsert(("a", 4, False)) == upsert() == [("a", 4), (None, 3)]
+
+
+def test_an_upsert_opens_and_rewrites_only_the_periods_of_its_rows(table, rows):
+    table.declare(rows().schema, Periods("make_date(value, 6, 1)", "year"))
+    table.append(rows(a=2020, b=2020))
+    untouched = table.current().folders
+    table.append(rows(c=2021, d=2021, e=2022))
+    before = table.current()
+    with unreadable(untouched):
+        table.upsert(rows(c=2021, e=2023), ["key"], removed=rows(e=2022))
+    assert {period.year for period in periods_changed(table, before)} == {2021, 2022, 2023}
+    assert content(table) == [("a", 2020), ("b", 2020), ("c", 2021), ("d", 2021), ("e", 2023)]
+
+
+@pytest.mark.parametrize("grain", GRAINS)
+def test_every_time_has_a_period_and_is_found_by_its_day(spark, table, grain):
+    texts = [None, "0000-12-31", "0001-01-01", "2024-12-31 23:59:59", "2025-01-01", "+10000-01-01"]
+    dated = small_table(spark, enumerate(texts), "key INT, time STRING")
+    dated = dated.selectExpr("key", "CAST(time AS TIMESTAMP_NTZ) AS time")
+    table.declare(dated.schema, Periods("time", grain)).append(dated)
+    table.upsert(dated, ["key"])
+
+    def keys(*days):
+        return sorted(row.key for row in table.read_days(*days).select("key").collect())
+
+    assert keys() == [*range(6)] and keys(date(2025, 1, 1)) == [4, 5]
+    assert keys(None, date(2024, 12, 31)) == [1, 2, 3]
 
 
 def test_mistyped_rows_are_refused(table, rows):
@@ -138,44 +135,6 @@ def test_a_copy_of_a_store_is_independent_of_it(spark, store, awkward, tmp_path)
     assert_same_rows(copy.events.read(), stored_records(awkward, "hiring_events"))
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.text('a ,"\\\r\n\t\0#é'), st.datetimes()), min_size=40, max_size=40))
-def test_csv_reads_back_whole_in_spark_and_elsewhere(spark, drawn):
-    cells = [(text, time, text[::-1]) for text, time in drawn + [(t, None) for t in ODD_TEXTS]]
-    source = small_table(spark, cells, "first STRING, time TIMESTAMP_NTZ, last STRING")
-    folder = scratch_folder(spark, "export")
-    assert_same_rows(publish_csv(source, folder), records(source.replace("", None)))
-    elsewhere = [(r["first"], r["last"]) for r in csv_records(Path(folder.removeprefix("file:")))]
-    assert sorted(elsewhere) == sorted((first, last) for first, _, last in cells)
-
-
-def test_an_export_replaces_the_one_before_and_nothing_else(spark, rows, tmp_path):
-    folder = tmp_path / "an export"
-    publish_csv(spark.range(0, 100, 1, 5), str(folder))
-    neighbours = [tmp_path / "other.csv", folder / "notes.txt"]
-    for path in neighbours:
-        path.write_text("mine")
-    publish_csv(rows(a=1, b=None), str(folder))
-    assert csv_records(folder) == [{"key": "a", "value": "1"}, {"key": "b", "value": ""}]
-    assert publish_csv(rows(), str(folder)).count() == 0
-    assert {part.read_text() for part in folder.glob("*.csv")} == {"key,value\n"}
-    assert all(path.read_text() == "mine" for path in neighbours)
-
-
-def test_a_failed_export_leaves_the_earlier_one(rows, tmp_path):
-    publish_csv(rows(a=1), str(tmp_path))
-    failing = rows(b=2).repartition(2).selectExpr("STRING(raise_error('simulated stop')) AS key")
-    with pytest.raises(Exception, match="simulated stop"):
-        publish_csv(failing, str(tmp_path))
-    assert csv_records(tmp_path) == [{"key": "a", "value": "1"}]
-
-
-def test_an_export_does_not_mix_with_foreign_csv_files(rows, tmp_path):
-    (tmp_path / "mine.csv").write_text("mine")
-    with pytest.raises(FileExistsError, match="mine.csv"):
-        publish_csv(rows(a=1), str(tmp_path))
-
-
 def test_short_lived_scratch_removes_only_what_was_made_inside(rows):
     before = materialize(rows(a=1))
     with short_lived_scratch():
