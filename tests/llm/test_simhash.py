@@ -54,7 +54,8 @@ def groups(rows, width):
     for doc_id, bits in prints:
         ids = [key for key, other in prints if other in group[bits] and key is not None]
         least = min(ids, default=None)
-        yield {"doc_id": doc_id, "fingerprint": bits, "component_id": least, "kept": doc_id == least}
+        verdict = {"component_id": least, "kept": doc_id == least}
+        yield {"doc_id": doc_id, "fingerprint": bits, **verdict}
 
 
 def test_the_sample_is_grouped_as_by_comparing_all_pairs(spark, sample):
