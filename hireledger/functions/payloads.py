@@ -5,8 +5,8 @@ each separator, and everything outside printable ASCII escaped. Spark's JSON fun
 produce those bytes: they drop unknown keys or rewrite numbers, which would let edits pass.
 
 Nearly all payloads have the standard layout that `with_payload` writes. One regular expression
-recognises them, and they are read in a pass that never leaves the JVM. A second pass picks out the
-other rows, and only those reach a Python worker, in Arrow batches.
+recognises them, and they are read in a pass that never leaves the JVM. Only the other rows reach a
+Python worker, in Arrow batches. A second pass picks those out, unless the first has set them aside.
 """
 
 import re
@@ -21,6 +21,7 @@ from pyspark.sql.types import DataType
 from hireledger.functions import irregular_payloads
 from hireledger.functions.irregular_payloads import MEMBERS, SALARY
 from hireledger.functions.times import iso_text
+from hireledger.sources.scratch import materialize
 
 # The short escapes of canonical JSON.
 _SHORT_ESCAPES = {
@@ -38,7 +39,7 @@ _PLAIN = "[" + "".join(rf"\x{c:02x}" for c in range(32, 127) if chr(c) not in _S
 
 # Values that are already spelled canonically. The integer always fits 64 bits.
 _ESCAPE = r'\\["\\nrtbf]|\\u(?!00(?:0[89acd]|[2-6][0-9a-f]|7[0-9a-e]))[0-9a-f]{4}'
-_STRING = rf'("{_PLAIN}*+(?:(?:{_ESCAPE}){_PLAIN}*+)*+")'
+_STRING = rf'("{_PLAIN}*(?:(?:{_ESCAPE}){_PLAIN}*)*+")'
 _INTEGER = r"(0|-?[1-9][0-9]{0,17})"
 
 _STANDARD_LAYOUT = (
@@ -59,7 +60,7 @@ STANDARD_SHAPE = [("$", "object")] + [
 
 # The salary is the last of the sorted standard members, so its digits and a brace end the text.
 _ENDING = "substring_index(_canonical, ' ', -1)"
-_SALARY = f"BIGINT(btrim({_ENDING}, '}}'))"
+_SALARY = f"try_cast(btrim({_ENDING}, '}}') AS BIGINT)"
 
 
 class Reading(NamedTuple):
@@ -140,18 +141,20 @@ def with_readings(offers: DataFrame, *readings: Reading) -> DataFrame:
 
     Each of the two passes runs `offers`, so it should be a scan. Neither shuffles.
     """
-    # Any other text comes back unchanged. As a generator, this is not copied into the filter.
-    reordered = F.regexp_replace("offer_payload", _STANDARD_LAYOUT, _SORTED_LAYOUT)
-    standard = (
-        offers.withColumn("_canonical", F.explode(F.array(reordered)))
-        .where("offer_payload IS NULL OR _canonical != offer_payload")
-        .withColumns({reading.column: F.expr(reading.standard) for reading in readings})
-        .drop("_canonical")
-    )
+    standard = _in_jvm(offers, readings).where("NOT _irregular").drop("_irregular")
     in_python = {reading.column: _in_python(reading) for reading in readings}
     return standard.union(offers.where(~is_standard()).withColumns(in_python))
 
 
+def few_with_readings(offers: DataFrame, wanted: str, *readings: Reading) -> DataFrame:
+    """The rows of `with_readings` that meet a rare SQL condition, from one scan of `offers`.
+
+    The pass in the JVM writes the wanted and the irregular rows aside, and only those go on.
+    """
+    sifted = _in_jvm(offers, readings).where(f"_irregular OR ({wanted})").select(offers.columns)
+    return with_readings(materialize(sifted), *readings).where(wanted)
+
+
 def with_seal(offers: DataFrame) -> DataFrame:
     """Add `seal`, computed afresh from `offer_payload`; null if that is null or not JSON."""
     return with_readings(offers, SEAL)
@@ -167,6 +170,17 @@ def is_standard() -> Column:
     return F.rlike("offer_payload", F.lit(_ANY_STANDARD))
 
 
+def _in_jvm(offers: DataFrame, readings: Iterable[Reading]) -> DataFrame:
+    # Any other text comes back unchanged. As a generator, this is not copied into later filters.
+    reordered = F.regexp_replace("offer_payload", _STANDARD_LAYOUT, _SORTED_LAYOUT)
+    return (
+        offers.withColumn("_canonical", F.explode(F.array(reordered)))
+        .withColumn("_irregular", F.expr("(_canonical = offer_payload) IS TRUE"))
+        .withColumns({r.column: F.expr(f"if(_irregular, NULL, {r.standard})") for r in readings})
+        .drop("_canonical")
+    )
+
+
 def _in_python(reading: Reading) -> Column:
     result_type = DataType.fromDDL(reading.result)
     batched = irregular_payloads.batched(reading.irregular, to_arrow_type(result_type))

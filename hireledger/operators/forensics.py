@@ -8,6 +8,7 @@ from hireledger.functions.payloads import (
     SALARY_TEMPLATE,
     STANDARD_SHAPE,
     TERMS,
+    few_with_readings,
     is_standard,
     with_readings,
     with_salary,
@@ -21,6 +22,8 @@ from hireledger.sources.scratch import materialize
 # The amounts by which salaries are typically raised after sealing.
 USUAL_RAISES = range(50_000, 200_001, 1_000)
 
+_SEALED = ("offer_hash", "offer_payload")
+
 
 def payload_row_mismatches(events: DataFrame, candidates: DataFrame) -> DataFrame:
     """Payload members that disagree with their own application.
@@ -106,8 +109,10 @@ def recover_sealed_salary(events: DataFrame, raises: range = USUAL_RAISES) -> Da
         " (found, amount) ->"
         f" coalesce(found, if({matches_hash('template.salary - amount')}, amount, NULL)))"
     )
-    failing = with_readings(events.where(IS_VERIFIABLE), SALARY_TEMPLATE).where(
-        f"template.salary >= 0 AND NOT {matches_hash('template.salary')}"
+    failing = few_with_readings(
+        events.where(IS_VERIFIABLE).select("event_id", "candidate_id", *_SEALED),
+        f"template.salary >= 0 AND NOT {matches_hash('template.salary')}",
+        SALARY_TEMPLATE,
     )
     return (
         over_all_cores(failing, "event_id")

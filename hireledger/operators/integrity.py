@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.domain import APPLICATION_KEY, DEFAULT_ISSUER
-from hireledger.functions.payloads import SEAL, TERMS, with_payload, with_readings, with_seal
+from hireledger.functions.payloads import (
+    SEAL,
+    TERMS,
+    few_with_readings,
+    with_payload,
+    with_readings,
+    with_seal,
+)
 from hireledger.functions.text import shortened
 from hireledger.operators.applications import IS_FLAGGED, IS_SIGNED, IS_VERIFIABLE
 from hireledger.scaling.groups import join_summary
@@ -24,6 +31,7 @@ OFFER_COLUMNS = (
 )
 
 _DISPLAYED_HASH_LENGTH = 16
+_PASSES = "seal <=> offer_hash"
 
 
 def screened_drafts(drafts: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -93,7 +101,7 @@ def with_check(events: DataFrame) -> DataFrame:
         "* EXCEPT (seal)",
         "offer_hash AS expected_hash",
         "seal AS actual_hash",
-        "if(seal = offer_hash, 'PASS', 'FAIL') AS result",
+        f"if({_PASSES}, 'PASS', 'FAIL') AS result",
     )
 
 
@@ -109,11 +117,13 @@ def suspect_offers(events: DataFrame) -> DataFrame:
     reason = (
         f"CASE WHEN {IS_VERIFIABLE} AND seal IS NULL THEN 'unreadable'"
         f" WHEN {IS_VERIFIABLE} AND seal != offer_hash THEN 'altered'"
-        f" WHEN {IS_FLAGGED} THEN 'flagged' END AS reason"
+        f" WHEN {IS_FLAGGED} THEN 'flagged' END"
     )
     kept = ("event_id", *APPLICATION_KEY, "offer_hash", "offer_payload")
-    sealed = with_seal(events.where(f"({IS_VERIFIABLE}) OR {IS_FLAGGED}"))
-    return sealed.selectExpr(*kept, "seal AS actual_hash", reason).where("reason IS NOT NULL")
+    offers = events.where(f"({IS_VERIFIABLE}) OR {IS_FLAGGED}")
+    offers = offers.select(*kept, "offer_signed_time", "tamper_detected")
+    suspects = few_with_readings(offers, f"{reason} IS NOT NULL", SEAL)
+    return suspects.selectExpr(*kept, "seal AS actual_hash", f"{reason} AS reason")
 
 
 def with_short_hashes(checks: DataFrame) -> DataFrame:
@@ -122,9 +132,22 @@ def with_short_hashes(checks: DataFrame) -> DataFrame:
     return checks.withColumns({name: shortened(name, _DISPLAYED_HASH_LENGTH) for name in hashes})
 
 
-def failed_verifications(checks: DataFrame) -> DataFrame:
-    """The checks that failed, for freezing and escalation."""
-    return with_short_hashes(checks.where("result = 'FAIL'")).drop("result")
+def failed_verifications(events: DataFrame) -> DataFrame:
+    """The signed, hashed offers that fail a fresh check, for freezing and escalation."""
+    keys = ("event_id", *APPLICATION_KEY)
+    offers = events.where(IS_VERIFIABLE).select(*keys, "offer_hash", "offer_payload")
+    failing = few_with_readings(offers, f"NOT {_PASSES}", SEAL)
+    hashes = ("offer_hash AS expected_hash", "seal AS actual_hash")
+    return with_short_hashes(failing.selectExpr(*keys, *hashes))
+
+
+def fresh_tally(events: DataFrame) -> DataFrame:
+    """The `verification_tally` of a fresh check, for which payloads are scanned only once."""
+    checked = events.where(IS_VERIFIABLE).selectExpr("count(*)").scalar()
+    failed = failed_verifications(events).selectExpr("count(*) AS failed")
+    return failed.withColumn("checked", checked).selectExpr(
+        "checked", "checked - failed AS passed", "failed"
+    )
 
 
 def verification_tally(checks: DataFrame) -> DataFrame:
@@ -154,7 +177,7 @@ def verify_selected_offers(
         "terms.offer_date",
         "offer_hash AS stored_hash",
         "seal AS recomputed_hash",
-        "seal <=> offer_hash AS hash_match",
+        f"{_PASSES} AS hash_match",
     )
 
 
@@ -164,12 +187,15 @@ def status_corrections(events: DataFrame) -> DataFrame:
     A pass sets the status to verified but never clears the tamper flag.
     """
     labels = {
-        "verification_status": "if(result = 'PASS', 'verified', 'tampered')",
-        "tamper_detected": "if(result = 'PASS', tamper_detected, 1)",
+        "verification_status": f"if({_PASSES}, 'verified', 'tampered')",
+        "tamper_detected": f"if({_PASSES}, tamper_detected, 1)",
     }
+    is_wrong = (
+        f"if({_PASSES}, verification_status IS DISTINCT FROM 'verified',"
+        " verification_status IS DISTINCT FROM 'tampered' OR tamper_detected IS DISTINCT FROM 1)"
+    )
     return (
-        with_check(events)
-        .where(" OR ".join(f"{name} IS DISTINCT FROM {label}" for name, label in labels.items()))
+        few_with_readings(events.where(IS_VERIFIABLE), is_wrong, SEAL)
         .withColumns({name: F.expr(label) for name, label in labels.items()})
         .select(*events.columns)
     )

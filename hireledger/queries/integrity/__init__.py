@@ -45,12 +45,12 @@ def verify_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_verifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers whose payload no longer matches their hash."""
-    return integrity.failed_verifications(verify_offers(spark, data_dir))
+    return integrity.failed_verifications(read_events(spark, data_dir))
 
 
 def verification_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many offers pass and fail a fresh check."""
-    return integrity.verification_tally(verify_offers(spark, data_dir))
+    return integrity.fresh_tally(read_events(spark, data_dir))
 
 
 def verify_selected_offers(spark: SparkSession, data_dir: str) -> DataFrame:

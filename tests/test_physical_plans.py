@@ -37,7 +37,7 @@ def scans_of_events(plan):
 
 
 def test_verification_reads_standard_payloads_in_a_pass_without_python(plan_of):
-    plan = plan_of("failed_verifications")
+    plan = plan_of("verify_offers")
     standard, irregular = plan.split("\n+- ")
     assert "Exchange" not in plan and "Python" not in standard
     assert standard.count("regexp_replace") == irregular.count("ArrowEvalPython") == 1
@@ -46,6 +46,15 @@ def test_verification_reads_standard_payloads_in_a_pass_without_python(plan_of):
     assert re.search(pushed, standard) and re.search(pushed, irregular)
 
 
+def test_finding_failures_is_one_filtered_scan_that_reads_each_payload_once(plan_of):
+    with plans_written() as plans:
+        rest = plan_of("failed_verifications")
+    (sifting,) = plans
+    assert scans_of_events(sifting + rest) == sifting.count("regexp_replace") == 1
+    assert "Exchange" not in sifting + rest and "Python" not in sifting
+    assert "PushedFilters: [IsNotNull(offer_signed_time), IsNotNull(offer_hash)]" in sifting
+
+
 def test_verification_stays_plain_scans_after_an_update(spark, store):
     assert reconcile_status(store).count() > 0
     plan = plan_text(QUERIES["verify_offers"](spark, store.location))
