@@ -1,8 +1,9 @@
 """Groups of near duplicates, without ever listing the pairs of a bucket.
 
-Documents with equal shingle sets are collapsed first. Each one that shares a band's bucket with
-another then gets a seat in a block of bounded size, together with the rest of its largest bucket
-as far as that fits. Blocks are linked in two sweeps:
+Documents with equal shingle sets are collapsed first: a digest proposes them, and their words
+confirm it. Each remaining one that shares a band's bucket with another then gets a seat in a block
+of bounded size, together with the rest of its largest bucket as far as that fits. Blocks are linked
+in two sweeps:
 
 1. The residents of a block meet each other and an envoy, the least id, from each of their buckets.
    That connects a group of copies of any size, spread over any number of blocks, in linear work.
@@ -21,11 +22,11 @@ from pyspark.sql import functions as F
 from hireledger.llm import arrays
 from hireledger.llm.documents import KEY, keep_rows, keyed_texts
 from hireledger.llm.near_duplicates.minhash import Resemblance, folded_words
-from hireledger.llm.near_duplicates.tiles import link_tile
+from hireledger.llm.near_duplicates.tiles import equal_sets, link_tile
 from hireledger.llm.texts import map_texts
 from hireledger.scaling.components import connected_components
 from hireledger.scaling.lookups import as_lookup
-from hireledger.sources.scratch import materialize
+from hireledger.sources.scratch import materialize, materialize_alone
 
 BLOCK_BYTES = 2**20
 
@@ -50,11 +51,11 @@ def near_duplicates(
     sketches = materialize(sketched.select(*KEY, "weight", "sketch.*"))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
-    copied = _copied_sets(linkable)
-    linkable = linkable.join(as_lookup(copied), "digest", "left")
-    has_repeated_rows = linkable.where("doc_id = original").count() > copied.count()
-    copies = linkable.where("doc_id != original").selectExpr("original AS a", "doc_id AS b")
-    originals = linkable.where("doc_id = nvl(original, doc_id)")
+    alike = _equal_digests(linkable)
+    has_repeated_rows = not alike.where("repeats > 1").isEmpty()
+    confirmed = materialize_alone(_confirmed_copies, texts, alike, resemblance)
+    copies = confirmed.where("doc_id != original").selectExpr("original AS a", "doc_id AS b")
+    originals = linkable.join(as_lookup(confirmed), [*KEY], "left_anti")
     members = _seated(_shared_buckets(originals), block_bytes)
 
     def links_among(seats: DataFrame) -> DataFrame:
@@ -80,19 +81,43 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
 
 def _sketch(resemblance: Resemblance) -> Column:
     def kernel(texts: pa.Array) -> pa.Array:
-        hashes, sizes = resemblance.hashed_sets(folded_words(texts))
+        words = folded_words(texts)
+        hashes, sizes = resemblance.hashed_sets(words)
         digests = map(xxhash.xxh3_128_digest, np.split(hashes, np.cumsum(sizes[:-1])))
         buckets = resemblance.buckets(resemblance.signatures(hashes, sizes))
-        fields = [pa.array(sizes), pa.array(digests, pa.binary()), arrays.rows_as_lists(buckets)]
+        _, counts = resemblance.exact_sets(words)
+        fields = [pa.array(counts), pa.array(digests, pa.binary()), arrays.rows_as_lists(buckets)]
         return pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "buckets"])
 
     return map_texts(kernel, "n_shingles long, digest binary, buckets array<long>", "text")
 
 
-def _copied_sets(sketches: DataFrame) -> DataFrame:
-    """The 128-bit digests of the sets that several rows have, and their least id as `original`."""
-    sets = sketches.groupBy("digest").agg(F.expr("min(doc_id) AS original"), F.expr("count(*) n"))
-    return materialize(sets.where("n > 1").drop("n"))
+def _equal_digests(sketches: DataFrame) -> DataFrame:
+    """The key and `repeats` of each row whose digest several have, and the `first` such key."""
+    first = F.min(F.struct(*KEY)).alias("first")
+    sets = sketches.groupBy("digest").agg(first, F.expr("count(*) n"))
+    shared = as_lookup(materialize(sets.where("n > 1").drop("n")))
+    rows = sketches.join(shared, "digest").groupBy(*KEY, "first")
+    return materialize(rows.agg(F.expr("count(*) AS repeats")))
+
+
+def _confirmed_copies(texts: DataFrame, alike: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The keys of the rows that have just the shingles of their digest's first row, `original`.
+
+    Each row is compared with that one alone. One that differs after all stays a text of its own.
+    """
+
+    @F.arrow_udf("boolean")
+    def same_shingles(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(equal_sets(ones, others, resemblance))
+
+    proposed = materialize(texts.join(as_lookup(alike), [*KEY]))
+    is_first = F.struct(*KEY) == F.col("first")
+    firsts = materialize(proposed.where(is_first).selectExpr("first", "text AS model").distinct())
+    # Identical texts, as most are, need not be sent.
+    pair = (F.expr(f"if(text = model, '', {name})") for name in ("text", "model"))
+    copies = proposed.where(~is_first).join(firsts, "first").where(same_shingles(*pair))
+    return copies.selectExpr(*KEY, "first.doc_id AS original")
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import pyarrow as pa
 
 from hireledger.llm import arrays
 from hireledger.llm.near_duplicates.minhash import Resemblance, folded_words
-from hireledger.llm.texts import plain
+from hireledger.llm.texts import plain, text_slices
 
 
 class _Sets:
@@ -24,6 +24,17 @@ class _Sets:
         return others[(shared > 0) & (100 * shared >= percent * (len(own) + sizes - shared))]
 
 
+def equal_sets(ones: pa.Array, others: pa.Array, resemblance: Resemblance) -> np.ndarray:
+    """For each pair of texts, whether their sets of shingles are the same, word for word."""
+    equal = np.zeros(len(ones), bool)
+    for rows in text_slices(ones):
+        words = folded_words(plain(pa.concat_arrays([ones[rows], others[rows]])))
+        members, sizes = resemblance.exact_sets(words)
+        sets = np.split(members, np.cumsum(sizes[:-1]))
+        equal[rows] = [*map(np.array_equal, sets, sets[len(sets) // 2 :])]
+    return equal
+
+
 def link_tile(tile: pa.Table, resemblance: Resemblance) -> pa.Table:
     """Compare each row that `asks` with the rows that are `host`s, and merge their `component`s.
 

@@ -48,6 +48,15 @@ def test_no_link_is_lost_between_the_blocks_of_a_crowd(spark):
     assert_same_rows(groups.drop("text_key"), brute_force.near_duplicates(rows, width=5))
 
 
+def test_words_with_equal_hashes_neither_link_nor_count_as_one(spark):
+    # The second word is made up to have the hash of the first.
+    word, forged = "responsibilities", "wiwuiveb0)4$_&28"
+    assert len(set(folded_words(plain(pa.array([word, forged]))).hashes())) == 1
+    rows = [*enumerate([word, forged, forged.upper(), word.title(), f"a {word} a {forged}"])]
+    groups = near_duplicates(documents(spark, rows), Resemblance(shingle_words=2))
+    assert_same_rows(groups.drop("text_key"), brute_force.near_duplicates(rows, width=2))
+
+
 def test_a_tile_of_near_copies_returns_one_link_for_each():
     texts = [edited(prose("base", 300), 1, number) for number in range(400)]
     flags = [True] * len(texts)
