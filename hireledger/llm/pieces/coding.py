@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hireledger.llm import arrays
 from hireledger.llm.pieces.lattice import NO_PIECE, Lattice, Matcher, code_points
 from hireledger.llm.pieces.model import BPE, BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel
-from hireledger.llm.pieces.relaxation import BestScore, MergeOrder
+from hireledger.llm.pieces.relaxation import BestScore, MergeOrder, long_path
 from hireledger.llm.texts import from_utf8, map_texts, surrounded, utf8
 from hireledger.session import share_library
 
@@ -24,6 +24,8 @@ from hireledger.session import share_library
 _BATCH_BYTES = 5 * 2**20
 # The characters in one suffix array, and the ids that are gathered at once.
 _STEP = 2**18
+# A word with more characters is segmented on its own, in stretches.
+_LONG_WORD = 2**15
 
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -82,7 +84,7 @@ class Codec:
             return arrays.list_array(np.zeros(0, np.int32), counts)
         words = words.dictionary_encode()
         lengths = pc.utf8_length(words.dictionary).to_numpy()
-        parts = arrays.portions(lengths, _STEP)
+        parts = arrays.portions(np.where(lengths > _LONG_WORD, _STEP, lengths), _STEP)
         known = pa.concat_arrays([self._segment(words.dictionary[p], lengths[p]) for p in parts])
         ids = known.take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(arrays.offsets_of(counts)), ids.values)
@@ -107,13 +109,17 @@ class Codec:
 
     def _segment(self, words: pa.LargeStringArray, lengths: np.ndarray) -> pa.ListArray:
         data, _ = utf8(words)
-        lattice = Lattice(self._matcher, code_points(data.tobytes().decode()), lengths)
-        starts, pieces = lattice.path(self._rule.relax(lattice))
+        points = code_points(data.tobytes().decode())
+        if lengths[0] > _LONG_WORD:
+            starts, pieces = long_path(self._matcher, self._rule.edge_rule(), points)
+        else:
+            lattice = Lattice(self._matcher, points, lengths)
+            starts, pieces = lattice.path(self._rule.relax(lattice))
 
         # A character without a piece is spelled out in bytes.
         first_bytes, byte_counts = arrays.runs(data & 0xC0 != 0x80)
         unknown = starts[pieces == NO_PIECE]
-        widths = np.zeros(lattice.size, np.int64)
+        widths = np.zeros(len(points), np.int64)
         widths[starts], widths[unknown] = 1, byte_counts[unknown]
         ids = np.repeat(pieces, widths[starts])
         spelled = data[arrays.ranges(first_bytes[unknown], byte_counts[unknown])]

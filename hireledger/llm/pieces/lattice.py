@@ -43,14 +43,14 @@ class Matcher:
         texts = sorted(ids)
         self._ids = np.array([ids[text] for text in texts], np.int32)
         self._lengths = np.array([len(text) for text in texts], np.int32)
-        self._depth = int(self._lengths.max())
+        self.depth = int(self._lengths.max())
         points = code_points("".join(texts))
         alphabet = np.unique(points)
         self._symbols = np.zeros(alphabet.max() + 2, np.uint32)
         self._symbols[alphabet] = np.arange(1, len(alphabet) + 1)
 
         # A piece's suffixes lie between itself filled up with the least and the greatest symbol.
-        inside = np.arange(self._depth) < self._lengths[:, None]
+        inside = np.arange(self.depth) < self._lengths[:, None]
         lowest = np.zeros(inside.shape, np.uint32)
         lowest[inside] = self._symbols[points]
         self._lowest = self._as_keys(lowest)
@@ -59,8 +59,8 @@ class Matcher:
     def occurrences(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and id of every match. An unknown character matches `NO_PIECE`."""
         symbols = self._symbols.take(points, mode="clip")
-        order = suffix_array(symbols, self._depth)
-        windows = sliding_window_view(np.pad(symbols, (0, self._depth - 1)), self._depth)
+        order = suffix_array(symbols, self.depth)
+        windows = sliding_window_view(np.pad(symbols, (0, self.depth - 1)), self.depth)
         suffixes = self._as_keys(windows[order])
         low = np.searchsorted(suffixes, self._lowest)
         counts = np.searchsorted(suffixes, self._highest, "right") - low
@@ -70,7 +70,7 @@ class Matcher:
         return order[arrays.ranges(low, counts)], np.repeat(lengths, counts), np.repeat(ids, counts)
 
     def _as_keys(self, rows: np.ndarray) -> np.ndarray:
-        return np.ascontiguousarray(rows).view(f"U{self._depth}").ravel()
+        return np.ascontiguousarray(rows).view(f"U{self.depth}").ravel()
 
 
 class Lattice:

@@ -1,17 +1,24 @@
 """Choosing the path through a lattice, by relaxing its edges from left to right."""
 
 import math
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-from hireledger.llm.pieces.lattice import NO_PIECE, Lattice
+from hireledger.llm.pieces.lattice import NO_PIECE, Lattice, Matcher
 from hireledger.llm.pieces.model import PieceModel
 
 # Below this many edges, a step is cheaper in a plain loop than in array operations.
 _FEW_EDGES = 64
+# The positions of a long word whose edges are held at once.
+_STRETCH = 2**14
+
+# How a position is reached: the last piece, its length, and the score of the path.
+Arrival = tuple[int, int, float]
+# Of the arrivals at an edge's start and end, its piece and its length, makes the one at its end.
+EdgeRule = Callable[[Arrival, Arrival | None, int, int], Arrival | None]
 
 
 class BestScore:
@@ -32,6 +39,15 @@ class BestScore:
             best[ends], arrival[ends] = total[better], step.start + better
         return arrival
 
+    def edge_rule(self) -> EdgeRule:
+        scores = self._scores.tolist()
+
+        def relaxed(before: Arrival, held: Arrival | None, piece: int, length: int) -> Arrival:
+            total = before[2] + scores[piece]
+            return held if held and held[2] >= total else (piece, length, total)
+
+        return relaxed
+
 
 class MergeOrder:
     """The BPE rule: the pieces that merging the best-scored neighbours again and again leaves.
@@ -80,13 +96,27 @@ class MergeOrder:
             arrival[lattice.end[edges]] = edges
         return arrival
 
-    def _relax_one_by_one(self, lattice: Lattice, arrival: np.ndarray, first: int) -> np.ndarray:
-        @cache
+    def edge_rule(self) -> EdgeRule:
+        fit = self._pair_test()
+
+        def relaxed(before: Arrival, held: Arrival | None, piece: int, size: int) -> Arrival | None:
+            return held or ((piece, size, 0.0) if fit(before[0], piece) else None)
+
+        return relaxed
+
+    def _pair_test(self) -> Callable[[int, int], bool]:
+        @lru_cache(maxsize=2**16)
         def fit(left: int, right: int) -> bool:
+            if NO_PIECE in (left, right):
+                return self._reachable[right]
             pair = [self._texts[left], self._texts[right]]
             *_, (symbols, _) = self._merges("".join(pair))
             return symbols == pair
 
+        return fit
+
+    def _relax_one_by_one(self, lattice: Lattice, arrival: np.ndarray, first: int) -> np.ndarray:
+        fit = self._pair_test()
         rest = (column[first:].tolist() for column in (lattice.start, lattice.end, lattice.piece))
         for edge, (start, end, piece) in enumerate(zip(*rest), first):
             if arrival[end] < 0 and fit(lattice.piece.item(arrival[start]), piece):
@@ -123,3 +153,36 @@ class MergeOrder:
                 return
             at = scores.index(best)
             symbols = [*symbols[:at], symbols[at] + symbols[at + 1], *symbols[at + 2 :]]
+
+
+def long_path(matcher: Matcher, relaxed: EdgeRule, word: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Starts and pieces of the path through a word of any length, a stretch of edges at a time.
+
+    An edge can end up to a piece's length beyond its stretch, so the arrivals there are carried
+    into the next one. A stretch that comes again with the same arrivals, as in a ruler, is reused.
+    """
+
+    @lru_cache(maxsize=16)
+    def through(stretch: bytes, carried: tuple) -> tuple[np.ndarray, tuple]:
+        points = np.frombuffer(stretch, word.dtype)
+        size = min(len(points), _STRETCH)
+        edges = np.stack(matcher.occurrences(points))
+        edges = edges[:, edges[0] < size]
+        arrivals = [*carried, *[None] * size]
+        for start, length, piece in zip(*edges[:, np.argsort(edges[0], kind="stable")].tolist()):
+            end = start + length
+            arrivals[end] = relaxed(arrivals[start], arrivals[end], piece, length)
+        return np.array(arrivals[1 : size + 1])[:, :2].T.astype(np.int32), tuple(arrivals[size:])
+
+    # For each character, the piece that ends with it on the path there, and that piece's length.
+    last = np.empty((2, len(word)), np.int32)
+    carried = ((NO_PIECE, 0, 0.0), *[None] * matcher.depth)
+    for at in range(0, len(word), _STRETCH):
+        stretch = word[at : at + _STRETCH + matcher.depth].tobytes()
+        last[:, at : at + _STRETCH], carried = through(stretch, carried)
+
+    (pieces, lengths), is_end, at = last, np.zeros(len(word), bool), len(word) - 1
+    while at >= 0:
+        is_end[at] = True
+        at -= lengths.item(at)
+    return np.flatnonzero(is_end) + 1 - lengths[is_end], pieces[is_end]

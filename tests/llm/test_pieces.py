@@ -13,13 +13,14 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from hireledger.llm import queries
-from hireledger.llm.pieces import PieceModel, decode_documents, encode_documents
+from hireledger.llm.pieces import PieceModel, coding, decode_documents, encode_documents, relaxation
 from hireledger.llm.pieces.coding import codec_for
 from hireledger.llm.pieces.lattice import suffix_array
 from hireledger.llm.texts import plain
 from hireledger.sources.literals import small_table
 from tests.comparing import assert_same_rows, stored_records
 from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.memory import at_most_megabytes
 
 FRAGMENTS = [*"aeinrst  \n\r=-.0é▁日本\x00🫠", "the", "ing", "tion", "    ", "<s>", "<0x0A>"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1)
@@ -67,6 +68,27 @@ def test_large_batches_of_glued_pieces_get_the_ids_of_the_library(model, library
     assert codec_for(model).encode(plain(pa.array(texts))).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("character", " -")
+def test_five_megabytes_without_a_break_take_bounded_memory(model, library, character):
+    codec, text = codec_for(model), f"a {character * 5_000_003}z"
+    with at_most_megabytes(300):
+        ids = codec.encode(plain(pa.array([text])))
+    assert ids.to_pylist() == [library.encode(text)]
+
+
+@pytest.mark.parametrize("ending", [b"", AS_UNIGRAM], ids=["merges", "unigram"])
+def test_stretches_of_any_length_give_the_ids_of_the_whole_word(model_file, monkeypatch, ending):
+    codec, draw = codec_for(PieceModel.parse(model_file + ending)), random.Random(1)
+    glued = [fragment for fragment in FRAGMENTS if fragment.strip(" ▁")]
+    texts = ["".join(draw.choices(glued, k=60)), prose(1, 30).replace(" ", ""), "=" * 90, " " * 77]
+    texts = plain(pa.array([f"short {text} words" for text in texts]))
+    whole = codec.encode(texts)
+    monkeypatch.setattr(coding, "_LONG_WORD", 10)
+    for stretch in 7, 40:
+        monkeypatch.setattr(relaxation, "_STRETCH", stretch)
+        assert codec.encode(texts) == whole
+
+
 def test_a_unigram_model_gets_the_best_of_all_paths(model_file):
     model = PieceModel.parse(model_file + AS_UNIGRAM)
     scores = {text: model.scores[id_] for text, id_ in model.normal_ids().items()} | {"\n": 0}

@@ -1,7 +1,6 @@
 """SimHash groups against votes counted bit by bit and a comparison of all pairs."""
 
 import random
-import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -19,6 +18,7 @@ from hireledger.sources.literals import small_table
 from tests.comparing import assert_same_rows, stored_records
 from tests.llm import brute_force
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose
+from tests.llm.memory import at_most_megabytes
 
 
 def voted(text, width):
@@ -114,11 +114,8 @@ def test_a_larger_corpus_skips_a_larger_share_of_its_pairs(spark):
 
 def test_a_long_text_takes_bounded_memory():
     text = plain(pa.array(["some words again and " * 50_000]))
-    tracemalloc.start()
-    fingerprints(text, 3, 42)
-    _, peak = tracemalloc.get_traced_memory()
-    tracemalloc.stop()
-    assert peak < 25 * text.nbytes
+    with at_most_megabytes(25 * text.nbytes / 2**20):
+        fingerprints(text, 3, 42)
 
 
 def test_dropping_keeps_the_least_id_of_each_group_with_all_columns(spark):
