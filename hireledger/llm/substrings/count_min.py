@@ -1,9 +1,9 @@
 """A count-min sketch that grows with the data (Cormode and Muthukrishnan, 2005).
 
 A sketch of fixed size fills up, and one that fits a large corpus fits no machine. So the key space
-is cut into shards, each with counters of its own. A partition touches few counters of any shard,
-and therefore sends its sketch in sparse form, as distinct keys and their counts. One task per shard
-adds these up. No sketch is collected or broadcast.
+is cut into shards, each with counters of its own. Every partition fills a sketch, and sends just
+the counters that are not zero. One task per shard adds these up, and is then asked for the
+estimates of the shard's keys. No sketch is collected or broadcast.
 """
 
 import math
@@ -25,22 +25,29 @@ COUNTERS_PER_KEY = 4
 class CountMin:
     """Rows of counters. A key's estimate, the least of its counters, is never too low."""
 
-    def __init__(self, width: int, depth: int = DEPTH):
-        self._counters = np.zeros((depth, width), np.int64)
+    def __init__(self, width: int):
+        self.width, self.counters = width, np.zeros(DEPTH * width, np.int64)
 
-    def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add a sketch in sparse form."""
-        for row, cells in zip(self._counters, self._cells(keys)):
-            np.add.at(row, cells, counts.astype(np.int64))
+    def merge(self, cells: np.ndarray, counts: np.ndarray) -> None:
+        """Add sketches of the same width, given as by `filled_counters`."""
+        np.add.at(self.counters, cells, counts)
 
     def estimate(self, keys: np.ndarray) -> np.ndarray:
-        return np.min([row[cells] for row, cells in zip(self._counters, self._cells(keys))], axis=0)
+        return self.counters[_cells(keys, self.width)].min(0)
 
-    def _cells(self, keys: np.ndarray) -> Iterator[np.ndarray]:
-        hashes = keys.view(np.uint64)
-        for row in self._counters:
-            hashes = arrays.scramble(hashes + 1)
-            yield (hashes % len(row)).view(np.int64)
+
+def filled_counters(keys: np.ndarray, weights: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The sketch of some keys in sparse form: the cells of its counters above zero, and those."""
+    cells, position = np.unique(_cells(keys, width).ravel(), return_inverse=True)
+    return cells, np.bincount(position, np.tile(weights, DEPTH)).astype(np.int64)
+
+
+def _cells(keys: np.ndarray, width: int) -> np.ndarray:
+    hashes, cells = keys.view(np.uint64), np.empty((DEPTH, len(keys)), np.int32)
+    for row in range(DEPTH):
+        hashes = arrays.scramble(hashes + 1)
+        cells[row] = hashes % width + row * width
+    return cells
 
 
 def estimate_repeats(
@@ -56,23 +63,29 @@ def estimate_repeats(
 
     def partition_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _gathered(batches, 4 * shard_keys):
-            keys, position = np.unique(table["key"].to_numpy(), return_inverse=True)
-            counts = np.bincount(position, table["weight"]).astype(np.int64)
+            keys, weights = table["key"].to_numpy(), table["weight"].to_numpy()
             order = np.argsort(keys % shards)
-            shard, lengths = np.unique(keys % shards, return_counts=True)
-            lists = [arrays.list_array(values[order], lengths) for values in (keys, counts)]
-            yield pa.record_batch([shard, *lists], ["shard", "keys", "counts"])
+            shard, starts = np.unique(keys[order] % shards, return_index=True)
+            owned = np.split(order, starts[1:])
+            cells, counts = zip(*(filled_counters(keys[at], weights[at], width) for at in owned))
+            asked = [np.unique(keys[at]) for at in owned]
+            lists = [
+                arrays.list_array(np.concatenate(parts), [*map(len, parts)])
+                for parts in (cells, counts, asked)
+            ]
+            yield pa.record_batch([shard, *lists], ["shard", "cells", "counts", "asked"])
 
     def merge_shard(sketches: pa.Table) -> pa.Table:
-        keys, counts = (pc.list_flatten(sketches[name]).to_numpy() for name in ("keys", "counts"))
-        merged = CountMin(width)
-        merged.merge(keys, counts)
-        repeated = np.unique(keys[merged.estimate(keys) >= 2])
-        return pa.table({"key": repeated, "estimate": merged.estimate(repeated)})
+        cells, counts, asked = (pc.list_flatten(part).to_numpy() for part in sketches.columns[1:])
+        merged, keys = CountMin(width), np.unique(asked)
+        merged.merge(cells, counts)
+        estimates = merged.estimate(keys)
+        return pa.table({"key": keys, "estimate": estimates}).filter(estimates >= 2)
 
+    sparse = "shard long, cells array<int>, counts array<long>, asked array<long>"
     return (
         occurrences.select("key", "weight")
-        .mapInArrow(partition_sketches, "shard long, keys array<long>, counts array<long>")
+        .mapInArrow(partition_sketches, sparse)
         .groupBy("shard")
         .applyInArrow(merge_shard, "key long, estimate long")
     )

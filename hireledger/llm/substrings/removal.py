@@ -102,11 +102,9 @@ def _passages(texts: DataFrame, window: int, frequent: bool) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches):
-            row, cuts = windows.passages(plain(rows["text"]), rows["suspected"], window, frequent)
-            buckets = rows["suspected"].flatten().field("bucket")
-            buckets = pa.nulls(len(row), buckets.type) if frequent else buckets
-            owners = {key: rows[key].take(row) for key in _ROW}
-            yield pa.record_batch({**owners, **cuts, "bucket": buckets})
+            text = plain(rows["text"])
+            for row, cuts in windows.passages(text, rows["suspected"], window, frequent):
+                yield pa.record_batch({key: rows[key].take(row) for key in _ROW} | cuts)
 
     wanted = F.filter("suspected", lambda run: run.bucket.isNull() == frequent)
     texts = texts.withColumn("suspected", wanted).where("size(suspected) > 0")

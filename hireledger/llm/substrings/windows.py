@@ -5,6 +5,8 @@ so an anchor occurs at least as often as any of its windows. Neighbouring window
 anchor, which lets a run of about a dozen be counted, sent and judged as one row.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -41,21 +43,24 @@ def anchored_runs(texts: pa.Array, window: int) -> pa.ListArray:
 
 def passages(
     texts: pa.Array, runs: pa.ListArray, window: int, singly: bool
-) -> tuple[np.ndarray, dict[str, pa.Array]]:
-    """The text of each run, or with `singly` of each of its windows, and the row it comes from."""
+) -> Iterator[tuple[np.ndarray, dict[str, pa.Array]]]:
+    """The text and `bucket` of each run, or with `singly` of each of its windows, and its row.
+
+    Single windows spell each word many times over, so they come in portions of bounded size.
+    """
     words = Words(texts)
     row, first, length = _flat(runs)
+    run, buckets = np.arange(len(row)), runs.flatten().field("bucket")
     if singly:
-        row, first = np.repeat(row, length), arrays.ranges(first, length).astype(np.int32)
+        run, first = np.repeat(run, length), arrays.ranges(first, length).astype(np.int32)
         length = np.ones(len(first), np.int32)
     sizes = length + (window - 1)
-    starts = words.offsets[row] + first
-    parts = [
-        words.joined(arrays.ranges(starts[part], sizes[part]), sizes[part])
-        for part in arrays.portions(sizes, 2**18)
-    ]
-    text = pa.chunked_array(parts, pa.string()).combine_chunks()
-    return row, {"first": pa.array(first), "length": pa.array(length), "passage": text}
+    for part in arrays.portions(sizes, 2**18):
+        rows = row[run[part]]
+        chosen = arrays.ranges(words.offsets[rows] + first[part], sizes[part])
+        place = {"first": pa.array(first[part]), "length": pa.array(length[part])}
+        text = words.joined(chosen, sizes[part])
+        yield rows, place | {"passage": text, "bucket": buckets.take(run[part])}
 
 
 def unique_windows(bucket: pa.Table, window: int) -> tuple[np.ndarray, dict[str, pa.Array]]:

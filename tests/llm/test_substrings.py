@@ -1,16 +1,20 @@
 """Repeated passages against a count of all windows."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hireledger.llm import queries
-from hireledger.llm.substrings import remove_repeated_passages
-from hireledger.llm.substrings.count_min import CountMin, estimate_repeats
+from hireledger.llm.substrings import remove_repeated_passages, windows
+from hireledger.llm.substrings.count_min import CountMin, estimate_repeats, filled_counters
+from hireledger.llm.texts import plain
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose, sql_over_documents
+from tests.llm.memory import at_most_megabytes
 
 
 def test_the_sample_matches_its_sql(spark, sample):
@@ -41,13 +45,32 @@ def test_texts_of_two_words_are_dense_in_ties_and_overlaps(spark, window):
     assert_same_rows(cleaned, brute_force.without_repeated_passages(rows, window))
 
 
-def test_merged_sketches_never_underestimate():
-    keys, merged = np.arange(5000), CountMin(width=300)
-    for part in keys[::2], keys[::3], keys:
-        merged.merge(part, np.ones(len(part)))
+def test_merged_sketches_equal_that_of_the_whole_input_and_never_underestimate():
+    def sketch_of(*partitions):
+        merged = CountMin(width=300)
+        for part in partitions:
+            merged.merge(*filled_counters(part, np.ones(len(part)), merged.width))
+        return merged
+
+    keys = np.arange(5000)
+    partitions = keys[::2], keys[::3], keys
+    merged = sketch_of(*partitions)
+    assert (merged.counters == sketch_of(np.concatenate(partitions)).counters).all()
     assert (merged.estimate(keys) >= 1 + (keys % 2 == 0) + (keys % 3 == 0)).all()
 
 
+def test_the_windows_of_ten_megabytes_of_one_phrase_leave_in_small_portions():
+    text, count = plain(pa.array(["once more and again " * 500_000])), 2_000_000 - 34
+    runs, found = pa.array([[{"first": 0, "length": count, "bucket": None}]]), Counter()
+    with at_most_megabytes(300):
+        for _, cuts in windows.passages(text, runs, 35, singly=True):
+            assert cuts["passage"].nbytes < 2**21
+            found.update(dict(row.values() for row in cuts["passage"].value_counts().to_pylist()))
+        cleaned = windows.without_repeats(text, runs, pa.array([[]], runs.type), 35)
+    assert (len(found), found.total()) == (4, count)
+    assert [column[0].as_py() for column in cleaned.values()] == [2_000_000, 2_000_000, ""]
+
+
 def test_the_sketch_passes_all_repeats_and_few_other_keys(spark):
     numbers = spark.range(0, 30_000, 1, 4).selectExpr("if(id % 3 = 0, 0, id % 29000) AS number")
     occurrences = numbers.selectExpr("xxhash64(number) AS key", "1 AS weight")
