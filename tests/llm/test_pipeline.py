@@ -49,3 +49,11 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, tmp_path, monkey
     assert mixed.keys() < dissimilar.keys() and 1 < max(mixed.values()) <= 3
     assert Counter(row["doc_id"] for row in tokens) == ids(mixed)
     assert all(row["lossless"] and row["kept"] == "mine" for row in tokens)
+
+
+def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
+    documents(spark, [], "source").write.parquet(str(tmp_path / "documents.parquet"))
+    labels = small_table(spark, [], "doc_id long, quality int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert "token_ids" in tokens.columns and tokens.count() == 0
