@@ -10,9 +10,9 @@ and a tile returns at most k rows per query. Of many equal vectors, only the few
 tie are sent to the tiles and reranked.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -55,15 +55,18 @@ class Quantizer:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """`rows` holds `vec_id`, the original `embedding`, and its `bits`, `scale` and `error`."""
+    """`rows` holds `vec_id`, the original `embedding`, and its `bits`, `scale` and `error`.
 
-    quantizer: Quantizer
+    Vectors of different lengths have no cosine, so each length has its own quantizer and tiles.
+    """
+
+    quantizers: dict[int, Quantizer]
     rows: DataFrame
 
     def search(
         self, queries: DataFrame, k: int, confidence: float = 3.0, block_bytes: int = BLOCK_BYTES
     ) -> DataFrame:
-        """The k nearest indexed rows for each query (`vec_id`, `embedding`), or all if fewer.
+        """For each query (`vec_id`, `embedding`) the k nearest rows of its length, or all if fewer.
 
         Returns `query_id`, `rank` from 1, `vec_id` and `score`, the cosine of the original vectors
         in double precision; ties go to the smaller id. A true neighbour is missed only if its
@@ -71,68 +74,81 @@ class VectorIndex:
         left out. Queries that could not be indexed get no rows, and of queries that share an id
         the least vector counts. Other columns are ignored.
         """
-        quantizer, dimensions = self.quantizer, len(self.quantizer.centroid)
-        queries = _usable(queries).where(F.size("embedding") == dimensions)
+        quantizers, queries, length = self.quantizers, _usable(queries), F.size("embedding")
         queries = materialize(queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
-        block_rows = max(block_bytes // (8 * dimensions), 1)
-        shards = max(math.ceil(self.rows.count() / block_rows), 1)
-        blocks = max(math.ceil(queries.count() / block_rows), 1)
 
-        def one_of(count: int) -> Column:
-            return F.pmod(F.xxhash64("vec_id", F.spark_partition_id()), F.lit(count)).cast("int")
+        def pieces(rows: DataFrame) -> Column:
+            """Into how many blocks the rows of a vector's length are cut."""
+            needed = F.expr(f"int(ceil(count(*) / greatest({block_bytes} DIV (8 * length), 1)))")
+            counts = rows.select(length.alias("length")).groupBy("length").agg(needed).collect()
+            listed = ", ".join(f"{size}, {count}" for size, count in [(0, 1), *counts])
+            return F.coalesce(F.expr(f"map({listed})")[length], F.lit(1))
 
-        def each_of(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+        def one_of(count: Column) -> Column:
+            return F.pmod(F.xxhash64("vec_id", F.spark_partition_id()), count).cast("int")
+
+        def each_of(count: Column) -> Column:
+            return F.explode(F.sequence(F.lit(0), count - 1))
 
         def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (contending_rows(batch, k) for batch in batches if len(batch))
+            for batch in batches:
+                sizes = batch["embedding"].value_lengths().to_numpy()
+                yield from (contending_rows(batch.filter(sizes == n), k) for n in np.unique(sizes))
 
         def search_tile(asked: pa.Table, indexed: pa.Table) -> pa.Table:
             if not len(asked) or not len(indexed):
                 return _MATCHES.empty_table()
+            quantizer = quantizers[len(indexed["embedding"][0])]
             return _Shard(quantizer, contending_rows(indexed, k)).search(asked, k, confidence)
 
+        shards, blocks = pieces(self.rows), pieces(queries)
         asked = queries.withColumn("block", one_of(blocks)).withColumn("shard", each_of(shards))
         indexed = self.rows.mapInArrow(thin_out, self.rows.schema)
         indexed = indexed.withColumn("shard", one_of(shards)).withColumn("block", each_of(blocks))
-        tiles = asked.groupBy("shard", "block").cogroup(indexed.groupBy("shard", "block"))
+        asked, indexed = (
+            rows.withColumn("length", length).groupBy("length", "shard", "block")
+            for rows in (asked, indexed)
+        )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
-            tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
+            asked.cogroup(indexed)
+            .applyInArrow(search_tile, "query_id long, vec_id long, score double")
             .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )
 
 
 def build_index(vectors: DataFrame, seed: int = 0) -> VectorIndex:
-    """Index all rows of `vec_id` and `embedding` that have the most common length.
+    """Index all rows of `vec_id` and `embedding`, whatever their lengths.
 
-    A tie between lengths goes to the longer. Rows without an id take no part, nor do vectors that
-    are null or zero or hold a null or non-finite component. A repeated row is indexed each time.
-    Other columns are ignored, and an index without rows finds nothing.
+    Rows without an id take no part, nor do vectors that are null or zero or hold a null or
+    non-finite component. A repeated row is indexed each time. Other columns are ignored, and an
+    index without rows finds nothing.
     """
     share_library(vectors.sparkSession)
     vectors = _usable(vectors)
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    dimensions = lengths.agg(F.expr("max_by(length, (count, length))")).first()[0] or 1
-    vectors = vectors.where(F.size("embedding") == dimensions)
-
-    centroid = np.zeros(dimensions)
-    components = vectors.select("norm", F.posexplode("embedding"))
-    for position, mean in components.groupBy("pos").agg(F.expr("avg(col / norm)")).collect():
-        centroid[position] = mean
-    rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions, dimensions)))
-    # Rounding hides the order in which the mean was summed.
-    quantizer = Quantizer(centroid.round(6), rotation)
+    components = vectors.selectExpr("norm", "size(embedding) AS size", "posexplode(embedding)")
+    means = components.groupBy("size", "pos").agg(F.expr("avg(col / norm) AS mean")).collect()
+    quantizers = {}
+    for size, rows in groupby(sorted(means), lambda row: row.size):
+        rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size)))
+        # Rounding hides the order in which the mean was summed.
+        quantizers[size] = Quantizer(np.round([row.mean for row in rows], 6), rotation)
 
     @F.arrow_udf("bits binary, scale float, error float")
     def encode(embeddings: pa.Array) -> pa.Array:
-        bits, scale, error = quantizer.encode(_matrix(embeddings, dimensions))
-        fields = [pa.array(map(bytes, bits), pa.binary()), scale.astype("f4"), error.astype("f4")]
+        sizes = embeddings.value_lengths().to_numpy()
+        codes, (scale, error) = np.empty(len(sizes), object), np.empty((2, len(sizes)), np.float32)
+        for size in np.unique(sizes).tolist():
+            rows = np.flatnonzero(sizes == size)
+            matrix = _matrix(embeddings.take(rows), size)
+            bits, scale[rows], error[rows] = quantizers[size].encode(matrix)
+            codes[rows] = np.fromiter(map(bytes, bits), object)
+        fields = [pa.array(codes, pa.binary()), scale, error]
         return pa.StructArray.from_arrays(fields, ["bits", "scale", "error"])
 
     coded = vectors.withColumn("code", encode("embedding"))
-    return VectorIndex(quantizer, materialize(coded.select("vec_id", "embedding", "code.*")))
+    return VectorIndex(quantizers, materialize(coded.select("vec_id", "embedding", "code.*")))
 
 
 def contending_rows[Rows: (pa.Table, pa.RecordBatch)](rows: Rows, k: int) -> Rows:

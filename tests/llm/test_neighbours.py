@@ -67,7 +67,7 @@ def test_equal_vectors_and_repeated_ids_give_the_exact_answer(spark, block_bytes
 
 def test_estimates_are_unbiased_and_their_error_is_as_stated(spark):
     points = np.random.default_rng(2).normal(0.3, size=(400, 128))
-    quantizer = neighbours.build_index(vectors(spark, enumerate(points.tolist()))).quantizer
+    quantizer = neighbours.build_index(vectors(spark, enumerate(points.tolist()))).quantizers[128]
     bits, scale, error = quantizer.encode(points[:200])
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     estimates = quantizer.rotate(points[200:]) @ quantizer.decode(bits, scale).T
@@ -85,6 +85,15 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_same_rows(result, nearest(usable, [1, 2, 3, 4, 5], 9))
 
 
+def test_a_query_of_a_rare_length_gets_the_neighbours_of_that_length(spark):
+    draw = np.random.default_rng(4)
+    short = [(key, draw.normal(size=2).tolist()) for key in (50, 51, 52)]
+    long = [(key, draw.normal(size=9).tolist()) for key in range(7)]
+    table = vectors(spark, short + long).coalesce(1)
+    result = neighbours.build_index(table).search(table.where("vec_id % 50 = 0"), 5, 3.0, 150)
+    assert_same_rows(result, [*nearest(short, [50], 5), *nearest(long, [0], 5)])
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_other_vectors_nothing_is_found(spark, rows):
     table = vectors(spark, rows)
