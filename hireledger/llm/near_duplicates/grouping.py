@@ -9,6 +9,7 @@ in two sweeps:
    That connects a group of copies of any size, spread over any number of blocks, in linear work.
 2. Where a bucket still holds several components, the documents of the smaller ones visit every
    other block with a larger one. So each pair of a bucket ends up either connected or compared.
+   Only signatures make these visits, and a text follows where its signature was not pruned.
 """
 
 import math
@@ -16,13 +17,13 @@ import math
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hireledger.llm import arrays
 from hireledger.llm.documents import KEY, keep_rows, keyed_texts
 from hireledger.llm.near_duplicates.minhash import Resemblance, folded_words
-from hireledger.llm.near_duplicates.tiles import equal_sets, link_tile
+from hireledger.llm.near_duplicates.tiles import equal_sets, link_tile, prune_tile
 from hireledger.llm.texts import map_texts
 from hireledger.scaling.components import connected_components
 from hireledger.scaling.lookups import as_lookup
@@ -58,13 +59,21 @@ def near_duplicates(
     originals = linkable.join(as_lookup(confirmed), [*KEY], "left_anti")
     members = _seated(_shared_buckets(originals), block_bytes)
 
+    def tiles(rows: DataFrame, seats: DataFrame) -> GroupedData:
+        seated = rows.join(as_lookup(seats), "doc_id")
+        return (seated.distinct() if has_repeated_rows else seated).groupBy("block", "piece")
+
+    def unpruned(seats: DataFrame) -> DataFrame:
+        signed = tiles(linkable.select("doc_id", "signature"), seats)
+        return materialize(signed.applyInArrow(lambda t: prune_tile(t, resemblance), seats.schema))
+
     def links_among(seats: DataFrame) -> DataFrame:
-        seated = texts.drop("text_key").join(as_lookup(seats), "doc_id")
-        tiles = (seated.distinct() if has_repeated_rows else seated).groupBy("block", "piece")
-        return tiles.applyInArrow(lambda tile: link_tile(tile, resemblance), "a long, b long")
+        with_texts = tiles(texts.drop("text_key"), seats)
+        return with_texts.applyInArrow(lambda t: link_tile(t, resemblance), "a long, b long")
 
     components = _components(copies.union(links_among(_first_sweep(members))))
-    more = materialize(links_among(_second_sweep(members, components, block_bytes)))
+    visits = materialize(_second_sweep(members, components, block_bytes))
+    more = materialize(links_among(unpruned(visits)))
     if not more.isEmpty():
         known = components.where("doc_id != component").select("component", "doc_id")
         components = _components(more.union(known))
@@ -84,12 +93,18 @@ def _sketch(resemblance: Resemblance) -> Column:
         words = folded_words(texts)
         hashes, sizes = resemblance.hashed_sets(words)
         digests = map(xxhash.xxh3_128_digest, np.split(hashes, np.cumsum(sizes[:-1])))
-        buckets = resemblance.buckets(resemblance.signatures(hashes, sizes))
-        _, counts = resemblance.exact_sets(words)
-        fields = [pa.array(counts), pa.array(digests, pa.binary()), arrays.rows_as_lists(buckets)]
-        return pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "buckets"])
-
-    return map_texts(kernel, "n_shingles long, digest binary, buckets array<long>", "text")
+        signatures = resemblance.signatures(hashes, sizes)
+        fields = {
+            "n_shingles": resemblance.exact_sets(words)[1],
+            "digest": pa.array(digests, pa.binary()),
+            # The lowest bit of a hash is always set.
+            "signature": pa.array(map(bytes, (signatures >> 1).astype(np.uint8)), pa.binary()),
+            "buckets": arrays.rows_as_lists(resemblance.buckets(signatures)),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    sketch = "n_shingles long, digest binary, signature binary, buckets array<long>"
+    return map_texts(kernel, sketch, "text")
 
 
 def _equal_digests(sketches: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Linking the documents of one tile: bands propose, the posterior prunes, full sets decide."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -7,6 +9,8 @@ from hireledger.llm import arrays
 from hireledger.llm.near_duplicates.minhash import Resemblance, folded_words
 from hireledger.llm.texts import plain, text_slices
 
+_HOSTS_FIRST = [("host", "descending"), ("component", "ascending")]
+
 
 class _Sets:
     def __init__(self, members: np.ndarray, sizes: np.ndarray):
@@ -41,27 +45,14 @@ def link_tile(tile: pa.Table, resemblance: Resemblance) -> pa.Table:
     A pair that is already connected is never compared, so a group of copies costs one exact check
     per member. Returns one link (`a`, `b`) for each component that was merged into another.
     """
-    tile = tile.sort_by([("host", "descending"), ("component", "ascending")])
+    tile = tile.sort_by(_HOSTS_FIRST)
     words = folded_words(plain(tile["text"]))
     signatures = resemblance.signatures(*resemblance.hashed_sets(words))
     sets = _Sets(*resemblance.exact_sets(words))
     names, given = np.unique(tile["component"].to_numpy(), return_inverse=True)
     component = given.copy()
 
-    # An inverted index from bucket to rows. A row's candidates are the hosts listed before it.
-    buckets = resemblance.buckets(signatures)
-    order = np.argsort(buckets.ravel(), kind="stable")
-    listed = order // resemblance.bands
-    starts, lengths = arrays.runs(arrays.changes(buckets.ravel()[order]))
-    hosts = np.repeat(arrays.sums(tile["host"].to_numpy()[listed], lengths), lengths)
-    first, earlier = np.empty((2, *buckets.shape), np.int64)
-    first.put(order, np.repeat(starts, lengths))
-    earlier.put(order, np.minimum(arrays.ranges(0, lengths), hosts))
-
-    for one in np.flatnonzero(tile["asks"].to_numpy() & earlier.any(1)):
-        is_candidate = np.zeros(len(tile), bool)
-        is_candidate[listed.take(arrays.ranges(first[one], earlier[one]))] = True
-        candidates = np.flatnonzero(is_candidate & (component != component[one]))
+    for one, candidates in _banded(tile, resemblance.buckets(signatures), component):
         waiting, step = resemblance.survivors(signatures, one, candidates), 1
         while len(waiting):
             linked = sets.similar(one, waiting[:step], resemblance.percent)
@@ -74,3 +65,38 @@ def link_tile(tile: pa.Table, resemblance: Resemblance) -> pa.Table:
     renamed = names.copy()
     renamed[given] = names[component]
     return pa.table({"a": renamed, "b": names}).filter(renamed != names)
+
+
+def prune_tile(tile: pa.Table, resemblance: Resemblance) -> pa.Table:
+    """The rows that are in a pair that survives the sequential test, judged without their texts.
+
+    A `signature` has one byte of each hash. Those agree at least as often as the whole hashes, so
+    this prunes no pair that `link_tile` would keep.
+    """
+    tile = tile.sort_by(_HOSTS_FIRST)
+    signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8)
+    signatures, needed = signatures.reshape(len(tile), -1), np.zeros(len(tile), bool)
+    buckets, component = resemblance.buckets(signatures), tile["component"].to_numpy()
+    for one, candidates in _banded(tile, buckets, component):
+        if len(survivors := resemblance.survivors(signatures, one, candidates)):
+            needed[one] = needed[survivors] = True
+    return tile.filter(needed).drop_columns("signature")
+
+
+def _banded(
+    tile: pa.Table, buckets: np.ndarray, component: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row that asks, with the hosts that share a bucket but, by then, no component with it."""
+    # An inverted index from bucket to rows. A row's candidates are the hosts listed before it.
+    order = np.argsort(buckets.ravel(), kind="stable")
+    listed = order // buckets.shape[1]
+    starts, lengths = arrays.runs(arrays.changes(buckets.ravel()[order]))
+    hosts = np.repeat(arrays.sums(tile["host"].to_numpy()[listed], lengths), lengths)
+    first, earlier = np.empty((2, *buckets.shape), np.int64)
+    first.put(order, np.repeat(starts, lengths))
+    earlier.put(order, np.minimum(arrays.ranges(0, lengths), hosts))
+
+    for one in np.flatnonzero(tile["asks"].to_numpy() & earlier.any(1)):
+        is_candidate = np.zeros(len(tile), bool)
+        is_candidate[listed.take(arrays.ranges(first[one], earlier[one]))] = True
+        yield one, np.flatnonzero(is_candidate & (component != component[one]))

@@ -10,7 +10,7 @@ import pytest
 from hireledger.llm import queries
 from hireledger.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicates
 from hireledger.llm.near_duplicates.minhash import folded_words
-from hireledger.llm.near_duplicates.tiles import link_tile
+from hireledger.llm.near_duplicates.tiles import link_tile, prune_tile
 from hireledger.llm.texts import plain
 from tests.comparing import assert_same_rows, stored_records
 from tests.llm import brute_force
@@ -64,6 +64,15 @@ def test_a_tile_of_near_copies_returns_one_link_for_each():
     assert link_tile(tile, Resemblance()).to_pydict() == {"a": [0] * 399, "b": [*range(1, 400)]}
 
 
+def test_visitors_that_only_share_boilerplate_are_pruned_without_their_texts():
+    pages = [f"{prose('site', 200)} {prose(number, 110)}" for number in range(300)]
+    texts, resemblance = [*pages, edited(pages[7], 2, 0)], Resemblance()
+    short = map(bytes, (signatures(resemblance, texts) >> 1).astype(np.uint8))
+    is_host = np.arange(len(texts)) < 150
+    tile = {"signature": [*short], "component": range(301), "host": is_host, "asks": ~is_host}
+    assert prune_tile(pa.table(tile), resemblance)["component"].to_pylist() == [7, 300]
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     similarity = np.linspace(0.8, 1, 20_001)
     for matches in 10, 20, 27:
