@@ -32,7 +32,7 @@ _STEP_CELLS = 2**16
 def sorted_blocks(
     points: DataFrame, grid: Grid, extent: Extent, parts: int, width: int, block_rows: int
 ) -> DataFrame:
-    """Cut each (`serial`, `point`) into parts, and write the blocks of every part position.
+    """Cut each (`serial`, `embedding`) into parts, and write the blocks of every part position.
 
     The serial breaks ties in the sort, so the copies of one vector spread over many tasks.
     """
@@ -42,7 +42,7 @@ def sorted_blocks(
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cut = grid.matrix(batch["point"], parts * width).reshape(-1, width)
+            cut = grid.matrix(batch["embedding"], parts * width).reshape(-1, width)
             keys = np.ascontiguousarray(hilbert_keys(((cut - extent.low) << LEVELS) // span))
             kind, buffers = pa.binary(keys.shape[1]), [None, pa.py_buffer(keys)]
             yield pa.record_batch(
@@ -58,7 +58,7 @@ def sorted_blocks(
         return (cut_blocks(batch, width, block_rows) for batch in batches)
 
     order = ["part", "key", "serial"]
-    keyed = points.select("serial", "point").mapInArrow(with_keys, _PARTS)
+    keyed = points.select("serial", "embedding").mapInArrow(with_keys, _PARTS)
     along_curve = keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("key")
     return materialize(along_curve.mapInArrow(in_blocks, _BLOCKS))
 

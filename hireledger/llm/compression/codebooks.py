@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hireledger.llm import arrays
 from hireledger.llm.compression.blocks import BLOCK_ROWS, Blocks, sorted_blocks
-from hireledger.llm.grid import Grid, exact_total
+from hireledger.llm.grid import Grid, exact_total, finite_vectors
 from hireledger.sources.scratch import materialize
 
 
@@ -26,7 +26,7 @@ class Codebooks:
     def encode(self, vectors: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Code other vectors as `compress_vectors` does. One that is too long is an error."""
         parts, _, width = self.entries.shape
-        points = _numbered(self.grid.points(vectors, carry))
+        points = _numbered(finite_vectors(vectors, carry))
         extent = self.grid.extent(points)
         if extent.rows and not self.entries.size:
             raise ValueError("codebooks that were fitted on no vectors cannot code any")
@@ -76,13 +76,13 @@ def compress_vectors(
     """
     if parts < 1 or not 1 <= entries <= 256:
         raise ValueError(f"cannot code {parts} parts of {entries} entries in one byte each")
-    points = _numbered(grid.points(vectors, carry))
+    points = _numbered(finite_vectors(vectors, carry))
     extent = grid.extent(points)
     width = max(-(-extent.dimensions // parts), 1)
     blocks = sorted_blocks(points, grid, extent, parts, width, block_rows)
 
-    first = points.orderBy(F.asc_nulls_last("vec_id"), "point").select("point").limit(entries)
-    seeds = grid.matrix(first.toArrow()["point"].combine_chunks(), parts * width)
+    first = points.orderBy(F.asc_nulls_last("vec_id"), "embedding").select("embedding")
+    seeds = grid.matrix(first.limit(entries).toArrow()[0].combine_chunks(), parts * width)
     fitted = seeds.reshape(-1, parts, width).swapaxes(0, 1).copy()
     for _ in range(rounds):
         fitted = _moved_to_means(fitted, blocks)

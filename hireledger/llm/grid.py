@@ -29,36 +29,36 @@ class Grid:
     scale: float = 1024
     offset: int = 0
 
-    def points(self, vectors: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """`vec_id`, the `embedding` as a `point`, and the named columns in the struct `carried`.
-
-        Vectors that are null or hold a null or non-finite component are left out.
-        """
-        prepare_workers(vectors.sparkSession)
-        # Spark orders NaN above infinity.
-        finite = vectors.where("forall(embedding, c -> abs(double(c)) < double('infinity'))")
-        point = f"transform(embedding, c -> floor({self.scale}D * double(c)) + {self.offset})"
-        carried = F.struct("vec_id", *carry).alias("carried")
-        return finite.select("vec_id", F.expr(point).alias("point"), carried)
-
-    def extent(self, points: DataFrame) -> Extent:
-        """The extent of the points together with the origin, which pads the shorter ones."""
-        figures = points.selectExpr(
+    def extent(self, vectors: DataFrame) -> Extent:
+        """The extent of finite `embedding`s and of the origin, which pads the shorter ones."""
+        rows, dimensions, *ends = vectors.selectExpr(
             "count(*)",
-            "nvl(max(size(point)), 0)",
-            f"least(min(array_min(point)), {self.offset})",
-            f"greatest(max(array_max(point)), {self.offset})",
-        )
-        return Extent(*figures.first())
-
-    def matrix(self, points: pa.Array, dimensions: int) -> np.ndarray:
-        """One row per point. A component that a short vector lacks counts as 0.0."""
-        lengths = pc.list_value_length(points).to_numpy()
+            "nvl(max(size(embedding)), 0)",
+            f"floor({self.scale}D * least(min(array_min(embedding)), 0D))",
+            f"floor({self.scale}D * greatest(max(array_max(embedding)), 0D))",
+        ).first()
+        return Extent(rows, dimensions, *(end + self.offset for end in ends))
+
+    def matrix(self, embeddings: pa.Array, dimensions: int) -> np.ndarray:
+        """One point per row. A component that a short vector lacks counts as 0.0."""
+        lengths = pc.list_value_length(embeddings).to_numpy()
         if lengths.max(initial=0) > dimensions:
             raise ValueError(f"a vector has {lengths.max()} components, the model {dimensions}")
-        matrix = np.full((len(points), dimensions), self.offset, np.int64)
-        matrix[np.arange(dimensions) < lengths[:, None]] = pc.list_flatten(points).to_numpy()
-        return matrix
+        matrix = np.zeros((len(embeddings), dimensions))
+        matrix[np.arange(dimensions) < lengths[:, None]] = pc.list_flatten(embeddings).to_numpy()
+        return np.floor(self.scale * matrix).astype(np.int64) + self.offset
+
+
+def finite_vectors(vectors: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """`vec_id`, `embedding`, and the struct `carried` of the id and the named columns.
+
+    Vectors that are null or hold a null or non-finite component are left out.
+    """
+    prepare_workers(vectors.sparkSession)
+    # A search that finds nothing in an array with a null gives null, which drops the row too.
+    for odd in "nan", "inf", "-inf":
+        vectors = vectors.where(f"NOT array_contains(embedding, float('{odd}'))")
+    return vectors.select("vec_id", "embedding", F.struct("vec_id", *carry).alias("carried"))
 
 
 def exact_total(

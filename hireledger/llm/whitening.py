@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.llm import arrays
-from hireledger.llm.grid import Grid, exact_total
+from hireledger.llm.grid import Grid, exact_total, finite_vectors
 
 # The rows that are packed at once, so that all their planes stay in the CPU's cache.
 _STEP_ROWS = 4096
@@ -54,13 +54,13 @@ class Whitener:
         """
 
         @F.arrow_udf("whitened array<double>, deviation decimal(38, 0)")
-        def measured(points: pa.Array) -> pa.Array:
-            whitened, deviations = self._measure(self.grid.matrix(points, len(self.sums)))
+        def measured(embeddings: pa.Array) -> pa.Array:
+            whitened, deviations = self._measure(self.grid.matrix(embeddings, len(self.sums)))
             fields = [arrays.rows_as_lists(whitened), pa.array(deviations, pa.decimal128(38, 0))]
             return pa.StructArray.from_arrays(fields, ["whitened", "deviation"])
 
-        points = self.grid.points(vectors, carry)
-        return points.withColumn("measured", measured("point")).select("carried.*", "measured.*")
+        rows = finite_vectors(vectors, carry).withColumn("measured", measured("embedding"))
+        return rows.select("carried.*", "measured.*")
 
     def _measure(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # The whole part of the mean comes off in integers, which leaves only small numbers.
@@ -85,13 +85,13 @@ def fit_whitener(vectors: DataFrame, components: int, grid: Grid = Grid()) -> Wh
     one row or equal rows. An axis' largest entry is positive, and axes of equal variance are some
     orthonormal basis of their space. Components beyond 2 ** 40 on the grid raise a `ValueError`.
     """
-    points = grid.points(vectors).select("point")
-    n, dimensions, low, high = grid.extent(points)
+    vectors = finite_vectors(vectors).select("embedding")
+    n, dimensions, low, high = grid.extent(vectors)
     if max(-low, high) > _LARGEST_COMPONENT:
         raise ValueError(f"products at scale {grid.scale} exceed 38 digits; choose less")
     moments = exact_total(
-        points,
-        lambda batch: raw_moments(grid.matrix(batch["point"], dimensions)),
+        vectors,
+        lambda batch: raw_moments(grid.matrix(batch["embedding"], dimensions)),
         (dimensions + 1, dimensions),
     )
     upper, sums = moments[:-1], moments[-1]
@@ -107,11 +107,15 @@ def fit_whitener(vectors: DataFrame, components: int, grid: Grid = Grid()) -> Wh
 
 def identity_error(whitened: DataFrame, components: int) -> float:
     """How far the measured covariance of the arrays `whitened` is from the identity, at most."""
-    errors = [
-        f"abs(covar_pop(whitened[{row}], whitened[{column}]) - {int(row == column)})"
-        for row, column in combinations_with_replacement(range(components), 2)
-    ]
-    return max(filter(None, whitened.selectExpr(*errors).first()), default=0.0) if errors else 0.0
+    n, *means = whitened.select(
+        F.count("*"), *(F.expr(f"avg(whitened[{axis}])") for axis in range(components))
+    ).first()
+    if not n or not components:
+        return 0.0
+    centred = whitened.selectExpr(*(f"whitened[{i}] - ({m}D) AS c{i}" for i, m in enumerate(means)))
+    pairs = [*combinations_with_replacement(range(components), 2)]
+    sums = centred.selectExpr(*(f"sum(c{row} * c{column})" for row, column in pairs)).first()
+    return max(abs(total / n - (row == column)) for total, (row, column) in zip(sums, pairs))
 
 
 def raw_moments(points: np.ndarray) -> np.ndarray:

@@ -124,8 +124,8 @@ def test_a_shortlist_holds_the_nearest_entry_of_every_point_in_its_box():
 
 def test_most_blocks_of_clustered_vectors_are_settled_by_their_boxes(spark):
     vectors, grid = clustered(6000, 4), Grid()
-    points = grid.points(embeddings(spark, enumerate(vectors.tolist())))
-    points = points.selectExpr("vec_id AS serial", "point")
+    points = embeddings(spark, enumerate(vectors.tolist()))
+    points = points.selectExpr("vec_id AS serial", "embedding")
     written = blocks.sorted_blocks(points, grid, grid.extent(points), 1, 4, 16).toArrow()
     low, high = (arrays.lists_as_rows(written[end], 4) for end in ("low", "high"))
     listed = blocks.shortlists(low, high, np.floor(1024 * vectors[:12]).astype(np.int64))
