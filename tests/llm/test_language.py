@@ -27,6 +27,30 @@ def test_the_kernel_counts_shared_grams_of_all_lengths():
     assert np.allclose(landmarks.kernel(language.gram_sets(pa.array(texts))), expected)
 
 
+def test_the_model_is_ridge_regression_on_the_kernel_with_its_landmarks(spark):
+    names = [*ALPHABETS] * 8
+    rows = [(n, prose(n, 30, *ALPHABETS[name]), name) for n, name in enumerate(names)]
+    docs = documents(spark, rows, "lang")
+    model = language.fit_languages(docs, landmarks=9, ridge=0.5)
+
+    def grams(text):
+        return set(language.gram_sets(pa.array([text]))[0])
+
+    def kernel(texts, others):
+        ones, others = [*map(grams, texts)], [*map(grams, others)]
+        return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in others] for a in ones])
+
+    by_hash = docs.orderBy(F.xxhash64("text")).collect()
+    landmarks = [t for name in ALPHABETS for t in [r.text for r in by_hash if r.lang == name][:3]]
+    seen = kernel([text for _, text, _ in rows], landmarks)
+    targets = np.array(names)[:, None] == np.array([*ALPHABETS])
+    weights = np.linalg.solve(seen.T @ seen + 0.5 * kernel(landmarks, landmarks), seen.T @ targets)
+    mixed = [f"{prose(n, 9, *ALPHABETS['aa'])} {prose(n, n, *ALPHABETS['cc'])}" for n in (2, 30)]
+    support = np.maximum(kernel(mixed, landmarks) @ weights, 1e-9)
+    scores = model.predict(pa.array(mixed)).field("score").to_pylist()
+    assert scores == pytest.approx(support.max(1) / support.sum(1), abs=1e-4)
+
+
 def test_held_out_documents_are_identified_and_their_languages_unused(spark, sample, tmp_path):
     truth = {row["doc_id"]: row["lang"] for row in stored_records(sample, "documents")}
     hidden = F.expr("if(crc32(string(doc_id)) % 3 = 1, 'leak', lang)")

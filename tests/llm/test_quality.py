@@ -1,6 +1,8 @@
 """The quality classifier: its arithmetic, held-out accuracy and odd input."""
 
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from hireledger.llm import quality, queries
 from hireledger.sources.literals import small_table
 from tests.comparing import assert_same_rows, records, stored_records
+from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
 
@@ -75,3 +78,34 @@ def test_too_few_labels_give_a_constant_score(spark, known, score):
 
 def test_no_documents_give_no_rows(spark):
     assert quality.drop_low_quality(documents(spark, []), labels(spark, [(1, 1)])).count() == 0
+
+
+def plain_statistics(text):
+    def share(part, whole):
+        return math.asin(math.sqrt(part / (len(whole) + 1)))
+
+    def of_bytes(characters):
+        return share(sum(byte in characters for byte in data), data)
+
+    data, words = (text or "").encode(), [word.encode() for word in brute_force.words(text)]
+    phrases, counts = [*zip(words, words[1:], words[2:])], Counter(data).values()
+    return [
+        math.log1p(len(words)),
+        math.log1p(sum(map(len, words)) / max(len(words), 1)),
+        -sum(count / len(data) * math.log(count / len(data)) for count in counts),
+        of_bytes(range(ord("A"), ord("Z") + 1)),
+        of_bytes(b"0123456789"),
+        of_bytes(b"!#$%&*<>[\\]^_`{|}~"),
+        of_bytes(b",.:;?"),
+        of_bytes(b"\n"),
+        share(sum(len(word) <= 3 for word in words), words),
+        share(sum(one == other for one, other in zip(words, words[1:])), words),
+        share(len(words) - len(set(words)), words),
+        share(len(phrases) - len(set(phrases)), phrases),
+    ]
+
+
+def test_the_statistics_are_those_of_a_plain_count(spark):
+    rows = [*ODD_ROWS, (1, "BUY now now now now!! 50% off: #1 <b>\n" * 7), (2, prose(2, 300))]
+    for text, found in documents(spark, rows).select("text", quality.statistics("text")).collect():
+        assert found == pytest.approx(plain_statistics(text))
