@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task whose rows fall into one or two partitions, as in a load, need not sort them first.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # Jobs and micro-batches repeat the same plans. With more room, and one class loader for all
+    # sessions, their generated code is compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
