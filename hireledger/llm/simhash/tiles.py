@@ -26,6 +26,8 @@ TILE_ROWS = 8192
 
 # The counts of this many segments still fit one 64-bit cell number.
 _MAX_SEGMENTS = 16
+# A wide radius reaches so many cells that further segments would cost more than they skip.
+_MAX_STEPS = 4096
 # The pairs that are compared at once; their differences fit the CPU's cache.
 _STEP_PAIRS = 2**16
 # The links that a task gathers before it thins them out.
@@ -45,7 +47,7 @@ class Cells:
         for segments in range(1, _MAX_SEGMENTS + 1):
             cells = cls(segments, radius)
             chance = math.prod(math.comb(2 * bits, bits) / 4**bits for bits in cells.widths)
-            if fingerprints * chance <= tile_rows:
+            if fingerprints * chance <= tile_rows or len(cells.steps()) > _MAX_STEPS:
                 break
         return cells
 

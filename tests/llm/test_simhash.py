@@ -112,6 +112,10 @@ def test_a_larger_corpus_skips_a_larger_share_of_its_pairs(spark):
     assert 0.4 < shares[0] < 0.5 and shares[1] < 0.05 and shares[2] < 0.001
 
 
+def test_a_wide_radius_does_not_multiply_the_tiles_without_bound():
+    assert len(Cells.suited_to(10**11, radius=10, tile_rows=8192).steps()) < 10_000
+
+
 def test_a_long_text_takes_bounded_memory():
     text = plain(pa.array(["some words again and " * 50_000]))
     with at_most_megabytes(25 * text.nbytes / 2**20):
