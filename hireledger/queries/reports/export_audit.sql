@@ -21,7 +21,7 @@ SELECT export_name,
        true AS from_one_run,
        count(text) AS records_promised,
        count(text) AS records_found,
-       count(*) FILTER (regexp_matches(text, '[\r\n]')) AS multiline_records
+       count(*) FILTER (regexp_matches(text, '[\r\n]|^\x{FEFF}')) AS multiline_records
 FROM (VALUES ('offer_events'), ('time_to_hire_export'), ('metrics_summary'), ('metric_dictionary'))
     AS exports(export_name)
 LEFT JOIN records USING (export_name)

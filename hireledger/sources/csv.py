@@ -4,11 +4,11 @@ Inner quotes are doubled, backslashes are ordinary characters, and outer spaces,
 microseconds survive. Null and empty text both come back as null.
 
 Spark can split a file among tasks only if each of its records is one line. So it pays to know
-which files have a line break inside a field, and to keep such records in files of their own.
+which files have a line break inside a field, and to keep such records in files of their own. A file
+that fits one task anyway is read whole, which is faster than line by line.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +23,21 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_BYTE_ORDER_MARK = r"'\uFEFF'"
 
 
 def spans_lines(rows: DataFrame) -> Column:
     """Whether a row's record cannot be read as one line.
 
-    That is so if a field has a line break. A single column counts too, because a reader of lines
-    takes its blank values for empty lines.
+    That is so if a field has a line break. Spark's reader of lines also drops a byte order mark
+    that opens one, and takes the blank values of a single column for empty lines.
     """
     if len(rows.columns) == 1:
         return F.lit(True)
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     tests = [f"contains(`{name}`, '{end}')" for name in texts for end in (r"\n", r"\r")]
+    if rows.columns[0] in texts:
+        tests.append(f"startswith(`{rows.columns[0]}`, {_BYTE_ORDER_MARK})")
     return F.expr(f"({' OR '.join(['false', *tests])}) IS TRUE")
 
 
@@ -47,15 +50,16 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read the `*.csv` files of any tool, failing on a header or record that does not fit.
 
-    Without a schema, all fields are text. A first pass over the lines, which is itself split, finds
-    the files in which a line leaves a quote open. Only those are then read by one task each.
+    Without a schema, all fields are text. A first pass over the large files, which is itself split,
+    finds those in which a line leaves a quote open. All the others are then read by many tasks.
     """
     lines = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv")
     header = lines.first()
     line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    files = lines.where(f"({quotes}) % 2 = 1").select("_metadata.file_path").distinct().collect()
-    unsplittable = F.col("_metadata.file_path").isin([row[0] for row in files]) if files else False
+    odd = lines.where(f"({quotes}) % 2 = 1 OR startswith(value, {_BYTE_ORDER_MARK})")
+    files = odd.where(_is_large(spark)).select("_metadata.file_path").distinct().collect()
+    unsplittable = F.col("_metadata.file_path").isin([row[0] for row in files])
     return read_known_csv(spark, path, schema, unsplittable, line_end)
 
 
@@ -63,18 +67,23 @@ def read_known_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None,
-    unsplittable: Column | bool,
+    unsplittable: Column,
     line_end: str = "\n",
 ) -> DataFrame:
     """Read CSV of which it is known which files span lines, as a condition on `_metadata`."""
 
     def scan(whole_files: bool) -> DataFrame:
         reader = spark.read.options(**_DIALECT, lineSep=line_end, pathGlobFilter="*.csv")
-        rows = reader.csv(path, schema, multiLine=whole_files, mode="FAILFAST", enforceSchema=False)
-        return rows.where(F.lit(unsplittable) == whole_files)
+        return reader.csv(path, schema, multiLine=whole_files, mode="FAILFAST", enforceSchema=False)
 
-    kinds = [unsplittable] if isinstance(unsplittable, bool) else [False, True]
-    return reduce(DataFrame.union, map(scan, kinds))
+    is_split = _is_large(spark) & ~unsplittable
+    return scan(whole_files=False).where(is_split).union(scan(whole_files=True).where(~is_split))
+
+
+def _is_large(spark: SparkSession) -> Column:
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    per_task = sizes.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    return F.col("_metadata.file_size") > per_task
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -113,9 +113,8 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def _read(spark: SparkSession, folder: str, marker: ExportMarker) -> DataFrame:
     schema = StructType.fromDDL(", ".join(f"`{n}` {kind}" for n, kind in marker.columns.items()))
-    unsplittable = marker.multiline_from is not None
-    if unsplittable and marker.multiline_from != _part_name(0, marker.parts):
-        unsplittable = F.col("_metadata.file_name") >= marker.multiline_from
+    first = marker.multiline_from
+    unsplittable = F.col("_metadata.file_name") >= first if first else F.lit(False)
     return read_known_csv(spark, folder, schema, unsplittable)
 
 

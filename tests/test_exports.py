@@ -57,8 +57,10 @@ def test_csv_reads_back_whole_in_spark_and_elsewhere(spark, in_order, drawn):
     cells = [(text, time, text[::-1]) for text, time in drawn + [(t, None) for t in ODD_TEXTS]]
     source = small_table(spark, cells, "first STRING, time TIMESTAMP_NTZ, last STRING")
     folder = scratch_folder(spark, "export")
-    published = publish_csv(source, folder, in_order=in_order)
-    assert_same_rows(published, records(source.replace("", None)))
+    expected = records(source.replace("", None))
+    assert_same_rows(publish_csv(source, folder, in_order=in_order), expected)
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        assert_same_rows(read_export(spark, folder), expected)
     elsewhere = [(r["first"], r["last"]) for r in csv_records(Path(folder.removeprefix("file:")))]
     assert sorted(elsewhere) == sorted((first, last) for first, _, last in cells)
 
@@ -172,9 +174,11 @@ def test_one_large_foreign_file_is_read_by_many_tasks(spark, tmp_path, line_end)
 
     broken = [{"key": f'a\n"b",{number}\r\n\nc', "value": number} for number in range(2000)]
     write_plainly(folder / "line breaks.csv", broken, line_end)
-    both = read_csv(spark, str(folder), schema)
-    assert tasks_reading(both) > 10
-    assert_same_rows(both, one_line + broken)
+    marked = [{"key": "\ufeffa", "value": number} for number in range(2000)]
+    write_plainly(folder / "marks.csv", marked, line_end)
+    together = read_csv(spark, str(folder), schema)
+    assert tasks_reading(together) > 10
+    assert_same_rows(together, one_line + broken + marked)
 
 
 def test_columns_in_another_order_are_refused(spark, tmp_path):
