@@ -13,10 +13,12 @@ from hireledger.functions.times import time_literal
 from hireledger.operators.applications import IS_SIGNED, IS_VERIFIABLE, with_candidate
 from hireledger.scaling.groups import Earlier, Groups
 
+RECENT_ENTRIES = 50
+
 _STATE = ("expected_hash", "actual_hash", "result")
 
 
-def recent_verifications(log: DataFrame, count: int = 50) -> DataFrame:
+def recent_verifications(log: DataFrame, count: int = RECENT_ENTRIES) -> DataFrame:
     """The newest `count` log entries, numbered from 1. Undated entries come last."""
     newest = log.orderBy(F.desc_nulls_last("verified_at"), F.desc("log_id")).limit(count)
     in_order = "sort_array(collect_list(struct(verified_at, log_id, struct(*) AS entry)), false)"

@@ -151,9 +151,12 @@ def dashboard_refresh(
 ) -> dict[str, DataFrame]:
     """Rebuild the tables of all dashboard pages. The store is only read.
 
-    The five tables of the overview come from one scan of the applications.
+    The five tables of the overview come from one scan of the applications, and of the log only the
+    last days are read.
     """
-    events, candidates, log = store.read("hiring_events", "candidates", "verification_log")
+    store = store.pinned()
+    events, candidates = store.read("hiring_events", "candidates")
+    log = store.log.read_newest(audit_log.RECENT_ENTRIES)
     direct = {"recent_log": audit_log.recent_verifications(log), "dictionary": dictionary}
 
     def write_overview() -> dict[str, DataFrame]:

@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from hireledger.operators import audit_log, forensics
 from hireledger.plans import verification
 from hireledger.queries import AS_OF
-from hireledger.sources.inputs import read_days, read_events, read_events_and_candidates, read_table
+from hireledger.sources.inputs import (
+    read_days,
+    read_events,
+    read_events_and_candidates,
+    read_newest,
+    read_table,
+)
 from hireledger.sources.store import Store
 
 
 def recent_verifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest entries of the audit log."""
-    return audit_log.recent_verifications(read_table(spark, data_dir, "verification_log"))
+    log = read_newest(spark, data_dir, "verification_log", audit_log.RECENT_ENTRIES)
+    return audit_log.recent_verifications(log)
 
 
 def verification_days(

@@ -39,6 +39,13 @@ def read_days(
     return LAYOUTS[name].periods.within(read_table(spark, data_dir, name), first_day, last_day)
 
 
+def read_newest(spark: SparkSession, data_dir: str, name: str, count: int) -> DataFrame:
+    """Rows of a table of record that include its `count` newest. A store skips older periods."""
+    if (table := Store(spark, data_dir).table(name)).exists():
+        return table.read_newest(count)
+    return read_table(spark, data_dir, name)
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hiring_events")
 

@@ -88,6 +88,17 @@ class Table:
             rows = rows.where(F.col(PERIOD) >= version.periods.start(f"'{first_day}'"))
         return (rows.where(f"{PERIOD} <= DATE'{last_day}'") if last_day else rows).drop(PERIOD)
 
+    def read_newest(self, count: int) -> DataFrame:
+        """The last periods, as many as it takes to hold the `count` newest rows."""
+        version, taken = self.current(), 1
+        periods = {period_of(folder) for folder in version.folders}
+        while None not in periods and taken < len(periods):
+            rows = self.read_periods(sorted(periods)[-taken:], version)
+            if len(rows.select().take(count)) == count:
+                return rows
+            taken *= 4
+        return self.read(version)
+
     def periods_of(self, rows: DataFrame) -> set[date]:
         starts = rows.select((self.current().periods or ONE_PERIOD).start()).distinct()
         return {row[0] for row in starts.collect()}

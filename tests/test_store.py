@@ -9,7 +9,7 @@ from unittest import mock
 import pytest
 
 from hireledger.operators import integrity
-from hireledger.plans import compaction, verification
+from hireledger.plans import compaction, quality, verification
 from hireledger.queries import AS_OF, audit, plain_sql
 from hireledger.sources.store import STORE_TABLES, Store
 from hireledger.sources.table import period_of
@@ -120,6 +120,27 @@ def test_some_days_of_the_log_are_read_from_their_partitions_alone(spark, sample
     assert 0 < len(expected) < len(days)
 
 
+def test_the_newest_entries_come_from_the_last_days_alone(spark, sample, awkward, store, tmp_path):
+    def assert_newest(of, data_dir):
+        expected = sql_records(data_dir, plain_sql()["recent_verifications"])
+        assert_same_rows(audit.recent_verifications(spark, of.location), expected)
+
+    daily = Store.copy_of(spark, sample, ["verification_log"], str(tmp_path / "daily"))
+    assert_newest(daily, sample)
+    daily.log.lay_out()
+    with unreadable(f for f in daily.log.current().folders if period_of(f) < date(2025, 3, 1)):
+        assert_newest(daily, sample)
+    store.log.lay_out()
+    assert_newest(store, awkward)
+
+
+def test_a_new_store_can_be_checked_reconciled_and_compacted(spark, tmp_path):
+    store = Store(spark, str(tmp_path)).initialise()
+    assert sum(row.findings for row in quality.quality_report(store, AS_OF).collect()) == 1
+    assert verification.reconcile_status(store).isEmpty()
+    assert {row.files_after for row in compaction.compact_store(store).collect()} == {0}
+
+
 def test_a_transaction_reads_its_own_changes_and_shows_them_all_at_once(store):
     def sizes(of):
         return [rows.count() for rows in of.read("candidates", "hiring_events")]
