@@ -66,12 +66,12 @@ def test_a_hot_source_goes_through_a_deep_tree_whatever_the_partitioning(spark):
 def test_a_row_that_is_a_third_of_the_table_is_taken_in_part(spark):
     rows = [(n, prose(n, 10), "b") for n in range(200)]
     rows += [(None, prose("again", 10), None)] * 100
-    docs = documents(spark, [(*row, str(n)) for n, row in enumerate(rows)], "source", "serial")
+    docs = documents(spark, [(*row, str(n)) for n, row in enumerate(rows)], "source", "row_name")
     mixed = records(mixing.mix_sources(docs, WEIGHTS))
     taken = Counter(row["source"] for row in mixed)
     for source, target in targets_of({"b": 2000, None: 1000}).items():
         assert abs(10 * taken[source] - target) <= 5
-    assert max(Counter(row["serial"] for row in mixed).values()) <= 3
+    assert max(Counter(row["row_name"] for row in mixed).values()) <= 3
     assert_same_rows(mixing.mix_sources(docs.repartition(5), WEIGHTS), mixed)
 
 
