@@ -16,9 +16,11 @@ from hireledger.plans import (
     escalation,
     full_run,
     loading,
+    log_sealing,
     maintenance,
     metrics,
     quality,
+    reconciliation,
     reports,
     verification,
 )
@@ -69,6 +71,7 @@ _ARGUMENTS = {
     "since": {"type": datetime.fromisoformat, "help": "score the rows from this time on"},
     "run_id": {"help": "names the run; give it again to resume"},
     "load_number": {"type": int, "help": "names the load; a known number is skipped"},
+    "label_run": {"type": int, "help": "a run of the store's table label_changes"},
     "first_day": {"type": date.fromisoformat},
     "last_day": {"type": date.fromisoformat},
     "--as-of": {"type": datetime.fromisoformat, "help": "run time in UTC (default: now)"},
@@ -81,6 +84,7 @@ _ARGUMENTS = {
     "--files": {"action": "store_true", "help": "data_dir holds the CSV files themselves"},
     "--issuer": {"default": DEFAULT_ISSUER},
     "--due-only": {"action": "store_true", "help": "skip offers that the log already covers"},
+    "--logged": {"action": "store_true", "help": "only offers that the period's log contradicts"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing it"},
     "--superseded": {"action": "store_true", "help": "list the folders no longer in use instead"},
@@ -220,11 +224,32 @@ def _verify(call: Call) -> DataFrame:
     return verification_tally(job(call.store, call.as_of, **call.days))
 
 
-@_command("reconcile", "store", "--first-day", "--last-day")
+@_command("reconcile", "store", "--logged", "--as-of", "--first-day", "--last-day")
 def _reconcile(call: Call) -> DataFrame:
     """Update the stored statuses and tamper flags from a fresh check."""
-    corrected = verification.reconcile_status(call.store, **call.days)
-    return corrected.groupBy("verification_status").count()
+    job = reconciliation.reconcile_logged if call.args.logged else reconciliation.reconcile_status
+    return job(call.store, as_of=call.as_of, **call.days).groupBy("verification_status").count()
+
+
+@_command("restore-labels", "store", "label_run", "--as-of")
+def _restore_labels(call: Call) -> DataFrame:
+    """Take back the statuses and tamper flags that one run has set."""
+    restored = reconciliation.restore_labels(call.store, call.args.label_run, call.as_of)
+    return restored.groupBy("verification_status").count()
+
+
+@_command("seal-log", "store", "table", "--as-of")
+def _seal_log(call: Call) -> DataFrame:
+    """Seal the audit log's finished days into a table."""
+    seals = log_sealing.seal_log(call.store, call.table, call.as_of.date())
+    return seals.selectExpr("count(*) AS segments", "nvl(sum(entries), 0) AS entries")
+
+
+@_command("audit-log", "store", "table", "--first-day", "--last-day")
+def _audit_log(call: Call) -> DataFrame:
+    """List the stretches of the audit log that no longer match their seals in a table."""
+    findings = log_sealing.audit_log_seals(call.store, call.table, **call.days)
+    return findings.where("finding NOT IN ('intact', 'open')").orderBy("day", "segment")
 
 
 @_command("escalate", "store", "out_dir", "--as-of")

@@ -181,23 +181,31 @@ def verify_selected_offers(
     )
 
 
+def labels_contradict(passes: str) -> str:
+    """SQL for whether the stored labels are at odds with a check that `passes` or else fails."""
+    return (
+        f"if({passes}, verification_status IS DISTINCT FROM 'verified',"
+        " verification_status IS DISTINCT FROM 'tampered' OR tamper_detected IS DISTINCT FROM 1)"
+    )
+
+
 def status_corrections(events: DataFrame) -> DataFrame:
     """The applications whose labels a fresh check changes, as they should be stored.
 
-    A pass sets the status to verified but never clears the tamper flag.
+    Each also has its `previous_status`, its `previous_flag` and the `reason`: its payload is
+    intact, altered or unreadable. A pass sets the status to verified but never clears the flag.
     """
     labels = {
         "verification_status": f"if({_PASSES}, 'verified', 'tampered')",
         "tamper_detected": f"if({_PASSES}, tamper_detected, 1)",
+        "reason": f"if({_PASSES}, 'intact', nvl2(seal, 'altered', 'unreadable'))",
     }
-    is_wrong = (
-        f"if({_PASSES}, verification_status IS DISTINCT FROM 'verified',"
-        " verification_status IS DISTINCT FROM 'tampered' OR tamper_detected IS DISTINCT FROM 1)"
-    )
+    previous = "verification_status AS previous_status", "tamper_detected AS previous_flag"
     return (
-        few_with_readings(events.where(IS_VERIFIABLE), is_wrong, SEAL)
+        few_with_readings(events.where(IS_VERIFIABLE), labels_contradict(_PASSES), SEAL)
+        .selectExpr("*", *previous)
         .withColumns({name: F.expr(label) for name, label in labels.items()})
-        .select(*events.columns)
+        .drop("seal")
     )
 
 

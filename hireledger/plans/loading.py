@@ -15,7 +15,7 @@ from hireledger.scaling.numbering import with_new_ids
 from hireledger.sources.markers import Receipt
 from hireledger.sources.schemas import SCHEMAS
 from hireledger.sources.scratch import materialize
-from hireledger.sources.store import STORE_TABLES, Store
+from hireledger.sources.store import STORE_TABLES, TRAILS, Store
 
 SKIPPED_LINES = "skipped_lines"
 
@@ -59,9 +59,10 @@ def full_reload(
     with store.transaction() as draft:
         for table in map(draft.initialise().table, STORE_TABLES):
             table.clear()
-        if draft.removed_events.exists():
-            # Event ids start from 1 again, so the removed copies would point at the wrong rows.
-            draft.removed_events.clear()
+        # Event ids start from 1 again, so the trails would point at the wrong rows.
+        for trail in map(draft.table, TRAILS):
+            if trail.exists():
+                trail.clear()
         events = append_event_batches(draft, waiting_candidates, waiting_events, as_of)
     return export_offer_events(events, draft.candidates.read(), export_dir)
 

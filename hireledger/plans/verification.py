@@ -110,20 +110,6 @@ def incremental_verification(
     return checks
 
 
-def reconcile_status(
-    store: Store, first_day: date | None = None, last_day: date | None = None
-) -> DataFrame:
-    """Bring the stored labels in line with a fresh check; return the rows that changed.
-
-    The two days narrow the check to the applications that were loaded on or between them, and no
-    other period is then opened. Only the periods with a wrong label are written again. The job
-    fails, rather than undo it, if another one changes the applications in the meantime.
-    """
-    with store.transaction() as draft:
-        corrections = integrity.status_corrections(draft.events.read_days(first_day, last_day))
-        return draft.events.upsert(corrections, ["event_id"])
-
-
 def condense_log(store: Store) -> DataFrame:
     """Write the periods of unchanged state to `verification_history`. The log stays as it is."""
     history = audit_log.verification_state_history(store.log.read())

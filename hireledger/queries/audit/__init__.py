@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.operators import audit_log, forensics
-from hireledger.plans import verification
+from hireledger.plans import log_sealing, verification
 from hireledger.queries import AS_OF
 from hireledger.sources.inputs import (
     read_days,
@@ -31,6 +31,12 @@ def verification_days(
     return audit_log.verification_days(log)
 
 
+def log_seals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The digests that seal the audit log's finished days, one for each range of their ids."""
+    store = Store.copy_of(spark, data_dir, ["verification_log"])
+    return log_sealing.seal_log(store, store.table("log_seals"), as_of.date())
+
+
 def verification_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log condensed to the periods in which an offer's state did not change."""
     return verification.condense_log(Store.copy_of(spark, data_dir, ["verification_log"]))

@@ -4,11 +4,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireledger.operators import forensics, integrity
+from hireledger.operators import forensics, integrity, labels
 from hireledger.operators.applications import IS_VERIFIABLE
-from hireledger.plans import escalation, verification
+from hireledger.plans import escalation, reconciliation, verification
 from hireledger.queries import AS_OF
-from hireledger.sources.inputs import read_events, read_events_and_candidates, read_table
+from hireledger.sources.inputs import (
+    read_events,
+    read_events_and_candidates,
+    read_table,
+    read_tables,
+)
 from hireledger.sources.scratch import scratch_folder
 from hireledger.sources.store import Store
 
@@ -76,7 +81,7 @@ def incremental_verification(
 def reconcile_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application's labels after a fresh check, and whether that changed them."""
     store = Store.copy_of(spark, data_dir, ["hiring_events"])
-    corrected = verification.reconcile_status(store).selectExpr("event_id", "true AS changed")
+    corrected = reconciliation.reconcile_status(store).selectExpr("event_id", "true AS changed")
     return (
         store.events.read()
         .select("event_id", "verification_status", "tamper_detected")
@@ -85,6 +90,24 @@ def reconcile_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconciliation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reconciling would change in each week's loads, and how many rows it would rewrite."""
+    return labels.reconciliation_plan(read_events(spark, data_dir))
+
+
+def label_changes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The trail that reconciling leaves: each changed offer's labels before and after, and why."""
+    store = Store.copy_of(spark, data_dir, ["hiring_events"])
+    reconciliation.reconcile_status(store, as_of=as_of)
+    return store.label_changes.read()
+
+
+def labels_behind_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers whose stored labels contradict their latest logged check."""
+    tables = read_tables(spark, data_dir, "hiring_events", "verification_log")
+    return labels.labels_behind_log(*tables)
+
+
 def escalate_tampered_offers(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:

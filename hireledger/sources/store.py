@@ -28,8 +28,11 @@ LAYOUTS = {
 }
 STORE_TABLES = tuple(LAYOUTS)
 
-# Rows move here from `hiring_events`, so it has to change in the same commit.
-_REMOVED_EVENTS = "removed_applications"
+# These record what was done to `hiring_events`, so they have to change in the same commit.
+TRAILS = {
+    "removed_applications": Version(),
+    "label_changes": Version(periods=Periods("changed_at", "month")),
+}
 
 
 class Store:
@@ -83,11 +86,17 @@ class Store:
 
     @property
     def removed_events(self) -> Table:
-        return self.table(_REMOVED_EVENTS)
+        return self.table("removed_applications")
+
+    @property
+    def label_changes(self) -> Table:
+        return self.table("label_changes")
 
     def table(self, name: str) -> Table:
-        markers = self._markers if name in (*STORE_TABLES, _REMOVED_EVENTS) else None
-        return Table(self.spark, f"{self.location}/{name}", markers, LAYOUTS.get(name, Version()))
+        location, blank = f"{self.location}/{name}", (LAYOUTS | TRAILS).get(name)
+        if blank is None:
+            return Table(self.spark, location)
+        return Table(self.spark, location, self._markers, blank)
 
     def pinned(self) -> "Store":
         """For reading: the store with its tables of record as they are at this moment."""

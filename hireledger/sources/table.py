@@ -146,10 +146,10 @@ class Table:
         """Insert or replace rows by a unique key, and return them. No change writes nothing.
 
         The stored rows `removed` are taken out first. A key is looked for only in the periods of
-        the given rows, so to move it to another period, pass its stored row as `removed`.
+        the given rows, so to move it to another period, pass its stored row as `removed`. Adopted
+        rows move into the table's own partitions in the same write.
         """
-        self.declare(rows.schema).lay_out()
-        version = self.current()
+        version = self.declare(rows.schema).current()
         if version.has(receipt):
             return self.read(version._replace(folders=[]))
         start = (version.periods or ONE_PERIOD).start().alias(PERIOD)
@@ -160,9 +160,9 @@ class Table:
         changes, seen = while_writing(changes, materialize, touched=F.collect_set(PERIOD))
         rows, touched = changes.where("_stays").select(rows.columns), set(seen["touched"])
         if touched:
-            stored = self.read_periods(touched, version)
+            old = [folder for folder in version.folders if period_of(folder) in {None, *touched}]
+            stored = self._rewritten_with(touched, version)
             others = join_null_safe(stored, changes.select(*key), key, "left_anti")
-            old = [f for f in version.folders if not version.periods or period_of(f) in touched]
             self.swap(version, old, others.union(rows), receipt, gather=True)
         elif receipt:
             self.commit(version.next(receipt))
@@ -173,7 +173,7 @@ class Table:
         self.upsert(rows.where("false"), key, removed=rows)
 
     def lay_out(self) -> None:
-        """Write adopted rows into the table's own partitions. Their first update needs that."""
+        """Write adopted rows into the table's own partitions."""
         version = self.current()
         if adopted := [f for f in version.folders if version.periods and not period_of(f)]:
             rows = self.read(version._replace(folders=adopted))
@@ -214,6 +214,13 @@ class Table:
         self.commit(version.next(receipt, folders=kept + folders, highest_id=highest))
         return self.read(version._replace(folders=folders))
 
+    def _rewritten_with(self, periods: Collection[date], version: Version) -> DataFrame:
+        """The rows of these periods' partitions, and all rows that lie in no partition."""
+        whole = version._replace(folders=[f for f in version.folders if not period_of(f)])
+        parted = version._replace(folders=[f for f in version.folders if period_of(f)])
+        rows = self.read_periods(periods, parted)
+        return rows.union(self.read(whole)) if whole.folders else rows
+
     def _highest_id(self, version: Version) -> int:
         if version.highest_id is not None:
             return version.highest_id

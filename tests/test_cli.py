@@ -48,6 +48,8 @@ def test_working_on_existing_tables(spark, run, awkward, tmp_path):
     assert "failed" in run("verify", tmp_path, "--due-only")
     assert "tampered" not in run("reconcile", tmp_path, "--first-day", "2099-01-01")
     assert "tampered" in run("reconcile", tmp_path)
+    assert "pending" in run("restore-labels", tmp_path, 1)
+    assert "tampered" in run("reconcile", tmp_path, "--logged")
     assert "unusable" in run("record", tmp_path, awkward)
     assert "altered" in run("escalate", tmp_path, tmp_path / "legal")
     assert "files_after" in run("compact", tmp_path)
@@ -59,6 +61,15 @@ def test_working_on_existing_tables(spark, run, awkward, tmp_path):
     assert "Design" in run("show", tmp_path / "department_kpis")
 
 
+def test_checks_that_are_dated_into_a_sealed_day_show(run, awkward, tmp_path):
+    store, seals = tmp_path / "store", tmp_path / "seals"
+    run("adopt", store, awkward)
+    assert "segments" in run("seal-log", store, seals, "--as-of", "2031-01-02")
+    assert "backdated" not in run("audit-log", store, seals)
+    run("verify", store, "--as-of", "2031-01-01")
+    assert "backdated" in run("audit-log", store, seals, "--first-day", "2031-01-01")
+
+
 def test_a_saved_model_scores_other_tables(run, sample, awkward, tmp_path):
     model, scores = tmp_path / "model", tmp_path / "scores"
     run("train", "time-to-hire", sample, model)

@@ -16,6 +16,7 @@ from hireledger.plans import (
     maintenance,
     metrics,
     quality,
+    reconciliation,
     reports,
     verification,
 )
@@ -57,9 +58,9 @@ def test_nothing_is_due_after_an_incremental_verification(store):
 def test_reconciling_changes_only_labels_and_only_once(store):
     other_columns = records(store.events.read().drop("verification_status", "tamper_detected"))
     with stop_before_commit_to("hiring_events"):
-        verification.reconcile_status(store)
-    assert verification.reconcile_status(store).count() > 0
-    assert verification.reconcile_status(store).count() == 0
+        reconciliation.reconcile_status(store)
+    assert reconciliation.reconcile_status(store).count() > 0
+    assert reconciliation.reconcile_status(store).count() == 0
     assert_same_rows(store.events.read().select(*other_columns[0]), other_columns)
 
 

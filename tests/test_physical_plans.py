@@ -7,7 +7,8 @@ import pytest
 
 from hireledger.plans.quality import quality_report
 from hireledger.plans.reports import report_bundle
-from hireledger.plans.verification import reconcile_status, verification_run
+from hireledger.plans.reconciliation import reconcile_status
+from hireledger.plans.verification import verification_run
 from hireledger.queries import AS_OF, all_queries
 from hireledger.scaling.numbering import with_new_ids
 from hireledger.sources.dictionary import default_dictionary

@@ -9,7 +9,7 @@ from unittest import mock
 import pytest
 
 from hireledger.operators import integrity
-from hireledger.plans import compaction, quality, verification
+from hireledger.plans import compaction, quality, reconciliation, verification
 from hireledger.queries import AS_OF, audit, plain_sql
 from hireledger.sources.store import STORE_TABLES, Store
 from hireledger.sources.table import period_of
@@ -44,20 +44,20 @@ def outside(table, *periods):
 def test_reconciling_rewrites_only_the_weeks_with_a_wrong_label(weekly):
     before = weekly.events.current()
     with plans_written() as plans:
-        assert {row.event_id for row in verification.reconcile_status(weekly).collect()} == {3, 5}
+        assert {row.event_id for row in reconciliation.reconcile_status(weekly).collect()} == {3, 5}
     assert periods_changed(weekly.events, before) == set(WEEKS[1:])
     (pruned_to,) = re.findall(r"PartitionFilters: \[period#\d+ IN \((.*?)\)", plans[-1])
     assert sorted(pruned_to.split(",")) == [str(week) for week in WEEKS[1:]]
 
     reconciled = weekly.events.current()
-    verification.reconcile_status(weekly)
+    reconciliation.reconcile_status(weekly)
     assert weekly.events.current() == reconciled
 
 
 def test_reconciling_some_days_opens_no_other_week(weekly):
     with unreadable(outside(weekly.events, WEEKS[1])):
-        assert verification.reconcile_status(weekly, WEEKS[1], date(2025, 1, 18)).isEmpty()
-        verification.reconcile_status(weekly, date(2025, 1, 15), date(2025, 1, 19))
+        assert reconciliation.reconcile_status(weekly, WEEKS[1], date(2025, 1, 18)).isEmpty()
+        reconciliation.reconcile_status(weekly, date(2025, 1, 15), date(2025, 1, 19))
     pending = weekly.events.read().where("verification_status = 'pending'")
     assert [row.event_id for row in pending.collect()] == [5] and weekly.events.read().count() == 6
 
@@ -70,12 +70,12 @@ def test_reconciling_fails_rather_than_undo_another_jobs_change(weekly):
     corrections = integrity.status_corrections
     with mock.patch.object(integrity, "status_corrections", after_another_job):
         with pytest.raises(FileExistsError, match="another writer"):
-            verification.reconcile_status(weekly)
+            reconciliation.reconcile_status(weekly)
     assert weekly.events.read().count() == 5
 
 
 def test_a_marker_names_folders_that_plain_spark_reads(spark, weekly):
-    verification.reconcile_status(weekly)
+    reconciliation.reconcile_status(weekly)
     marker = max(Path(weekly.location, "_commits").glob("*.json")).read_text()
     folders = [f"{weekly.location}/{f}" for f in json.loads(marker)["hiring_events"]["folders"]]
     assert ".parquet" not in marker and len(folders) == len(WEEKS)
@@ -137,7 +137,7 @@ def test_the_newest_entries_come_from_the_last_days_alone(spark, sample, awkward
 def test_a_new_store_can_be_checked_reconciled_and_compacted(spark, tmp_path):
     store = Store(spark, str(tmp_path)).initialise()
     assert sum(row.findings for row in quality.quality_report(store, AS_OF).collect()) == 1
-    assert verification.reconcile_status(store).isEmpty()
+    assert reconciliation.reconcile_status(store).isEmpty()
     assert {row.files_after for row in compaction.compact_store(store).collect()} == {0}
 
 
