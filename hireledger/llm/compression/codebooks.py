@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from hireledger.llm import arrays
 from hireledger.llm.compression.blocks import BLOCK_ROWS, Blocks, sorted_blocks
 from hireledger.llm.grid import Grid, exact_total, finite_vectors
+from hireledger.llm.saving import Saveable
 from hireledger.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
-class Codebooks:
+class Codebooks(Saveable):
     """`entries` holds integers of the grid by part, entry and position within the part."""
 
     entries: np.ndarray

@@ -12,7 +12,11 @@ from hireledger.sources.scratch import materialize
 
 
 def simhash_duplicates(
-    docs: DataFrame, shingle_words: int = 5, radius: int = 3, tile_rows: int = TILE_ROWS
+    docs: DataFrame,
+    shingle_words: int = 5,
+    radius: int = 3,
+    tile_rows: int = TILE_ROWS,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Connect documents whose fingerprints, of the whole text, differ in at most `radius` bits.
 
@@ -20,11 +24,16 @@ def simhash_duplicates(
     reachable) and `kept` (whether that is its own). Texts are read once and never shuffled, and
     equal fingerprints are compared as one, however many rows have them.
 
+    `earlier` is a result for other documents, with the same `shingle_words`. Its rows are grouped
+    and returned together with the new ones, so a corpus can grow without its texts being reread.
+
     A tie with the radius links. A null or wordless text has fingerprint 0 and links like any other.
     A row without an id links too; its component has a null id if no member has one. Repeated rows
     all come back, and sharing an id is no link. Other columns are ignored, and no rows give none.
     """
     prints = keyed_texts(docs).select(*KEY, fingerprint("text", shingle_words).alias("fingerprint"))
+    if earlier is not None:
+        prints = prints.union(earlier.select(prints.columns))
     prints = materialize(prints)
     distinct = materialize(
         prints.groupBy("fingerprint").agg(F.expr("min(doc_id) least"), F.expr("count(*) holders"))

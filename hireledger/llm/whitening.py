@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hireledger.llm import arrays
 from hireledger.llm.grid import Grid, exact_total, finite_vectors
+from hireledger.llm.saving import Saveable
 
 # The rows that are packed at once, so that all their planes stay in the CPU's cache.
 _STEP_ROWS = 4096
@@ -26,7 +27,7 @@ _LARGEST_COMPONENT = 2**40
 
 
 @dataclass(frozen=True)
-class Whitener:
+class Whitener(Saveable):
     """What `rows` grid points with the per-dimension `sums` look like along their main axes.
 
     `axes` has a unit eigenvector in each column, by falling eigenvalue in `variances`.
@@ -76,6 +77,58 @@ class Whitener:
         return centred @ (self.axes / np.sqrt(self.variances)), deviations
 
 
+@dataclass(frozen=True)
+class Scatter(Saveable):
+    """The `sums` of `rows` grid points and the upper triangle of their summed `products`.
+
+    All are Python integers, so taking a corpus in load by load gives just what one pass over all
+    of it does, and no earlier load is read again.
+    """
+
+    grid: Grid
+    rows: int
+    sums: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def empty(cls, grid: Grid = Grid()) -> "Scatter":
+        return cls(grid, 0, np.zeros(0, object), np.zeros((0, 0), object))
+
+    def including(self, vectors: DataFrame) -> "Scatter":
+        """With these `embedding`s as well, which are dropped and padded as in `fit_whitener`."""
+        grid, vectors = self.grid, finite_vectors(vectors).select("embedding")
+        rows, longest, low, high = grid.extent(vectors)
+        if max(-low, high) > _LARGEST_COMPONENT:
+            raise ValueError(f"products at scale {grid.scale} exceed 38 digits; choose less")
+        dimensions = max(longest, len(self.sums))
+        moments = self._padded(dimensions) + exact_total(
+            vectors,
+            lambda batch: raw_moments(grid.matrix(batch["embedding"], dimensions)),
+            (dimensions + 1, dimensions),
+        )
+        return Scatter(grid, self.rows + rows, moments[-1], moments[:-1])
+
+    def whitener(self, components: int) -> Whitener:
+        """The first principal axes, as `fit_whitener` describes them."""
+        n, sums = self.rows, self.sums
+        centred = n * (self.products + np.triu(self.products, 1).T) - np.outer(sums, sums)
+        covariance = (centred / max(n * n, 1)).astype(np.float64)
+
+        variances, axes = np.linalg.eigh(covariance)
+        noise = len(sums) * np.finfo(np.float64).eps * variances.max(initial=0)
+        chosen = np.flatnonzero(variances > noise)[::-1][:components]
+        axes = axes[:, chosen] * [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[chosen]]
+        return Whitener(self.grid, n, sums, axes, variances[chosen], covariance.trace())
+
+    def _padded(self, dimensions: int) -> np.ndarray:
+        """The `raw_moments` so far, had the points gone on with the grid's image of zero."""
+        known, zero = len(self.sums), np.full(dimensions, self.grid.offset, object)
+        sums = np.concatenate([self.sums, self.rows * zero[known:]])
+        products = np.triu(np.outer(sums, zero))
+        products[:known, :known] = self.products
+        return np.vstack([products, sums])
+
+
 def fit_whitener(vectors: DataFrame, components: int, grid: Grid = Grid()) -> Whitener:
     """Find up to `components` principal axes of all `embedding`s, with the divisor n.
 
@@ -85,24 +138,7 @@ def fit_whitener(vectors: DataFrame, components: int, grid: Grid = Grid()) -> Wh
     one row or equal rows. An axis' largest entry is positive, and axes of equal variance are some
     orthonormal basis of their space. Components beyond 2 ** 40 on the grid raise a `ValueError`.
     """
-    vectors = finite_vectors(vectors).select("embedding")
-    n, dimensions, low, high = grid.extent(vectors)
-    if max(-low, high) > _LARGEST_COMPONENT:
-        raise ValueError(f"products at scale {grid.scale} exceed 38 digits; choose less")
-    moments = exact_total(
-        vectors,
-        lambda batch: raw_moments(grid.matrix(batch["embedding"], dimensions)),
-        (dimensions + 1, dimensions),
-    )
-    upper, sums = moments[:-1], moments[-1]
-    scatter = n * (upper + np.triu(upper, 1).T) - np.outer(sums, sums)
-    covariance = (scatter / max(n * n, 1)).astype(np.float64)
-
-    variances, axes = np.linalg.eigh(covariance)
-    noise = dimensions * np.finfo(np.float64).eps * variances.max(initial=0)
-    chosen = np.flatnonzero(variances > noise)[::-1][:components]
-    signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[chosen]]
-    return Whitener(grid, n, sums, axes[:, chosen] * signs, variances[chosen], covariance.trace())
+    return Scatter.empty(grid).including(vectors).whitener(components)
 
 
 def identity_error(whitened: DataFrame, components: int) -> float:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from hireledger.llm import arrays, queries
-from hireledger.llm.compression import blocks, compress_vectors
+from hireledger.llm.compression import Codebooks, blocks, compress_vectors
 from hireledger.llm.compression.hilbert import hilbert_keys
 from hireledger.llm.grid import Grid
 from tests.comparing import assert_same_rows, records
@@ -103,6 +103,13 @@ def test_other_vectors_are_coded_alike_and_decode_to_nearby_ones(spark):
     assert missing is None and np.abs(decoded - points[1:]).max() < 0.05
 
 
+def test_saved_codebooks_give_the_same_codes(spark, tmp_path):
+    table = embeddings(spark, enumerate(clustered(60, 6).tolist()))
+    codebooks, coded = compress_vectors(table, 2, entries=5, rounds=1, grid=Grid(100, offset=7))
+    codebooks.save(spark, str(tmp_path))
+    assert_same_rows(Codebooks.load(spark, str(tmp_path)).encode(table), records(coded))
+
+
 @pytest.mark.parametrize(("dimensions", "levels"), [(1, 8), (2, 5), (3, 3), (5, 2)])
 def test_the_curve_visits_every_cell_by_single_steps(dimensions, levels):
     cells = np.array([*product(range(2**levels), repeat=dimensions)])

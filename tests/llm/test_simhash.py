@@ -15,7 +15,7 @@ from hireledger.llm.simhash.fingerprints import fingerprints
 from hireledger.llm.simhash.tiles import Cells, tile_pairs
 from hireledger.llm.texts import plain
 from hireledger.sources.literals import small_table
-from tests.comparing import assert_same_rows, stored_records
+from tests.comparing import assert_same_rows, records, stored_records
 from tests.llm import brute_force
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose
 from tests.llm.memory import at_most_megabytes
@@ -130,3 +130,11 @@ def test_dropping_keeps_the_least_id_of_each_group_with_all_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert simhash_duplicates(documents(spark, [])).count() == 0
+
+
+def test_a_corpus_that_grows_gets_the_groups_of_one_run_without_its_old_texts(spark, sample):
+    docs = queries.read_corpus(spark, sample)
+    earlier = simhash_duplicates(docs.where("doc_id % 2 = 1"))
+    grown = records(simhash_duplicates(docs.where("doc_id % 2 = 0"), earlier=earlier))
+    assert_same_rows(simhash_duplicates(docs), grown)
+    assert any(row["doc_id"] % 2 > row["component_id"] % 2 for row in grown)

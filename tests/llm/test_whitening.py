@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from hireledger.llm import queries
 from hireledger.llm.grid import Grid
-from hireledger.llm.whitening import fit_whitener, identity_error, raw_moments
+from hireledger.llm.whitening import Scatter, Whitener, fit_whitener, identity_error, raw_moments
 from tests.comparing import assert_same_rows, records, stored_records
 from tests.llm.corpus import UNUSABLE_VECTORS, embeddings
 
@@ -106,3 +106,31 @@ def test_bit_planes_give_the_exact_products(rows, dimensions, bits):
     points = np.random.default_rng(bits).integers(-(2**bits), 2**bits, size=(rows, dimensions))
     exact = points.astype(object)
     assert raw_moments(points).tolist() == [*np.triu(exact.T @ exact).tolist(), [*exact.sum(0)]]
+
+
+def test_a_scatter_saved_between_loads_of_any_length_is_that_of_all_rows(spark, tmp_path):
+    draw, grid = np.random.default_rng(8), Grid(2**30, offset=100_000)
+    shapes = (20, 3), (0, 9), (30, 5), (10, 2)
+    loads = [draw.integers(-99, 99, shape).astype(float).tolist() for shape in shapes]
+    Scatter.empty(grid).save(spark, f"{tmp_path}/0")
+    for number, load in enumerate(loads):
+        table = embeddings(spark, enumerate([*load, *UNUSABLE_VECTORS]))
+        scatter = Scatter.load(spark, f"{tmp_path}/{number}").including(table)
+        scatter.save(spark, f"{tmp_path}/{number + 1}")
+    padded = [[*vector, 0, 0, 0][:5] for load in loads for vector in load]
+    x = np.array([[int(c) * 2**30 + 100_000 for c in vector] for vector in padded], object)
+    assert (scatter.rows, scatter.sums.tolist()) == (len(x), x.sum(0).tolist())
+    assert scatter.products.tolist() == np.triu(x.T @ x).tolist()
+
+
+@pytest.mark.parametrize("count", [0, 40])
+def test_a_saved_whitener_gives_the_same_rows_and_is_never_replaced(spark, tmp_path, count):
+    table = embeddings(spark, enumerate(np.random.default_rng(9).normal(size=(count, 4)).tolist()))
+    whitener = fit_whitener(table, components=3)
+    with pytest.raises(FileNotFoundError):
+        Whitener.load(spark, str(tmp_path))
+    whitener.save(spark, str(tmp_path))
+    loaded = Whitener.load(spark, str(tmp_path))
+    assert_same_rows(loaded.whiten(table), records(whitener.whiten(table)))
+    with pytest.raises(FileExistsError):
+        whitener.save(spark, str(tmp_path))
