@@ -95,15 +95,30 @@ def shortlists(low: np.ndarray, high: np.ndarray, entries: np.ndarray) -> np.nda
     return (behind < 0) | (behind == 0) & (np.arange(len(entries)) <= leader[:, None])
 
 
-def nearest(points: np.ndarray, entries: np.ndarray) -> np.ndarray:
-    """The index of each point's nearest entry, the lowest in a tie. Integers only."""
-    entries, points = entries - points[0], points - points[0].astype(np.int64)
-    reach = int(max(np.abs(entries).max(), np.abs(points).max()))
-    kind = np.int32 if 3 * points.shape[1] * reach**2 < 2**31 else np.int64
-    columns = np.ascontiguousarray(entries.T, kind)
-    scores = np.einsum("pd,de->pe", -2 * points.astype(kind), columns)
-    scores += np.einsum("de,de->e", columns, columns)
-    return scores.argmin(1)
+class Kernel:
+    """Searches one codebook for points whose components lie from `low` to `high`. Integers only.
+
+    An entry's score is its squared distance less that of the first entry. Where every score fits 32
+    bits, two entries share each 64-bit multiplication, with a bias that keeps both halves positive.
+    """
+
+    def __init__(self, entries: np.ndarray, low: int, high: int):
+        span = max(high, int(entries.max())) - min(low, int(entries.min()))
+        self._is_paired = entries.shape[1] * span**2 < 2**31
+        self._origin, moved = entries[0], entries - entries[0]
+        constants = np.square(moved).sum(1) + (2**31 if self._is_paired else 0)
+        self._terms = np.column_stack([-2 * moved, constants])
+
+    def nearest(self, points: np.ndarray, shortlist: np.ndarray) -> np.ndarray:
+        """For each point the nearest of these rising entry indexes, the lowest in a tie."""
+        if not self._is_paired:
+            return shortlist[self._scores(points, self._terms[shortlist]).argmin(1)]
+        listed = np.append(shortlist, shortlist[-1])
+        pairs = self._terms[listed[:-1:2]] + (self._terms[listed[1::2]] << 32)
+        return listed[self._scores(points, pairs).view("<u4").argmin(1)]
+
+    def _scores(self, points: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        return (points - self._origin) @ terms[:, :-1].T + terms[:, -1]
 
 
 class Blocks:
@@ -119,37 +134,42 @@ class Blocks:
     def totals(self) -> np.ndarray:
         """By part and entry, the sums of the components of its points, and then their number."""
         parts, entries, width = self._codebooks.shape
-        sums = np.zeros((parts, entries, width), np.int64)
-        counts = np.zeros((parts, entries), np.int64)
         block_sums = arrays.lists_as_rows(self._batch["sums"], width)
-        for block, part, rows, shortlist in self._shortlisted():
+        settled, searched = np.full(len(self._part), -1), np.full(len(self._points), -1)
+        for block, kernel, rows, shortlist in self._shortlisted():
+            first_slot = self._part[block] * entries
             if len(shortlist) == 1:
-                sums[part, shortlist] += block_sums[block]
-                counts[part, shortlist] += self._sizes[block]
+                settled[block] = first_slot + shortlist[0]
             else:
-                chosen = self._choose(part, rows, shortlist)
-                np.add.at(sums[part], chosen, self._points[rows].astype(np.int64))
-                np.add.at(counts[part], chosen, 1)
-        return np.dstack([sums, counts])
+                searched[rows] = first_slot + kernel.nearest(self._points[rows], shortlist)
+        totals = np.zeros((parts * entries, width + 1), np.int64)
+        _add_rows(totals, settled, block_sums, self._sizes)
+        _add_rows(totals, searched, self._points, np.ones_like(searched))
+        return totals.reshape(parts, entries, width + 1)
 
     def assignments(self) -> pa.RecordBatch:
         """Each point's `serial`, `part`, nearest `entry` and squared `distance` from it."""
         chosen = np.empty(len(self._points), np.int32)
-        for _, part, rows, shortlist in self._shortlisted():
-            chosen[rows] = self._choose(part, rows, shortlist) if len(shortlist) > 1 else shortlist
+        for _, kernel, rows, listed in self._shortlisted():
+            chosen[rows] = kernel.nearest(self._points[rows], listed) if len(listed) > 1 else listed
         part = np.repeat(self._part, self._sizes)
         distance = np.square(self._points - self._codebooks[part, chosen]).sum(1)
         columns = [pc.list_flatten(self._batch["serials"]), part, chosen, distance]
         return pa.record_batch(columns, ["serial", "part", "entry", "distance"])
 
-    def _choose(self, part: int, rows: slice, shortlist: np.ndarray) -> np.ndarray:
-        return shortlist[nearest(self._points[rows], self._codebooks[part, shortlist])]
-
-    def _shortlisted(self) -> Iterator[tuple[int, int, slice, np.ndarray]]:
+    def _shortlisted(self) -> Iterator[tuple[int, Kernel, slice, np.ndarray]]:
         offsets = arrays.offsets_of(self._sizes)
-        for part, entries in enumerate(self._codebooks):
-            blocks = np.flatnonzero(self._part == part)
+        for part in np.unique(self._part):
+            blocks, entries = np.flatnonzero(self._part == part), self._codebooks[part]
+            low, high = self._low[blocks], self._high[blocks]
+            kernel = Kernel(entries, int(low.min()), int(high.max()))
             for step in arrays.portions(np.full(len(blocks), entries.size), _STEP_CELLS):
-                listed = shortlists(self._low[blocks[step]], self._high[blocks[step]], entries)
-                for block, flags in zip(blocks[step], listed):
-                    yield block, part, slice(*offsets[block : block + 2]), np.flatnonzero(flags)
+                for block, flags in zip(blocks[step], shortlists(low[step], high[step], entries)):
+                    yield block, kernel, slice(*offsets[block : block + 2]), np.flatnonzero(flags)
+
+
+def _add_rows(totals: np.ndarray, slots: np.ndarray, sums: np.ndarray, counts: np.ndarray) -> None:
+    """Add each row of sums, and then its count, to the row of `totals` at its slot, unless -1."""
+    rows = np.flatnonzero(slots >= 0)
+    for total, amounts in zip(totals.T, [*sums[rows].T, counts[rows]]):
+        np.add.at(total, slots[rows], amounts.astype(np.int64))

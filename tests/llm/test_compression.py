@@ -129,6 +129,18 @@ def test_a_shortlist_holds_the_nearest_entry_of_every_point_in_its_box():
     assert listed.mean() < 0.2
 
 
+@pytest.mark.parametrize("span", [1, 23_170, 23_171, 2**29])
+@pytest.mark.parametrize("listed", [2, 7, 30])
+def test_the_kernel_is_exact_on_both_sides_of_32_bit_scores(span, listed):
+    draw, low = np.random.default_rng(listed), -(2**30)
+    points = low + np.array([*product([0, span // 2, span], repeat=4)], np.int32)
+    entries = np.vstack([points[[0, -1]], draw.choice(points, 40)]).astype(np.int64)
+    shortlist = np.r_[0, 1, np.sort(draw.choice(np.arange(2, 42), listed - 2, replace=False))]
+    distances = np.square(points[:, None] - entries[shortlist]).sum(2)
+    found = blocks.Kernel(entries, low, low + span).nearest(points, shortlist)
+    assert found.tolist() == shortlist[distances.argmin(1)].tolist()
+
+
 def test_most_blocks_of_clustered_vectors_are_settled_by_their_boxes(spark):
     vectors, grid = clustered(6000, 4), Grid()
     points = embeddings(spark, enumerate(vectors.tolist()))
