@@ -15,6 +15,9 @@ from hireledger.scaling.groups import Earlier, Groups
 
 RECENT_ENTRIES = 50
 
+# Together these name one seal of one offer.
+SEAL_KEY = [*APPLICATION_KEY, "offer_hash"]
+
 _STATE = ("expected_hash", "actual_hash", "result")
 
 
@@ -50,13 +53,19 @@ def verification_days(log: DataFrame) -> DataFrame:
     )
 
 
-def offers_due(events: DataFrame, log: DataFrame) -> DataFrame:
-    """The signed offers whose current hash has no result in the log yet."""
-    offers = events.where(IS_VERIFIABLE)
-    covered = log.where("result IS NOT NULL").selectExpr(
-        *APPLICATION_KEY, "expected_hash AS offer_hash"
+def covered_seals(log: DataFrame) -> DataFrame:
+    """Each hash of an offer that the log has a result for, with the least id of those entries."""
+    return (
+        log.where("result IS NOT NULL AND expected_hash IS NOT NULL")
+        .groupBy(*APPLICATION_KEY, F.col("expected_hash").alias("offer_hash"))
+        .agg(F.expr("min(log_id) AS first_log_id"))
     )
-    return Groups(offers, covered.columns).join(offers, covered.distinct(), "left_anti")
+
+
+def offers_due(events: DataFrame, covered: DataFrame) -> DataFrame:
+    """The signed offers whose current hash is not among the `covered_seals`."""
+    offers = events.where(IS_VERIFIABLE)
+    return Groups(offers, SEAL_KEY).join(offers, covered.select(SEAL_KEY), "left_anti")
 
 
 def verification_state_history(log: DataFrame) -> DataFrame:

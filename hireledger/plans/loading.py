@@ -59,7 +59,7 @@ def full_reload(
     with store.transaction() as draft:
         for table in map(draft.initialise().table, STORE_TABLES):
             table.clear()
-        # Event ids start from 1 again, so the trails would point at the wrong rows.
+        # Ids start from 1 again, so the trails would point at the wrong rows.
         for trail in map(draft.table, TRAILS):
             if trail.exists():
                 trail.clear()

@@ -9,6 +9,7 @@ from hireledger.domain import DEFAULT_ISSUER
 from hireledger.functions.times import time_literal
 from hireledger.operators import audit_log, integrity
 from hireledger.operators.applications import IS_VERIFIABLE
+from hireledger.plans.log_coverage import refresh_covered_seals
 from hireledger.plans.parallel import together
 from hireledger.scaling.numbering import with_new_ids
 from hireledger.sources.markers import Receipt
@@ -102,9 +103,11 @@ def incremental_verification(
 ) -> DataFrame:
     """Check and log only the offers that the log does not cover yet; return those checks.
 
-    The two days narrow the run to the applications that were loaded on or between them.
+    The two days narrow the run to the applications that were loaded on or between them. Of the log,
+    only the entries that came after the last such run began are read.
     """
-    due = audit_log.offers_due(store.events.read_days(first_day, last_day), store.log.read())
+    covered = refresh_covered_seals(store)
+    due = audit_log.offers_due(store.events.read_days(first_day, last_day), covered)
     checks = materialize(integrity.verify_offers(materialize(due)))
     log_checks(store, checks, as_of)
     return checks

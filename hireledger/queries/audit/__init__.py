@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.operators import audit_log, forensics
-from hireledger.plans import log_sealing, verification
+from hireledger.plans import log_coverage, log_sealing, verification
 from hireledger.queries import AS_OF
 from hireledger.sources.inputs import (
     read_days,
@@ -37,6 +37,11 @@ def log_seals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> Da
     return log_sealing.seal_log(store, store.table("log_seals"), as_of.date())
 
 
+def covered_seals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every seal that the audit log has a result for, and the entry that first gave one."""
+    return log_coverage.refresh_covered_seals(Store.copy_of(spark, data_dir, ["verification_log"]))
+
+
 def verification_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log condensed to the periods in which an offer's state did not change."""
     return verification.condense_log(Store.copy_of(spark, data_dir, ["verification_log"]))

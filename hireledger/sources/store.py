@@ -28,10 +28,11 @@ LAYOUTS = {
 }
 STORE_TABLES = tuple(LAYOUTS)
 
-# These record what was done to `hiring_events`, so they have to change in the same commit.
+# These record what was done to the tables of record, so they have to change in the same commit.
 TRAILS = {
     "removed_applications": Version(),
     "label_changes": Version(periods=Periods("changed_at", "month")),
+    "covered_seals": Version(),
 }
 
 
@@ -92,6 +93,10 @@ class Store:
     def label_changes(self) -> Table:
         return self.table("label_changes")
 
+    @property
+    def covered_seals(self) -> Table:
+        return self.table("covered_seals")
+
     def table(self, name: str) -> Table:
         location, blank = f"{self.location}/{name}", (LAYOUTS | TRAILS).get(name)
         if blank is None:
