@@ -11,6 +11,8 @@ from hireledger.domain import DEFAULT_ISSUER
 from hireledger.functions.times import utc_now
 from hireledger.models import predictors, questions
 from hireledger.operators.integrity import verification_tally
+from hireledger.operators.quality import ROW_FAULTS
+from hireledger.operators.reloads import reload_summary
 from hireledger.plans import (
     compaction,
     escalation,
@@ -24,6 +26,7 @@ from hireledger.plans import (
     reports,
     verification,
 )
+from hireledger.plans.load_audit import LoadRefusedError
 from hireledger.queries import all_queries
 from hireledger.session import build_session
 from hireledger.sources.csv import read_lines
@@ -59,6 +62,14 @@ QUESTIONS = {
     "tamper-risk": questions.TAMPERING,
 }
 
+
+def _limit(text: str) -> tuple[str, float]:
+    fault, _, percentage = text.partition("=")
+    if fault not in ROW_FAULTS or not 0 <= float(percentage) <= 100:
+        raise argparse.ArgumentTypeError(f"give one of {', '.join(ROW_FAULTS)}, '=' and 0 to 100")
+    return fault, float(percentage)
+
+
 _ARGUMENTS = {
     "store": {"help": "location of the store"},
     "data_dir": {"help": "folder with the input tables, each named <table>.parquet or .csv"},
@@ -81,6 +92,14 @@ _ARGUMENTS = {
     "--dictionary": {"help": "folder with metric_dictionary.parquet or .csv (default: built in)"},
     "--tables": {"nargs": "+", "choices": STORE_TABLES, "default": STORE_TABLES},
     "--load-id": {"help": "names the intake, so that it is appended only once"},
+    "--limits": {
+        "nargs": "+",
+        "type": _limit,
+        "default": (),
+        "metavar": "FAULT=PCT",
+        "help": "refuse the load if more than this percentage of its rows has the fault",
+    },
+    "--keep-seals": {"action": "store_true", "help": "refuse if a stored hash would be lost"},
     "--files": {"action": "store_true", "help": "data_dir holds the CSV files themselves"},
     "--issuer": {"default": DEFAULT_ISSUER},
     "--due-only": {"action": "store_true", "help": "skip offers that the log already covers"},
@@ -158,18 +177,26 @@ def _adopt(call: Call) -> DataFrame:
     return store.initialise().describe()
 
 
-@_command("reload", "store", "data_dir", "out_dir", "--as-of")
+@_command("preview-reload", "store", "data_dir")
+def _preview_reload(call: Call) -> DataFrame:
+    """Count the applications, seals and logged failures that a reload would keep and lose."""
+    return reload_summary(loading.preview_reload(call.store, *call.intake)).orderBy("effect")
+
+
+@_command("reload", "store", "data_dir", "out_dir", "--limits", "--keep-seals", "--as-of")
 def _reload(call: Call) -> DataFrame:
     """Replace the store's content with the waiting candidates and applications."""
-    loading.full_reload(call.store, *call.intake, call.args.out_dir, call.as_of)
+    guards = dict(call.args.limits), call.args.keep_seals
+    loading.full_reload(call.store, *call.intake, call.args.out_dir, call.as_of, *guards)
     return call.store.describe()
 
 
-@_command("append", "store", "data_dir", "--load-id", "--as-of")
+@_command("append", "store", "data_dir", "--load-id", "--limits", "--as-of")
 def _append(call: Call) -> DataFrame:
     """Add the waiting candidates and the sound batches of applications."""
     receipt = Receipt(f"intake-{call.args.load_id}") if call.args.load_id else None
-    loading.append_event_batches(call.store, *call.intake, call.as_of, receipt)
+    limits = dict(call.args.limits)
+    loading.append_event_batches(call.store, *call.intake, call.as_of, receipt, limits)
     return call.store.describe()
 
 
@@ -402,6 +429,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
     handler, _ = _COMMANDS[args.command]
-    outcome = handler(Call(args))
+    try:
+        outcome = handler(Call(args))
+    except LoadRefusedError as refusal:
+        parser.exit(1, f"{parser.prog}: refused, as {refusal}\n")
     if outcome is not None:
         outcome.show(_SHOWN_ROWS, truncate=40)

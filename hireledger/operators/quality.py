@@ -25,6 +25,15 @@ NULL_CHECKS = {
     "null_verification_status": "verification_status",
 }
 
+# What can be wrong with a single application, each as the SQL condition that finds it.
+ROW_FAULTS = {
+    "undated": "application_time IS NULL",
+    "misordered": IS_MISORDERED,
+    "skipped": " OR ".join(f"({s.start} IS NULL AND {s.end} IS NOT NULL)" for s in STAGES),
+    "unhashed": "offer_signed_time IS NOT NULL AND offer_hash IS NULL",
+    "late": f"created_at - application_time > INTERVAL {LATE_HOURS} HOURS",
+}
+
 # The age reported when there is no dated application at all.
 NO_DATA_HOURS = 9999.0
 
@@ -101,15 +110,10 @@ def statuses_of(tallies: DataFrame) -> DataFrame:
 
 def quality_by_load_day(events: DataFrame) -> DataFrame:
     """Faulty rows per day of loading, to trace faults to the loads that brought them in."""
-    skipped = " OR ".join(f"({s.start} IS NULL AND {s.end} IS NOT NULL)" for s in STAGES)
     loaded = events.withColumn("load_date", F.expr("DATE(created_at)"))
     faults = loaded.groupBy("load_date").agg(
         F.expr("count(*) AS row_count"),
-        F.expr("count_if(application_time IS NULL) AS undated"),
-        F.expr(f"count_if({IS_MISORDERED}) AS misordered"),
-        F.expr(f"count_if({skipped}) AS skipped"),
-        F.expr("count_if(offer_signed_time IS NOT NULL AND offer_hash IS NULL) AS unhashed"),
-        F.expr(f"count_if(created_at - application_time > INTERVAL {LATE_HOURS} HOURS) AS late"),
+        *[F.expr(f"count_if({condition}) AS {fault}") for fault, condition in ROW_FAULTS.items()],
     )
     # Every row is a repeat except the first of its application, which an aggregate can find.
     originals = (

@@ -1,5 +1,6 @@
 """Loading waiting candidates, applications and other offices' exports."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -7,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.times import time_literal
-from hireledger.operators import intake, integrity
+from hireledger.operators import intake, integrity, reloads
+from hireledger.plans.load_audit import LoadRefusedError, append_audited
 from hireledger.plans.parallel import together
 from hireledger.plans.reports import export_offer_events
 from hireledger.plans.verification import log_checks
@@ -18,6 +20,7 @@ from hireledger.sources.scratch import materialize
 from hireledger.sources.store import STORE_TABLES, TRAILS, Store
 
 SKIPPED_LINES = "skipped_lines"
+ENDANGERED_SEALS = "endangered_seals"
 
 
 def load_candidates(store: Store, waiting: DataFrame, as_of: datetime) -> DataFrame:
@@ -34,14 +37,27 @@ def append_event_batches(
     waiting_events: DataFrame,
     as_of: datetime,
     receipt: Receipt | None = None,
+    limits: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Add the candidates and all sound batches in one commit; return the new events.
 
-    Applications are not de-duplicated, so pass a `receipt` if the same intake may come again.
+    Applications are not de-duplicated, so pass a `receipt` if the same intake may come again. With
+    `limits`, even an empty mapping, the load is audited and may be refused: see `append_audited`.
     """
     with store.transaction() as draft:
         load_candidates(draft, waiting_candidates, as_of)
-        return draft.events.append(_validated_events(draft, waiting_events, as_of), receipt)
+        events = _validated_events(draft, waiting_events, as_of)
+        if limits is None:
+            return draft.events.append(events, receipt)
+        return append_audited(draft, events, as_of, limits, receipt)
+
+
+def preview_reload(
+    store: Store, waiting_candidates: DataFrame, waiting_events: DataFrame
+) -> DataFrame:
+    """What `full_reload` would do to each application. The store is only read."""
+    stored = store.read("hiring_events", "verification_log")
+    return reloads.reload_effects(*stored, waiting_candidates, waiting_events)
 
 
 def full_reload(
@@ -50,20 +66,30 @@ def full_reload(
     waiting_events: DataFrame,
     export_dir: str,
     as_of: datetime,
+    limits: Mapping[str, float] | None = None,
+    keep_seals: bool = False,
 ) -> DataFrame:
     """Replace the whole store with the intake, and export the loaded offers as CSV.
 
     The audit log and the snapshots start empty again. All four tables change in one commit, once
     the intake is validated and written, so a reader finds either the old store or the new one.
+
+    A `LoadRefusedError` leaves those tables and the export as they were. It is raised if the intake
+    is over one of the `limits`, or if `keep_seals` is set and a stored hash would be lost. The
+    applications that would lose one are then listed in `endangered_seals`.
     """
+    waiting = waiting_candidates, waiting_events
     with store.transaction() as draft:
-        for table in map(draft.initialise().table, STORE_TABLES):
+        draft.initialise()
+        if keep_seals:
+            _refuse_to_lose_seals(draft, preview_reload(draft, *waiting))
+        for table in map(draft.table, STORE_TABLES):
             table.clear()
         # Ids start from 1 again, so the trails would point at the wrong rows.
         for trail in map(draft.table, TRAILS):
             if trail.exists():
                 trail.clear()
-        events = append_event_batches(draft, waiting_candidates, waiting_events, as_of)
+        events = append_event_batches(draft, *waiting, as_of, limits=limits)
     return export_offer_events(events, draft.candidates.read(), export_dir)
 
 
@@ -115,6 +141,12 @@ def consolidate_offer_exports(store: Store, lines: DataFrame, as_of: datetime) -
     return checks
 
 
+def _refuse_to_lose_seals(store: Store, effects: DataFrame) -> None:
+    report = store.table(ENDANGERED_SEALS)
+    if endangered := report.replace(effects.where("seals_lost > 0")).count():
+        raise LoadRefusedError(f"{endangered} applications would lose a seal: {report.location}")
+
+
 def _validated_events(store: Store, waiting: DataFrame, as_of: datetime) -> DataFrame:
     """The rows of the batches without a fault, ready to be stored under new ids.
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.domain import APPLICATION_KEY, MILESTONES
-from hireledger.operators import intake
+from hireledger.operators import intake, reloads
 from hireledger.operators.applications import with_candidate
 from hireledger.plans import full_run, loading, maintenance
 from hireledger.queries import AS_OF
@@ -41,6 +41,19 @@ def append_event_batches(spark: SparkSession, data_dir: str, as_of: datetime = A
     return loading.append_event_batches(store, *read_tables(spark, data_dir, *_INTAKE), as_of)
 
 
+def load_audit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The faults that loading the sound waiting batches brings in, counted as they are written."""
+    store = Store.copy_of(spark, data_dir, ["candidates", "hiring_events"])
+    loading.append_event_batches(store, *read_tables(spark, data_dir, *_INTAKE), as_of, limits={})
+    return store.load_audits.read().select("fault", "loaded", "faulty", "pct")
+
+
+def reload_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reload would do to each application, its seals and its logged failures."""
+    tables = read_tables(spark, data_dir, "hiring_events", "verification_log", *_INTAKE)
+    return reloads.reload_effects(*tables)
+
+
 def full_reload(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The applications, with their candidates, once the intake has replaced the store."""
     store = Store.copy_of(spark, data_dir)

@@ -33,6 +33,7 @@ TRAILS = {
     "removed_applications": Version(),
     "label_changes": Version(periods=Periods("changed_at", "month")),
     "covered_seals": Version(),
+    "load_audits": Version(),
 }
 
 
@@ -97,6 +98,10 @@ class Store:
     def covered_seals(self) -> Table:
         return self.table("covered_seals")
 
+    @property
+    def load_audits(self) -> Table:
+        return self.table("load_audits")
+
     def table(self, name: str) -> Table:
         location, blank = f"{self.location}/{name}", (LAYOUTS | TRAILS).get(name)
         if blank is None:
