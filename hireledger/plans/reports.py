@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hireledger.operators import applications, audit_log, distributions, kpis, quality
 from hireledger.operators.tallies import report_tallies
 from hireledger.plans.parallel import replacements, together
-from hireledger.sources.exports import export_marker, new_run, publish_csv, read_export
+from hireledger.sources.exports import content_of, export_marker, new_run, publish_csv, read_export
 from hireledger.sources.literals import small_table
 from hireledger.sources.scratch import materialize
 from hireledger.sources.store import Store
@@ -83,7 +83,7 @@ def audit_exports(
     """Tell a consumer whether it can rely on the exports in a folder, one row for each.
 
     `status` is missing without a marker, incomplete while a publication has not finished, damaged
-    if the parts cannot be read or have other than the promised records, and else complete.
+    if the parts cannot be read or miss the promised count or checksum, and else complete.
     `from_one_run` tells whether all that have a marker were published together.
     """
     markers = {name: export_marker(spark, f"{export_dir}/{name}") for name in names}
@@ -94,17 +94,18 @@ def audit_exports(
             return name, "missing", from_one_run, None, None, None
         status, found = "incomplete", None
         if marker.complete:
-            found = _readable_records(spark, f"{export_dir}/{name}")
-            status = "complete" if found == marker.records else "damaged"
+            content = _readable_content(spark, f"{export_dir}/{name}")
+            status = "complete" if content and marker.promises(**content) else "damaged"
+            found = content and content["records"]
         return name, status, from_one_run, marker.records, found, marker.multiline_records
 
     audits = together(spark, {name: partial(audit, name) for name in names})
     return small_table(spark, audits.values(), _AUDIT)
 
 
-def _readable_records(spark: SparkSession, folder: str) -> int | None:
+def _readable_content(spark: SparkSession, folder: str) -> dict | None:
     try:
-        return read_export(spark, folder).count()
+        return content_of(read_export(spark, folder))
     except Py4JJavaError as failure:
         if "FAILED_READ_FILE" not in str(failure.java_exception):
             raise

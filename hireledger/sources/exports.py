@@ -2,6 +2,7 @@
 
 Beside the parts lies `_export.json`. The parts are one whole export only while it says `complete`.
 A reader that finds the same complete `run` in it before and after reading has seen no mixture.
+The marker also holds a checksum of the records, which shows an edit that keeps their number.
 """
 
 import json
@@ -10,18 +11,25 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireledger.sources.csv import read_known_csv, spans_lines, write_csv
 from hireledger.sources.files import Location, OwnFolder
 from hireledger.sources.observing import while_writing
+from hireledger.sources.scratch import materialize
 
 MARKER = "_export.json"
 
 _PART = re.compile(r"part-\d{5,}\.csv")
 _SPANS = "record_spans_lines"
+_DIGEST = "record_digest"
+# A sum does not depend on how the records are ordered or split, and repeats do not cancel in it.
+_CONTENT = {
+    "records": "count(*)",
+    "checksum": f"STRING(nvl(sum(CAST({_DIGEST} AS DECIMAL(28, 0))), 0))",
+}
 # On an object store a rename copies the file, so many are under way at once.
 _PARALLEL_RENAMES = 32
 
@@ -30,6 +38,10 @@ class IncompleteExportError(OSError):
     """The folder holds no export, or one whose publication has not finished."""
 
 
+class DamagedExportError(OSError):
+    """The parts hold other records than their marker promises."""
+
+
 class ExportMarker(NamedTuple):
     """The content of `_export.json`. Records span lines only in the parts from `multiline_from`."""
 
@@ -40,6 +52,11 @@ class ExportMarker(NamedTuple):
     multiline_records: int
     parts: int
     multiline_from: str | None
+    checksum: str | None = None
+
+    def promises(self, records: int, checksum: str) -> bool:
+        """Whether this is the published content. A marker without a checksum knows its size."""
+        return records == self.records and self.checksum in (None, checksum)
 
 
 def new_run() -> str:
@@ -105,10 +122,45 @@ def export_marker(spark: SparkSession, folder: str) -> ExportMarker | None:
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """A published export with its own column types. One that is half replaced is refused."""
+    return _read(spark, folder, _complete_marker(spark, folder))
+
+
+def fetch_export(spark: SparkSession, folder: str) -> DataFrame:
+    """A private copy of an export that is known to hold just the records of one publication.
+
+    `read_export` is lazy, so parts can be replaced while they are read. Here they are read once,
+    and counted and summed up on the way. Later publications do not affect the result.
+    """
+    marker = _complete_marker(spark, folder)
+    rows = _with_digest(_read(spark, folder, marker))
+    copy, content = while_writing(rows, lambda seen: materialize(seen.drop(_DIGEST)), **_CONTENT)
+    if marker.promises(**content):
+        return copy
+    if export_marker(spark, folder) != marker:
+        raise IncompleteExportError(f"{folder} was published anew while it was read")
+    raise DamagedExportError(f"{folder} holds other records than were published")
+
+
+def content_of(rows: DataFrame) -> dict:
+    """The number of `records` and the `checksum` that an export of these rows has."""
+    figures = (f"{sql} AS {name}" for name, sql in _CONTENT.items())
+    return _with_digest(rows).selectExpr(*figures).first().asDict()
+
+
+def _complete_marker(spark: SparkSession, folder: str) -> ExportMarker:
     marker = export_marker(spark, folder)
     if not (marker and marker.complete):
         raise IncompleteExportError(f"{folder} holds no complete export")
-    return _read(spark, folder, marker)
+    return marker
+
+
+def _with_digest(rows: DataFrame) -> DataFrame:
+    def as_read(name: str, kind: str) -> Column:
+        return F.expr(f"nullif(`{name}`, '')" if kind == "string" else f"`{name}`")
+
+    # The hash skips nulls, so without their flags a value could move into an empty field unseen.
+    fields = [as_read(*column) for column in rows.dtypes]
+    return rows.withColumn(_DIGEST, F.xxhash64(*fields, *map(F.isnull, fields)))
 
 
 def _read(spark: SparkSession, folder: str, marker: ExportMarker) -> DataFrame:
@@ -120,12 +172,12 @@ def _read(spark: SparkSession, folder: str, marker: ExportMarker) -> DataFrame:
 
 def _write_parts(rows: DataFrame, draft: OwnFolder, in_order: bool) -> tuple[dict[str, str], dict]:
     """The finished file for each part's name, and the marker's figures about the records."""
-    spans = spans_lines(rows)
+    set_apart = [] if in_order else [_SPANS]
     _, figures = while_writing(
-        rows if in_order else rows.withColumn(_SPANS, spans),
-        lambda observed: write_csv(observed, draft.path, [] if in_order else [_SPANS]),
-        records="count(*)",
-        multiline_records=F.count_if(spans if in_order else _SPANS),
+        _with_digest(rows).withColumn(_SPANS, spans_lines(rows)),
+        lambda seen: write_csv(seen.drop(*{_DIGEST, _SPANS} - {*set_apart}), draft.path, set_apart),
+        multiline_records=F.count_if(_SPANS),
+        **_CONTENT,
     )
 
     def may_span(path: str) -> bool:
