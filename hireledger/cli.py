@@ -29,7 +29,7 @@ from hireledger.plans import (
 from hireledger.plans.load_audit import LoadRefusedError
 from hireledger.queries import all_queries
 from hireledger.session import build_session
-from hireledger.sources.csv import read_lines
+from hireledger.sources.csv_records import read_records
 from hireledger.sources.dictionary import default_dictionary
 from hireledger.sources.inputs import (
     read_events_and_candidates,
@@ -38,6 +38,7 @@ from hireledger.sources.inputs import (
     stream_table,
 )
 from hireledger.sources.markers import Receipt
+from hireledger.sources.schemas import OFFER_EXPORT
 from hireledger.sources.store import STORE_TABLES, Store
 from hireledger.sources.table import Table
 from hireledger.streaming import applications, ingest, offers
@@ -149,7 +150,7 @@ class Call:
     @property
     def export_lines(self) -> DataFrame:
         if self.args.files:
-            return read_lines(self.spark, self.args.data_dir)
+            return read_records(self.spark, self.args.data_dir, len(OFFER_EXPORT))
         return self.input("offer_csv_lines")
 
     def input(self, name: str) -> DataFrame:

@@ -11,11 +11,10 @@ from hireledger.functions.joins import join_null_safe
 from hireledger.functions.text import sql_words
 from hireledger.functions.times import parse_time_text
 from hireledger.scaling.groups import join_summary
+from hireledger.sources.csv import FIELD
 from hireledger.sources.schemas import CANDIDATE_FIELDS, OFFER_EXPORT
 from hireledger.sources.scratch import materialize
 
-# A CSV field is wholly quoted with inner quotes doubled, or free of commas and quotes.
-_CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _CSV_HEADER_START = "candidate_id,"
 
 # Each rule is a column, the kind of constraint, and the SQL condition that breaks it.
@@ -141,7 +140,7 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
     records = lines.where(f"line_text != '' AND NOT startswith(line_text, '{_CSV_HEADER_START}')")
     # Each match must begin where the last one ended, so the first bad field ends the list.
     written = F.regexp_extract_all(
-        F.expr("concat(line_text, ',')"), F.lit(rf"\G({_CSV_FIELD}),"), 1
+        F.expr("concat(line_text, ',')"), F.lit(rf"\G({FIELD}),"), 1
     )
     flag = f"values[{OFFER_EXPORT.names.index('tamper_detected')}]"
     unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""

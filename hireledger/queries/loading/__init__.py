@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hireledger.domain import APPLICATION_KEY, MILESTONES
 from hireledger.operators import intake, reloads
 from hireledger.operators.applications import with_candidate
-from hireledger.plans import full_run, loading, maintenance
+from hireledger.plans import full_run, loading, maintenance, reports
 from hireledger.queries import AS_OF
-from hireledger.sources.inputs import read_table, read_tables
+from hireledger.sources.csv_records import read_records
+from hireledger.sources.inputs import read_events_and_candidates, read_table, read_tables
 from hireledger.sources.schemas import CANDIDATE_DETAILS, OFFER_EXPORT
 from hireledger.sources.scratch import scratch_folder
 from hireledger.sources.store import Store
@@ -72,6 +73,14 @@ def import_offer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return good.unionByName(bad, allowMissingColumns=True)
 
 
+def transferred_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another office's import takes from the files of this one's offer export."""
+    folder, other = scratch_folder(spark, "export"), Store(spark, scratch_folder(spark, "store"))
+    reports.export_offer_events(*read_events_and_candidates(spark, data_dir), folder)
+    records = read_records(spark, f"{folder}/offer_events", len(OFFER_EXPORT))
+    return loading.import_offer_csv(other, records)["imported_offers"].select(*OFFER_EXPORT.names)
+
+
 def consolidate_offer_exports(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:

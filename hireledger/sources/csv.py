@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# A field is wholly quoted with inner quotes doubled, or free of commas and quotes.
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'"{QUOTED_TEXT}"|[^",]*+'
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -41,6 +45,11 @@ def spans_lines(rows: DataFrame) -> Column:
     return F.expr(f"({' OR '.join(['false', *tests])}) IS TRUE")
 
 
+def has_odd_quotes(line: str) -> str:
+    """SQL for whether a line opens a quoted field without closing it, or the other way round."""
+    return f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1"""
+
+
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of part files, each with the header."""
     writer = rows.write.options(**_DIALECT, lineSep="\n", timestampNTZFormat=_ISO_TIME)
@@ -56,8 +65,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     lines = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv")
     header = lines.first()
     line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    odd = lines.where(f"({quotes}) % 2 = 1 OR startswith(value, {_BYTE_ORDER_MARK})")
+    odd = lines.where(f"{has_odd_quotes('value')} OR startswith(value, {_BYTE_ORDER_MARK})")
     files = odd.where(_is_large(spark)).select("_metadata.file_path").distinct().collect()
     unsplittable = F.col("_metadata.file_path").isin([row[0] for row in files])
     return read_known_csv(spark, path, schema, unsplittable, line_end)
@@ -84,12 +92,3 @@ def _is_large(spark: SparkSession) -> Column:
     sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
     per_task = sizes.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
     return F.col("_metadata.file_size") > per_task
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files of unknown quality as `offer_csv_lines` rows; line numbers have gaps."""
-    return spark.read.text(path).selectExpr(
-        "monotonically_increasing_id() AS line_no",
-        "_metadata.file_name AS file_name",
-        "value AS line_text",
-    )

@@ -39,8 +39,9 @@ def test_from_an_empty_folder_to_a_report(spark, run, sample, tmp_path):
     export, offers = out / "time_to_hire_export", out / "offer_events"
     assert (export / "part-00000.csv").read_text().startswith("candidate_id,name,")
     exported = applications.offer_events_enriched(spark, str(store))
-    on_one_line = exported.where(r"concat_ws('', *) NOT RLIKE '[\r\n]'").count()
-    assert f"|ok|{on_one_line}|" in run("import-csv", store, offers, "--files").replace(" ", "")
+    assert exported.where(r"concat_ws('', *) RLIKE '[\r\n]'").count() > 0
+    imported = run("import-csv", store, offers, "--files").replace(" ", "")
+    assert f"|ok|{exported.count()}|" in imported and "malformed" not in imported
 
 
 def test_working_on_existing_tables(spark, run, awkward, tmp_path):
