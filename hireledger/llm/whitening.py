@@ -13,7 +13,8 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.llm import arrays
@@ -22,6 +23,8 @@ from hireledger.llm.saving import Saveable
 
 # The rows that are packed at once, so that all their planes stay in the CPU's cache.
 _STEP_ROWS = 4096
+# The pairs of planes that are counted at once, whose counters stay in that cache too.
+_STEP_PAIRS = 2**16
 # Up to this size, the products of 2 ** 46 rows sum to 38 digits.
 _LARGEST_COMPONENT = 2**40
 
@@ -63,6 +66,23 @@ class Whitener(Saveable):
         rows = finite_vectors(vectors, carry).withColumn("measured", measured("embedding"))
         return rows.select("carried.*", "measured.*")
 
+    def restore(self, whitened: Column | str) -> Column:
+        """The embedding behind whitened coordinates, less what lies off the axes; null for null.
+
+        With all axes, that is the middle of the vector's grid cell.
+        """
+        mean = (self.sums / max(self.rows, 1)).astype(np.float64) - self.grid.offset + 0.5
+        spread = (self.axes * np.sqrt(self.variances)).T
+
+        @F.arrow_udf("array<double>")
+        def restored(coordinates: pa.Array) -> pa.Array:
+            given = arrays.lists_as_rows(coordinates.drop_null(), len(spread))
+            points = np.zeros((len(coordinates), len(mean)))
+            points[np.asarray(coordinates.is_valid())] = (given @ spread + mean) / self.grid.scale
+            return pc.if_else(coordinates.is_valid(), arrays.rows_as_lists(points), None)
+
+        return restored(whitened)
+
     def _measure(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # The whole part of the mean comes off in integers, which leaves only small numbers.
         n = max(self.rows, 1)
@@ -180,12 +200,21 @@ def bit_planes(shifted: np.ndarray) -> np.ndarray:
 
 
 def cross_products(planes: np.ndarray) -> np.ndarray:
-    """The upper triangle of the summed products of the dimensions that these planes spell."""
+    """The upper triangle of the summed products of the dimensions that these planes spell.
+
+    A band of dimensions meets all later ones word by word, in narrow counters for each pair of
+    planes. The weights of the bits are applied once, to the finished counts.
+    """
     dimensions, bits, words = planes.shape
     kind = np.int64 if 64 * words * 4**bits < 2**63 else object
     weights = np.array([2**bit for bit in range(bits)], kind)
+    by_word = np.ascontiguousarray(planes.reshape(-1, words).T)
     products = np.zeros((dimensions, dimensions), kind)
-    for dimension, bit in np.ndindex(dimensions, bits):
-        both = np.bitwise_count(planes[dimension:] & planes[dimension, bit]).sum(2, np.uint32)
-        products[dimension, dimension:] += weights[bit] * (both.astype(kind) @ weights)
-    return products
+    for band in arrays.portions(np.arange(dimensions, 0, -1) * bits**2, _STEP_PAIRS):
+        later, height = by_word[:, band.start * bits :], band.stop - band.start
+        counts = np.zeros((height * bits, later.shape[1]), np.min_scalar_type(64 * words))
+        for word in later:
+            counts += np.bitwise_count(word[: len(counts), None] & word)
+        weighted = weights @ counts.reshape(height, bits, -1).astype(kind)
+        products[band, band.start :] = weighted.reshape(height, -1, bits) @ weights
+    return np.triu(products)

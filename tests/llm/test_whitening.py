@@ -134,3 +134,22 @@ def test_a_saved_whitener_gives_the_same_rows_and_is_never_replaced(spark, tmp_p
     assert_same_rows(loaded.whiten(table), records(whitener.whiten(table)))
     with pytest.raises(FileExistsError):
         whitener.save(spark, str(tmp_path))
+
+
+def test_wide_vectors_are_multiplied_exactly_across_bands_and_with_full_counters():
+    points = np.random.default_rng(8).integers(0, 1024, size=(4096, 70))
+    points[1:, [0, 69]], points[0] = 1023, 0
+    assert raw_moments(points)[:-1].tolist() == np.triu(points.T @ points).tolist()
+
+
+@pytest.mark.parametrize("components", [2, 5])
+def test_restoring_loses_just_the_variance_of_the_axes_left_out(spark, components):
+    points = np.random.default_rng(9).integers(-900, 900, size=(80, 5))
+    table = embeddings(spark, enumerate((points / 1024).tolist()))
+    whitener = fit_whitener(table, components, Grid(1024, offset=100_000))
+    rows = whitener.whiten(table).select("vec_id", "whitened").union(spark.sql("SELECT -1, NULL"))
+    rows = sorted(rows.select("vec_id", whitener.restore("whitened")).collect())
+    missing, *restored = (vector for _, vector in rows)
+    lost = np.square(1024 * np.array(restored) - 0.5 - points).sum(1).mean()
+    assert missing is None
+    assert lost == pytest.approx(whitener.total_variance - whitener.variances.sum(), abs=1e-6)
