@@ -6,6 +6,7 @@ and only the remaining shortlist is compared with its points. If one entry remai
 fitting uses the block's sum and never looks at them.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ _BLOCKS = (
 )
 # The numbers that the box distances of one step hold at once.
 _STEP_CELLS = 2**16
+# The share of the vectors that may reach beyond each end of the curve's range.
+_STRAY_SHARE = 0.02
 
 
 def sorted_blocks(
@@ -39,11 +42,13 @@ def sorted_blocks(
     span = extent.high - extent.low + 1
     if parts * width * span**2 >= 2**62 or max(-extent.low, extent.high) >= 2**31:
         raise ValueError(f"squared distances at scale {grid.scale} exceed 64 bits; choose less")
+    low, high = _usual_range(points, grid)
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cut = grid.matrix(batch["embedding"], parts * width).reshape(-1, width)
-            keys = np.ascontiguousarray(hilbert_keys(((cut - extent.low) << LEVELS) // span))
+            cells = ((cut.clip(low, high) - low) << LEVELS) // (high - low + 1)
+            keys = np.ascontiguousarray(hilbert_keys(cells))
             kind, buffers = pa.binary(keys.shape[1]), [None, pa.py_buffer(keys)]
             yield pa.record_batch(
                 {
@@ -63,6 +68,19 @@ def sorted_blocks(
     return materialize(along_curve.mapInArrow(in_blocks, _BLOCKS))
 
 
+def _usual_range(points: DataFrame, grid: Grid) -> tuple[int, int]:
+    """The stretch of the grid over which the curve is laid. It affects speed, never a result.
+
+    Over the full range, one far outlier would leave all other points in one cell, unsorted.
+    """
+    ends = points.selectExpr(
+        f"percentile_approx(array_min(embedding), {_STRAY_SHARE}D, 200)",
+        f"percentile_approx(array_max(embedding), {1 - _STRAY_SHARE}D, 200)",
+    ).first()
+    low, high = sorted(math.floor(grid.scale * (end or 0)) + grid.offset for end in ends)
+    return low, high
+
+
 def cut_blocks(rows: pa.RecordBatch, width: int, block_rows: int) -> pa.RecordBatch:
     """Consecutive rows of one part position as blocks with their boxes and sums."""
     part, points = rows["part"].to_numpy(), arrays.lists_as_rows(rows["point"], width)

@@ -66,7 +66,8 @@ def compress_vectors(
 
     A codebook starts from the vectors of the `entries` least `vec_id`s, or from all if there are
     fewer. A round assigns each part to its nearest entry, the lower index in a tie, and moves every
-    used entry to the floor of its mean. Nothing depends on partitioning or on `block_rows`.
+    used entry to the floor of its mean. Once a round moves none, the rest would not either and are
+    skipped. Nothing depends on partitioning or on `block_rows`.
 
     The rows have `vec_id`, the columns named in `carry`, `code` (one byte per part) and `error`,
     the squared distance on the grid. Vectors that are null or hold a null or non-finite component
@@ -86,7 +87,9 @@ def compress_vectors(
     seeds = grid.matrix(first.limit(entries).toArrow()[0].combine_chunks(), parts * width)
     fitted = seeds.reshape(-1, parts, width).swapaxes(0, 1).copy()
     for _ in range(rounds):
-        fitted = _moved_to_means(fitted, blocks)
+        before, fitted = fitted, _moved_to_means(fitted, blocks)
+        if np.array_equal(before, fitted):
+            break
     return Compressed(Codebooks(fitted, grid), _coded(fitted, points, blocks))
 
 

@@ -2,6 +2,7 @@
 
 import math
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from hireledger.llm import arrays, queries
 from hireledger.llm.compression import Codebooks, blocks, compress_vectors
 from hireledger.llm.compression.hilbert import hilbert_keys
-from hireledger.llm.grid import Grid
+from hireledger.llm.grid import Grid, exact_total
 from tests.comparing import assert_same_rows, records
 from tests.llm.corpus import UNUSABLE_VECTORS, embeddings, sql_over_documents
 
@@ -141,9 +142,10 @@ def test_the_kernel_is_exact_on_both_sides_of_32_bit_scores(span, listed):
     assert found.tolist() == shortlist[distances.argmin(1)].tolist()
 
 
-def test_most_blocks_of_clustered_vectors_are_settled_by_their_boxes(spark):
+@pytest.mark.parametrize("outliers", [[], [[9e4] * 4, [-7e4] * 4]])
+def test_most_blocks_of_clustered_vectors_are_settled_by_their_boxes(spark, outliers):
     vectors, grid = clustered(6000, 4), Grid()
-    points = embeddings(spark, enumerate(vectors.tolist()))
+    points = embeddings(spark, enumerate(vectors.tolist() + outliers))
     points = points.selectExpr("vec_id AS serial", "embedding")
     written = blocks.sorted_blocks(points, grid, grid.extent(points), 1, 4, 16).toArrow()
     low, high = (arrays.lists_as_rows(written[end], 4) for end in ("low", "high"))
@@ -157,3 +159,11 @@ def test_a_settled_block_adds_its_stored_sums_without_reading_its_points():
     blanked = block.drop_columns("points").append_column("points", pa.array([[0, 0, 0]]))
     totals = blocks.Blocks(blanked, np.array([[[100], [3]]])).totals()
     assert totals.tolist() == [[[0, 0], [9, 3]]]
+
+
+def test_fitting_ends_with_the_first_round_that_moves_no_entry(spark):
+    rows = list(enumerate(clustered(120, 4).tolist()))
+    with mock.patch("hireledger.llm.compression.codebooks.exact_total", wraps=exact_total) as sums:
+        _, coded = compress_vectors(embeddings(spark, rows), parts=1, entries=12, rounds=50)
+    assert sums.call_count == 2
+    assert_same_rows(coded, plain_codes(rows, 1, 12, rounds=50)[1])
