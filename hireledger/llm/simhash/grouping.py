@@ -20,35 +20,42 @@ def simhash_duplicates(
 ) -> DataFrame:
     """Connect documents whose fingerprints, of the whole text, differ in at most `radius` bits.
 
-    Returns for every row `doc_id`, `text_key`, `fingerprint`, `component_id` (the least id that is
-    reachable) and `kept` (whether that is its own). Texts are read once and never shuffled, and
-    equal fingerprints are compared as one, however many rows have them.
+    Returns for every row `doc_id`, `text_key`, `fingerprint`, `anchor` and `component_id` (the
+    least fingerprint and the least id that are reachable) and `kept` (whether that id is its own).
+    Texts are read once and never shuffled, and equal fingerprints are compared as one, however many
+    rows have them.
 
-    `earlier` is a result for other documents, with the same `shingle_words`. Its rows are grouped
-    and returned together with the new ones, so a corpus can grow without its texts being reread.
+    `earlier` is one whole result for other documents, with the same `shingle_words` and `radius`.
+    Its rows are grouped and returned together with the new ones. Their texts are not read again,
+    and they are compared only with new fingerprints, as their anchors stand for the old links.
 
     A tie with the radius links. A null or wordless text has fingerprint 0 and links like any other.
     A row without an id links too; its component has a null id if no member has one. Repeated rows
     all come back, and sharing an id is no link. Other columns are ignored, and no rows give none.
     """
     prints = keyed_texts(docs).select(*KEY, fingerprint("text", shingle_words).alias("fingerprint"))
+    prints = prints.withColumn("anchor", F.lit(None).cast("long"))
     if earlier is not None:
         prints = prints.union(earlier.select(prints.columns))
     prints = materialize(prints)
-    distinct = materialize(
-        prints.groupBy("fingerprint").agg(F.expr("min(doc_id) least"), F.expr("count(*) holders"))
-    )
-    labels = connected_components(close_fingerprints(distinct, radius, tile_rows))
+    summary = map(F.expr, ["min(doc_id) AS least", "count(*) AS holders", "min(anchor) AS anchor"])
+    distinct = materialize(prints.groupBy("fingerprint").agg(*summary))
+    new_links = close_fingerprints(distinct, radius, tile_rows, known="anchor IS NOT NULL")
+    old_links = distinct.where("anchor != fingerprint").select("anchor", "fingerprint")
+    labels = connected_components(new_links.union(old_links))
     grouped = materialize(
         distinct.join(labels.toDF("fingerprint", "label"), "fingerprint", "left")
         .where("holders > 1 OR label IS NOT NULL")
         .selectExpr("fingerprint", "least", "nvl(label, fingerprint) AS label")
     )
-    leaders = grouped.groupBy("label").agg(F.expr("min(least) AS leader"))
-    led = join_summary(grouped, leaders, ["label"]).select("fingerprint", "leader")
+    leaders = grouped.groupBy("label").agg(
+        F.expr("min(least) AS leader"), F.expr("min(fingerprint) AS anchor")
+    )
+    led = join_summary(grouped, leaders, ["label"]).select("fingerprint", "leader", "anchor")
     return (
-        join_summary(prints, led, ["fingerprint"], "left")
-        .selectExpr(*KEY, "fingerprint", "nvl(leader, doc_id) AS component_id")
+        join_summary(prints.drop("anchor"), led, ["fingerprint"], "left")
+        .withColumn("anchor", F.expr("nvl(anchor, fingerprint)"))
+        .selectExpr(*KEY, "fingerprint", "anchor", "nvl(leader, doc_id) AS component_id")
         .withColumn("kept", F.expr("doc_id <=> component_id"))
     )
 

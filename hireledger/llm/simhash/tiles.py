@@ -77,19 +77,29 @@ class Cells:
         return sorted(step for step in reached if step >= 0)
 
 
-def close_fingerprints(rows: DataFrame, radius: int = 3, tile_rows: int = TILE_ROWS) -> DataFrame:
+def close_fingerprints(
+    rows: DataFrame, radius: int = 3, tile_rows: int = TILE_ROWS, known: str = "false"
+) -> DataFrame:
     """Links (`a`, `b`) that connect just the fingerprints within `radius` bits of each other.
 
     `rows` is a written table of distinct, non-null `fingerprint`s. The links have the components of
     all close pairs, but a task thins its own out to a forest, so a crowd never lists its pairs.
+
+    Rows that meet the SQL condition `known` have been compared with each other before. They get
+    tiles of their own, which meet only the tiles of other rows.
     """
     prepare_workers(rows.sparkSession)
     cells = Cells.suited_to(rows.count(), radius, tile_rows)
-    placed = rows.select("fingerprint", cells.of("fingerprint").alias("cell"))
-    sizes = materialize(placed.groupBy("cell").agg(F.expr(f"ceil(count(*) / {tile_rows}) tiles")))
+    placed = rows.selectExpr("fingerprint", f"({known}) IS TRUE AS known")
+    placed = placed.withColumns({"cell": cells.of("fingerprint"), "lot": F.xxhash64("fingerprint")})
+    old, new = (f"ceil(count_if({kind}) / {tile_rows})" for kind in ("known", "NOT known"))
+    sizes = materialize(
+        placed.groupBy("cell").agg(F.expr(f"{old} + {new} AS tiles"), F.expr(f"{old} AS first_new"))
+    )
+    tile = "if(known, pmod(lot, first_new), first_new + pmod(lot, tiles - first_new))"
     tiles = materialize(
         placed.join(sizes, "cell")
-        .groupBy("cell", F.expr("pmod(xxhash64(fingerprint), tiles) AS tile"))
+        .groupBy("cell", F.expr(f"{tile} AS tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
 
@@ -113,13 +123,17 @@ def close_fingerprints(rows: DataFrame, radius: int = 3, tile_rows: int = TILE_R
 
 
 def tile_pairs(sizes: DataFrame, cells: Cells) -> DataFrame:
-    """Each pair of tiles that the population counts cannot rule out, from (`cell`, `tiles`)."""
-    first_other = "if(step = 0, tile, 0)"
+    """Each pair with a new tile that the population counts cannot rule out.
+
+    `sizes` has each `cell`, its number of `tiles`, and the `first_new` of them.
+    """
+    first_other = "greatest(if(step = 0, tile, 0), if(tile < first_new, other_first_new, 0))"
     return (
         sizes.withColumn("step", F.expr(f"explode(array({', '.join(map(str, cells.steps()))}))"))
         .withColumn("other_cell", F.expr("cell + step"))
-        .join(sizes.toDF("other_cell", "other_tiles"), "other_cell")
+        .join(sizes.toDF("other_cell", "other_tiles", "other_first_new"), "other_cell")
         .withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
+        .where(f"{first_other} < other_tiles")
         .withColumn("other_tile", F.expr(f"explode(sequence({first_other}, other_tiles - 1))"))
         .select("cell", "tile", "other_cell", "other_tile")
     )

@@ -72,7 +72,10 @@ def test_odd_rows_and_crowds_of_copies_and_near_copies(spark):
     rows = [(number * 7919 % 1009, text) for number, text in enumerate(texts)] + ODD_ROWS
     expected = [row | {"fingerprint": signed(row["fingerprint"])} for row in groups(rows, 3)]
     found = simhash_duplicates(documents(spark, rows), shingle_words=3, tile_rows=4)
-    assert_same_rows(found.drop("text_key"), expected)
+    assert_same_rows(found.drop("text_key", "anchor"), expected)
+    anchors = dict(found.select("fingerprint", "anchor").collect())
+    reachable = components(anchors, within(3, anchors))
+    assert anchors == {bits: min(group) for bits, group in reachable.items()}
 
 
 @pytest.mark.parametrize(("radius", "tile_rows"), [(3, 10_000), (3, 16), (3, 1), (5, 8), (0, 8)])
@@ -96,7 +99,7 @@ def test_a_crowd_does_not_list_its_pairs(spark):
 
 
 def test_just_the_tile_pairs_whose_counts_are_within_the_radius_meet(spark):
-    sizes = spark.range(65).selectExpr("id AS cell", "1 + id % 2 AS tiles")
+    sizes = spark.range(65).selectExpr("id AS cell", "1 + id % 2 AS tiles", "0 AS first_new")
     tiles = [(count, tile) for count in range(65) for tile in range(1 + count % 2)]
     expected = [(*a, *b) for a in tiles for b in tiles if a <= b and b[0] - a[0] <= 3]
     assert sorted(map(tuple, tile_pairs(sizes, Cells(1, 3)).collect())) == expected
@@ -138,3 +141,26 @@ def test_a_corpus_that_grows_gets_the_groups_of_one_run_without_its_old_texts(sp
     grown = records(simhash_duplicates(docs.where("doc_id % 2 = 0"), earlier=earlier))
     assert_same_rows(simhash_duplicates(docs), grown)
     assert any(row["doc_id"] % 2 > row["component_id"] % 2 for row in grown)
+
+
+def test_two_known_tiles_never_meet_and_all_other_pairs_still_do(spark):
+    sizes = spark.range(12).selectExpr("id AS cell", "3 AS tiles", "id % 4 AS first_new")
+    pairs = tile_pairs(sizes.withColumn("first_new", F.lit(0)), Cells(1, 3)).collect()
+    expected = [p for p in pairs if p.tile >= p.cell % 4 or p.other_tile >= p.other_cell % 4]
+    assert sorted(tile_pairs(sizes, Cells(1, 3)).collect()) == sorted(expected) != sorted(pairs)
+
+
+def test_a_new_document_joins_earlier_groups_with_their_distant_members(spark):
+    text = prose("bridge", 60)
+    bits = voted(text, 5)
+    # Two chains lead away from the new fingerprint in steps of three bits. The last row is alone.
+    chains = [{7: 0o7, 3: 0o77}, {9: 0o700, 8: 0o7700}, {1: 2**64 - 1}]
+    rows = [
+        (doc_id, 0, signed(bits ^ flips), min(signed(bits ^ other) for other in chain.values()))
+        for chain in chains
+        for doc_id, flips in chain.items()
+    ]
+    earlier = small_table(spark, rows, "doc_id long, text_key long, fingerprint long, anchor long")
+    grown = simhash_duplicates(documents(spark, [(20, text)]), earlier=earlier)
+    leaders = dict(grown.select("doc_id", "component_id").collect())
+    assert leaders == dict.fromkeys([3, 7, 8, 9, 20], 3) | {1: 1}
