@@ -2,9 +2,10 @@
 
 import time
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,13 +13,16 @@ from pyspark.sql import functions as F
 from hireledger.plans.parallel import together
 from hireledger.sources.files import Location
 from hireledger.sources.literals import small_table
-from hireledger.sources.partitions import GRAINS, date_literals
+from hireledger.sources.partitions import GRAINS, Periods, date_literals
 from hireledger.sources.store import LAYOUTS, STORE_TABLES, Store
 from hireledger.sources.table import Table, period_of
 
 SMALL_FILE_BYTES = 64 * 2**20
 # A table may have this many partitions however small they are.
 FEW_PARTITIONS = 8
+# The most that one task folds into one file, in small files' sizes. The second is for a full period
+# among nearly empty ones, where the files would else be neither few nor half that size on average.
+_FOLD_SIZES = (2, 5)
 
 _REPORT = (
     "table_name STRING, rows_before LONG, files_before LONG, rows_after LONG, files_after LONG,"
@@ -74,27 +78,48 @@ def fold_small_files(
     periods: Collection[date | None] | None = None,
     small_bytes: int = SMALL_FILE_BYTES,
 ) -> None:
-    """In some or all periods, rewrite the folders of small files as files of four times that size.
+    """In some or all periods, rewrite the folders of small files as files of up to twice that size.
 
     Folders of large files stay, and so does a period's only small file.
     """
     version = table.current()
     looked_at = [f for f in version.folders if periods is None or period_of(f) in periods]
-    small = [f for f in folder_sizes(table, looked_at) if f.bytes < f.files * small_bytes]
+    folders = folder_sizes(table, looked_at)
+    small = [f for f in folders if f.bytes < f.files * small_bytes]
     files, sizes = Counter(), Counter()
     for folder in small:
         files[period_of(folder.path)] += folder.files
         sizes[period_of(folder.path)] += folder.bytes
-    wanted = {p: max(sizes[p] // (4 * small_bytes), 1) for p in files if files[p] > 1}
-    if not wanted:
+    untidy = [period for period in files if files[period] > 1]
+    if not untidy:
         return
+    staying = sum(f.files for f in folders) - sum(files[period] for period in untidy)
+    allowed = max(2 * sum(f.bytes for f in folders) // small_bytes, FEW_PARTITIONS)
+    for times in _FOLD_SIZES:
+        wanted = {period: sizes[period] // (times * small_bytes) + 1 for period in untidy}
+        if staying + sum(wanted.values()) <= allowed:
+            break
     old = [folder.path for folder in small if period_of(folder.path) in wanted]
-    rows, keys = table.read(version._replace(folders=old)), []
-    if version.periods:
-        period = version.periods.start()
-        in_period = F.map_from_arrays(F.array(date_literals(wanted)), F.lit([*wanted.values()]))
-        keys = [period, F.pmod(F.xxhash64(*rows.columns), in_period[period])]
-    table.swap(version, old, rows.repartition(sum(wanted.values()), *keys))
+    rows = table.read(version._replace(folders=old))
+    table.swap(version, old, _one_task_per_file(rows, version.periods, wanted))
+
+
+def _one_task_per_file(
+    rows: DataFrame, periods: Periods | None, files: Mapping[date | None, int]
+) -> DataFrame:
+    """Deal each period's rows out over as many tasks of its own as it is to have files.
+
+    The tasks are numbered, because hashing would give some several files and others none.
+    """
+    *firsts, tasks = accumulate(files.values(), initial=0)
+    if not periods:
+        return rows.repartition(tasks)
+    first, count = (
+        F.map_from_arrays(F.array(date_literals(files)), F.lit(numbers))[periods.start()]
+        for numbers in (firsts, [*files.values()])
+    )
+    task = first + F.pmod(F.xxhash64(*rows.columns), count)
+    return rows.repartitionById(tasks, task.cast("int"))
 
 
 def clear_own_folders(table: Table, grace_seconds: float = 0) -> None:

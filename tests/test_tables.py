@@ -20,7 +20,7 @@ from hireledger.sources.scratch import (
 from hireledger.sources.store import Store
 from hireledger.sources.table import Table
 from tests.comparing import assert_same_rows, stored_records
-from tests.inspecting import periods_changed, unreadable
+from tests.inspecting import parquet_files, periods_changed, unreadable
 from tests.stopping import stop_before_commit_to
 
 
@@ -167,3 +167,39 @@ def test_scratch_space_lies_in_the_configured_folder():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session("yarn", None), "rows")
+
+
+def load_days(table, day, count, files):
+    """Append rows of made-up noise to the day of 2025 that the SQL `day` gives for each id."""
+    noise = table.spark.range(count, numPartitions=files).selectExpr(
+        "id", "sha2(STRING(id), 512) AS noise", f"date_add('2025-01-01', INT({day})) AS day"
+    )
+    table.declare(noise.schema, Periods("day", "day")).append(noise)
+
+
+def file_sizes(table):
+    return [file.stat().st_size for file in parquet_files(table.current().folders)]
+
+
+def test_folding_gives_every_period_a_task_of_its_own(table):
+    load_days(table, "nullif(id % 12, 0)", count=240, files=2)
+    before = content(table)
+    compaction.fold_small_files(table)
+    tasks = [file.name.split("-")[1] for file in parquet_files(table.current().folders)]
+    assert len(tasks) == len(set(tasks)) == 12 and content(table) == before
+
+
+def test_folding_cuts_full_periods_into_files_of_bounded_size(table):
+    load_days(table, "sign(id % 3)", count=9000, files=12)
+    before, small_bytes = content(table), sum(file_sizes(table)) // 10
+    compaction.fold_small_files(table, small_bytes=small_bytes)
+    assert all(small_bytes <= size <= 2 * small_bytes for size in file_sizes(table))
+    folded = table.current()
+    compaction.fold_small_files(table, small_bytes=small_bytes)
+    assert table.current() == folded and content(table) == before
+
+
+def test_a_full_period_among_nearly_empty_ones_still_leaves_few_files(table):
+    load_days(table, "least(id, 7)", count=6000, files=6)
+    compaction.fold_small_files(table, small_bytes=sum(file_sizes(table)) // 3)
+    assert len(file_sizes(table)) == 8
