@@ -4,11 +4,13 @@ import os
 import random
 from collections import defaultdict
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hireledger.operators import identity
 from hireledger.operators.identity import one_edit_pairs
 from hireledger.operators.kpis import department_breakdown
 from hireledger.operators.overlaps import overlapping_applications
@@ -143,3 +145,16 @@ def test_one_edit_pairs_equal_a_comparison_of_all_pairs(spark):
     assert sorted((row.a.word, row.b.word) for row in found.collect()) == [
         pair for pair in combinations(sorted(texts), 2) if one_apart(*pair)
     ]
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_only_a_crowd_of_alike_texts_is_expanded_into_deletions(spark, settings):
+    crowd = [f"{number}-of-one-crowd" for number in range(80, 260)]
+    others = [f"{n:03d}" * 4 + ending for n in range(60) for ending in ("abc", "abcd", "wxyz")]
+    words = small_table(spark, [(text,) for text in crowd + others], "word STRING")
+    expected = words.toDF("a").join(words.toDF("b"), F.expr("a < b AND levenshtein(a, b) = 1"))
+    watched = mock.patch.object(identity, "_sharing_a_deletion", wraps=identity._sharing_a_deletion)
+    with with_settings(spark, settings), watched as expansion:
+        found = one_edit_pairs(words, "word").select("a.word", "b.word").collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, expected.collect()))
+    assert {row.text for row in expansion.call_args.args[0].collect()} == set(crowd)
