@@ -2,9 +2,9 @@
 
 import time
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from hireledger.plans.parallel import together
 from hireledger.sources.files import Location
 from hireledger.sources.literals import small_table
+from hireledger.sources.markers import Version
+from hireledger.sources.observing import while_writing
 from hireledger.sources.partitions import GRAINS, Periods, date_literals
 from hireledger.sources.store import LAYOUTS, STORE_TABLES, Store
 from hireledger.sources.table import Table, period_of
@@ -30,53 +32,106 @@ _REPORT = (
 )
 
 
+class Inventory:
+    """What one compaction looks up about a table. Written folders never change, so once is enough.
+
+    Nor does compacting move a row to another day, so `days` holds for all the versions it makes.
+    """
+
+    def __init__(self, table: Table):
+        version = table.current()
+        self.read = cache(lambda *folders: table.read(table.current()._replace(folders=folders)))
+        self.sizes = cache(lambda *folders: folder_sizes(table, folders))
+        self.days = _rows_per_day(self.read(*version.folders), version.periods)
+        self.counts = {version.number: sum(day.rows for day in self.days)}
+
+    def rows_and_files(self, version: Version) -> tuple[int, int]:
+        """A version's size. Its rows are counted unless they were when it was read or written."""
+        if version.number not in self.counts:
+            self.counts[version.number] = self.read(*version.folders).count()
+        files = sum(folder.files for folder in self.sizes(*version.folders))
+        return self.counts[version.number], files
+
+
+def _rows_per_day(rows: DataFrame, periods: Periods) -> list[Row]:
+    """The `rows` of each day that has any, with the day's period under the name of each grain."""
+    days = rows.groupBy(periods._replace(grain="day").start().alias("day")).count()
+    starts = [Periods("day", grain).start().alias(grain) for grain in GRAINS]
+    return days.select(*starts, F.col("count").alias("rows")).collect()
+
+
 def compact_store(store: Store, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Compact the tables of record, and report the rows and files of each before and after."""
 
-    def size(table: Table) -> tuple[int, int]:
-        folders = folder_sizes(table, table.current().folders)
-        return table.read().count(), sum(folder.files for folder in folders)
-
     def compact(name: str) -> tuple:
         table = store.table(name)
-        before = size(table)
+        inventory = Inventory(table)
+        before = inventory.rows_and_files(table.current())
         while True:
             number = table.current().number
-            fit_periods(table, LAYOUTS[name].periods.grain, small_bytes)
-            fold_small_files(table, small_bytes=small_bytes)
+            fit_periods(table, LAYOUTS[name].periods.grain, small_bytes, inventory)
+            fold_small_files(table, small_bytes=small_bytes, inventory=inventory)
             # Fewer files compress better, which can make them small again.
             if table.current().number == number:
                 break
         clear_own_folders(table)
         left = sum(folder.files for folder in superseded_folders(table))
-        return name, *before, *size(table), table.current().periods.grain, left
+        after = inventory.rows_and_files(table.current())
+        return name, *before, *after, table.current().periods.grain, left
 
     reports = together(store.spark, {name: partial(compact, name) for name in STORE_TABLES})
     return small_table(store.spark, reports.values(), _REPORT)
 
 
-def fit_periods(table: Table, finest: str, small_bytes: int = SMALL_FILE_BYTES) -> None:
+def fit_periods(
+    table: Table,
+    finest: str,
+    small_bytes: int = SMALL_FILE_BYTES,
+    inventory: Inventory | None = None,
+) -> None:
     """Partition a table by the shortest periods, from `finest` up, that are few or fill a file.
 
     So a small table is not scattered over many days, and gets them back once it has grown.
+    Partitions that are merged are folded in the same write, as their sizes are known. Other rows
+    are dealt out by the sizes that Spark measures in the shuffle.
     """
-    version, grains = table.current(), GRAINS[GRAINS.index(finest) :]
-    size = sum(folder.bytes for folder in folder_sizes(table, version.folders))
-    choices = [version.periods._replace(grain=grain) for grain in grains]
-    counts = table.read(version).select([F.size(F.collect_set(c.start())) for c in choices]).first()
-    allowed = max(size // small_bytes, FEW_PARTITIONS)
-    periods = next(choice for choice, count in zip(choices, counts) if count <= allowed)
-    if periods == version.periods:
+    inventory = inventory or Inventory(table)
+    version, grains, days = table.current(), GRAINS[GRAINS.index(finest) :], inventory.days
+    folders, stored = inventory.sizes(*version.folders), version.periods.grain
+    allowed = max(sum(folder.bytes for folder in folders) // small_bytes, FEW_PARTITIONS)
+    grain = next(grain for grain in grains if len({day[grain] for day in days}) <= allowed)
+    if grain == stored:
         table.lay_out()
+        return
+    periods, rows = version.periods._replace(grain=grain), inventory.read(*version.folders)
+    swap = partial(table.swap, version._replace(periods=periods), version.folders)
+    merges = GRAINS.index(grain) > GRAINS.index(stored) and all(map(period_of, version.folders))
+    if merges and days:
+        sizes = _merged_sizes(folders, days, stored, grain)
+        dealt = _one_task_per_file(rows, periods, _files_wanted(sizes, folders, 0, small_bytes))
+        _, seen = while_writing(dealt, swap, written="count(*)")
+        inventory.counts[version.number + 1] = seen["written"]
     else:
-        rows = table.read(version)
-        table.swap(version._replace(periods=periods), version.folders, rows, gather=True)
+        swap(rows, gather=True)
+
+
+def _merged_sizes(folders: Sequence[Row], days: Sequence[Row], short: str, long: str) -> Counter:
+    """The bytes of each long period. A week that lies in two of them is shared out by its rows."""
+    sizes, rows, merged = Counter(), Counter(), Counter()
+    for folder in folders:
+        sizes[period_of(folder.path)] += folder.bytes
+    for day in days:
+        rows[day[short]] += day.rows
+    for day in days:
+        merged[day[long]] += sizes[day[short]] * day.rows // rows[day[short]]
+    return merged
 
 
 def fold_small_files(
     table: Table,
     periods: Collection[date | None] | None = None,
     small_bytes: int = SMALL_FILE_BYTES,
+    inventory: Inventory | None = None,
 ) -> None:
     """In some or all periods, rewrite the folders of small files as files of up to twice that size.
 
@@ -84,24 +139,32 @@ def fold_small_files(
     """
     version = table.current()
     looked_at = [f for f in version.folders if periods is None or period_of(f) in periods]
-    folders = folder_sizes(table, looked_at)
+    folders = inventory.sizes(*looked_at) if inventory else folder_sizes(table, looked_at)
     small = [f for f in folders if f.bytes < f.files * small_bytes]
     files, sizes = Counter(), Counter()
     for folder in small:
         files[period_of(folder.path)] += folder.files
         sizes[period_of(folder.path)] += folder.bytes
-    untidy = [period for period in files if files[period] > 1]
+    untidy = {period: sizes[period] for period in files if files[period] > 1}
     if not untidy:
         return
     staying = sum(f.files for f in folders) - sum(files[period] for period in untidy)
+    wanted = _files_wanted(untidy, folders, staying, small_bytes)
+    old = [folder.path for folder in small if period_of(folder.path) in wanted]
+    rows = table.read(version._replace(folders=old))
+    table.swap(version, old, _one_task_per_file(rows, version.periods, wanted))
+
+
+def _files_wanted(
+    sizes: Mapping[date | None, int], folders: Sequence[Row], staying: int, small_bytes: int
+) -> dict[date | None, int]:
+    """How many files each period's bytes are to become, if `staying` files of `folders` remain."""
     allowed = max(2 * sum(f.bytes for f in folders) // small_bytes, FEW_PARTITIONS)
     for times in _FOLD_SIZES:
-        wanted = {period: sizes[period] // (times * small_bytes) + 1 for period in untidy}
+        wanted = {period: size // (times * small_bytes) + 1 for period, size in sizes.items()}
         if staying + sum(wanted.values()) <= allowed:
             break
-    old = [folder.path for folder in small if period_of(folder.path) in wanted]
-    rows = table.read(version._replace(folders=old))
-    table.swap(version, old, _one_task_per_file(rows, version.periods, wanted))
+    return wanted
 
 
 def _one_task_per_file(

@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from hireledger.operators import integrity
 from hireledger.plans import compaction, quality, reconciliation, verification
@@ -17,6 +18,7 @@ from tests import by_hand
 from tests.building import application, frame
 from tests.comparing import assert_same_rows, records, sql_records, stored_records
 from tests.inspecting import parquet_files, periods_changed, plans_written, unreadable
+from tests.settings import with_settings
 from tests.stopping import stop_before_commit_to
 
 WEEKS = [date(2025, 1, 6) + timedelta(weeks=number) for number in range(3)]
@@ -197,6 +199,55 @@ def test_compacting_keeps_every_row_and_removes_only_its_own_files(store, awkwar
     assert [store.table(name).current() for name in STORE_TABLES] == versions and foreign.exists()
 
 
+def logged_daily(spark, folder, days, notes="NULL"):
+    """A store whose log has an entry for each of `days` from New Year 2025. Ids come twice."""
+    store = Store(spark, str(folder)).initialise()
+    start = datetime(2025, 1, 1)
+    entries = [
+        {"log_id": number // 2, "verified_at": None if day is None else start + timedelta(day)}
+        for number, day in enumerate(days)
+    ]
+    log = frame(spark, "verification_log", entries).withColumn("notes", F.expr(f"STRING({notes})"))
+    store.log.append(log.repartition(2))
+    return store
+
+
+def test_compacting_lists_each_version_once_and_writes_each_row_once(spark, tmp_path):
+    store = logged_daily(spark, tmp_path, [None, *range(70)] * 6)
+    expected, files = records(store.log.read()), parquet_files(store.log.current().folders)
+    listing = mock.patch.object(compaction, "folder_sizes", wraps=compaction.folder_sizes)
+    # Partitions this small make Spark split every month when it rebalances.
+    split = with_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    with split, listing as listed, plans_written() as plans:
+        report = {row[0]: row[1:] for row in compaction.compact_store(store).collect()}
+    paths = [tuple(call.args[1]) for call in listed.call_args_list if call.args[1]]
+    assert len(plans) == 1 and len(paths) == len(set(paths)) == 3
+    assert report["verification_log"] == (426, len(files), 426, 4, "month", 0)
+    assert_same_rows(store.log.read(), expected)
+
+
+def test_merged_periods_get_files_by_their_bytes_and_not_by_their_rows(spark, tmp_path):
+    noise = "concat_ws('', transform(sequence(1, 100), n -> md5(concat(n, '/', log_id))))"
+    days = [*range(0, 56, 4)] * 60
+    log = logged_daily(spark, tmp_path, days, f"if(month(verified_at) = 2, {noise}, NULL)").log
+    expected = records(log.read())
+    small_bytes = sum(file.stat().st_size for file in parquet_files(log.current().folders)) // 7
+    compaction.fit_periods(log, "month", small_bytes)
+    january, february = (parquet_files([folder]) for folder in log.current().folders)
+    assert len(january) == 1 and all(file.stat().st_size <= 2 * small_bytes for file in february)
+    assert_same_rows(log.read(), expected)
+
+
+def test_rows_that_arrive_after_the_inventory_are_kept(spark, tmp_path):
+    log = logged_daily(spark, tmp_path, range(70)).log
+    inventory = compaction.Inventory(log)
+    log.append(frame(spark, "verification_log", [{"verified_at": datetime(2026, 1, 1)}]))
+    expected = records(log.read())
+    compaction.fit_periods(log, "day", inventory=inventory)
+    assert inventory.rows_and_files(log.current()) == (71, 4)
+    assert_same_rows(log.read(), expected)
+
+
 def test_a_small_log_gets_long_periods_and_a_grown_one_its_days_back(spark, sample, tmp_path):
     log = Store.copy_of(spark, sample, ["verification_log"], str(tmp_path)).log
     highest = max(row["log_id"] for row in stored_records(sample, "verification_log"))
