@@ -22,12 +22,16 @@ IS_FLAGGED = "tamper_detected = 1"
 STAGE_HOURS = [stage.hours_column for stage in STAGES]
 
 
-def with_candidate(events: DataFrame, candidates: DataFrame, *columns: str) -> DataFrame:
+def with_candidate(events: DataFrame, candidates: DataFrame | None, *columns: str) -> DataFrame:
     """Add columns of each row's candidate, dropping rows whose candidate is unknown.
 
     Candidates grow with applications, so there is no broadcast hint. Spark broadcasts them while
     they are small, and otherwise shuffles and splits the partitions of a hot candidate.
+
+    Without `candidates`, the rows have those columns already. So several views can share one join.
     """
+    if candidates is None:
+        return events
     return events.join(candidates.select("candidate_id", *columns), "candidate_id")
 
 
@@ -52,7 +56,7 @@ def stage_durations(events: DataFrame) -> DataFrame:
     return with_stage_durations(events).select("event_id", *STAGE_HOURS, "time_to_hire_hours")
 
 
-def time_to_hire(events: DataFrame, candidates: DataFrame) -> DataFrame:
+def time_to_hire(events: DataFrame, candidates: DataFrame | None) -> DataFrame:
     """The detail view: every application, signed or not, with its candidate and its durations."""
     named = with_candidate(events, candidates, "name", "job_title", "department")
     return with_stage_durations(named).select(
@@ -124,6 +128,6 @@ def signed_offer_roster(events: DataFrame, candidates: DataFrame) -> DataFrame:
     return listed.select("list_position", "event_id", "candidate_id", "name", label, *offer)
 
 
-def offer_events(events: DataFrame, candidates: DataFrame) -> DataFrame:
+def offer_events(events: DataFrame, candidates: DataFrame | None) -> DataFrame:
     """Every application with its payload and its candidate's details, as offices exchange them."""
     return with_candidate(events, candidates, *CANDIDATE_DETAILS).select(*OFFER_EXPORT.names)

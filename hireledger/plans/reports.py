@@ -17,7 +17,8 @@ from hireledger.operators.tallies import report_tallies
 from hireledger.plans.parallel import replacements, together
 from hireledger.sources.exports import content_of, export_marker, new_run, publish_csv, read_export
 from hireledger.sources.literals import small_table
-from hireledger.sources.scratch import materialize
+from hireledger.sources.schemas import APPLICATION_FIELDS, CANDIDATE_DETAILS
+from hireledger.sources.scratch import materialize, short_lived_scratch
 from hireledger.sources.store import Store
 from hireledger.sources.table import Table
 
@@ -30,19 +31,25 @@ _AUDIT = (
 
 
 def export_offer_events(
-    events: DataFrame, candidates: DataFrame, export_dir: str, run: str | None = None
+    events: DataFrame, candidates: DataFrame | None, export_dir: str, run: str | None = None
 ) -> DataFrame:
-    """Export every application with its payload and its candidate's details."""
+    """Export every application with its payload and its candidate's details.
+
+    Without `candidates`, the events are joined with them already.
+    """
     offers = applications.offer_events(events, candidates)
     return publish_csv(offers, f"{export_dir}/offer_events", run)
 
 
 def export_time_to_hire(
-    events: DataFrame, candidates: DataFrame, export_dir: str, run: str | None = None
+    events: DataFrame, candidates: DataFrame | None, export_dir: str, run: str | None = None
 ) -> DataFrame:
-    """Export the detail view. Its part files, in name order, run by application time."""
-    detail = materialize(applications.time_to_hire(events, candidates))
-    return _export_detail(detail, export_dir, run)
+    """Export the detail view. Its part files, in name order, run by application time.
+
+    Without `candidates`, the events are joined with them and materialized already.
+    """
+    detail = applications.time_to_hire(events, candidates)
+    return _export_detail(detail if candidates is None else materialize(detail), export_dir, run)
 
 
 def _export_detail(detail: DataFrame, export_dir: str, run: str | None) -> DataFrame:
@@ -65,16 +72,32 @@ def export_metric_dictionary(
 
 
 def publish_exports(store: Store, dictionary: DataFrame, export_dir: str) -> dict[str, DataFrame]:
-    """Write all four CSV exports. Other files in the folder are left alone."""
+    """Write all four CSV exports. Other files in the folder are left alone.
+
+    The applications are scanned twice: once to join them with the candidates, and once for the
+    headline figures, which also count those whose candidate is unknown.
+    """
     events, candidates = store.read("hiring_events", "candidates")
     into = export_dir, new_run()
-    exports = {
-        "offer_events": lambda: export_offer_events(events, candidates, *into),
-        "time_to_hire_export": lambda: export_time_to_hire(events, candidates, *into),
+
+    def from_join() -> dict[str, DataFrame]:
+        exported = events.select("event_id", *APPLICATION_FIELDS)
+        joined = applications.with_candidate(exported, candidates, *CANDIDATE_DETAILS)
+        with short_lived_scratch():
+            joined = materialize(joined, on_executors=True)
+            # Side by side, both would compute the join before either had stored it.
+            return {
+                "offer_events": export_offer_events(joined, None, *into),
+                "time_to_hire_export": export_time_to_hire(joined, None, *into),
+            }
+
+    chains = {
+        "joined": from_join,
         "metrics_summary": lambda: export_kpi_summary(kpis.kpi_summary(events), *into),
         "metric_dictionary": lambda: export_metric_dictionary(dictionary, *into),
     }
-    return together(store.spark, exports)
+    written = together(store.spark, chains)
+    return written.pop("joined") | written
 
 
 def audit_exports(

@@ -26,7 +26,7 @@ from hireledger.sources.files import Location
 from hireledger.sources.inputs import read_table, read_tables
 from hireledger.sources.store import STORE_TABLES, Store
 from tests import by_hand
-from tests.building import application, frame
+from tests.building import application, candidate, frame
 from tests.comparing import assert_same_rows, csv_records, records, sql_records, stored_records
 from tests.stopping import stop_before_commit_to
 
@@ -333,6 +333,26 @@ def test_a_plain_reader_finds_exactly_the_latest_exports(spark, store, sample, a
     assert len(csv_records(folder / "metric_dictionary")) == 7
 
 
+def test_published_exports_keep_repeated_ids_and_count_unknown_candidates(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store")).initialise()
+    people = [candidate("ann"), candidate("ann", name=None), candidate("bo"), candidate(None)]
+    owners = ["bo", "ann", "ann", "unknown", None]
+    events = [application(n // 2, who, f"2025-01-0{9 - n}", 1) for n, who in enumerate(owners)]
+    store.candidates.append(frame(spark, "candidates", people))
+    store.events.append(frame(spark, "hiring_events", events))
+    published = reports.publish_exports(store, default_dictionary(spark), str(tmp_path / "shared"))
+    assert tuple(published) == reports.EXPORTS
+    assert published["metrics_summary"].first().total_candidates == len(events)
+
+    tables, alone = store.read("hiring_events", "candidates"), str(tmp_path / "alone")
+    offers = reports.export_offer_events(*tables, alone)
+    detail = reports.export_time_to_hire(*tables, alone)
+    assert_same_rows(published["offer_events"], records(offers))
+    assert_same_rows(published["time_to_hire_export"], records(detail))
+    found = csv_records(tmp_path / "shared" / "time_to_hire_export")
+    assert [row["application_time"][9] for row in found] == ["7", "7", "8", "8", "9"]
+
+
 DASHBOARD = {
     "kpis": "kpi_summary",
     "freshness": "data_freshness",

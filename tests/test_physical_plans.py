@@ -6,12 +6,13 @@ from unittest import mock
 import pytest
 
 from hireledger.plans.quality import quality_report
-from hireledger.plans.reports import report_bundle
+from hireledger.plans.reports import publish_exports, report_bundle
 from hireledger.plans.reconciliation import reconcile_status
 from hireledger.plans.verification import verification_run
 from hireledger.queries import AS_OF, all_queries
 from hireledger.scaling.numbering import with_new_ids
 from hireledger.sources.dictionary import default_dictionary
+from hireledger.sources.exports import publish_csv
 from tests.inspecting import plan_text, plans_written
 from tests.settings import NO_BROADCAST, with_settings
 
@@ -77,6 +78,24 @@ def test_a_report_scans_the_applications_twice_and_tallies_by_grouping_sets(spar
     assert "Join" in joined and "Expand" in tallied
 
 
+def test_the_exports_share_one_join_and_give_its_copy_up(spark, store, tmp_path):
+    plans = []
+
+    def publish(rows, *arguments, **options):
+        plans.append(plan_text(rows))
+        return publish_csv(rows, *arguments, **options)
+
+    with with_settings(spark, NO_BROADCAST), plans_written() as written:
+        with mock.patch("hireledger.plans.reports.publish_csv", publish):
+            publish_exports(store, default_dictionary(spark), str(tmp_path))
+    joined = [plan.partition("InMemoryRelation") for plan in plans if "Join" in plan]
+    assert len(written) == 4 and len(joined) == 2
+    assert all("Join" not in above and "StorageLevel(disk, 1" in copy for above, _, copy in joined)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    # The few rows are merged into one task, which writes records that span lines apart.
+    assert len([*tmp_path.glob("offer_events/*.csv")]) <= 2
+
+
 def test_the_quality_summary_is_observed_and_reads_nothing_back(store):
     with plans_written() as plans:
         summary = quality_report(store, AS_OF)
