near_duplicate_emails: shuffle each address twice, without its hashes

Symptom: The search for addresses one edit apart shuffled a hash for each quarter of every address to find crowds, then the address itself with that hash once per quarter, and joined the two.
Evidence: On 270,000 candidates (15 MB) it wrote and read 62 MB of shuffle: 15 MB to count the hashes and 42 MB for the 1,296,036 quarters.
Fix: The three later quarters travel as one row and are cut apart on arrival, where the hashes are computed and the groups counted. A bounded list of very common keys keeps large groups spread over the tasks. match_candidate_records shares this search.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 254 -> 282 s, shuffle 0.69 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 42 MB; at 6 GB of input CPU 736 -> 584 s, shuffle 5.15 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.89 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 537 -> 235 MB; with hot keys, at 1 GB of input CPU 249 -> 242 s, shuffle 0.69 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 42 MB.

@@ -1,6 +1,6 @@
 """Finding the same person, or the same application, under several ids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.domain import APPLICATION_KEY, MILESTONES
@@ -11,6 +11,13 @@ from hireledger.sources.scratch import materialize
 
 # Up to this many texts that agree outside a quarter are compared each with each.
 _FEW_TEXTS = 32
+# Up to about this many texts that agree outside a span are sent to one task.
+_MANY_TEXTS = 10_000
+
+# A span is the quarters `first` to `last` of a text.
+_EACH_QUARTER = ((0, 0), (1, 1), (2, 2), (3, 3))
+_HEAD, _TAIL = (0, 0), (1, 3)
+_OUTSIDE = "xxhash64(first, last, left(text, first * width), right(text, (3 - last) * width))"
 
 
 def surplus_copies(events: DataFrame) -> DataFrame:
@@ -32,46 +39,79 @@ def surplus_copies(events: DataFrame) -> DataFrame:
 def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     """Every pair of rows whose distinct texts are one insertion, deletion or replacement apart.
 
-    Returns the rows as structs `a` and `b`, with the lesser text in `a`. `texts` is read thrice.
+    Returns the rows as structs `a` and `b`, with the lesser text in `a`. `texts` is read twice, or
+    thrice if very many of them are alike.
 
     One edit lies in one quarter of the longer text and leaves the rest alike. So each text is
-    shuffled once per quarter, to the few that agree with it outside that quarter. Where those are
-    a crowd, they meet by their deletions instead. Either way finds every pair.
+    compared with the few that agree with it outside a quarter. Where those are a crowd, they meet
+    by their deletions instead. Either way finds every pair.
     """
-    quarters = _quarters(texts.selectExpr(f"{column} AS text", "struct(*) AS one"))
-    sizes = quarters.groupBy("outside").count()
-    crowds = materialize(sizes.where(f"count > {_FEW_TEXTS}").select("outside"))
-    among_few = (
-        quarters.join(crowds, "outside", "left_anti")
-        .selectExpr("one", "collect_list(one) OVER (PARTITION BY outside) AS alike")
-        .where("size(alike) > 1")
-        .selectExpr("one", "explode(alike) AS other")
-    )
+    text, other_text = f"one.{column}", f"other.{column}"
+    one_apart = f"{text} < {other_text} AND levenshtein({text}, {other_text}, 1) = 1"
+    met = materialize(_alike_texts(texts, column).where(f"other IS NULL OR {one_apart}"))
+    crowds = met.where("other IS NULL").selectExpr(f"{text} AS text", "one", "outside AS crowd")
+    crowded_quarters = _spans(crowds, *_EACH_QUARTER).where("outside = crowd")
     return (
-        among_few.union(_sharing_a_deletion(quarters.join(crowds, "outside", "left_semi"), column))
-        .where(
-            f"one.{column} < other.{column} AND levenshtein(one.{column}, other.{column}, 1) = 1"
-        )
+        met.select("one", "other")
+        .union(_sharing_a_deletion(crowded_quarters, column))
+        .where(one_apart)
         .selectExpr("one AS a", "other AS b")
         .distinct()
     )
 
 
-def _quarters(texts: DataFrame) -> DataFrame:
-    """The quarters of each text, `first_cut` to `last_cut`, with a hash of what lies `outside`.
+def _alike_texts(texts: DataFrame, column: str) -> DataFrame:
+    """The rows, `one` and `other`, that share the `outside` of a quarter. A crowd has no `other`.
+
+    Texts that agree outside a later quarter have the same first one, their head. So a text is
+    shuffled once for its head and once for its whole tail, which is quartered where it arrives.
+    Only the tails of a very common head are quartered beforehand, to spread them over the tasks.
+    """
+    flat = {name: "text" if name == column else f"given_{name}" for name in texts.columns}
+    one = F.struct(*(F.col(flat[name]).alias(name) for name in texts.columns))
+    texts = texts.toDF(*flat.values())
+    groups = Groups(_spans(texts, _TAIL, *_EACH_QUARTER), ["outside"], at_most=_MANY_TEXTS)
+
+    def compared(spans: DataFrame) -> DataFrame:
+        # Tails multiply on arrival, so their partitions must not be merged by their size.
+        tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # A hash does not compress, so it is computed again instead of being shuffled.
+        arrived = spans.repartition(tasks, F.expr(_OUTSIDE)).withColumn("span", F.expr(_OUTSIDE))
+        alike = Window.partitionBy("outside", "span")
+        few = F.collect_list(F.when(F.col("size") <= _FEW_TEXTS, one)).over(alike)
+        return (
+            _quarters(arrived)
+            .withColumn("size", F.count("*").over(alike))
+            .where("size > 1")
+            .withColumn("few", few)
+            .select("outside", one.alias("one"), F.explode_outer("few").alias("other"))
+        )
+
+    def crowded(quarters: DataFrame) -> DataFrame:
+        return quarters.select("outside", one.alias("one"), F.lit(None).alias("other"))
+
+    return groups.route(_quarters(_spans(texts, _HEAD, _TAIL), groups.is_hot), compared, crowded)
+
+
+def _spans(texts: DataFrame, *spans: tuple[int, int]) -> DataFrame:
+    """These spans of each text, with the `width` of a quarter and a hash of what lies `outside`.
 
     A text is quartered both for its own length and for that of a partner one character longer.
     """
     widths = "array_distinct(array(length(text) DIV 4, (length(text) + 1) DIV 4))"
     return (
         texts.selectExpr("*", f"explode(CAST({widths} AS ARRAY<INT>)) AS width")
-        .selectExpr("*", "explode(sequence(0, 3)) AS part")
-        .selectExpr(
-            *texts.columns,
-            "xxhash64(part, left(text, part * width), right(text, (3 - part) * width)) AS outside",
-            "part * width + 1 AS first_cut",
-            "if(part = 3, length(text), (part + 1) * width) AS last_cut",
-        )
+        .selectExpr("*", f"inline(array({', '.join(map(str, spans))})) AS (first, last)")
+        .withColumn("outside", F.expr(_OUTSIDE))
+    )
+
+
+def _quarters(spans: DataFrame, condition: str = "true") -> DataFrame:
+    """Cut the spans that meet the SQL condition into single quarters. The others stay whole."""
+    return (
+        spans.withColumn("part", F.expr(f"explode(sequence(first, if({condition}, last, first)))"))
+        .withColumns({"first": F.col("part"), "last": F.expr(f"if({condition}, part, last)")})
+        .withColumn("outside", F.expr(_OUTSIDE))
     )
 
 
@@ -81,12 +121,13 @@ def _sharing_a_deletion(quarters: DataFrame, column: str) -> DataFrame:
     How many texts can share a deletion is limited by its length and the alphabet, not by the
     number of rows.
     """
+    cuts = "sequence(first * width + 1, if(last = 3, length(text), (last + 1) * width))"
     # Position 0 stands for the whole text.
     rest = "xxhash64(concat(left(text, cut - 1), substr(text, cut + 1)))"
     owner = f"xxhash64(one.{column})"
     shared = f"min({owner}) OVER (PARTITION BY rest) != max({owner}) OVER (PARTITION BY rest)"
     deletions = materialize(
-        quarters.selectExpr("*", "explode(array_append(sequence(first_cut, last_cut), 0)) AS cut")
+        quarters.selectExpr("*", f"explode(array_append({cuts}, 0)) AS cut")
         .selectExpr(f"{rest} AS rest", "cut", "one")
         .withColumn("shared", F.expr(shared))
         .where("shared")

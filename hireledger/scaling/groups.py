@@ -5,6 +5,7 @@ that. Ordinary groups then take the plain one-shuffle plan, and hot groups a pla
 them over the cluster. Both plans give the same rows, so the choice never affects a result.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Literal, NamedTuple
@@ -49,12 +50,13 @@ class Groups:
     """The groups that `keys` form in `rows`.
 
     The methods accept any rows with those keys whose groups are no larger, so the probe can run
-    on a plain scan instead of on an expensive plan derived from it.
+    on a plain scan instead of on an expensive plan derived from it. `at_most` lowers the session's
+    limit on the rows of an ordinary group.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], at_most: float = math.inf):
         self.keys = list(keys)
-        limit = group_limit(rows.sparkSession)
+        limit = min(group_limit(rows.sparkSession), at_most)
         fraction = min(1.0, _PROBE_ROWS / limit)
         fingerprint = f"xxhash64({', '.join(self.keys)})"
         hot = (
@@ -69,6 +71,11 @@ class Groups:
         listed = ", ".join(f"{row.fingerprint}L" for row in hot)
         self._is_hot = f"{fingerprint} IN ({listed})" if hot else None
 
+    @property
+    def is_hot(self) -> str:
+        """SQL for whether a row is in a hot group."""
+        return self._is_hot or "false"
+
     def route(self, rows: DataFrame, ordinary: Plan, hot: Plan) -> DataFrame:
         """Apply one plan to the ordinary groups and another to the hot ones."""
         if self._is_hot is None:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 from unittest import mock
@@ -19,7 +20,8 @@ from hireledger.scaling.groups import Earlier, Groups
 from hireledger.scaling.numbering import with_new_ids
 from hireledger.scaling.quantiles import exact_quantiles
 from hireledger.sources.literals import small_table
-from tests.building import application, frame
+from tests.building import application, candidate, frame
+from tests.inspecting import plans_written
 from tests.settings import NO_BROADCAST, with_settings
 
 
@@ -158,3 +160,63 @@ def test_only_a_crowd_of_alike_texts_is_expanded_into_deletions(spark, settings)
         found = one_edit_pairs(words, "word").select("a.word", "b.word").collect()
     assert sorted(map(tuple, found)) == sorted(map(tuple, expected.collect()))
     assert {row.text for row in expansion.call_args.args[0].collect()} == set(crowd)
+
+
+def pairs_by_comparing_all(words):
+    pairs = words.toDF("a").join(words.toDF("b"), F.expr("a < b AND levenshtein(a, b) = 1"))
+    return sorted(map(tuple, pairs.collect()))
+
+
+def search_with_rows_per_task(words):
+    """The pairs that are found, and how many rows the search shuffles to each task."""
+    kind = type(words)
+    with mock.patch.object(kind, "repartition", autospec=True, side_effect=kind.repartition) as spy:
+        found = one_edit_pairs(words, "word").select("a.word", "b.word").collect()
+    (shuffle,) = spy.call_args_list
+    per_task = kind.repartition(*shuffle.args).groupBy(F.spark_partition_id()).count()
+    return sorted(map(tuple, found)), [count for _, count in per_task.collect()]
+
+
+def test_a_text_is_shuffled_twice_and_without_its_hashes(spark):
+    texts = [f"{n:03d}" * 4 + ending for n in range(100) for ending in ("abcd", "abcde")]
+    words = small_table(spark, [(text,) for text in texts], "word STRING")
+    with with_settings(spark, NO_BROADCAST), plans_written() as plans:
+        found, per_task = search_with_rows_per_task(words)
+    assert found == pairs_by_comparing_all(words)
+    assert sum(per_task) == 2 * len(texts)
+    (shuffled,) = re.findall(r"Exchange .*\n(.*)", plans[0])
+    assert "outside" not in shuffled and "Join" not in plans[0]
+
+
+@pytest.mark.parametrize(
+    "shape", ["same-{0}{0}{0}", "{0}-all-the-rest-1", "same-{0}-the-rest-"], ids=str
+)
+def test_texts_with_a_very_common_part_are_spread_and_all_paired(spark, tiny_tasks, shape):
+    common = [shape.format(f"{n:05d}") for n in range(300)]
+    slips = [text[:at] + text[at + 1 :] for at, text in enumerate(common[:20])]
+    others = [f"{n:04d}" * 5 for n in range(300)]
+    words = small_table(spark, [(text,) for text in {*common, *slips, *others}], "word STRING")
+    found, per_task = search_with_rows_per_task(words)
+    assert found == pairs_by_comparing_all(words)
+    assert max(per_task) < 1.5 * sum(per_task) / len(per_task)
+
+
+def test_one_edit_pairs_keep_other_columns_and_skip_null_and_equal_texts(spark):
+    rows = [(1, "slip", "x"), (1, "slip", "x"), (2, "slip", None), (None, "slips", "y")]
+    rows += [(number, None, "z") for number in range(40)]
+    words = small_table(spark, rows, "width INT, word STRING, text STRING")
+    assert sorted((*row.a, *row.b) for row in one_edit_pairs(words, "word").collect()) == [
+        (1, "slip", "x", None, "slips", "y"),
+        (2, "slip", None, None, "slips", "y"),
+    ]
+
+
+def test_near_duplicate_emails_count_repeated_ids_and_ignore_what_is_no_address(spark):
+    # The addresses are made up for the test.
+    emails = ["ann@x.test", " ANN@x.test ", "anne@x.test", "annx.test", "@", "a@", "", None]
+    people = frame(spark, "candidates", [candidate("twin", email=email) for email in emails])
+    assert sorted(map(tuple, identity.near_duplicate_emails(people).collect())) == [
+        ("@", "a@", 1, 1),
+        ("ann@x.test", "anne@x.test", 2, 1),
+    ]
+    assert identity.near_duplicate_emails(people.limit(0)).isEmpty()
